@@ -53,16 +53,22 @@ def hex_word(token: Column) -> Column:
 
 def address(token: Column) -> Column:
     """A dotted IPv4 address as its 32-bit number."""
-    halves = (F.substring_index(token, ".", 2), F.substring_index(token, ".", -2))
-    a, b, c, d = (F.substring_index(half, ".", end).cast("long") for half in halves for end in (1, -1))
+
+    def groups(text: Column, count: int) -> Column:
+        return F.substring_index(text, ".", count)
+
+    texts = (groups(token, 1), groups(groups(token, 2), -1), groups(groups(token, -2), 1), groups(token, -1))
+    a, b, c, d = (text.cast("long") for text in texts)
     return F.when(token.rlike(_padded(_DOTTED_QUAD)), ((a * 256 + b) * 256 + c) * 256 + d)
 
 
 def microseconds(cell: Column) -> Column:
     """Seconds since 1970 with an optional fraction, cut to whole microseconds without using floats."""
+    # Capture tools write ten digits, a point and at least six more; then it is enough to drop the point.
+    usual = F.when(cell.rlike(r"\A\d{10}\.\d{6,9}\z"), F.replace(cell.substr(1, 17), F.lit(".")).cast("long"))
     seconds = F.substring_index(cell, ".", 1).cast("long")
     fraction = F.rpad(F.regexp_extract(cell, r"\.(\d+)", 1), 6, "0").cast("long")
-    return F.when(cell.rlike(_padded(_EPOCH_SECONDS)), seconds * 1_000_000 + fraction)
+    return usual.when(cell.rlike(_padded(_EPOCH_SECONDS)), seconds * 1_000_000 + fraction)
 
 
 def field_value(field: Column, token: Column) -> Column:

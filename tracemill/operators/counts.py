@@ -1,7 +1,7 @@
 """Frequency tables of multi-valued text columns, from which nearly every statistic is derived.
 
 Text is counted first and read second. The partial count before the shuffle absorbs heavy values such as
-port 443, and patterns and casts run once per distinct token instead of once per packet.
+port 443, and patterns and casts run once per distinct text instead of once per packet.
 """
 
 from collections.abc import Sequence
@@ -17,33 +17,24 @@ def cell_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) ->
     return _count(_cells(rows, keys, fields), keys, fields, "cell")
 
 
-def token_counts(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], keep_blanks: bool = True
-) -> DataFrame:
-    """``n`` and ``value`` for each group, ``field`` and distinct ``token``.
+def token_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """``n`` and ``value`` for each group, ``field`` and distinct ``token``; null cells give a null token."""
+    return _read(_count(_split(_cells(rows, keys, fields)), keys, fields, "token"))
 
-    With `keep_blanks`, empty tokens are counted and null cells appear as a null token.
-    """
-    split = _cells(rows, keys, fields).withColumn("token", F.explode_outer(tokens(F.col("cell"))))
-    if not keep_blanks:
-        split = split.where(F.col("token") != "")
-    counts = _count(split, keys, fields, "token")
-    return counts.withColumn("value", field_value(F.col("field"), F.col("token")))
 
-
-def value_counts(
-    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], keep_gaps: bool = False
-) -> DataFrame:
+def value_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], keep_gaps: bool = False) -> DataFrame:
     """``n`` for each group, ``field`` and distinct ``value``; spellings of one value count together.
 
     With `keep_gaps`, whatever has no value leaves one row whose ``value`` and ``n`` are null, so that every
     group and field is present.
     """
-    counts = token_counts(rows, keys, fields, keep_blanks=keep_gaps)
+    cells = _cells(rows, keys, fields)
     if not keep_gaps:
-        counts = counts.where(F.isnotnull("value"))
+        cells = cells.where(F.col("cell") != "")
+    readings = _read(_split(_count(cells, keys, fields, "cell")))
     readable = F.when(F.isnotnull("value"), F.col("n"))
-    return counts.groupBy(*keys, "field", "value").agg(F.sum(readable).alias("n"))
+    counts = readings.groupBy(*keys, "field", "value").agg(F.sum(readable).alias("n"))
+    return counts if keep_gaps else counts.where(F.isnotnull("n"))
 
 
 def _cells(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -51,6 +42,14 @@ def _cells(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataF
     return rows.select(*keys, F.posexplode(F.array(*fields)).alias("field_index", "cell"))
 
 
+def _split(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("token", F.explode_outer(tokens(F.col("cell"))))
+
+
 def _count(items: DataFrame, keys: Sequence[str], fields: Sequence[str], item: str) -> DataFrame:
     counts = items.groupBy(*keys, "field_index", item).agg(F.count("*").alias("n"))
     return counts.select(*keys, F.lit(list(fields))[F.col("field_index")].alias("field"), item, "n")
+
+
+def _read(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("value", field_value(F.col("field"), F.col("token")))

@@ -1,7 +1,7 @@
 """Iterative graph algorithms over an edge list with columns ``source`` and ``destination``.
 
-Traffic graphs have hubs that touch a large share of all edges, so every join on a node is salted. Each
-iteration ends in a written table, which keeps plans short and lets the job survive lost executors.
+Traffic graphs have hubs that touch a large share of all edges, so no join gathers a node's edges in one task.
+Each iteration ends in a written table, which keeps plans short and lets the job survive lost executors.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.aggregates import total
-from tracemill.operators.skew import hot_keys, salted_join, with_every_salt, with_salt
-from tracemill.sources.scratch import materialize, materialize_with, scratch_folder
+from tracemill.operators.skew import hot_keys, lookup_join, with_every_salt, with_salt
+from tracemill.sources.scratch import Generations, materialize, materialize_counted, scratch_folder
 from tracemill.sources.tables import Table
 
 
@@ -24,20 +24,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every node joins the first of its neighbourhood in a fresh random order. The graph shrinks by a constant
     factor each time, so even a chain takes only logarithmically many steps.
     """
-    both_ways = edges.selectExpr("stack(2, source, destination, destination, source) AS (node, neighbour)")
-    links = materialize(both_ways.distinct(), "links")
-    steps = [_elect_leaders(links, seed=0)]
-    while not (links := _contract(links, steps[-1])).isEmpty():
-        steps.append(_elect_leaders(links, seed=len(steps)))
+    graphs = Generations("links")
+    links, _ = graphs.advance(_undirected(edges, "source", "destination"))
+    steps = []
+    for seed in count():
+        steps.append(materialize_counted(_elect_leaders(links, seed), "leaders"))
+        links, figures = graphs.advance(_contract(links, *steps[-1]))
+        if not figures["rows"]:
+            break
 
     # Undo the steps from the smallest graph up. A leader that the next step lacks was a finished component.
-    roots = steps.pop().toDF("node", "root")
-    for leaders in reversed(steps):
-        followed = salted_join(leaders, roots.toDF("leader", "root"), ["leader"], "left")
-        roots = followed.select("node", F.coalesce("root", "leader").alias("root"))
+    roots, known = steps.pop()
+    for leaders, nodes in reversed(steps):
+        followed = lookup_join(leaders, roots.toDF("leader", "root"), ["leader"], "left", known)
+        roots, known = followed.select("node", F.coalesce("root", "leader").alias("leader")), nodes
     roots = materialize(roots, "roots")
-    components = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return salted_join(roots, components, ["root"]).drop("root")
+    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup_join(roots, components, ["leader"]).drop("leader")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -49,19 +52,20 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     ends = edges.selectExpr("stack(2, source, weight, 0, destination, 0L, 1) AS (node, out_weight, in_degree)")
     degrees = [F.sum(name).alias(name) for name in ("out_weight", "in_degree")]
     stranded = total(F.when(F.col("out_weight") == 0, F.col("score"))).alias("stranded")
-    metrics = (F.count("*").alias("nodes"), stranded)
 
     # Until the end, scores are kept N times too large, so that they can start at 1 before N is known.
-    ranks, sums = materialize_with(ends.groupBy("node").agg(*degrees, F.lit(1.0).alias("score")), "ranks", *metrics)
+    states = Generations("ranks")
+    ranks, figures = states.advance(ends.groupBy("node").agg(*degrees, F.lit(1.0).alias("score")), stranded)
+    nodes = figures["rows"]
     with _adjacency(edges, ["source"]) as follow:
-        for _ in range(iterations if sums["nodes"] else 0):
+        for _ in range(iterations if nodes else 0):
             senders = ranks.where("out_weight > 0").selectExpr("node AS source", "score / out_weight AS rate")
             passed = follow(senders).selectExpr("destination AS node", "rate * weight AS received")
-            floor = 1 - damping + damping * sums["stranded"] / sums["nodes"]
+            floor = 1 - damping + damping * figures["stranded"] / nodes
             gathered = ranks.unionByName(passed, allowMissingColumns=True).groupBy("node")
             score = (floor + damping * total("received")).alias("score")
-            ranks, sums = materialize_with(gathered.agg(*degrees, score), "ranks", *metrics)
-    return ranks.select("node", (F.col("score") / sums["nodes"]).alias("score"), "in_degree")
+            ranks, figures = states.advance(gathered.agg(*degrees, score), stranded)
+    return ranks.select("node", (F.col("score") / nodes).alias("score"), "in_degree")
 
 
 def shortest_hops(edges: DataFrame, starts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -99,19 +103,20 @@ def _adjacency(edges: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[Data
         placed.unpersist()
 
 
+def _undirected(edges: DataFrame, *ends: str) -> DataFrame:
+    return edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
+
+
 def _elect_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``: the first of itself and its neighbours in the order `seed` gives."""
+    both_ways = links.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
     own, other = (F.xxhash64(F.lit(seed), name) for name in ("node", "neighbour"))
     leader = F.when(F.min(other) < own, F.min_by("neighbour", other)).otherwise(F.col("node"))
-    return materialize(links.groupBy("node").agg(leader.alias("leader")), "leaders")
+    return both_ways.groupBy("node").agg(leader.alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, leaders: DataFrame, nodes: int) -> DataFrame:
     """Replace both ends of each link by their leaders, dropping loops and repeats."""
-    hot = hot_keys(links, ["node"])
-    lookup = with_every_salt(leaders, hot)
-
-    def lead_and_turn(pairs: DataFrame) -> DataFrame:
-        led = with_salt(pairs, hot).join(lookup, ["node", "salt"])
-        return led.selectExpr("neighbour AS node", "leader AS neighbour")
-
-    return materialize(lead_and_turn(lead_and_turn(links)).where("node != neighbour").distinct(), "links")
+    for end in ("low", "high"):
+        links = lookup_join(links, leaders.toDF(end, f"{end}_leader"), [end], size=nodes)
+    return _undirected(links.where("low_leader != high_leader"), "low_leader", "high_leader")

@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 from tracemill.sources.scratch import materialize
 
 
+def in_blocks(rows: DataFrame, number: Column) -> DataFrame:
+    """Add ``block``, a whole `number` that never falls along the order of the rows."""
+    # Were it nullable, Spark would filter only one of its two readers and compute their input twice.
+    return rows.withColumn("block", F.coalesce(number, F.lit(0)))
+
+
 def in_magnitude_blocks(rows: DataFrame, column: str = "value") -> DataFrame:
     """Add ``block`` by the size of a number, without looking at the data.
 
@@ -20,7 +26,7 @@ def in_magnitude_blocks(rows: DataFrame, column: str = "value") -> DataFrame:
     such as header fields: ports fill 16 blocks, and all finite doubles fewer than 400,000.
     """
     stretch = F.signum(column) * F.log1p(F.abs(column) / 2**20)
-    return rows.withColumn("block", F.floor(stretch * 256))
+    return in_blocks(rows, F.floor(stretch * 256))
 
 
 def in_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

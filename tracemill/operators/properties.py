@@ -26,15 +26,20 @@ _READERS = {
 def packet_properties(packets: DataFrame, *optional: str, required: Sequence[str] = ()) -> DataFrame:
     """``trace_id`` and the named `PROPERTIES` of every packet that has all the `required` ones.
 
-    A property is null where its text cannot be read. Ports need protocol TCP or UDP, and flags TCP.
+    A property is null where its text cannot be read. Ports need protocol TCP or UDP, and flags TCP. A table
+    that has the properties as columns is taken as it is, so that reports can share one parsing of the text.
     """
     names = [*required, *optional]
+    typed = packets.select("trace_id", *names) if set(names) <= set(packets.columns) else _parse(packets, names)
+    return typed.dropna(subset=list(required)) if required else typed
+
+
+def _parse(packets: DataFrame, names: Sequence[str]) -> DataFrame:
     known = packets.withColumn("protocol", whole_number(first_token(F.col("ip_proto"))))
     texts = known.select("trace_id", *(_text_of(name).alias(name) for name in names))
     values = [_READERS[name](F.col(name)).alias(name) if name in _READERS else name for name in names]
     # Spark does not push filters through a generator. Otherwise each later filter would parse the text anew.
-    typed = texts.select("trace_id", F.inline(F.array(F.struct(*values))))
-    return typed.dropna(subset=list(required)) if required else typed
+    return texts.select("trace_id", F.inline(F.array(F.struct(*values))))
 
 
 def _text_of(name: str) -> Column:

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracemill.sources.scratch import materialize_counted
+
+# A lookup of a few short columns takes some tens of megabytes at this size.
+MOST_BROADCAST_ROWS = 500_000
+
 ROWS_PER_SALT = 50_000
 
 # Bounds the broadcast of hot keys. A key that misses the list holds under 1/10,000 of the rows and is joined
@@ -12,6 +17,20 @@ ROWS_PER_SALT = 50_000
 MOST_HOT_KEYS = 10_000
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """`rows.join(lookup, keys, how)` for a narrow `lookup`: broadcast if it proves small, else salted.
+
+    The lookup is written and counted first. Pass the `size` of one that is a counted table already.
+    """
+    if size is None:
+        lookup, size = materialize_counted(lookup, "lookup")
+    if size <= MOST_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(lookup, keys, how)` for an inner, left, semi or anti join, with hot keys spread out.
 

@@ -13,7 +13,7 @@ from tracemill.functions.aggregates import commonest, total, totals
 from tracemill.functions.traffic import SECOND_US, dotted, is_accepting, is_opening, time_slot
 from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
 from tracemill.operators.sessions import with_session
-from tracemill.operators.skew import salted_join
+from tracemill.operators.skew import lookup_join
 from tracemill.schema import PROTOCOLS
 from tracemill.sources.scratch import materialize
 from tracemill.sources.tables import read_table
@@ -40,7 +40,7 @@ def find_events(packets: DataFrame, least_packets: int = 12) -> DataFrame:
     """
     contacts = materialize(_contacts(packets), "contacts")
     views = contacts.selectExpr("*", "stack(2, 'source', source, 'destination', destination) AS (role, host)")
-    claims = salted_join(views, _confirmed_slots(views), [*_CHANNEL, "slot"])
+    claims = lookup_join(views, _confirmed_slots(views), [*_CHANNEL, "slot"])
 
     # Sender and receiver often both raise an event. Each contact goes to the larger, which merges the two.
     larger = F.max(F.struct("event_packets", "role", "host", "session", "detectors")).alias("event")
@@ -89,9 +89,8 @@ def _confirmed_slots(views: DataFrame) -> DataFrame:
     )
     # A channel has one row per slot, so these windows stay small for the busiest host too.
     alarms = (
-        slots.withColumn("whole", F.sum("packets").over(Window.partitionBy(*_CHANNEL)))
-        .join(lengths, "trace_id")
-        .withColumn("usual", F.col("whole") / F.col("slots"))
+        lookup_join(slots, lengths, ["trace_id"])
+        .withColumn("usual", F.sum("packets").over(Window.partitionBy(*_CHANNEL)) / F.col("slots"))
         .withColumns({f"{name}_alarm": F.expr(condition) for name, condition in DETECTORS.items()})
         .where(" OR ".join(f"{name}_alarm" for name in DETECTORS))
     )

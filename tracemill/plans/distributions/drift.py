@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.aggregates import total
-from tracemill.operators.counts import token_counts
+from tracemill.operators.counts import value_counts
 from tracemill.operators.ordering import in_magnitude_blocks, trailing_frames, with_position, with_running_sums
+from tracemill.operators.skew import lookup_join
 from tracemill.schema import MEASURED_FIELDS
+from tracemill.sources.scratch import materialize_counted
 from tracemill.sources.tables import read_table
 
 
@@ -16,11 +18,11 @@ def compare_successive_traces(packets: DataFrame) -> DataFrame:
     ``ks`` is the Kolmogorov-Smirnov statistic and ``js_bits`` the Jensen-Shannon divergence. They and
     ``total_variation`` are null where either trace has no values.
     """
-    traces = with_position(packets.select("trace_id").distinct(), [], "trace_id")
-    counts = token_counts(packets, ["trace_id"], MEASURED_FIELDS, keep_blanks=False).where(F.isnotnull("value"))
+    traces, size = materialize_counted(with_position(packets.select("trace_id").distinct(), [], "trace_id"), "traces")
+    counts = value_counts(packets, ["trace_id"], MEASURED_FIELDS)
     comparison = ["position", "field"]
     side_by_side = (
-        trailing_frames(counts.join(traces, "trace_id"), 1)
+        trailing_frames(lookup_join(counts, traces, ["trace_id"], size=size), 1)
         .groupBy(*comparison, "value")
         .agg(
             total(F.when(F.col("age") == 0, F.col("n"))).alias("now"),

@@ -72,7 +72,7 @@ def count_flag_words(packets: DataFrame) -> DataFrame:
 
 def index_addresses(packets: DataFrame) -> DataFrame:
     """Every non-empty address text with its number, its uses on either side and the traces it spans."""
-    counts = token_counts(packets, ["trace_id"], ADDRESS_FIELDS, keep_blanks=False)
+    counts = token_counts(packets, ["trace_id"], ADDRESS_FIELDS).where(F.col("token") != "")
     return counts.groupBy("token", F.col("value").cast("long").alias("address")).agg(
         total(F.when(F.col("field") == "ip_src", F.col("n"))).alias("as_src"),
         total(F.when(F.col("field") == "ip_dst", F.col("n"))).alias("as_dst"),

@@ -29,11 +29,10 @@ def feature_vectors(packets: DataFrame, keys: Sequence[str] = ("trace_id",)) ->
     keys = list(keys)
     counts = in_magnitude_blocks(value_counts(packets, keys, MEASURED_FIELDS))
     profiles = distribution_profile(counts, [*keys, "field"])
-    parts = (
-        packet_tallies(packets, keys)
-        .join(_map_by_field(profiles, keys, "profile"), keys, "left")
-        .join(_map_by_field(address_profile(packets, keys), keys, "addresses"), keys, "left")
-    )
+    per_field = profiles.unionByName(address_profile(packets, keys), allowMissingColumns=True)
+    statistics = F.struct(*(name for name in per_field.columns if name not in (*keys, "field")))
+    by_field = per_field.groupBy(*keys).pivot("field", [*MEASURED_FIELDS, *ADDRESS_FIELDS]).agg(F.first(statistics))
+    parts = by_field.join(packet_tallies(packets, keys), keys)
     formulas = _formulas()
     return parts.selectExpr(
         *keys, *(f"try_cast({formulas[f.name]} AS {f.dataType.simpleString()}) {f.name}" for f in FEATURE_SCHEMA)
@@ -122,24 +121,15 @@ def _counts_towards_base() -> Column:
     )
 
 
-def _map_by_field(per_field: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Fold a group's handful of rows, one per field, into a map from field to statistics."""
-    statistics = F.struct(*(column for column in per_field.columns if column not in (*keys, "field")))
-    return per_field.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("field", statistics))).alias(name)
-    )
-
-
 def _formulas() -> dict[str, str]:
-    """How each feature is read from the tallies and from the maps ``profile`` and ``addresses``."""
-    formulas = {"vol": "coalesce(profile['frame_len'].total, 0)", "num_pkts": "packets"}
+    """How each feature is read from the tallies and from the struct of statistics named after each field."""
+    formulas = {"vol": "coalesce(frame_len.total, 0)", "num_pkts": "packets"}
     for field in MEASURED_FIELDS + ADDRESS_FIELDS:
-        entry = f"addresses['{field}']" if field in ADDRESS_FIELDS else f"profile['{field}']"
-        formulas[f"num_{field}"] = f"coalesce({entry}.num_distinct, 0)"
+        formulas[f"num_{field}"] = f"coalesce({field}.num_distinct, 0)"
         for moment in ("min", "max", "avg", "var", "stdev"):
-            formulas[f"{moment}_{field}"] = f"{entry}.{moment}_value"
+            formulas[f"{moment}_{field}"] = f"{field}.{moment}_value"
         for statistic in ("percentiles", "entropy", "most_used", "frac_most_used"):
-            formulas[f"{statistic}_{field}"] = f"{entry}.{statistic}"
+            formulas[f"{statistic}_{field}"] = f"{field}.{statistic}"
     share = {kind: f"try_divide({kind}, {base})" for kind, base in SHARE_BASES.items()}
     formulas |= {f"num_{protocol}_pkts": protocol for protocol in PROTOCOLS}
     formulas |= {f"frac_{protocol}_pkts": share[protocol] for protocol in PROTOCOLS}

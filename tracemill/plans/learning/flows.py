@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.aggregates import totals, volume
 from tracemill.functions.traffic import SECOND_US, time_slot
 from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
-from tracemill.operators.skew import salted_join
+from tracemill.operators.skew import lookup_join
 from tracemill.plans.detection.labels import covered
 from tracemill.plans.learning.training import as_features, fit_and_reload, hold_out
 from tracemill.plans.traffic.flows import FLOW_KEY
@@ -60,7 +60,7 @@ def describe_flows(packets: DataFrame, labels: DataFrame) -> DataFrame:
     for name, shared in _CROWDS.items():
         crowd = ["trace_id", "minute", "protocol", "flags", *shared]
         sizes = flows.groupBy(*crowd).agg(F.count("*").alias(name))
-        described = materialize(salted_join(described, sizes, crowd), name)
+        described = materialize(lookup_join(described, sizes, crowd), name)
     return described.select(*FLOW_KEY, "packets", "is_attack", as_features(_INPUTS))
 
 
@@ -69,7 +69,7 @@ def score_unseen_flows(packets: DataFrame, labels: DataFrame, folder: str) -> Da
 
     Writes the ``model``, the ``scores`` and their ``quality`` against the held-out labels.
     """
-    flows = describe_flows(packets, labels).join(hold_out(packets), "trace_id")
+    flows = lookup_join(describe_flows(packets, labels), hold_out(packets), ["trace_id"])
     training = flows.where(~F.col("held_out")).select("features", F.col("is_attack").cast("double").alias("label"))
     # Averaging 0/1 labels gives a probability, and still works if the training traces hold no attack.
     forest = RandomForestRegressor(numTrees=20, maxDepth=8, minInstancesPerNode=5, predictionCol="score", seed=1)

@@ -8,6 +8,7 @@ from tracemill.functions.names import trace_date
 from tracemill.functions.traffic import dotted, network
 from tracemill.operators.ordering import with_position
 from tracemill.operators.properties import ENDPOINTS, packet_properties
+from tracemill.operators.skew import lookup_join
 from tracemill.sources.scratch import materialize
 from tracemill.sources.tables import read_table
 
@@ -50,16 +51,16 @@ def measure_churn(packets: DataFrame) -> DataFrame:
     sightings = packet_properties(packets, required=["source"]).select(trace_date(), "source").distinct()
     # However much it sends, an address has at most one row per calendar day.
     last_seen = F.lag("trace_date").over(Window.partitionBy("source").orderBy("trace_date"))
-    steps = sightings.select("trace_date", last_seen.alias("last_seen"))
+    steps = sightings.select("trace_date", last_seen.alias("last_seen")).groupBy("trace_date", "last_seen").count()
     calendar = days.join(days.selectExpr("trace_date AS previous", "position + 1 AS position"), "position", "left")
     counts = materialize(
         steps.join(calendar, "trace_date")
         .groupBy("trace_date")
         .agg(
-            F.count("*").alias("active"),
-            F.count_if(F.isnull("last_seen")).alias("first_seen"),
-            F.count_if(F.col("last_seen") == F.col("previous")).alias("retained"),
-            F.count_if(F.col("last_seen") < F.col("previous")).alias("returned"),
+            F.expr("sum(count) AS active"),
+            F.expr("sum(count) FILTER (WHERE last_seen IS NULL) AS first_seen"),
+            F.expr("sum(count) FILTER (WHERE last_seen = previous) AS retained"),
+            F.expr("sum(count) FILTER (WHERE last_seen < previous) AS returned"),
         ),
         "churn",
     )
@@ -81,7 +82,7 @@ def count_between_networks(packets: DataFrame, prefix_len: int = 16) -> DataFram
     cells = materialize(cells, "networks")
     days = cells.groupBy("trace_date").agg(F.sum("bytes").alias("day_bytes"))
     return (
-        cells.join(days, "trace_date")
+        lookup_join(cells, days, ["trace_date"])
         .withColumns({name: F.concat(dotted(F.col(name)), F.lit(f"/{prefix_len}")) for name in nets})
         .selectExpr(*cells.columns, "try_divide(bytes, day_bytes) AS byte_share")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.aggregates import totals, volume
 from tracemill.functions.traffic import network
 from tracemill.operators.properties import packet_properties
+from tracemill.operators.skew import lookup_join
 from tracemill.sources.scratch import materialize
 from tracemill.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def find_heavy_prefixes(
     wholes = prefixes.where(F.col("prefix_len") == 0).selectExpr("trace_id", "packets AS whole")
     heavy = F.col("own_packets") * one_in >= F.col("whole")
     candidates = (
-        prefixes.join(wholes, "trace_id")
+        lookup_join(prefixes, wholes, ["trace_id"])
         .withColumns({"own_packets": F.col("packets"), "own_bytes": F.col("bytes")})
         .where(heavy)
         .repartition("trace_id")
@@ -67,18 +68,20 @@ def find_frequent_patterns(packets: DataFrame, one_in: int = 20) -> DataFrame:
     wholes = flows.groupBy("trace_id").agg(F.sum("packets").alias("whole"))
     frequent = (F.col("packets") >= 2) & (F.col("packets") * one_in >= F.col("whole"))
 
+    values = flows.unpivot(["trace_id", "packets"], list(PATTERN_PLACES), "place", "value")
     # No place can have more than `one_in` frequent values, which bounds these lists.
     frequent_values = (
-        flows.unpivot(["trace_id", "packets"], list(PATTERN_PLACES), "place", "value")
-        .groupBy("trace_id", "place", "value")
-        .agg(*totals("packets"))
-        .join(wholes, "trace_id")
+        lookup_join(values.groupBy("trace_id", "place", "value").agg(*totals("packets")), wholes, ["trace_id"])
         .where(frequent)
         .groupBy("trace_id", "whole")
         .agg(*(F.expr(f"collect_list(value) FILTER (WHERE place = '{p}') AS frequent_{p}") for p in PATTERN_PLACES))
     )
     blanked = [F.expr(f"if(array_contains(frequent_{p}, {p}), {p}, {_RARE}) AS {p}") for p in PATTERN_PLACES]
-    folded = flows.join(frequent_values, "trace_id").groupBy("trace_id", "whole", *blanked).agg(*totals("packets", "bytes"))
+    folded = (
+        lookup_join(flows, frequent_values, ["trace_id"])
+        .groupBy("trace_id", "whole", *blanked)
+        .agg(*totals("packets", "bytes"))
+    )
 
     # Each bit of `shape` says whether a place is fixed. A pattern is closed if the places where all its rows
     # agree on a real value are exactly those.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.aggregates import volume
 from tracemill.functions.traffic import SECOND_US, time_slot
-from tracemill.operators.ordering import in_magnitude_blocks, with_prior_max
+from tracemill.operators.ordering import in_blocks, in_magnitude_blocks, with_prior_max
 from tracemill.operators.properties import packet_properties
 from tracemill.operators.statistics import distribution_profile
 from tracemill.sources.tables import read_table
@@ -20,7 +20,7 @@ from tracemill.sources.tables import read_table
 def profile_gaps(packets: DataFrame) -> DataFrame:
     """Per trace: the number of gaps between successive packets, their moments and exact percentiles."""
     times = packet_properties(packets, required=["time_us"]).groupBy("trace_id", "time_us").count()
-    successive = with_prior_max(times.withColumn("block", time_slot(SECOND_US)), ["trace_id"], "time_us", "time_us")
+    successive = with_prior_max(in_blocks(times, time_slot(SECOND_US)), ["trace_id"], "time_us", "time_us")
     # A time ends one gap, and each further packet at that time adds a gap of 0.
     gaps = successive.selectExpr("trace_id", "stack(2, time_us - prior_max, 1L, 0L, count - 1) AS (value, n)")
     counts = gaps.where("value IS NOT NULL AND n > 0").groupBy("trace_id", "value").agg(F.sum("n").alias("n"))

@@ -1,7 +1,7 @@
 """Working tables in the cluster's shared checkpoint folder.
 
-A written table outlives any executor, cuts the lineage of iterative jobs, and gives the planner a true size
-to decide broadcasts by.
+A written table outlives any executor, cuts the lineage of iterative jobs, and has a known size to decide
+broadcasts by.
 """
 
 import tempfile
@@ -9,47 +9,69 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tracemill.sources import filesystem
 
 _RUN_FOLDER = f"tracemill-{uuid.uuid4().hex}"
 
 
-def _run_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tracemill-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
-
-
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's part of the shared folder."""
     return f"{_run_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a path that must not exist yet, and return what was written."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, now, and return them as read from a working table."""
     return save(rows, scratch_folder(rows.sparkSession, label))
 
 
-def materialize_with(rows: DataFrame, label: str, *metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, also returning named aggregates of the rows, gathered while they are written."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *metrics), label)
-    return stored, observation.get
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """`materialize`, also returning the number of rows."""
+    stored, figures = Generations(label).advance(rows)
+    return stored, figures["rows"]
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as Parquet to a path that must not exist yet, and return what was written."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+class Generations:
+    """The successive states of an iterative job. Only the latest stays on disk."""
+
+    def __init__(self, label: str):
+        self.label = label
+        self._latest: str | None = None
+
+    def advance(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Write the next state. Returns it, and its ``rows`` and named `aggregates` as seen while writing."""
+        spark, observation = rows.sparkSession, Observation()
+        path = scratch_folder(spark, self.label)
+        stored = save(rows.observe(observation, F.count("*").alias("rows"), *aggregates), path)
+        if self._latest:
+            _remove(spark, self._latest)
+        self._latest = path
+        return stored, observation.get
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the working tables that this process made. Results built on them can no longer be read."""
-    system, location = filesystem.resolve(spark, _run_root(spark))
+    _remove(spark, _run_root(spark))
+
+
+def _run_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tracemill-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = filesystem.resolve(spark, own_folder)
     system.delete(location, True)
