@@ -18,6 +18,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    assert expected.num_rows, "An empty result would prove nothing."
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

@@ -71,6 +71,11 @@ def microseconds(cell: Column) -> Column:
     return usual.when(cell.rlike(_padded(_EPOCH_SECONDS)), seconds * 1_000_000 + fraction)
 
 
+def read_once(reading: Column) -> Column:
+    """The reading as a generated column. Spark would copy a plain one into every filter and join that uses it."""
+    return F.explode(F.array(reading))
+
+
 def field_value(field: Column, token: Column) -> Column:
     """The token as a double, read the way the column named in `field` demands."""
     return (

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.functions.tokens import field_value, tokens
+from tracemill.functions.tokens import field_value, read_once, tokens
+from tracemill.operators.ordering import summed_in_blocks
 
 
 def cell_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -19,22 +20,27 @@ def cell_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) ->
 
 def token_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """``n`` and ``value`` for each group, ``field`` and distinct ``token``; null cells give a null token."""
-    return _read(_count(_split(_cells(rows, keys, fields)), keys, fields, "token"))
+    return _count_tokens(_cells(rows, keys, fields), keys, fields)
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], keep_gaps: bool = False) -> DataFrame:
+def spelling_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """``n`` for each group, ``field`` and spelling of a ``value``, for callers that add up counts anyway."""
+    counts = _count_tokens(_cells(rows, keys, fields).where(F.col("cell") != ""), keys, fields)
+    return counts.where(F.isnotnull("value")).select(*keys, "field", "value", "n")
+
+
+def value_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """``n`` for each group, ``field`` and distinct ``value``; spellings of one value count together.
 
-    With `keep_gaps`, whatever has no value leaves one row whose ``value`` and ``n`` are null, so that every
-    group and field is present.
+    Whatever has no value leaves one row whose ``value`` and ``n`` are null, so every group and field is present.
     """
-    cells = _cells(rows, keys, fields)
-    if not keep_gaps:
-        cells = cells.where(F.col("cell") != "")
-    readings = _read(_split(_count(cells, keys, fields, "cell")))
     readable = F.when(F.isnotnull("value"), F.col("n"))
-    counts = readings.groupBy(*keys, "field", "value").agg(F.sum(readable).alias("n"))
-    return counts if keep_gaps else counts.where(F.isnotnull("n"))
+    return token_counts(rows, keys, fields).groupBy(*keys, "field", "value").agg(F.sum(readable).alias("n"))
+
+
+def blocked_value_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    """``n`` for each group, numeric ``field`` and distinct ``value``, cut into blocks for work in value order."""
+    return summed_in_blocks(spelling_counts(rows, keys, fields), [*keys, "field"])
 
 
 def _cells(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -42,14 +48,11 @@ def _cells(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataF
     return rows.select(*keys, F.posexplode(F.array(*fields)).alias("field_index", "cell"))
 
 
-def _split(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("token", F.explode_outer(tokens(F.col("cell"))))
-
-
 def _count(items: DataFrame, keys: Sequence[str], fields: Sequence[str], item: str) -> DataFrame:
     counts = items.groupBy(*keys, "field_index", item).agg(F.count("*").alias("n"))
     return counts.select(*keys, F.lit(list(fields))[F.col("field_index")].alias("field"), item, "n")
 
 
-def _read(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("value", field_value(F.col("field"), F.col("token")))
+def _count_tokens(cells: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    counts = _count(cells.withColumn("token", F.explode_outer(tokens(F.col("cell")))), keys, fields, "token")
+    return counts.withColumn("value", read_once(field_value(F.col("field"), F.col("token"))))

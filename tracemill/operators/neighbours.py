@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tracemill.operators.ordering import top_rows, with_position
 from tracemill.sources.scratch import materialize
 
-# Two bands must fit in a task as dense matrices: about 130 MB each over all TCP and UDP ports.
-LARGEST_BAND = 128
+# Two bands must fit in a task as dense matrices: about 70 MB each over all TCP and UDP ports.
+LARGEST_BAND = 64
 
 # Similarities that agree to this many decimals are tied, and the smaller item wins.
 DECIMALS = 9
@@ -68,13 +68,14 @@ def _banded_vectors(entries: DataFrame) -> DataFrame:
         norm.alias("norm"),
         F.acos(F.least(along_axis / norm, F.lit(1.0))).alias("angle"),
     )
-    ordered = with_position(vectors.select("item", "norm", "angle", "entries.dimension", "entries.n"), [], "angle", "item")
+    arrays = vectors.select("item", "norm", "angle", "entries.dimension", "entries.n")
+    ordered = with_position(arrays, [], "angle", "item")
     size = min(2 * math.isqrt(ordered.count()) + 1, LARGEST_BAND)
     return ordered.withColumn("band", F.expr(f"(position - 1) div {size}")).drop("position")
 
 
 def _band_ranges(vectors: DataFrame) -> DataFrame:
-    """One value that lists the angles covered by each band: three numbers for up to 128 vectors."""
+    """One value that lists the angles covered by each band: three numbers a band."""
     ranges = vectors.groupBy("band").agg(F.min("angle").alias("low"), F.max("angle").alias("high"))
     return ranges.agg(F.collect_list(F.struct("band", "low", "high")))
 
@@ -83,24 +84,33 @@ def _search(meetings: DataFrame, count: int) -> DataFrame:
     """The best `count` residents for each visitor, wherever visitors from one ``home`` meet one ``band``."""
 
     def best_matches(meeting: pd.DataFrame) -> pd.DataFrame:
-        meeting = meeting.sort_values("item")
-        dimensions, columns = np.unique(np.concatenate(meeting["dimension"].to_numpy()), return_inverse=True)
-        matrix = np.zeros((len(meeting), len(dimensions)))
-        rows = np.repeat(np.arange(len(meeting)), meeting["n"].map(len))
-        matrix[rows, columns] = np.concatenate(meeting["n"].to_numpy())
-
-        visitors, residents = meeting[meeting["visitor"]], meeting[meeting["resident"]]
-        left, right = matrix[meeting["visitor"]], matrix[meeting["resident"]]
-        similarity = left @ right.T / np.outer(visitors["norm"], residents["norm"])
-        shared = (np.sign(left) @ np.sign(right).T).astype("int64")
+        visitors, residents = meeting[meeting["visitor"]], meeting[meeting["resident"]].sort_values("item")
+        dot_products, shared = _products(visitors, residents)
+        similarity = dot_products / np.outer(visitors["norm"], residents["norm"])
         items, others = visitors["item"].to_numpy(), residents["item"].to_numpy()
         rounded = np.where((shared > 0) & (items[:, None] != others), similarity.round(DECIMALS), -1)
 
         best = np.argsort(-rounded, axis=1, kind="stable")[:, :count]
         i, j = np.repeat(np.arange(len(items)), best.shape[1]), best.ravel()
-        matches = pd.DataFrame(
-            {"item": items[i], "other": others[j], "similarity": similarity[i, j], "rounded": rounded[i, j], "shared": shared[i, j]}
-        )
+        figures = {"similarity": similarity[i, j], "rounded": rounded[i, j], "shared": shared[i, j]}
+        matches = pd.DataFrame({"item": items[i], "other": others[j], **figures})
         return matches[matches["rounded"] >= 0]
 
     return meetings.groupBy("home", "band").applyInPandas(best_matches, _MATCH)
+
+
+def _products(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The dot products of two sets of vectors, and their numbers of shared dimensions."""
+    common = np.intersect1d(*(np.concatenate(side["dimension"].to_numpy()) for side in (left, right)))
+    a, b = _dense(left, common), _dense(right, common)
+    dot_products = a @ b.T
+    return dot_products, (np.sign(a, out=a) @ np.sign(b, out=b).T).astype("int64")
+
+
+def _dense(vectors: pd.DataFrame, dimensions: np.ndarray) -> np.ndarray:
+    """One row per vector and one column for each of the ascending `dimensions`."""
+    matrix = np.zeros((len(vectors), len(dimensions)))
+    for row, own, counts in zip(matrix, vectors["dimension"], vectors["n"]):
+        wanted = np.isin(own, dimensions, assume_unique=True)
+        row[np.searchsorted(dimensions, own[wanted])] = counts[wanted]
+    return matrix

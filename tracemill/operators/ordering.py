@@ -29,6 +29,16 @@ def in_magnitude_blocks(rows: DataFrame, column: str = "value") -> DataFrame:
     return in_blocks(rows, F.floor(stretch * 256))
 
 
+def summed_in_blocks(counts: DataFrame, keys: Sequence[str], columns: Sequence[str] = ("n",)) -> DataFrame:
+    """`in_magnitude_blocks` for counts that still have a few rows per ``value``, whose `columns` are added up.
+
+    Rows are shuffled by block, so that one shuffle serves both the addition and all later work inside blocks.
+    """
+    place = [*keys, "block"]
+    by_value = in_magnitude_blocks(counts).repartition(*place).groupBy(*place, "value")
+    return by_value.agg(*(F.sum(name).alias(name) for name in columns))
+
+
 def in_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``block`` by cutting the ordered rows into parts of equal size, whatever their distribution.
 
@@ -38,19 +48,22 @@ def in_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
 
 
 def with_running_sums(blocked: DataFrame, keys: Sequence[str], order: str, *columns: str) -> DataFrame:
-    """Add ``cum_<column>``, the group's sum up to and including the row, and its whole ``total_<column>``."""
+    """Add the group's sum up to and including the row as ``cum_<column>``, and its ``total_`` and ``max_``."""
     place = [*keys, "block"]
     earlier_blocks = _before(keys, "block")
     group = earlier_blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_block = blocked.groupBy(*place).agg(*(F.sum(name).alias(name) for name in columns))
+    per_block = blocked.groupBy(*place).agg(
+        *(F.sum(name).alias(name) for name in columns), *(F.max(name).alias(f"max_{name}") for name in columns)
+    )
     inherited = per_block.select(
         *place,
         *(F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)).alias(f"cum_{name}") for name in columns),
         *(F.sum(name).over(group).alias(f"total_{name}") for name in columns),
+        *(F.max(f"max_{name}").over(group).alias(f"max_{name}") for name in columns),
     )
     so_far = _before(place, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {f"cum_{name}": F.col(f"cum_{name}") + F.sum(name).over(so_far) for name in columns}
-    return blocked.join(inherited, place).withColumns(sums).drop("block")
+    return _inherit(blocked, inherited, place).withColumns(sums).drop("block")
 
 
 def with_prior_max(blocked: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
@@ -59,7 +72,7 @@ def with_prior_max(blocked: DataFrame, keys: Sequence[str], order: str, column:
     per_block = blocked.groupBy(*place).agg(F.max(column).alias(column))
     inherited = per_block.select(*place, F.max(column).over(_before(keys, "block")).alias("prior_max"))
     prior_max = F.greatest("prior_max", F.max(column).over(_before(place, order)))
-    return blocked.join(inherited, place).withColumn("prior_max", prior_max).drop("block")
+    return _inherit(blocked, inherited, place).withColumn("prior_max", prior_max).drop("block")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -95,5 +108,10 @@ def top_rows(rows: DataFrame, keys: Sequence[str], count: int, *order: Column |
     return rows.withColumn("position", position).where(F.col("position") <= count)
 
 
+def _inherit(blocked: DataFrame, inherited: DataFrame, place: list[str]) -> DataFrame:
+    # The window that follows needs the rows shuffled by block anyway, so a broadcast would save nothing.
+    return blocked.join(inherited.hint("shuffle_hash"), place)
+
+
 def _before(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.aggregates import commonest, normalised_entropy, total
+from tracemill.functions.aggregates import normalised_entropy, total
 from tracemill.operators.ordering import with_running_sums
 from tracemill.schema import PERCENTS
 
@@ -16,7 +16,6 @@ def frequency_statistics() -> list[Column]:
         total("n").alias("n"),
         F.count("n").alias("num_distinct"),
         normalised_entropy(F.col("n")).alias("entropy"),
-        commonest("value").alias("most_used"),
         (F.max("n") / F.sum("n")).alias("frac_most_used"),
     ]
 
@@ -26,9 +25,10 @@ def distribution_profile(
 ) -> DataFrame:
     """One row per group of a numeric frequency table that has been cut into blocks.
 
-    Beside `frequency_statistics` it has ``total``, ``min_value``, ``max_value``, ``avg_value``, the
-    population ``var_value`` and ``stdev_value``, and ``percentiles``: for each percent, the smallest value
-    with at least that share of the values at or below it. Spark computes only the columns that are used.
+    Beside `frequency_statistics` it has the ``most_used`` value (ties to the largest), ``total``, ``min_value``,
+    ``max_value``, ``avg_value``, the population ``var_value`` and ``stdev_value``, and ``percentiles``: for each
+    percent, the smallest value with at least that share of the values at or below it. Spark computes only the
+    columns that are used.
     """
     ranked = with_running_sums(blocked.withColumn("mass", F.expr("n * double(value)")), keys, "value", "n", "mass")
     # Squares are taken around the mean; the shortcut E[x^2] - E[x]^2 loses all digits on large values.
@@ -36,6 +36,7 @@ def distribution_profile(
     reached = ", ".join(f"min(value) FILTER (WHERE cum_n * 100 >= total_n * {p})" for p in percents)
     return ranked.groupBy(*keys).agg(
         *frequency_statistics(),
+        F.expr("max(value) FILTER (WHERE n = max_n) AS most_used"),
         total("mass").alias("total"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.traffic import minute_start
 from tracemill.operators.properties import packet_properties
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 # Whole numbers wide enough to decide "exactly on the limit" without rounding.
 _EXACT = "decimal(38, 0)"
@@ -53,7 +53,8 @@ def _clipping_state(bars: Column, size_before: Column, passes: Column) -> Column
         return F.array(sums[0] + minutes, sums[1] + minutes * packets, sums[2] + minutes * packets * packets)
 
     def finish(sums: Column) -> Column:
-        return F.struct(sums[0].alias("n"), sums[1].alias("total"), (sums[0] * sums[2] - _squared(sums[1])).alias("spread"))
+        n, total, squares = sums[0], sums[1], sums[2]
+        return F.struct(n.alias("n"), total.alias("total"), (n * squares - _squared(total)).alias("spread"))
 
     sums = F.aggregate(bars, F.lit([0, 0, 0]).cast(f"array<{_EXACT}>"), add, finish)
     return F.struct(bars.alias("bars"), sums.alias("sums"), size_before.alias("size_before"), passes.alias("passes"))
@@ -65,4 +66,4 @@ def _squared(value: Column) -> Column:
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate what each host normally receives, undisturbed by the floods that it has suffered."""
-    return clip_minute_counts(read_table(spark, data_dir, "packets"))
+    return clip_minute_counts(read_packets(spark, data_dir))

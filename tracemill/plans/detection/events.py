@@ -16,7 +16,7 @@ from tracemill.operators.sessions import with_session
 from tracemill.operators.skew import lookup_join
 from tracemill.schema import PROTOCOLS
 from tracemill.sources.scratch import materialize
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 SLOT_US = 20 * SECOND_US
 
@@ -98,7 +98,8 @@ def _confirmed_slots(views: DataFrame) -> DataFrame:
     votes = F.array_compact(F.array(*(F.when(F.bool_or(f"{name}_alarm").over(run), name) for name in DETECTORS)))
     return (
         with_session(alarms, _CHANNEL, SLOT_US)
-        .select(*_CHANNEL, "slot", "session", F.sum("packets").over(run).alias("event_packets"), votes.alias("detectors"))
+        .withColumns({"event_packets": F.sum("packets").over(run), "detectors": votes})
+        .select(*_CHANNEL, "slot", "session", "event_packets", "detectors")
         .where(F.array_contains("detectors", "burst") & (F.size("detectors") >= 2))
     )
 
@@ -150,4 +151,4 @@ def _time_range() -> list[Column]:
 
 def discover_anomaly_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose anomaly labels for traffic that no analyst has looked at."""
-    return find_events(read_table(spark, data_dir, "packets"))
+    return find_events(read_packets(spark, data_dir))

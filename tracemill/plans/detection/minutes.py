@@ -15,7 +15,7 @@ from tracemill.functions.aggregates import LEAST_DEVIATION, entropy_bits, totals
 from tracemill.functions.traffic import minute_start
 from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
 from tracemill.sources.scratch import materialize, save, scratch_folder
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 MINUTE_KEY = ("trace_id", "minute_sec")
 SPREAD_PROPERTIES = (*ENDPOINTS, *PORTS)
@@ -114,10 +114,10 @@ def _scales(deviations: np.ndarray) -> np.ndarray:
 
 def minute_entropy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the minutes in which addresses or ports suddenly spread or concentrate."""
-    return flag_entropy_jumps(read_table(spark, data_dir, "packets"))
+    return flag_entropy_jumps(read_packets(spark, data_dir))
 
 
 def minute_subspace_anomalies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every minute by how far it departs from the way volume and entropies normally vary together."""
-    packets = read_table(spark, data_dir, "packets")
+    packets = read_packets(spark, data_dir)
     return score_against_subspace(packets, output_dir or scratch_folder(spark, "subspace"))

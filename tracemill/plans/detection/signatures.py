@@ -7,7 +7,7 @@ from tracemill.functions.aggregates import commonest, total
 from tracemill.functions.traffic import is_opening, minute_start
 from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
 from tracemill.plans.traffic.flows import handshake_packets
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 
 def find_scanners(packets: DataFrame, least_unanswered: int = 15) -> DataFrame:
@@ -62,9 +62,9 @@ def find_flooded_hosts(packets: DataFrame, least_sources: int = 15, least_percen
 
 def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hosts that scan ports or networks."""
-    return find_scanners(read_table(spark, data_dir, "packets"))
+    return find_scanners(read_packets(spark, data_dir))
 
 
 def syn_flood_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hosts and minutes under a flood of connection attempts."""
-    return find_flooded_hosts(read_table(spark, data_dir, "packets"))
+    return find_flooded_hosts(read_packets(spark, data_dir))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.functions.aggregates import commonest
 from tracemill.operators.ordering import in_range_blocks
 from tracemill.operators.statistics import distribution_profile, frequency_statistics
 from tracemill.sources.tables import read_table
@@ -33,8 +34,8 @@ def profile_numbers(rows: DataFrame, groups: Sequence[str], fields: Sequence[str
 def profile_texts(rows: DataFrame, groups: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Distinct count, normalised entropy and most used value of `fields`, each cell taken as exact text."""
     counts = _count_values(rows, groups, fields, [F.col(field).cast("string") for field in fields])
-    profiles = counts.groupBy("group", "field").agg(*frequency_statistics())
-    return profiles.select("group.*", *profiles.columns[1:])
+    profiles = counts.groupBy("group", "field").agg(*frequency_statistics(), commonest("value").alias("most_used"))
+    return profiles.select("group.*", "field", "n", "num_distinct", "entropy", "most_used", "frac_most_used")
 
 
 def _count_values(

@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.aggregates import total
-from tracemill.operators.counts import value_counts
-from tracemill.operators.ordering import in_magnitude_blocks, trailing_frames, with_position, with_running_sums
+from tracemill.operators.counts import spelling_counts
+from tracemill.operators.ordering import summed_in_blocks, trailing_frames, with_position, with_running_sums
 from tracemill.operators.skew import lookup_join
 from tracemill.schema import MEASURED_FIELDS
 from tracemill.sources.scratch import materialize_counted
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 
 def compare_successive_traces(packets: DataFrame) -> DataFrame:
@@ -19,17 +18,10 @@ def compare_successive_traces(packets: DataFrame) -> DataFrame:
     ``total_variation`` are null where either trace has no values.
     """
     traces, size = materialize_counted(with_position(packets.select("trace_id").distinct(), [], "trace_id"), "traces")
-    counts = value_counts(packets, ["trace_id"], MEASURED_FIELDS)
-    comparison = ["position", "field"]
-    side_by_side = (
-        trailing_frames(lookup_join(counts, traces, ["trace_id"], size=size), 1)
-        .groupBy(*comparison, "value")
-        .agg(
-            total(F.when(F.col("age") == 0, F.col("n"))).alias("now"),
-            total(F.when(F.col("age") == 1, F.col("n"))).alias("past"),
-        )
-    )
-    summed = with_running_sums(in_magnitude_blocks(side_by_side), comparison, "value", "now", "past")
+    counts = lookup_join(spelling_counts(packets, ["trace_id"], MEASURED_FIELDS), traces, ["trace_id"], size=size)
+    comparison, sides = ["position", "field"], ["now", "past"]
+    side_by_side = trailing_frames(counts, 1).selectExpr("*", "if(age = 0, n, 0) AS now", "if(age = 1, n, 0) AS past")
+    summed = with_running_sums(summed_in_blocks(side_by_side, comparison, sides), comparison, "value", *sides)
     p, q = F.try_divide("now", "total_now"), F.try_divide("past", "total_past")
     distances = summed.groupBy(*comparison).agg(
         F.max(F.abs(F.try_divide("cum_now", "total_now") - F.try_divide("cum_past", "total_past"))).alias("ks"),
@@ -54,4 +46,4 @@ def _within_unit_range(distance: Column) -> Column:
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot the traces at which the link's traffic changed its shape."""
-    return compare_successive_traces(read_table(spark, data_dir, "packets"))
+    return compare_successive_traces(read_packets(spark, data_dir))

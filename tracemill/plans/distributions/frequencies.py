@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from tracemill.functions.aggregates import entropy_bits, normalised_entropy, total
 from tracemill.functions.tokens import number, tokens
 from tracemill.functions.traffic import flag_names
-from tracemill.operators.counts import token_counts, value_counts
-from tracemill.operators.ordering import in_magnitude_blocks, top_rows, with_running_sums
+from tracemill.operators.counts import blocked_value_counts, token_counts, value_counts
+from tracemill.operators.ordering import top_rows, with_running_sums
 from tracemill.plans.features.vector import usage_counts
 from tracemill.schema import ADDRESS_FIELDS, MEASURED_FIELDS, PORT_FIELDS
 from tracemill.sources.scratch import save, scratch_folder
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 _TRACE_FIELD = ["trace_id", "field"]
 
 
 def cumulative_frequencies(packets: DataFrame) -> DataFrame:
     """Count, share and cumulative share of every value of every measured field in every trace."""
-    counts = in_magnitude_blocks(value_counts(packets, ["trace_id"], MEASURED_FIELDS))
+    counts = blocked_value_counts(packets, ["trace_id"], MEASURED_FIELDS)
     return with_running_sums(counts, _TRACE_FIELD, "value", "n").selectExpr(
         *_TRACE_FIELD, "value", "n", "n / total_n AS share", "cum_n / total_n AS cum_share"
     )
@@ -39,7 +39,7 @@ def count_protocols(packets: DataFrame) -> DataFrame:
 
 def measure_entropy(packets: DataFrame) -> DataFrame:
     """Per trace and measured or address field: ``n`` values, ``k`` distinct, plain and normalised entropy."""
-    counts = value_counts(packets, ["trace_id"], MEASURED_FIELDS + ADDRESS_FIELDS, keep_gaps=True)
+    counts = value_counts(packets, ["trace_id"], MEASURED_FIELDS + ADDRESS_FIELDS)
     return counts.groupBy(*_TRACE_FIELD).agg(
         total("n").alias("n"),
         F.count("n").alias("k"),
@@ -62,7 +62,7 @@ def rank_usage(packets: DataFrame, count: int = 10) -> DataFrame:
 
 def count_flag_words(packets: DataFrame) -> DataFrame:
     """Count and share of every combination of TCP flags in every trace."""
-    counts = value_counts(packets, ["trace_id"], ["tcp_flags"])
+    counts = blocked_value_counts(packets, ["trace_id"], ["tcp_flags"])
     wholes = counts.groupBy("trace_id").agg(F.sum("n").alias("whole"))
     word = F.col("value").cast("long")
     return counts.join(wholes, "trace_id").select(
@@ -84,30 +84,30 @@ def index_addresses(packets: DataFrame) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full distributions that the feature vector summarises."""
-    return cumulative_frequencies(read_table(spark, data_dir, "packets"))
+    return cumulative_frequencies(read_packets(spark, data_dir))
 
 
 def protocol_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All IP protocols of each trace, not only the four in the feature vector."""
-    return count_protocols(read_table(spark, data_dir, "packets"))
+    return count_protocols(read_packets(spark, data_dir))
 
 
 def field_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How spread out each field is in each trace."""
-    return measure_entropy(read_table(spark, data_dir, "packets"))
+    return measure_entropy(read_packets(spark, data_dir))
 
 
 def top_ports_and_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest ports and addresses of each trace."""
-    return rank_usage(read_table(spark, data_dir, "packets"))
+    return rank_usage(read_packets(spark, data_dir))
 
 
 def tcp_flag_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TCP flag words of each trace, decoded into flag names."""
-    return count_flag_words(read_table(spark, data_dir, "packets"))
+    return count_flag_words(read_packets(spark, data_dir))
 
 
 def address_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write an index that tells whether, where and how often an address was ever seen."""
-    index = index_addresses(read_table(spark, data_dir, "packets"))
+    index = index_addresses(read_packets(spark, data_dir))
     return save(index, output_dir or scratch_folder(spark, "address_index"))

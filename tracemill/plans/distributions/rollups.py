@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.names import trace_month
-from tracemill.operators.counts import token_counts, value_counts
-from tracemill.operators.ordering import in_magnitude_blocks
+from tracemill.operators.counts import spelling_counts, token_counts, value_counts
+from tracemill.operators.ordering import in_magnitude_blocks, summed_in_blocks
 from tracemill.operators.periods import roll_up
 from tracemill.operators.statistics import as_moments, distribution_profile, percentile_rows, pool_moments
 from tracemill.schema import ADDRESS_FIELDS, COUNTED_FIELDS, MEASURED_FIELDS
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 _PERIOD_FIELD = ["level", "period", "field"]
 
 
 def roll_up_moments(packets: DataFrame) -> DataFrame:
     """Count, sum, range, mean and population spread of each measured field at every level."""
-    values = as_moments(value_counts(packets, ["trace_id"], MEASURED_FIELDS, keep_gaps=True))
+    values = as_moments(value_counts(packets, ["trace_id"], MEASURED_FIELDS))
     per_block = pool_moments(in_magnitude_blocks(values), ["trace_id", "field", "block"])
     per_trace = pool_moments(per_block, ["trace_id", "field"])
     return roll_up(per_trace, lambda parts: pool_moments(parts, ["period", "field"])).selectExpr(
@@ -49,23 +49,22 @@ def roll_up_distinct_counts(packets: DataFrame) -> DataFrame:
 
 def pooled_percentiles(packets: DataFrame) -> DataFrame:
     """Exact percentiles of each measured field per month and over all months."""
-    monthly = value_counts(packets.withColumn("period", trace_month()), ["period"], MEASURED_FIELDS)
+    monthly = spelling_counts(packets.withColumn("period", trace_month()), ["period"], MEASURED_FIELDS)
     levels = "stack(2, 'month', period, 'all', 'all') AS (level, period)"
-    counts = monthly.selectExpr(levels, "field", "value", "n").groupBy(*_PERIOD_FIELD, "value")
-    profiles = distribution_profile(in_magnitude_blocks(counts.agg(F.sum("n").alias("n"))), _PERIOD_FIELD)
-    return percentile_rows(profiles, *_PERIOD_FIELD)
+    counts = summed_in_blocks(monthly.selectExpr(levels, "field", "value", "n"), _PERIOD_FIELD)
+    return percentile_rows(distribution_profile(counts, _PERIOD_FIELD), *_PERIOD_FIELD)
 
 
 def field_moments_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments of each measured field per trace, day, month and archive."""
-    return roll_up_moments(read_table(spark, data_dir, "packets"))
+    return roll_up_moments(read_packets(spark, data_dir))
 
 
 def distinct_counts_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct counts per trace, day, month and archive."""
-    return roll_up_distinct_counts(read_table(spark, data_dir, "packets"))
+    return roll_up_distinct_counts(read_packets(spark, data_dir))
 
 
 def archive_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector's percentiles per month and for the archive."""
-    return pooled_percentiles(read_table(spark, data_dir, "packets"))
+    return pooled_percentiles(read_packets(spark, data_dir))

@@ -1,6 +1,8 @@
 """The main job: profile each stored trace once, store its vector and record it in the ledger."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,96 +11,110 @@ from tracemill.functions.names import DAY_LENGTH, table_name
 from tracemill.operators.batches import BATCH_SIZE, in_batches, isolate_failures
 from tracemill.plans.features.setup import prepare_capture_days
 from tracemill.plans.features.vector import feature_rows, feature_vectors
-from tracemill.sources.ledger import OK, Ledger
 from tracemill.sources.scratch import scratch_folder
-from tracemill.sources.stores import FeatureStore, PacketStore, Warehouse
-from tracemill.sources.tables import read_table, table_path
+from tracemill.sources.stores import FeatureStore, Warehouse
+from tracemill.sources.tables import read_table
 from tracemill.sources.trace_files import packets_of, read_line_table
 
 
-def extract_features(
-    packets: PacketStore,
-    store: FeatureStore,
-    ledger: Ledger,
-    prepared_days_only: bool = False,
-    batch_size: int = BATCH_SIZE,
-) -> None:
-    """Store the feature vector of every trace that the ledger does not list as finished.
+def extract_features(warehouse: Warehouse, prepared_days_only: bool = False, batch_size: int = BATCH_SIZE) -> None:
+    """Profile the `pending_traces` of the warehouse's packet store and write them to its feature store.
 
     Vectors are upserted before their entries are added, so a run may stop anywhere and simply be started
     again. A trace that cannot be read or written is recorded as failed and tried again by the next run.
     With `prepared_days_only` that includes traces whose day has no section in the store.
     """
-    store.create()
-    for trace_ids in in_batches(ledger.pending(packets.trace_ids()), batch_size):
-        failures = _unprepared(trace_ids, store) if prepared_days_only else {}
-        failures |= refresh_features([t for t in trace_ids if t not in failures], packets, store)
-        ledger.record(trace_ids, failures)
+    warehouse.features.create()
+    for trace_ids in in_batches(pending_traces(warehouse), batch_size):
+        failures = _unprepared(trace_ids, warehouse.features) if prepared_days_only else {}
+        failures |= refresh_features([t for t in trace_ids if t not in failures], warehouse)
+        warehouse.feature_ledger.record(trace_ids, failures)
 
 
-def refresh_features(trace_ids: Sequence[str], packets: PacketStore, store: FeatureStore) -> dict[str, str]:
+def pending_traces(warehouse: Warehouse) -> DataFrame:
+    """The stored traces that were never profiled, have only failed, or have been loaded anew since."""
+    return warehouse.feature_ledger.pending(warehouse.packets.trace_ids(), upstream=warehouse.load_ledger)
+
+
+def refresh_features(trace_ids: Sequence[str], warehouse: Warehouse) -> dict[str, str]:
     """Compute and upsert the vectors of the given traces, and return the reason for each that fails."""
-    return isolate_failures(trace_ids, lambda ids: store.upsert(feature_vectors(packets.traces(ids))))
+
+    def profile(ids: Sequence[str]) -> None:
+        warehouse.features.upsert(feature_vectors(warehouse.packets.traces(ids)))
+
+    return isolate_failures(trace_ids, profile)
+
+
+def current_vectors(warehouse: Warehouse) -> DataFrame:
+    """The vector of every stored trace: read where the feature store has it, and computed for the rest."""
+    if not warehouse.features.exists():
+        return feature_vectors(warehouse.packets.read())
+    pending = pending_traces(warehouse)
+    stored = warehouse.features.read().join(pending, "trace_id", "left_anti").drop("trace_date")
+    computed = (feature_vectors(warehouse.packets.traces(trace_ids)) for trace_ids in in_batches(pending))
+    return reduce(DataFrame.unionByName, computed, stored)
 
 
-def extraction_report(store: FeatureStore, ledger: Ledger) -> DataFrame:
-    """Per trace in the ledger: its latest entry, its ``ok_entries`` and what the store holds of it."""
-    recorded = ledger.latest().select("trace_id", table_name(), "outcome", "reason", "ok_entries")
+def extraction_report(warehouse: Warehouse) -> DataFrame:
+    """Per trace in the ledger: its latest entry, its ``ok_entries`` and what the feature store holds of it."""
+    recorded = warehouse.feature_ledger.latest().select("trace_id", table_name(), "outcome", "reason", "ok_entries")
     stored = (
-        store.read()
+        warehouse.features.read()
         .groupBy("trace_id")
         .agg(F.count("*").alias("feature_rows"), F.max("vol").alias("vol"), F.max("num_pkts").alias("num_pkts"))
     )
     return recorded.join(stored, "trace_id", "left").fillna(0, "feature_rows")
 
 
+def warehouse_over(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
+    """A warehouse in `output_dir` that reads its packets from the data folder, where they are."""
+    warehouse = Warehouse.at(spark, output_dir or scratch_folder(spark, "warehouse"))
+    return replace(warehouse, packets=Warehouse.open(spark, data_dir).packets)
+
+
 def _unprepared(trace_ids: Sequence[str], store: FeatureStore) -> dict[str, str]:
     days = set(store.days())
     return {t: f"day {t[:DAY_LENGTH]} is not prepared" for t in trace_ids if t[:DAY_LENGTH] not in days}
 
 
-def _stores(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[PacketStore, FeatureStore, Ledger]:
-    warehouse = Warehouse.at(spark, output_dir or scratch_folder(spark, "warehouse"))
-    return PacketStore(spark, table_path(data_dir, "packets")), warehouse.features, warehouse.feature_ledger
-
-
 def trace_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per trace with a column per feature, computed on the fly and stored nowhere."""
-    return feature_vectors(read_table(spark, data_dir, "packets"))
+    """One row per trace with a column per feature. Nothing is written."""
+    return current_vectors(Warehouse.open(spark, data_dir))
 
 
 def extract_trace_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the features of every trace, and return the store as one row per trace and feature."""
-    packets, store, ledger = _stores(spark, data_dir, output_dir)
-    extract_features(packets, store, ledger)
-    return feature_rows(store.read(), "trace_id", "trace_date")
+    warehouse = warehouse_over(spark, data_dir, output_dir)
+    extract_features(warehouse)
+    return feature_rows(warehouse.features.read(), "trace_id", "trace_date")
 
 
 def extract_features_with_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store features only under days that have a raw capture, and report how each trace fared."""
-    packets, store, ledger = _stores(spark, data_dir, output_dir)
-    prepare_capture_days(read_table(spark, data_dir, "file_listing"), store)
-    extract_features(packets, store, ledger, prepared_days_only=True)
-    return extraction_report(store, ledger).drop("ok_entries")
+    warehouse = warehouse_over(spark, data_dir, output_dir)
+    prepare_capture_days(read_table(spark, data_dir, "file_listing"), warehouse.features)
+    extract_features(warehouse, prepared_days_only=True)
+    return extraction_report(warehouse).drop("ok_entries")
 
 
 def extract_pending_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry on from a copy of ``trace_ledger``, and return the features of the traces it left unfinished."""
-    packets, store, ledger = _stores(spark, data_dir, output_dir)
+    warehouse = warehouse_over(spark, data_dir, output_dir)
+    ledger = warehouse.feature_ledger
     if ledger.read().isEmpty():
         ledger.append(read_table(spark, data_dir, "trace_ledger").to(ledger.schema))
-    extract_features(packets, store, ledger)
-    return feature_rows(store.read(), "trace_id", "trace_date")
+    extract_features(warehouse)
+    return feature_rows(warehouse.features.read(), "trace_id", "trace_date")
 
 
 def upsert_trace_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the features of the stored traces up to date with the arrived files, computing only those."""
-    packets, store, ledger = _stores(spark, data_dir, output_dir)
-    extract_features(packets, store, ledger)
+    warehouse = warehouse_over(spark, data_dir, output_dir)
+    extract_features(warehouse)
     arrived = packets_of(read_line_table(spark, data_dir))
-    store.upsert(feature_vectors(arrived))
+    warehouse.features.upsert(feature_vectors(arrived))
 
-    known = ledger.entries().where(F.col("outcome") == OK).select("trace_id", F.lit("updated").alias("action"))
-    actions = arrived.select("trace_id").distinct().join(known.distinct(), "trace_id", "left")
-    vectors = store.read().join(actions.fillna("inserted", "action"), "trace_id", "left")
+    known = warehouse.feature_ledger.finished().select("trace_id", F.lit("updated").alias("action"))
+    actions = arrived.select("trace_id").distinct().join(known, "trace_id", "left").fillna("inserted", "action")
+    vectors = warehouse.features.read().join(actions, "trace_id", "left")
     return feature_rows(vectors, "trace_id", "trace_date", "coalesce(action, 'kept') AS action")

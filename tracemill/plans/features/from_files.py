@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.names import trace_date
-from tracemill.plans.features.extraction import extract_features
+from tracemill.plans.features.extraction import extract_features, pending_traces
 from tracemill.plans.features.setup import prepare_capture_days
 from tracemill.plans.features.vector import feature_rows
 from tracemill.plans.ingest.loading import load_whole_traces
@@ -16,15 +16,28 @@ def update_warehouse(folder: str, listing: DataFrame, warehouse: Warehouse) -> N
     """Prepare the listing's days, load the folder's new files and extract the features that are missing."""
     prepare_capture_days(listing, warehouse.features)
     load_whole_traces(folder, warehouse)
-    extract_features(warehouse.packets, warehouse.features, warehouse.feature_ledger, prepared_days_only=True)
+    extract_features(warehouse, prepared_days_only=True)
 
 
 def file_outcomes(warehouse: Warehouse) -> DataFrame:
-    """The ``status`` of each file ever offered: load_failed, write_failed or ok."""
-    loads = warehouse.load_ledger.latest().select("trace_id", F.col("outcome").alias("load"))
-    status = F.when(F.col("load") == FAILED, "load_failed").when(F.col("outcome") == OK, "ok")
-    files = loads.join(warehouse.feature_ledger.latest(), "trace_id", "left")
-    return files.select("trace_id", trace_date(), status.otherwise("write_failed").alias("status"))
+    """The ``status`` of each file ever offered, and the ``reason`` if it failed.
+
+    The status is load_failed, write_failed, pending (awaiting extraction), empty (without a good line) or ok.
+    """
+    status = (
+        F.when(F.col("load") == FAILED, "load_failed")
+        .when(F.col("outcome") == FAILED, "write_failed")
+        .when(F.col("pending"), "pending")
+        .when(F.col("outcome") == OK, "ok")
+        .otherwise("empty")
+    )
+    return (
+        warehouse.load_ledger.latest()
+        .selectExpr("trace_id", "outcome AS load", "reason AS load_reason")
+        .join(warehouse.feature_ledger.latest(), "trace_id", "left")
+        .join(pending_traces(warehouse).withColumn("pending", F.lit(True)), "trace_id", "left")
+        .select("trace_id", trace_date(), status.alias("status"), F.coalesce("load_reason", "reason").alias("reason"))
+    )
 
 
 def features_by_file(warehouse: Warehouse) -> DataFrame:

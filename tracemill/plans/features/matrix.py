@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tracemill.functions.aggregates import LEAST_DEVIATION, standard_score, total
-from tracemill.plans.features.vector import feature_vectors
+from tracemill.plans.features.extraction import trace_feature_vectors
 from tracemill.schema import FEATURE_SCHEMA, PERCENTS
 from tracemill.sources.scratch import materialize, save, scratch_folder
 from tracemill.sources.tables import read_table
@@ -85,7 +85,8 @@ def rank_by_separation(vectors: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance"))
     )
     n, mean, feature = F.col("n"), F.col("mean"), Window.partitionBy("feature")
-    centred = per_verdict.withColumn("offset", mean - F.try_divide(F.sum(n * mean).over(feature), F.sum(n).over(feature)))
+    overall_mean = F.try_divide(F.sum(n * mean).over(feature), F.sum(n).over(feature))
+    centred = per_verdict.withColumn("offset", mean - overall_mean)
     between, within = F.sum(n * F.pow("offset", 2)), F.sum(n * F.col("variance"))
     varies = F.sqrt(F.try_divide(between + within, F.sum(n))) >= LEAST_DEVIATION
     scores = centred.groupBy("feature").agg(
@@ -98,16 +99,16 @@ def rank_by_separation(vectors: DataFrame, labels: DataFrame) -> DataFrame:
 
 def export_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the traces' features for tools outside the cluster."""
-    vectors = feature_vectors(read_table(spark, data_dir, "packets"))
+    vectors = trace_feature_vectors(spark, data_dir)
     return export_matrix(vectors, output_dir or scratch_folder(spark, "feature_matrix"))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find features that say the same thing."""
-    return correlate(feature_vectors(read_table(spark, data_dir, "packets")))
+    return correlate(trace_feature_vectors(spark, data_dir))
 
 
 def rank_features_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the features that best tell apart the kinds of trace that analysts have labelled."""
-    vectors = feature_vectors(read_table(spark, data_dir, "packets"))
+    vectors = trace_feature_vectors(spark, data_dir)
     return rank_by_separation(vectors, read_table(spark, data_dir, "trace_labels"))

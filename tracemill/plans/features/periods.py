@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.names import trace_date
-from tracemill.functions.tokens import microseconds
+from tracemill.functions.tokens import microseconds, read_once
 from tracemill.functions.traffic import minute_start
 from tracemill.plans.features.vector import feature_rows, feature_vectors
 from tracemill.sources.scratch import save, scratch_folder
-from tracemill.sources.tables import read_table, save_by_day
+from tracemill.sources.tables import read_packets, save_by_day
 
 
 def day_vectors(packets: DataFrame) -> DataFrame:
@@ -20,21 +20,20 @@ def day_vectors(packets: DataFrame) -> DataFrame:
 
 def minute_vectors(packets: DataFrame) -> DataFrame:
     """One vector per trace and minute of packet time; packets without a readable time are left out."""
-    # As a generated column the time is parsed once, however many filters and joins use it.
-    timed = packets.withColumn("time_us", F.explode(F.array(microseconds(F.col("time_epoch")))))
+    timed = packets.withColumn("time_us", read_once(microseconds(F.col("time_epoch"))))
     by_minute = timed.where(F.isnotnull("time_us")).withColumn("minute_sec", minute_start())
     return feature_vectors(by_minute, ["trace_id", "minute_sec"])
 
 
 def daily_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one vector per day, and return the table as one row per day and feature."""
-    vectors = day_vectors(read_table(spark, data_dir, "packets"))
+    vectors = day_vectors(read_packets(spark, data_dir))
     stored = save(vectors, output_dir or scratch_folder(spark, "daily_features"))
     return feature_rows(stored, "trace_date", "traces")
 
 
 def minute_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one vector per trace and minute, so that short anomalies are not averaged away."""
-    vectors = minute_vectors(read_table(spark, data_dir, "packets")).withColumn("trace_date", trace_date())
+    vectors = minute_vectors(read_packets(spark, data_dir)).withColumn("trace_date", trace_date())
     stored = save_by_day(vectors, output_dir or scratch_folder(spark, "minute_features"))
     return feature_rows(stored, "trace_id", "minute_sec")

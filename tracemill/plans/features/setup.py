@@ -28,7 +28,7 @@ def describe_days(store: FeatureStore) -> DataFrame:
     """One row per prepared day and stored feature column."""
     columns = ", ".join(
         f"struct({position}, '{field.name}', '{field.dataType.simpleString()}')"
-        for position, field in enumerate(store.feature_schema(), start=1)
+        for position, field in enumerate(store.feature_schema, start=1)
     )
     days = text_frame(store.spark, trace_date=store.days())
     return days.selectExpr("trace_date", f"inline(array({columns})) AS (position, column_name, column_type)")

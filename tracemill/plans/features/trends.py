@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tracemill.functions.aggregates import standard_score
 from tracemill.functions.names import trace_date
 from tracemill.operators.ordering import trailing_frames, with_position
+from tracemill.plans.features.extraction import trace_feature_vectors
 from tracemill.plans.features.matrix import feature_values
-from tracemill.plans.features.vector import SHARE_BASES, feature_vectors, packet_tallies
+from tracemill.plans.features.vector import SHARE_BASES, packet_tallies
 from tracemill.schema import FEATURE_SCHEMA
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 # Entropies and shares do not grow with a trace's size, so traces of any size can be compared by them.
 SIZE_FREE_FEATURES = [name for name in FEATURE_SCHEMA.names if name.startswith(("entropy_", "frac_"))]
@@ -59,9 +60,9 @@ def compare_with_baseline(
 
 def traffic_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow protocol, IP version and TCP flag shares from day to day."""
-    return daily_shares(read_table(spark, data_dir, "packets"))
+    return daily_shares(read_packets(spark, data_dir))
 
 
 def feature_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag traces whose entropies or shares depart from the traces just before them."""
-    return compare_with_baseline(feature_vectors(read_table(spark, data_dir, "packets")))
+    return compare_with_baseline(trace_feature_vectors(spark, data_dir))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.aggregates import commonest, total
 from tracemill.functions.tokens import number, tokens
-from tracemill.operators.counts import token_counts, value_counts
-from tracemill.operators.ordering import in_magnitude_blocks
+from tracemill.operators.counts import blocked_value_counts, token_counts
 from tracemill.operators.statistics import distribution_profile
 from tracemill.schema import ADDRESS_FIELDS, FEATURE_SCHEMA, MEASURED_FIELDS, PROTOCOLS, SINGLE_FLAGS
 
@@ -27,8 +26,7 @@ def feature_vectors(packets: DataFrame, keys: Sequence[str] = ("trace_id",)) ->
     single value and a count too large for its column are null.
     """
     keys = list(keys)
-    counts = in_magnitude_blocks(value_counts(packets, keys, MEASURED_FIELDS))
-    profiles = distribution_profile(counts, [*keys, "field"])
+    profiles = distribution_profile(blocked_value_counts(packets, keys, MEASURED_FIELDS), [*keys, "field"])
     per_field = profiles.unionByName(address_profile(packets, keys), allowMissingColumns=True)
     statistics = F.struct(*(name for name in per_field.columns if name not in (*keys, "field")))
     by_field = per_field.groupBy(*keys).pivot("field", [*MEASURED_FIELDS, *ADDRESS_FIELDS]).agg(F.first(statistics))

@@ -7,7 +7,7 @@ from tracemill.functions.tokens import address
 from tracemill.operators.graph import connected_components, page_rank, shortest_hops
 from tracemill.operators.properties import ENDPOINTS, packet_properties
 from tracemill.sources.scratch import materialize
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets, read_table
 
 
 def group_connected_hosts(packets: DataFrame) -> DataFrame:
@@ -33,14 +33,14 @@ def trace_spread(packets: DataFrame, labels: DataFrame) -> DataFrame:
 
 def host_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archive's hosts into groups that are connected by traffic."""
-    return group_connected_hosts(read_table(spark, data_dir, "packets"))
+    return group_connected_hosts(read_packets(spark, data_dir))
 
 
 def host_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the archive's hosts by their importance."""
-    return rank_hosts(read_table(spark, data_dir, "packets"))
+    return rank_hosts(read_packets(spark, data_dir))
 
 
 def hops_from_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far an attack could have spread within its trace."""
-    return trace_spread(read_table(spark, data_dir, "packets"), read_table(spark, data_dir, "anomaly_labels"))
+    return trace_spread(read_packets(spark, data_dir), read_table(spark, data_dir, "anomaly_labels"))

@@ -9,7 +9,7 @@ from tracemill.functions.aggregates import total
 from tracemill.functions.names import file_name, folder_name, is_trace_id, stripped, table_name, trace_date
 from tracemill.operators.ordering import with_position
 from tracemill.sources.ledger import FAILED, OK, named_entries
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets, read_table
 
 # The archive's folders for raw captures and for the text files made from them.
 CAPTURE_FOLDER = "unzipped"
@@ -90,15 +90,15 @@ def _stored_rows(packets: DataFrame) -> DataFrame:
 
 def discover_new_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the extracted files that the next load would pick up."""
-    return find_unloaded(read_table(spark, data_dir, "file_listing"), read_table(spark, data_dir, "packets"))
+    return find_unloaded(read_table(spark, data_dir, "file_listing"), read_packets(spark, data_dir))
 
 
 def ledger_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which traces are done, failed or pending, and which were processed more than once."""
-    return summarise_ledger(read_table(spark, data_dir, "trace_ledger"), read_table(spark, data_dir, "packets"))
+    return summarise_ledger(read_table(spark, data_dir, "trace_ledger"), read_packets(spark, data_dir))
 
 
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, day by day, the traces that got stuck between capture and feature extraction."""
-    tables = (read_table(spark, data_dir, name) for name in ("file_listing", "packets", "trace_ledger"))
-    return reconcile_stages(*tables)
+    listing, entries = read_table(spark, data_dir, "file_listing"), read_table(spark, data_dir, "trace_ledger")
+    return reconcile_stages(listing, read_packets(spark, data_dir), entries)

@@ -6,10 +6,10 @@ from pyspark.sql.types import StructType
 
 from tracemill.functions.names import DAY_LENGTH, trace_date
 from tracemill.operators.batches import BATCH_SIZE, in_batches
-from tracemill.operators.counts import value_counts
+from tracemill.operators.counts import spelling_counts
 from tracemill.schema import MEASURED_FIELDS, text_columns
 from tracemill.sources.scratch import scratch_folder
-from tracemill.sources.tables import Table, read_table, text_frame
+from tracemill.sources.tables import Table, read_packets, text_frame
 from tracemill.sources.trace_files import packets_of, read_line_table
 
 _SCHEMA = StructType(text_columns("trace_date", "trace_id", "field")).add("value", "double").add("n", "long")
@@ -39,7 +39,7 @@ class DailyCounts:
             names = text_frame(self.table.spark, trace_id=trace_ids).withColumn("trace_date", trace_date())
             rows = (
                 self.table.read({trace_id[:DAY_LENGTH] for trace_id in trace_ids})
-                .unionByName(value_counts(fresh, ["trace_date"], MEASURED_FIELDS), allowMissingColumns=True)
+                .unionByName(spelling_counts(fresh, ["trace_date"], MEASURED_FIELDS), allowMissingColumns=True)
                 .unionByName(names, allowMissingColumns=True)
             )
             merged = rows.groupBy("trace_date", "trace_id", "field", "value").agg(F.sum("n").alias("n"))
@@ -53,6 +53,6 @@ def merge_daily_value_counts(spark: SparkSession, data_dir: str, output_dir: str
     """
     table = DailyCounts(spark, output_dir or scratch_folder(spark, "daily_counts"))
     arrived = packets_of(read_line_table(spark, data_dir))
-    for offer in (read_table(spark, data_dir, "packets"), arrived, arrived):
+    for offer in (read_packets(spark, data_dir), arrived, arrived):
         table.merge(offer)
     return table.counts()

@@ -18,7 +18,7 @@ from tracemill.plans.detection.labels import covered
 from tracemill.plans.learning.training import as_features, fit_and_reload, hold_out
 from tracemill.plans.traffic.flows import FLOW_KEY
 from tracemill.sources.scratch import materialize, save, scratch_folder
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets, read_table
 
 # A crowd is the flows of one trace, protocol and set of flags that start in one minute and share these.
 _CROWDS = {"same_source": ["source"], "same_destination": ["destination"], "same_hosts": [*ENDPOINTS]}
@@ -77,7 +77,8 @@ def score_unseen_flows(packets: DataFrame, labels: DataFrame, folder: str) -> Da
 
     unseen = flows.where("held_out")
     scored = model.transform(unseen) if model else unseen.withColumn("score", F.lit(0.0))
-    scores = save(scored.selectExpr(*FLOW_KEY, "packets", "is_attack", "score", "score >= 0.5 AS predicted"), f"{folder}/scores")
+    predicted = scored.selectExpr(*FLOW_KEY, "packets", "is_attack", "score", "score >= 0.5 AS predicted")
+    scores = save(predicted, f"{folder}/scores")
     save(assess_scores(scores), f"{folder}/quality")
     return scores
 
@@ -98,5 +99,5 @@ def assess_scores(scores: DataFrame) -> DataFrame:
 
 def classify_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the flows of traces that the model has never seen."""
-    packets, labels = read_table(spark, data_dir, "packets"), read_table(spark, data_dir, "anomaly_labels")
+    packets, labels = read_packets(spark, data_dir), read_table(spark, data_dir, "anomaly_labels")
     return score_unseen_flows(packets, labels, output_dir or scratch_folder(spark, "flow_classifier"))

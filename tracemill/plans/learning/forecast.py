@@ -9,7 +9,7 @@ from tracemill.operators.ordering import trailing_frames
 from tracemill.operators.properties import packet_properties
 from tracemill.plans.learning.training import as_features, fit_and_reload, hold_out
 from tracemill.sources.scratch import materialize, save, scratch_folder
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 # A minute is forecast if each of the LAGS before it has packets; its level is taken over a longer past.
 LAGS = 3
@@ -46,15 +46,15 @@ def forecast_unseen_traces(packets: DataFrame, folder: str) -> DataFrame:
 
     unseen = rows.where("held_out")
     predicted = model.transform(unseen) if model else unseen.withColumn("prediction", F.lit(0.0))
-    forecasts = predicted.selectExpr(
-        "trace_id", "minute_sec", "packets", "lag_1 AS previous_packets", "greatest(expm1(level + prediction), 0) AS forecast"
-    )
-    errors = (f"avg(pow(log1p({guess}) - log1p(packets), 2)) AS {guess}_error" for guess in ("forecast", "previous_packets"))
+    forecast = "greatest(expm1(level + prediction), 0) AS forecast"
+    forecasts = predicted.selectExpr("trace_id", "minute_sec", "packets", "lag_1 AS previous_packets", forecast)
+    guesses = ("forecast", "previous_packets")
+    errors = (f"avg(pow(log1p({guess}) - log1p(packets), 2)) AS {guess}_error" for guess in guesses)
     save(forecasts.selectExpr(*errors), f"{folder}/errors")
     return forecasts
 
 
 def forecast_minute_packets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each minute of the traces that the model has never seen."""
-    packets = read_table(spark, data_dir, "packets")
+    packets = read_packets(spark, data_dir)
     return forecast_unseen_traces(packets, output_dir or scratch_folder(spark, "forecast"))

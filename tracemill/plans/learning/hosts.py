@@ -9,7 +9,7 @@ from tracemill.functions.traffic import is_opening
 from tracemill.operators.properties import packet_properties
 from tracemill.plans.learning.training import as_features
 from tracemill.sources.scratch import materialize, save, scratch_folder
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 BEHAVIOUR = ("packets", "bytes", "peers", "ports", "opening")
 
@@ -48,4 +48,4 @@ def cluster_senders(packets: DataFrame, centres_path: str, clusters: int = 6) ->
 
 def cluster_hosts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort all senders into six kinds, such as servers, clients, scanners and one-packet sources."""
-    return cluster_senders(read_table(spark, data_dir, "packets"), output_dir or scratch_folder(spark, "centres"))
+    return cluster_senders(read_packets(spark, data_dir), output_dir or scratch_folder(spark, "centres"))

@@ -10,9 +10,9 @@ from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.plans.features.extraction import trace_feature_vectors
 from tracemill.plans.features.matrix import agreed_verdicts
 from tracemill.plans.features.trends import SIZE_FREE_FEATURES
-from tracemill.plans.features.vector import feature_vectors
 from tracemill.plans.learning.training import FOLDS, as_features, fit_and_reload, with_folds
 from tracemill.sources.scratch import save, scratch_folder
 from tracemill.sources.tables import read_table
@@ -35,7 +35,8 @@ def cross_predict(vectors: DataFrame, labels: DataFrame, folder: str) -> DataFra
     Writes a model per fold, the ``predictions``, and their counts against the verdicts as ``confusion``.
     """
     inputs = [f"coalesce({expression}, 0)" for expression in SIZE_FREE_FEATURES + _BALANCES]
-    traces = with_folds(vectors.select("trace_id", as_features(inputs)).join(agreed_verdicts(labels), "trace_id", "left"))
+    described = vectors.select("trace_id", as_features(inputs))
+    traces = with_folds(described.join(agreed_verdicts(labels), "trace_id", "left"))
 
     @inheritable_thread_target(vectors.sparkSession)
     def predict(fold: int) -> DataFrame:
@@ -59,6 +60,6 @@ def cross_predict(vectors: DataFrame, labels: DataFrame, folder: str) -> DataFra
 
 def classify_traces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label every trace, including those that no analyst has looked at."""
-    vectors = feature_vectors(read_table(spark, data_dir, "packets"))
+    vectors = trace_feature_vectors(spark, data_dir)
     labels = read_table(spark, data_dir, "trace_labels")
     return cross_predict(vectors, labels, output_dir or scratch_folder(spark, "trace_classifier"))

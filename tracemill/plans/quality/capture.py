@@ -8,7 +8,7 @@ from tracemill.functions.tokens import microseconds, whole_number
 from tracemill.functions.traffic import MINUTE_US
 from tracemill.operators.ordering import in_range_blocks, with_prior_max
 from tracemill.schema import PACKET_SCHEMA
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets, read_table
 from tracemill.sources.trace_files import is_good_line
 
 
@@ -45,7 +45,7 @@ def measure_lateness(lines: DataFrame) -> DataFrame:
 
 def repeated_packets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much packets captured twice inflate each trace."""
-    return measure_copies(read_table(spark, data_dir, "packets"))
+    return measure_copies(read_packets(spark, data_dir))
 
 
 def capture_order_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,17 +7,19 @@ from tracemill.functions.aggregates import total
 from tracemill.functions.tokens import field_value, hex_word, number, tokens
 from tracemill.operators.counts import cell_counts
 from tracemill.schema import FLAG_BITS, PACKET_FIELDS, SINGLE_FLAGS
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 
 def assess_cells(packets: DataFrame) -> DataFrame:
     """Per trace and column: its null and multi-valued cells, and its empty, readable and unreadable tokens."""
     fields = [field for field in PACKET_FIELDS if field != "time_epoch"]
     cells = cell_counts(packets, ["trace_id"], fields).withColumn("tokens", tokens(F.col("cell")))
-    split = cells.select(
-        "trace_id", "field", "n", F.array_size("tokens").alias("width"), F.posexplode_outer("tokens").alias("layer", "token")
-    ).withColumn("readable", F.isnotnull(field_value(F.col("field"), F.col("token"))))
     token, layer = F.col("token"), F.col("layer")
+    split = (
+        cells.withColumn("width", F.array_size("tokens"))
+        .select("trace_id", "field", "n", "width", F.posexplode_outer("tokens").alias("layer", "token"))
+        .withColumn("readable", F.isnotnull(field_value(F.col("field"), token)))
+    )
     return split.groupBy("trace_id", "field").agg(
         _occurrences(token.isNull() | (layer == 0)).alias("cells"),
         _occurrences(token.isNull()).alias("null_cells"),
@@ -35,7 +37,8 @@ def compare_flags(packets: DataFrame) -> DataFrame:
     combinations = packets.groupBy("trace_id", "tcp_flags", *columns).agg(F.count("*").alias("n"))
     cells = combinations.unpivot(["trace_id", "tcp_flags", "n"], list(SINGLE_FLAGS), "flag", "cell")
     word_tokens, own_tokens = (tokens(F.coalesce(name, F.lit(""))) for name in ("tcp_flags", "cell"))
-    headers = cells.select("trace_id", "flag", "n", F.inline(F.arrays_zip(word_tokens, own_tokens)).alias("word", "own"))
+    side_by_side = F.arrays_zip(word_tokens, own_tokens)
+    headers = cells.select("trace_id", "flag", "n", F.inline(side_by_side).alias("word", "own"))
 
     bit = F.map_from_arrays(F.lit(list(FLAG_BITS)), F.lit(list(FLAG_BITS.values())))[F.col("flag")]
     said = headers.withColumns({"word": hex_word(F.col("word")).bitwiseAND(bit) != 0, "own": number(F.col("own")) == 1})
@@ -54,9 +57,9 @@ def _occurrences(condition: Column) -> Column:
 
 def cell_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per trace and column how much of the text never reaches a feature."""
-    return assess_cells(read_table(spark, data_dir, "packets"))
+    return assess_cells(read_packets(spark, data_dir))
 
 
 def flag_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the traces whose flag shares cannot be trusted."""
-    return compare_flags(read_table(spark, data_dir, "packets"))
+    return compare_flags(read_packets(spark, data_dir))

@@ -10,7 +10,7 @@ from tracemill.functions.names import trace_date, trace_month
 from tracemill.operators.batches import in_batches
 from tracemill.operators.properties import ENDPOINTS, packet_properties
 from tracemill.sources.scratch import materialize
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 # The most probed addresses that are broadcast at once: some tens of megabytes.
 MOST_PROBES = 1_000_000
@@ -22,8 +22,8 @@ def find_heavy_hitters(packets: DataFrame, share: float = 0.01) -> DataFrame:
     A frequent-items sketch of m counters is off by at most 3.5 / m of the total. With 32 / `share` counters
     that is well under a quarter of `share`, so a cut at three quarters separates the two classes for sure.
     """
-    sketch = f"approx_top_k(address, {math.ceil(2 / share)}, {math.ceil(32 / share)})"
-    months = _sides(packets).groupBy(trace_month(), "side").agg(F.expr(sketch).alias("top"), F.count("*").alias("total"))
+    sketch = F.expr(f"approx_top_k(address, {math.ceil(2 / share)}, {math.ceil(32 / share)})")
+    months = _sides(packets).groupBy(trace_month(), "side").agg(sketch.alias("top"), F.count("*").alias("total"))
     candidates = months.select("trace_month", "side", F.inline("top").alias("address", "estimate"), "total")
     return candidates.where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
@@ -63,9 +63,9 @@ def _sides(packets: DataFrame) -> DataFrame:
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the senders and receivers with at least 1% of a month's packets."""
-    return find_heavy_hitters(read_table(spark, data_dir, "packets"))
+    return find_heavy_hitters(read_packets(spark, data_dir))
 
 
 def approx_address_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the daily entropy of senders and receivers without a count for every address."""
-    return estimate_entropy(read_table(spark, data_dir, "packets"))
+    return estimate_entropy(read_packets(spark, data_dir))

@@ -10,7 +10,7 @@ from tracemill.operators.periods import roll_up
 from tracemill.operators.properties import packet_properties
 from tracemill.schema import ADDRESS_FIELDS
 from tracemill.sources.scratch import save, scratch_folder
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 # 2^14 HyperLogLog registers: at most 16 KB for a standard error of 0.8%.
 HLL_BITS = 14
@@ -37,7 +37,7 @@ def estimate_distinct(sketches: DataFrame) -> DataFrame:
     def merge(parts: DataFrame) -> DataFrame:
         return parts.groupBy("period", "field").agg(F.hll_union_agg("sketch").alias("sketch"))
 
-    return roll_up(sketches, merge).select("level", "period", "field", F.hll_sketch_estimate("sketch").alias("estimate"))
+    return roll_up(sketches, merge).selectExpr("level", "period", "field", "hll_sketch_estimate(sketch) AS estimate")
 
 
 def sketch_senders(packets: DataFrame) -> DataFrame:
@@ -60,19 +60,19 @@ def compare_days(sketches: DataFrame) -> DataFrame:
 
     # Taking the common hashes from within the union's makes the two counts share one sample.
     common = F.theta_intersection(F.theta_intersection("a", "b"), F.col("either"))
-    sizes = pairs.withColumn("either", F.theta_union("a", "b", THETA_BITS)).select(
-        "day_a", "day_b", F.theta_sketch_estimate(common).alias("common"), F.theta_sketch_estimate("either").alias("union_size")
+    sizes = pairs.withColumn("either", F.theta_union("a", "b", THETA_BITS)).withColumns(
+        {"common": F.theta_sketch_estimate(common), "union_size": F.theta_sketch_estimate("either")}
     )
     return sizes.selectExpr("day_a", "day_b", "common / union_size AS overlap", "union_size")
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a sketch per trace and field, and estimate the distinct addresses of every period from them."""
-    sketches = sketch_addresses(read_table(spark, data_dir, "packets"))
+    sketches = sketch_addresses(read_packets(spark, data_dir))
     return estimate_distinct(save(sketches, output_dir or scratch_folder(spark, "address_sketches")))
 
 
 def approx_day_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a sketch per day, and estimate from them how far the days' senders overlap."""
-    sketches = sketch_senders(read_table(spark, data_dir, "packets"))
+    sketches = sketch_senders(read_packets(spark, data_dir))
     return compare_days(save(sketches, output_dir or scratch_folder(spark, "sender_sketches")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.tokens import hex_word, number, tokens
 from tracemill.operators.statistics import percentile_rows
 from tracemill.schema import MEASURED_FIELDS, PERCENTS
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 
 def estimate_percentiles(packets: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -31,4 +31,4 @@ def estimate_percentiles(packets: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 def approx_field_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vector's percentiles for every trace, to within a thousandth of the ranks."""
-    return estimate_percentiles(read_table(spark, data_dir, "packets"))
+    return estimate_percentiles(read_packets(spark, data_dir))

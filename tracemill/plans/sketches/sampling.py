@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracemill.functions.aggregates import volume
 from tracemill.operators.properties import packet_properties
 from tracemill.sources.scratch import save, scratch_folder
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 ONE_IN = 10
 
@@ -17,7 +17,8 @@ def store_sample(packets: DataFrame, path: str, one_in: int = ONE_IN, seed: int
 
 def estimate_volumes(sample: DataFrame, one_in: int = ONE_IN) -> DataFrame:
     """``est_packets`` and ``est_bytes`` of each trace that has a row in the sample."""
-    return _volumes(sample).selectExpr("trace_id", f"packets * {one_in} AS est_packets", f"bytes * {one_in} AS est_bytes")
+    scaled = (f"{name} * {one_in} AS est_{name}" for name in ("packets", "bytes"))
+    return _volumes(sample).selectExpr("trace_id", *scaled)
 
 
 def _volumes(packets: DataFrame) -> DataFrame:
@@ -26,6 +27,6 @@ def _volumes(packets: DataFrame) -> DataFrame:
 
 def sampled_volume_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a one-in-ten sample, and set its estimates beside each trace's exact packets and bytes."""
-    packets = read_table(spark, data_dir, "packets")
+    packets = read_packets(spark, data_dir)
     sample = store_sample(packets, output_dir or scratch_folder(spark, "packet_sample"))
     return _volumes(packets).join(estimate_volumes(sample), "trace_id", "left").fillna(0)

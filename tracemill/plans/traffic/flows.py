@@ -9,7 +9,7 @@ from tracemill.functions.traffic import SECOND_US, is_accepting, is_opening, tim
 from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
 from tracemill.operators.sessions import bursts, join_bursts
 from tracemill.sources.scratch import scratch_folder
-from tracemill.sources.tables import read_table, save_by_day
+from tracemill.sources.tables import read_packets, save_by_day
 
 FLOW_KEY = ("trace_id", *ENDPOINTS, "protocol", *PORTS)
 CONNECTION_KEY = ("trace_id", "source", "src_port", "destination", "dst_port")
@@ -46,7 +46,8 @@ def match_handshakes(packets: DataFrame) -> DataFrame:
 
     def outcome(answer: Column) -> Column:
         counted = F.when(answer.isNull() | (time <= answer), request)
-        return F.struct(F.min(answer).alias("answer"), F.count(counted).alias("attempts"), F.max(counted).alias("latest"))
+        attempts, latest = F.count(counted).alias("attempts"), F.max(counted).alias("latest")
+        return F.struct(F.min(answer).alias("answer"), attempts, latest)
 
     # A second ends one way if it holds the connection's first request, and another if that came before it.
     second = Window.partitionBy(*CONNECTION_KEY, "second")
@@ -76,10 +77,10 @@ def match_handshakes(packets: DataFrame) -> DataFrame:
 
 def flow_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the flows of all traces, one section per day, and return them."""
-    flows = assemble_flows(read_table(spark, data_dir, "packets")).withColumn("trace_date", trace_date())
+    flows = assemble_flows(read_packets(spark, data_dir)).withColumn("trace_date", trace_date())
     return save_by_day(flows, output_dir or scratch_folder(spark, "flow_records")).drop("trace_date")
 
 
 def tcp_handshake_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure round-trip times, retries and unanswered connection attempts."""
-    return match_handshakes(read_table(spark, data_dir, "packets"))
+    return match_handshakes(read_packets(spark, data_dir))

@@ -7,7 +7,7 @@ from tracemill.functions.names import trace_date
 from tracemill.functions.tokens import address, microseconds, number, tokens
 from tracemill.operators.properties import PROPERTIES, packet_properties
 from tracemill.sources.scratch import scratch_folder
-from tracemill.sources.tables import read_table, save_by_day
+from tracemill.sources.tables import read_packets, save_by_day
 
 # The cells that have a token for each IP header, and how each is named and read.
 _LAYERED = {
@@ -45,10 +45,10 @@ def expand_layers(packets: DataFrame) -> DataFrame:
 
 def typed_packet_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the all-text packet store into a typed table for ad hoc analysis."""
-    packets = read_table(spark, data_dir, "packets")
+    packets = read_packets(spark, data_dir)
     return store_typed_packets(packets, output_dir or scratch_folder(spark, "typed_packets")).drop("trace_date")
 
 
 def header_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look inside tunnels and ICMP errors."""
-    return expand_layers(read_table(spark, data_dir, "packets"))
+    return expand_layers(read_packets(spark, data_dir))

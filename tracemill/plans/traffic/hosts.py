@@ -10,7 +10,7 @@ from tracemill.operators.ordering import with_position
 from tracemill.operators.properties import ENDPOINTS, packet_properties
 from tracemill.operators.skew import lookup_join
 from tracemill.sources.scratch import materialize
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 
 def profile_hosts(packets: DataFrame) -> DataFrame:
@@ -90,14 +90,14 @@ def count_between_networks(packets: DataFrame, prefix_len: int = 16) -> DataFram
 
 def host_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every host of every trace and rank the top talkers."""
-    return profile_hosts(read_table(spark, data_dir, "packets"))
+    return profile_hosts(read_packets(spark, data_dir))
 
 
 def address_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how the population of sending hosts turns over from one captured day to the next."""
-    return measure_churn(read_table(spark, data_dir, "packets"))
+    return measure_churn(read_packets(spark, data_dir))
 
 
 def subnet_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily traffic matrix between /16 networks."""
-    return count_between_networks(read_table(spark, data_dir, "packets"))
+    return count_between_networks(read_packets(spark, data_dir))

@@ -10,7 +10,7 @@ from tracemill.functions.traffic import network
 from tracemill.operators.properties import packet_properties
 from tracemill.operators.skew import lookup_join
 from tracemill.sources.scratch import materialize
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 PATTERN_PLACES = ("source", "src_port", "destination", "dst_port", "protocol")
 
@@ -87,7 +87,9 @@ def find_frequent_patterns(packets: DataFrame, one_in: int = 20) -> DataFrame:
     # agree on a real value are exactly those.
     shapes = folded.withColumn("shape", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(PATTERN_PLACES) - 1))))
     texts = (F.expr(f"if(getbit(shape, {i}) = 1, string({p}), '*')") for i, p in enumerate(PATTERN_PLACES))
-    agreed = " + ".join(f"if(min({p}) = max({p}) AND min({p}) != {_RARE}, {2**i}, 0)" for i, p in enumerate(PATTERN_PLACES))
+    agreed = " + ".join(
+        f"if(min({p}) = max({p}) AND min({p}) != {_RARE}, {2**i}, 0)" for i, p in enumerate(PATTERN_PLACES)
+    )
     return (
         shapes.groupBy("trace_id", "whole", "shape", F.concat_ws("|", *texts).alias("pattern"))
         .agg(*totals("packets", "bytes"), F.expr(agreed).alias("agreed"))
@@ -98,9 +100,9 @@ def find_frequent_patterns(packets: DataFrame, one_in: int = 20) -> DataFrame:
 
 def heavy_source_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hosts and networks that each send at least 5% of a trace, counting no packet twice."""
-    return find_heavy_prefixes(read_table(spark, data_dir, "packets"))
+    return find_heavy_prefixes(read_packets(spark, data_dir))
 
 
 def frequent_header_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each trace by its dominant header combinations, as candidate signatures of anomalies."""
-    return find_frequent_patterns(read_table(spark, data_dir, "packets"))
+    return find_frequent_patterns(read_packets(spark, data_dir))

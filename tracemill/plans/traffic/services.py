@@ -9,7 +9,7 @@ from tracemill.operators.ordering import in_magnitude_blocks
 from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
 from tracemill.operators.statistics import distribution_profile
 from tracemill.sources.scratch import materialize
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 _SERVICE = ["trace_month", "protocol", "service_port"]
 
@@ -55,4 +55,4 @@ def profile_services(packets: DataFrame) -> DataFrame:
 
 def service_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each month's traffic down by service."""
-    return profile_services(read_table(spark, data_dir, "packets"))
+    return profile_services(read_packets(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tracemill.operators.neighbours import nearest_by_cosine
 from tracemill.operators.properties import packet_properties
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 
 def match_port_mixes(packets: DataFrame, count: int = 5) -> DataFrame:
@@ -24,4 +24,4 @@ def match_port_mixes(packets: DataFrame, count: int = 5) -> DataFrame:
 
 def similar_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five traces most like each trace, for instance to see when an anomaly happened before."""
-    return match_port_mixes(read_table(spark, data_dir, "packets"))
+    return match_port_mixes(read_packets(spark, data_dir))

@@ -14,7 +14,7 @@ from tracemill.functions.traffic import SECOND_US, time_slot
 from tracemill.operators.ordering import in_blocks, in_magnitude_blocks, with_prior_max
 from tracemill.operators.properties import packet_properties
 from tracemill.operators.statistics import distribution_profile
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_packets
 
 
 def profile_gaps(packets: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def find_peaks(packets: DataFrame, spans_sec: Sequence[int] = (1, 10)) -> DataFr
 
 def interarrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend each trace's profile to time."""
-    return profile_gaps(read_table(spark, data_dir, "packets"))
+    return profile_gaps(read_packets(spark, data_dir))
 
 
 def peak_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each trace's heaviest second and heaviest ten seconds, wherever they start."""
-    return find_peaks(read_table(spark, data_dir, "packets"))
+    return find_peaks(read_packets(spark, data_dir))

@@ -9,6 +9,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Packet text compresses tenfold and is costly to parse, so a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing a few hundred sections is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A task reads one or a few trace files, so it can write their sections without sorting the packets.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Feature plans are wide: keep their generated code, and skip Python call-site capture for each column.

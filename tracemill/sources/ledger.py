@@ -13,9 +13,7 @@ from tracemill.sources.tables import Table, text_frame
 
 OK = "ok"
 FAILED = "failed"
-LEDGER_SCHEMA = StructType(text_columns("table_name", "outcome", "reason")).add(
-    "processed_at", TimestampNTZType()
-)
+LEDGER_SCHEMA = StructType(text_columns("table_name", "outcome", "reason")).add("processed_at", TimestampNTZType())
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +45,22 @@ class Ledger(Table):
             )
         )
 
-    def pending(self, traces: DataFrame) -> DataFrame:
-        """The rows of `traces` whose ``trace_id`` was never tried or has only failed."""
-        return traces.join(self.entries().where(F.col("outcome") == OK), "trace_id", "left_anti")
+    def finished(self) -> DataFrame:
+        """Each ``trace_id`` that has an ok entry, and the time of its latest as ``finished_at``."""
+        successes = self.entries().where(F.col("outcome") == OK)
+        return successes.groupBy("trace_id").agg(F.max("processed_at").alias("finished_at"))
+
+    def pending(self, traces: DataFrame, upstream: "Ledger | None" = None) -> DataFrame:
+        """The rows of `traces` whose ``trace_id`` was never tried or has only failed.
+
+        `upstream` is the ledger of the job before this one. A trace that it has finished anew is pending again.
+        """
+        finished = self.finished()
+        if upstream:
+            inputs = upstream.finished().withColumnRenamed("finished_at", "changed_at")
+            still_valid = F.isnull("changed_at") | (F.col("changed_at") <= F.col("finished_at"))
+            finished = finished.join(inputs, "trace_id", "left").where(still_valid)
+        return traces.join(finished, "trace_id", "left_anti")
 
     def record(self, trace_ids: Sequence[str], failures: Mapping[str, str]) -> None:
         """Add an entry per trace: failed with its reason if it is in `failures`, else ok."""
@@ -64,3 +75,4 @@ class Ledger(Table):
         )
         # One file per batch: its entries appear together or not at all.
         self.append(entries.coalesce(1))
+        log.info("Recorded %d traces, %d of them failed, in %s", len(trace_ids), len(failures), self.path)

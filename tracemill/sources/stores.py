@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tracemill.functions.names import trace_date
 from tracemill.schema import FEATURE_SCHEMA, PACKET_SCHEMA, text_columns
 from tracemill.sources import filesystem
 from tracemill.sources.ledger import Ledger
-from tracemill.sources.tables import Table, text_frame
+from tracemill.sources.tables import Table, table_path, text_frame
 
 QUARANTINE_SCHEMA = StructType(text_columns("trace_id", "line_text")).add("n_fields", "integer")
 
@@ -64,17 +65,21 @@ class FeatureStore:
         self.spark = spark
         self.path = path
 
+    def exists(self) -> bool:
+        return any(name.endswith(".parquet") for name in filesystem.child_names(self.spark, f"{self.path}/schema"))
+
     def create(self) -> None:
         """Store the feature schema, unless there is one."""
-        template = Table(self.spark, f"{self.path}/schema", FEATURE_SCHEMA)
-        if not any(name.endswith(".parquet") for name in filesystem.child_names(self.spark, template.path)):
+        if not self.exists():
+            template = Table(self.spark, f"{self.path}/schema", FEATURE_SCHEMA)
             template.append(template.read())
 
+    @cached_property
     def feature_schema(self) -> StructType:
         return self.spark.read.parquet(f"{self.path}/schema").schema
 
     def table(self) -> Table:
-        schema = StructType(text_columns("trace_id", "trace_date") + self.feature_schema().fields)
+        schema = StructType(text_columns("trace_id", "trace_date") + self.feature_schema.fields)
         return Table(self.spark, f"{self.path}/days", schema, ["trace_date", "trace_id"])
 
     def days(self) -> list[str]:
@@ -85,7 +90,7 @@ class FeatureStore:
         filesystem.make_folders(self.spark, f"{self.path}/days", [f"trace_date={day}" for day in days])
 
     def upsert(self, vectors: DataFrame) -> None:
-        self.table().replace(vectors.withColumn("trace_date", trace_date()))
+        self.table().replace_small(vectors.withColumn("trace_date", trace_date()))
 
     def read(self) -> DataFrame:
         return self.table().read()
@@ -93,7 +98,7 @@ class FeatureStore:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Everything that is kept about an archive of traces."""
+    """Everything that is kept about an archive of traces. Its root is also a data folder for the reports."""
 
     packets: PacketStore
     quarantine: Quarantine
@@ -103,14 +108,23 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse under `root`; its stores come into being as they are written."""
         return cls(
-            PacketStore(spark, f"{root}/packets"),
-            Quarantine(spark, f"{root}/quarantine"),
-            Ledger(spark, f"{root}/load_ledger"),
+            PacketStore(spark, table_path(root, "packets")),
+            Quarantine(spark, table_path(root, "quarantine")),
+            Ledger(spark, table_path(root, "load_ledger")),
             FeatureStore(spark, f"{root}/features"),
-            Ledger(spark, f"{root}/feature_ledger"),
+            Ledger(spark, table_path(root, "trace_ledger")),
         )
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """`at`, for jobs that need packets: a mistyped path is an error and not an empty archive."""
+        warehouse = cls.at(spark, root)
+        if not filesystem.exists(spark, warehouse.packets.path):
+            raise FileNotFoundError(f"There are no packets at {warehouse.packets.path}.")
+        return warehouse
+
     @property
     def spark(self) -> SparkSession:
         return self.packets.spark

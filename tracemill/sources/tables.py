@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tracemill.schema import PACKET_SCHEMA
 from tracemill.sources import filesystem
 
 
@@ -15,6 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_packets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``packets`` of a data folder or warehouse. The fixed schema keeps the ids in folder names text."""
+    packets = spark.read.schema(PACKET_SCHEMA).parquet(table_path(data_dir, "packets"))
+    return packets.selectExpr(*PACKET_SCHEMA.names)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -74,6 +81,11 @@ class Table:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", self.partition_by)
 
+    def replace_small(self, rows: DataFrame) -> None:
+        """`replace` for partitions of a few rows each, whose many files one task would write too slowly."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        self.replace(rows.repartition(tasks, *self.partition_by), clustered=True)
+
     def register(self, name: str) -> None:
         """Make the table, with its current partitions, available to SQL users under `name`."""
         filesystem.make_folders(self.spark, self.path, ["."])

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tracemill.functions.names import file_name
 from tracemill.schema import PACKET_FIELDS
@@ -36,9 +37,12 @@ def read_lines(spark: SparkSession, folder: str, trace_ids: Sequence[str] | None
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """`read_lines` as a stream. A file always lies whole in one batch."""
-    # By default Spark would ignore a late delivery dated a week before the newest file.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _named_by_file(reader.text(folder))
+    return _named_by_file(arriving_files(spark, files_per_batch).text(folder))
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark ignores one dated a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from tracemill.functions.aggregates import totals
 from tracemill.operators.ordering import trailing_frames, with_position
 from tracemill.plans.detection.minutes import MINUTE_KEY, SIGNALS, minute_counts, minute_signals
 from tracemill.sources.tables import Table
-from tracemill.streaming.feeds import start
 from tracemill.streaming.live_tables import LiveTable, TraceSummary
 
 HALF_LIFE = 60
@@ -83,7 +82,7 @@ class _ScoredMinutes(TraceSummary):
     """The signals of every minute so far, and their ``scores``."""
 
     def __init__(self, feed: DataFrame, folder: str, half_life: int):
-        super().__init__(feed, f"{folder}/signals", minute_counts, self._signals)
+        super().__init__(feed, f"{folder}/signals", minute_counts, self._signals, small=True)
         self.half_life = half_life
         self.scores = Table(feed.sparkSession, f"{folder}/result", StructType.fromDDL(_SCORE_COLUMNS), ["trace_id"])
 
@@ -97,10 +96,12 @@ class _ScoredMinutes(TraceSummary):
         known, memory = self.result.sections(), self.half_life * HALF_LIVES_KEPT
         first, last = bisect_left(known, trace_ids[0]), bisect_left(known, trace_ids[-1])
         context = self.result.read(known[max(first - memory, 0) : last + memory + 1])
-        self.scores.replace(score_minutes(context, self.half_life).where(F.col("trace_id") >= trace_ids[0]))
+        self.scores.replace_small(score_minutes(context, self.half_life).where(F.col("trace_id") >= trace_ids[0]))
 
 
-def track_anomaly_scores(feed: DataFrame, folder: str, interval: str | None = None, half_life: int = HALF_LIFE) -> LiveTable:
+def track_anomaly_scores(
+    feed: DataFrame, folder: str, interval: str | None = None, half_life: int = HALF_LIFE
+) -> LiveTable:
     """Keep `score_minutes` of the feed's minutes stored and current."""
     minutes = _ScoredMinutes(feed, folder, half_life)
-    return LiveTable(start(feed, f"{folder}/checkpoint", minutes.absorb, interval), minutes.scores)
+    return LiveTable(minutes.maintain(interval).query, minutes.scores)

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemill.schema import PACKET_SCHEMA
+from tracemill.sources.trace_files import arriving_files
 
 FILES_PER_BATCH = 1000
 
 
 def stream_packets(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The packets in Parquet files that keep arriving anywhere below `folder`."""
-    reader = spark.readStream.schema(PACKET_SCHEMA)
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True).parquet(folder)
+    reader = arriving_files(spark, files_per_batch).schema(PACKET_SCHEMA)
+    return reader.option("recursiveFileLookup", True).parquet(folder)
 
 
 def start(

@@ -30,15 +30,23 @@ class LiveTable:
 
 
 class TraceSummary:
-    """The ``parts`` that `summarise` makes of each batch, and the ``result`` that `finish` makes of those."""
+    """The ``parts`` that `summarise` makes of each batch, and the ``result`` that `finish` makes of those.
 
-    def __init__(self, stream: DataFrame, folder: str, summarise: Transform, finish: Transform):
+    Pass `small` if a trace's result has a few rows however large the trace is.
+    """
+
+    def __init__(self, stream: DataFrame, folder: str, summarise: Transform, finish: Transform, small: bool = False):
         spark = stream.sparkSession
         part = summarise(empty_frame(spark, stream.schema))
-        self.summarise, self.finish = summarise, finish
+        self.stream, self.folder = stream, folder
+        self.summarise, self.finish, self.small = summarise, finish, small
         self.parts = Table(spark, f"{folder}/parts", with_batch_id(part, 0).schema, ["trace_id", "batch_id"])
         self.result = Table(spark, f"{folder}/result", finish(part).schema, ["trace_id"])
 
+    def maintain(self, interval: str | None) -> LiveTable:
+        """Start the job that keeps the result current."""
+        return LiveTable(start(self.stream, f"{self.folder}/checkpoint", self.absorb, interval), self.result)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with cached(self.summarise(batch)) as part:
             self.parts.replace(with_batch_id(part, batch_id))
@@ -46,13 +54,8 @@ class TraceSummary:
                 self.rebuild(trace_ids)
 
     def rebuild(self, trace_ids: list[str]) -> None:
-        self.result.replace(self.finish(self.parts.read(trace_ids).drop("batch_id")))
-
-
-def maintain(stream: DataFrame, folder: str, summarise: Transform, finish: Transform, interval: str | None) -> LiveTable:
-    """Keep `finish` of the `summarise`d batches stored under `folder`."""
-    summary = TraceSummary(stream, folder, summarise, finish)
-    return LiveTable(start(stream, f"{folder}/checkpoint", summary.absorb, interval), summary.result)
+        write = self.result.replace_small if self.small else self.result.replace
+        write(self.finish(self.parts.read(trace_ids).drop("batch_id")))
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -18,7 +18,11 @@ from tracemill.streaming.feeds import FILES_PER_BATCH, start
 
 
 def watch_and_load(
-    folder: str, warehouse: Warehouse, checkpoint: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    folder: str,
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Store the good lines of each arriving file and quarantine the others."""
     lines = stream_lines(warehouse.spark, folder, files_per_batch)
@@ -26,7 +30,11 @@ def watch_and_load(
 
 
 def watch_and_extract(
-    folder: str, warehouse: Warehouse, checkpoint: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    folder: str,
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """`watch_and_load`, then store and record each file's features; a file without a good line has failed."""
     warehouse.features.create()
@@ -35,7 +43,7 @@ def watch_and_extract(
         trace_ids = _load(lines, warehouse)
         stored = set(warehouse.packets.sections())
         failures = {trace_id: "the file has no good line" for trace_id in trace_ids if trace_id not in stored}
-        failures |= refresh_features([t for t in trace_ids if t in stored], warehouse.packets, warehouse.features)
+        failures |= refresh_features([t for t in trace_ids if t in stored], warehouse)
         _record_once(warehouse.feature_ledger, trace_ids, failures)
 
     return start(stream_lines(warehouse.spark, folder, files_per_batch), checkpoint, extract, interval)

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from tracemill.functions.aggregates import totals, volume
 from tracemill.functions.traffic import SECOND_US, is_opening, minute_start
 from tracemill.operators.batches import in_batches
-from tracemill.operators.counts import value_counts
-from tracemill.operators.ordering import in_magnitude_blocks, top_rows
+from tracemill.operators.counts import spelling_counts
+from tracemill.operators.ordering import summed_in_blocks, top_rows
 from tracemill.operators.properties import ENDPOINTS, packet_properties
 from tracemill.operators.sessions import bursts, join_bursts
 from tracemill.operators.statistics import distribution_profile
 from tracemill.schema import MEASURED_FIELDS, PROTOCOLS
 from tracemill.sources.tables import Table
 from tracemill.streaming.feeds import start
-from tracemill.streaming.live_tables import LiveTable, cached, maintain
+from tracemill.streaming.live_tables import LiveTable, TraceSummary, cached
 
 
 def track_window_traffic(feed: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
@@ -37,7 +37,7 @@ def track_window_traffic(feed: DataFrame, folder: str, interval: str | None = No
             for trace_ids in in_batches(changed.select("trace_id").distinct()):
                 fresh = changed.where(F.col("trace_id").isin(trace_ids))
                 unchanged = table.read(trace_ids).join(fresh, ["trace_id", "window_sec"], "left_anti")
-                table.replace(unchanged.unionByName(fresh))
+                table.replace_small(unchanged.unionByName(fresh))
 
     return LiveTable(start(windows, f"{folder}/checkpoint", upsert, interval, "update"), table)
 
@@ -48,13 +48,13 @@ def track_field_profiles(feed: DataFrame, folder: str, interval: str | None = No
     keys = ["trace_id", "field"]
 
     def summarise(packets: DataFrame) -> DataFrame:
-        return value_counts(packets, ["trace_id"], MEASURED_FIELDS)
+        return spelling_counts(packets, ["trace_id"], MEASURED_FIELDS)
 
     def finish(parts: DataFrame) -> DataFrame:
-        counts = parts.groupBy(*keys, "value").agg(*totals("n"))
-        return distribution_profile(in_magnitude_blocks(counts), keys).select(*keys, *statistics)
+        return distribution_profile(summed_in_blocks(parts, keys), keys).select(*keys, *statistics)
 
-    return maintain(feed.select("trace_id", *MEASURED_FIELDS), folder, summarise, finish, interval)
+    measured = feed.select("trace_id", *MEASURED_FIELDS)
+    return TraceSummary(measured, folder, summarise, finish, small=True).maintain(interval)
 
 
 def track_sessions(feed: DataFrame, folder: str, interval: str | None = None, idle_sec: int = 30) -> LiveTable:
@@ -70,7 +70,7 @@ def track_sessions(feed: DataFrame, folder: str, interval: str | None = None, id
     def finish(parts: DataFrame) -> DataFrame:
         return join_bursts(parts, keys, gap, *totals("packets", "bytes", "packets_from_a"))
 
-    return maintain(pairs, folder, summarise, finish, interval)
+    return TraceSummary(pairs, folder, summarise, finish).maintain(interval)
 
 
 def track_fanout(feed: DataFrame, folder: str, interval: str | None = None, least_targets: int = 15) -> LiveTable:
@@ -91,4 +91,4 @@ def track_fanout(feed: DataFrame, folder: str, interval: str | None = None, leas
         tipping = top_rows(contacts, keys, least_targets, "time_us").where(F.col("position") == least_targets)
         return sizes.join(tipping.select(*keys, F.col("time_us").alias("alert_us")), keys)
 
-    return maintain(attempts, folder, first_contacts, finish, interval)
+    return TraceSummary(attempts, folder, first_contacts, finish).maintain(interval)
