@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_archive import write_odd_archive
+from tracemill.operators import skew
 from tracemill.session import build_session
 from tracemill.sources.stores import Warehouse
 
@@ -54,3 +55,10 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse.at(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def small_limits(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Send small inputs down the paths that are meant for large ones."""
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)

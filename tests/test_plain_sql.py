@@ -1,9 +1,11 @@
 """Every report whose result SQL can state equals that statement, run by another engine."""
 
+import re
 from importlib.resources import files
 
 import pytest
 
+from tests.builders import plan_of
 from tests.comparison import assert_matches_sql
 from tracemill.catalog import REPORTS
 from tracemill.plans.plain_sql import plain_sql
@@ -14,7 +16,9 @@ STATED = [name for name, package in PACKAGES.items() if (files(package) / f"{nam
 
 @pytest.mark.parametrize("name", STATED)
 def test_report_equals_its_statement(spark, data_dir, name):
-    assert_matches_sql(REPORTS[name](spark, data_dir), plain_sql(PACKAGES[name], name), data_dir)
+    result = REPORTS[name](spark, data_dir)
+    assert_matches_sql(result, plain_sql(PACKAGES[name], name), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def test_every_statement_belongs_to_a_report():

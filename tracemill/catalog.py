@@ -5,6 +5,7 @@ from tracemill.plans.detection.events import discover_anomaly_events
 from tracemill.plans.detection.labels import labelled_traffic
 from tracemill.plans.detection.minutes import minute_entropy_alerts, minute_subspace_anomalies
 from tracemill.plans.detection.signatures import scan_sources, syn_flood_targets
+from tracemill.plans.detection.spoofing import source_hop_counts, udp_reflection_victims
 from tracemill.plans.distributions.any_table import profile_numeric_columns, profile_text_columns
 from tracemill.plans.distributions.drift import distribution_drift
 from tracemill.plans.distributions.frequencies import (
@@ -40,13 +41,13 @@ from tracemill.plans.sketches.address_counts import approx_address_entropy, appr
 from tracemill.plans.sketches.address_sets import approx_day_overlap, approx_distinct_addresses
 from tracemill.plans.sketches.percentiles import approx_field_percentiles
 from tracemill.plans.sketches.sampling import sampled_volume_estimates
-from tracemill.plans.traffic.flows import flow_records, tcp_handshake_times
+from tracemill.plans.traffic.flows import flow_records, flow_size_distribution, tcp_handshake_times
 from tracemill.plans.traffic.headers import header_layers, typed_packet_table
 from tracemill.plans.traffic.hosts import address_churn, host_profiles, subnet_traffic_matrix
 from tracemill.plans.traffic.patterns import frequent_header_patterns, heavy_source_prefixes
 from tracemill.plans.traffic.services import service_profiles
 from tracemill.plans.traffic.similarity import similar_traces
-from tracemill.plans.traffic.timing import interarrival_profile, peak_throughput
+from tracemill.plans.traffic.timing import interarrival_profile, peak_throughput, traffic_self_similarity
 from tracemill.streaming.anomaly_scores import track_anomaly_scores
 from tracemill.streaming.deduplication import store_distinct_packets
 from tracemill.streaming.traffic import track_fanout, track_field_profiles, track_sessions, track_window_traffic
@@ -96,15 +97,19 @@ REPORTS = {
         subnet_traffic_matrix,
         interarrival_profile,
         peak_throughput,
+        traffic_self_similarity,
         service_profiles,
         heavy_source_prefixes,
         frequent_header_patterns,
         flow_records,
+        flow_size_distribution,
         tcp_handshake_times,
         minute_entropy_alerts,
         minute_subspace_anomalies,
         scan_sources,
         syn_flood_targets,
+        udp_reflection_victims,
+        source_hop_counts,
         labelled_traffic,
         clipped_baselines,
         discover_anomaly_events,

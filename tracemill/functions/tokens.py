@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tracemill.schema import ADDRESS_FIELDS
 
+_PLAIN_DIGITS = r"\A\d{1,9}+\z"
 _NUMERAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _HEX_WORD = r"(?:0[xX])?([0-9a-fA-F]{1,8})"
 _DOTTED_QUAD = r"\.".join([r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"] * 4)
@@ -35,15 +36,16 @@ def first_token(cell: Column) -> Column:
 def number(token: Column) -> Column:
     """A decimal numeral as a finite double; ``-0`` reads as 0."""
     value = token.cast("double")
-    return F.when(token.rlike(_padded(_NUMERAL)), F.when(F.abs(value) < float("inf"), value + 0.0))
+    plain = F.when(token.rlike(_PLAIN_DIGITS), token.cast("int").cast("double"))
+    return plain.when(token.rlike(_padded(_NUMERAL)), F.when(F.abs(value) < float("inf"), value + 0.0))
 
 
 def whole_number(token: Column) -> Column:
     """A numeral as an int, if it is whole and between 0 and 2147483647."""
     value = token.cast("double")
     fits = value.between(0, _LARGEST_INT) & (value % 1 == 0)
-    plain_digits = F.when(token.rlike(r"\A\d{1,9}\z"), token.cast("int"))
-    return plain_digits.when(token.rlike(_padded(_NUMERAL)), F.when(fits, value.cast("int")))
+    plain = F.when(token.rlike(_PLAIN_DIGITS), token.cast("int"))
+    return plain.when(token.rlike(_padded(_NUMERAL)), F.when(fits, value.cast("int")))
 
 
 def hex_word(token: Column) -> Column:
@@ -65,7 +67,7 @@ def address(token: Column) -> Column:
 def microseconds(cell: Column) -> Column:
     """Seconds since 1970 with an optional fraction, cut to whole microseconds without using floats."""
     # Capture tools write ten digits, a point and at least six more; then it is enough to drop the point.
-    usual = F.when(cell.rlike(r"\A\d{10}\.\d{6,9}\z"), F.replace(cell.substr(1, 17), F.lit(".")).cast("long"))
+    usual = F.when(cell.rlike(r"\A\d{10}+\.\d{6,9}+\z"), F.replace(cell.substr(1, 17), F.lit(".")).cast("long"))
     seconds = F.substring_index(cell, ".", 1).cast("long")
     fraction = F.rpad(F.regexp_extract(cell, r"\.(\d+)", 1), 6, "0").cast("long")
     return usual.when(cell.rlike(_padded(_EPOCH_SECONDS)), seconds * 1_000_000 + fraction)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 BATCH_SIZE = 1000
 
+# What Spark raises when a job cannot be planned or fails.
+JOB_FAILURES = (PySparkException, Py4JJavaError)
+
 
 def in_batches(ids: DataFrame, size: int = BATCH_SIZE) -> Iterator[list[str]]:
     """The values of a one-column DataFrame of distinct ids, ascending, at most `size` at a time.
@@ -33,7 +36,7 @@ def isolate_failures(ids: Sequence[str], work: Callable[[Sequence[str]], object]
         return {}
     try:
         work(ids)
-    except (PySparkException, Py4JJavaError) as error:
+    except JOB_FAILURES as error:
         if len(ids) == 1:
             return {ids[0]: _summary(error)}
         middle = len(ids) // 2

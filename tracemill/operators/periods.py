@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tracemill.functions.names import trace_date, trace_month
 
+# For each level, finest first, how a column of trace ids or of finer periods gives its period.
+LEVELS = {"trace": F.col, "day": trace_date, "month": trace_month, "all": lambda _: F.lit("all")}
+
 
 def roll_up(per_trace: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Summaries at ``level`` trace, day, month and all, with ``trace_id`` widened to their ``period``.
@@ -16,7 +19,7 @@ def roll_up(per_trace: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Da
     """
     summary = per_trace.withColumnRenamed("trace_id", "period")
     levels = [summary.withColumn("level", F.lit("trace"))]
-    for level, period in (("day", trace_date("period")), ("month", trace_month("period")), ("all", F.lit("all"))):
-        summary = merge(summary.withColumn("period", period))
+    for level, period in list(LEVELS.items())[1:]:
+        summary = merge(summary.withColumn("period", period("period")))
         levels.append(summary.withColumn("level", F.lit(level)))
     return reduce(DataFrame.unionByName, levels)

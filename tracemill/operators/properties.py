@@ -5,41 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.functions.tokens import address, first_token, hex_word, microseconds, whole_number
+from tracemill.functions.tokens import address, first_token, hex_word, microseconds, read_once, whole_number
 from tracemill.schema import PROTOCOLS
 
 PROPERTIES = ("time_us", "size", "protocol", "source", "destination", "src_port", "dst_port", "flags")
 ENDPOINTS = ("source", "destination")
 PORTS = ("src_port", "dst_port")
 
+# Properties are read in this order, and Spark applies each filter as soon as it can. So a report on connection
+# attempts or on UDP never reads the addresses and times of other packets.
 _READERS = {
-    "time_us": microseconds,
-    "size": whole_number,
-    "source": address,
-    "destination": address,
+    "protocol": whole_number,
+    "flags": hex_word,
     "src_port": whole_number,
     "dst_port": whole_number,
-    "flags": hex_word,
+    "source": address,
+    "destination": address,
+    "time_us": microseconds,
+    "size": whole_number,
+    "ttl": whole_number,
 }
 
 
 def packet_properties(packets: DataFrame, *optional: str, required: Sequence[str] = ()) -> DataFrame:
-    """``trace_id`` and the named `PROPERTIES` of every packet that has all the `required` ones.
+    """``trace_id`` and the named `PROPERTIES`, or ``ttl``, of every packet that has all the `required` ones.
 
     A property is null where its text cannot be read. Ports need protocol TCP or UDP, and flags TCP. A table
     that has the properties as columns is taken as it is, so that reports can share one parsing of the text.
     """
     names = [*required, *optional]
-    typed = packets.select("trace_id", *names) if set(names) <= set(packets.columns) else _parse(packets, names)
-    return typed.dropna(subset=list(required)) if required else typed
-
-
-def _parse(packets: DataFrame, names: Sequence[str]) -> DataFrame:
-    known = packets.withColumn("protocol", whole_number(first_token(F.col("ip_proto"))))
-    texts = known.select("trace_id", *(_text_of(name).alias(name) for name in names))
-    values = [_READERS[name](F.col(name)).alias(name) if name in _READERS else name for name in names]
-    # Spark does not push filters through a generator. Otherwise each later filter would parse the text anew.
-    return texts.select("trace_id", F.inline(F.array(F.struct(*values))))
+    missing = set(names) - set(packets.columns)
+    if missing & {"flags", *PORTS}:
+        missing.add("protocol")
+    for name, read in _READERS.items():
+        if name in missing:
+            packets = packets.withColumn(name, _text_of(name)).withColumn(name, read_once(read(F.col(name))))
+    typed = packets.select("trace_id", *names)
+    return typed.where(" AND ".join(f"{name} IS NOT NULL" for name in required)) if required else typed
 
 
 def _text_of(name: str) -> Column:
@@ -50,7 +52,9 @@ def _text_of(name: str) -> Column:
         case "size":
             return F.col("frame_len")
         case "protocol":
-            return protocol
+            return first_token(F.col("ip_proto"))
+        case "ttl":
+            return first_token(F.col("ip_ttl"))
         case "source":
             return first_token(F.col("ip_src"))
         case "destination":

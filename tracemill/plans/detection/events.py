@@ -58,7 +58,8 @@ def _contacts(packets: DataFrame) -> DataFrame:
         .when(protocol == PROTOCOLS["icmp"], "icmp")
     )
     port = F.when(is_opening(), F.col("dst_port")).when(is_accepting(), F.col("src_port")).otherwise(F.least(*PORTS))
-    watched = typed.withColumns({"traffic": traffic, "port": port, "slot": time_slot(SLOT_US)}).dropna(subset="traffic")
+    watched = typed.where(traffic.isNotNull())
+    watched = watched.withColumns({"traffic": traffic, "port": port, "slot": time_slot(SLOT_US)})
 
     # A packet counts as sent, and as an answer to the opposite direction; in TCP its flags say which it is.
     directions = watched.selectExpr(

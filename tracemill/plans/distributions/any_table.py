@@ -27,24 +27,27 @@ def profile_numbers(rows: DataFrame, groups: Sequence[str], fields: Sequence[str
     """
     numbers = [F.col(field).try_cast("double") for field in fields]
     finite = [F.when(F.abs(value) < float("inf"), value + 0.0) for value in numbers]
-    counts = in_range_blocks(_count_values(rows, groups, fields, finite), ["group", "field", "value"])
-    return distribution_profile(counts, ["group", "field"]).select("group.*", "field", *_NUMERIC_STATISTICS)
+    counts = in_range_blocks(_count_values(rows, groups, fields, finite), ["group", "value"])
+    return distribution_profile(counts, ["group"]).select("group.*", *_NUMERIC_STATISTICS)
 
 
 def profile_texts(rows: DataFrame, groups: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Distinct count, normalised entropy and most used value of `fields`, each cell taken as exact text."""
     counts = _count_values(rows, groups, fields, [F.col(field).cast("string") for field in fields])
-    profiles = counts.groupBy("group", "field").agg(*frequency_statistics(), commonest("value").alias("most_used"))
-    return profiles.select("group.*", "field", "n", "num_distinct", "entropy", "most_used", "frac_most_used")
+    profiles = counts.groupBy("group").agg(*frequency_statistics(), commonest("value").alias("most_used"))
+    return profiles.select("group.*", "n", "num_distinct", "entropy", "most_used", "frac_most_used")
 
 
 def _count_values(
     rows: DataFrame, groups: Sequence[str], fields: Sequence[str], values: Sequence[Column]
 ) -> DataFrame:
-    """A frequency table keyed by one ``group`` struct; null values leave a row whose ``n`` is null."""
-    cells = rows.select(F.struct(*groups).alias("group"), F.posexplode(F.array(*values)).alias("index", "value"))
-    counts = cells.groupBy("group", "index", "value").agg(F.nullif(F.count("value"), F.lit(0)).alias("n"))
-    return counts.select("group", F.lit(list(fields))[F.col("index")].alias("field"), "value", "n")
+    """A frequency table keyed by a ``group`` struct that ends in the field; nulls leave a row whose ``n`` is null."""
+    entries = (
+        F.struct(F.struct(*groups, F.lit(field).alias("field")).alias("group"), value.alias("value"))
+        for field, value in zip(fields, values)
+    )
+    cells = rows.select(F.inline(F.array(*entries)))
+    return cells.groupBy("group", "value").agg(F.nullif(F.count("value"), F.lit(0)).alias("n"))
 
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,10 @@ def measure_entropy(packets: DataFrame) -> DataFrame:
 def rank_usage(packets: DataFrame, count: int = 10) -> DataFrame:
     """The `count` most used values of each port and address field; position 1 is the feature vector's."""
     usage = usage_counts(packets, ["trace_id"], PORT_FIELDS + ADDRESS_FIELDS)
-    bases = usage.groupBy(*_TRACE_FIELD).agg(F.sum("base").alias("whole"))
-    top = top_rows(usage, _TRACE_FIELD, count, F.desc_nulls_last("n"), F.desc("value"))
+    bases = usage.groupBy(*_TRACE_FIELD).agg(F.sum("n").alias("whole"))
+    top = top_rows(usage, _TRACE_FIELD, count, F.isnull("value"), F.desc("n"), F.desc("value"))
     return (
-        top.where(F.isnotnull("n"))
+        top.where(F.isnotnull("value"))
         .join(bases, _TRACE_FIELD)
         .selectExpr(*_TRACE_FIELD, "position", "value", "n", "n / whole AS share")
     )

@@ -1,12 +1,12 @@
 """Exact statistics of header fields over days, months and the whole archive, from one pass over the packets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracemill.functions.names import trace_month
 from tracemill.operators.counts import spelling_counts, token_counts, value_counts
 from tracemill.operators.ordering import in_magnitude_blocks, summed_in_blocks
-from tracemill.operators.periods import roll_up
+from tracemill.operators.periods import LEVELS, roll_up
 from tracemill.operators.statistics import as_moments, distribution_profile, percentile_rows, pool_moments
 from tracemill.schema import ADDRESS_FIELDS, COUNTED_FIELDS, MEASURED_FIELDS
 from tracemill.sources.tables import read_packets
@@ -32,18 +32,34 @@ def roll_up_moments(packets: DataFrame) -> DataFrame:
 
 
 def roll_up_distinct_counts(packets: DataFrame) -> DataFrame:
-    """Distinct protocols, ports, flag words and address texts at every level."""
+    """Distinct protocols, ports, flag words and address texts at every level.
+
+    An item adds to a period where it is first seen in it. So one shuffle of the items, each with a row per trace
+    and spelling, serves all four levels, and what is left to roll up is a sum.
+    """
     by_text = F.col("field").isin(*ADDRESS_FIELDS)
+    # Unreadable tokens go by their text too. They are not counted, but must not all become one item.
     items = token_counts(packets, ["trace_id"], COUNTED_FIELDS).select(
         "trace_id",
         "field",
-        F.when(by_text, F.col("token")).alias("text"),
+        F.when(by_text | F.isnull("value"), F.col("token")).alias("text"),
         F.when(~by_text, F.col("value")).alias("value"),
     )
+    counted = F.when(by_text, F.isnotnull("text")).otherwise(F.isnotnull("value"))
+    last_seen = F.lag("trace_id").over(Window.partitionBy("field", "text", "value").orderBy("trace_id"))
+    firsts = (
+        F.count_if(counted & (F.isnull("last_seen") | (period("last_seen") != period("trace_id")))).alias(level)
+        for level, period in LEVELS.items()
+    )
+    per_trace = items.withColumn("last_seen", last_seen).groupBy("trace_id", "field").agg(*firsts)
+    periods = (
+        F.struct(F.lit(level).alias("level"), period("trace_id").alias("period"), F.col(level).alias("firsts"))
+        for level, period in LEVELS.items()
+    )
     return (
-        roll_up(items.distinct(), lambda rows: rows.distinct())
+        per_trace.select("field", F.inline(F.array(*periods)))
         .groupBy(*_PERIOD_FIELD)
-        .agg((F.count("text") + F.count("value")).alias("num_distinct"))
+        .agg(F.sum("firsts").alias("num_distinct"))
     )
 
 

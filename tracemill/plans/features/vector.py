@@ -83,31 +83,27 @@ def address_profile(packets: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Addresses can be as many as packets, so they are only ever counted, never put in order.
     """
+    top_count = F.max(F.when(F.isnotnull("value"), F.col("n")))
     return (
         usage_counts(packets, keys, ADDRESS_FIELDS)
         .groupBy(*keys, "field")
         .agg(
             F.sum("spellings").alias("num_distinct"),
             commonest("value").alias("most_used"),
-            F.try_divide(F.max("n"), F.sum("base")).alias("frac_most_used"),
+            F.try_divide(top_count, F.sum("n")).alias("frac_most_used"),
         )
     )
 
 
 def usage_counts(packets: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Per group, field and ``value``: its count ``n``, its ``spellings`` and what it adds to a share's ``base``.
+    """Per group, field and ``value``: its ``spellings`` and its count ``n``, of whose sum shares are taken.
 
-    Tokens without a value share one row whose ``value`` and ``n`` are null.
+    Tokens without a value share one row, whose ``n`` counts those of them that belong in that sum.
     """
-    n = F.col("n")
     return (
         token_counts(packets, keys, fields)
         .groupBy(*keys, "field", "value")
-        .agg(
-            F.sum(F.when(F.isnotnull("value"), n)).alias("n"),
-            F.count("token").alias("spellings"),
-            total(F.when(_counts_towards_base(), n)).alias("base"),
-        )
+        .agg(F.count("token").alias("spellings"), total(F.when(_counts_towards_base(), F.col("n"))).alias("n"))
     )
 
 

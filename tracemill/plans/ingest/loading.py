@@ -10,16 +10,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracemill.functions.aggregates import volume
 from tracemill.operators.batches import BATCH_SIZE, in_batches, isolate_failures
 from tracemill.operators.properties import packet_properties
 from tracemill.sources.ledger import OK
-from tracemill.sources.scratch import materialize
+from tracemill.sources.scratch import scratch_folder
 from tracemill.sources.stores import PacketStore, Quarantine, Warehouse
+from tracemill.sources.tables import Table, text_frame
 from tracemill.sources.trace_files import list_traces, packets_of, ragged_of, read_lines
 
 _RAGGED_LINES = "ragged lines: "
+_BEFORE_SCHEMA = StructType().add("trace_id", "string").add("rows_before", "long").add("file_before", "long")
 
 
 def load_whole_traces(folder: str, warehouse: Warehouse, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -56,8 +59,8 @@ def load_whole_traces(folder: str, warehouse: Warehouse, batch_size: int = BATCH
 
 def load_good_lines(folder: str, warehouse: Warehouse, batch_size: int = BATCH_SIZE) -> None:
     """Store the good lines and quarantine the others, for each file not yet recorded as finished."""
-    pending = warehouse.load_ledger.pending(list_traces(warehouse.spark, folder))
-    _store_files(folder, pending, warehouse, batch_size)
+    for trace_ids in in_batches(warehouse.load_ledger.pending(list_traces(warehouse.spark, folder)), batch_size):
+        _store_files(folder, trace_ids, warehouse)
 
 
 def replace_traces(folder: str, warehouse: Warehouse, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -66,21 +69,26 @@ def replace_traces(folder: str, warehouse: Warehouse, batch_size: int = BATCH_SI
     Returns each stored trace's ``action`` (added, replaced or kept) and its size before and after.
     """
     spark, store = warehouse.spark, warehouse.packets
-    before = materialize(store.read().groupBy("trace_id").agg(F.count("*").alias("rows_before")), "sizes")
-    _store_files(folder, list_traces(spark, folder), warehouse, batch_size)
-
-    written = packets_of(read_lines(spark, folder)).select("trace_id", F.lit(True).alias("written")).distinct()
-    action = F.when(F.isnull("rows_before"), "added").when(F.col("written"), "replaced").otherwise("kept")
+    before = Table(spark, scratch_folder(spark, "before"), _BEFORE_SCHEMA)
+    for trace_ids in in_batches(list_traces(spark, folder), batch_size):
+        old = _with_file(store.read(trace_ids)).groupBy("trace_id")
+        sizes = old.agg(F.count("*").alias("rows_before"), F.min("file").alias("file_before"))
+        before.append(text_frame(spark, trace_id=trace_ids).join(sizes, "trace_id", "left").fillna(0))
+        _store_files(folder, trace_ids, warehouse)
+
+    # Every write names its files anew, which tells replaced traces from kept ones without reading the text again.
+    now = _with_file(packet_properties(store.read(), "size"))
+    action = "CASE WHEN rows_before = 0 THEN 'added' WHEN file != file_before THEN 'replaced' ELSE 'kept' END"
     return (
-        stored_volumes(store)
-        .join(before, "trace_id", "left")
-        .join(written, "trace_id", "left")
-        .select(
+        now.groupBy("trace_id")
+        .agg(*volume(), F.min("file").alias("file"))
+        .join(before.read(), "trace_id", "left")
+        .selectExpr(
             "trace_id",
-            action.alias("action"),
-            F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
-            F.col("stored_rows").alias("rows_after"),
-            F.col("bytes").alias("bytes_after"),
+            f"{action} AS action",
+            "coalesce(rows_before, packets) AS rows_before",
+            "packets AS rows_after",
+            "bytes AS bytes_after",
         )
     )
 
@@ -119,12 +127,16 @@ def load_audit(warehouse: Warehouse) -> DataFrame:
     return audit.fillna(0)
 
 
-def _store_files(folder: str, traces: DataFrame, warehouse: Warehouse, batch_size: int) -> None:
-    def store(trace_ids: Sequence[str]) -> None:
-        store_lines(read_lines(warehouse.spark, folder, trace_ids), trace_ids, warehouse)
+def _with_file(rows: DataFrame) -> DataFrame:
+    """Add ``file``, a hash of the name of the stored file that each row comes from."""
+    return rows.withColumn("file", F.xxhash64(F.input_file_name()))
+
+
+def _store_files(folder: str, trace_ids: Sequence[str], warehouse: Warehouse) -> None:
+    def store(ids: Sequence[str]) -> None:
+        store_lines(read_lines(warehouse.spark, folder, ids), ids, warehouse)
 
-    for batch in in_batches(traces, batch_size):
-        warehouse.load_ledger.record(batch, isolate_failures(batch, store))
+    warehouse.load_ledger.record(trace_ids, isolate_failures(trace_ids, store))
 
 
 def _load_if_whole(folder: str, trace_ids: Sequence[str], store: PacketStore) -> dict[str, str]:

@@ -6,10 +6,8 @@ the old names keep the SQL that was written for them working.
 
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracemill.functions.names import trace_of_table
 from tracemill.operators.batches import in_batches, isolate_failures
@@ -32,13 +30,15 @@ def import_tables(database: str, warehouse: Warehouse, batch_size: int = TABLES_
     The tables themselves are left as they are. One that cannot be read is recorded as failed.
     """
     spark = warehouse.spark
-
-    def packets_in(trace_id: str) -> DataFrame:
-        table = spark.table(_quoted(database, f"a{trace_id}a")).toDF(*PACKET_FIELDS)
-        return table.withColumn("trace_id", F.lit(trace_id)).to(warehouse.packets.schema)
+    names, texts = ", ".join(PACKET_FIELDS), ", ".join(f"string({field}) AS {field}" for field in PACKET_FIELDS)
 
     def copy(trace_ids: Sequence[str]) -> None:
-        warehouse.packets.replace(reduce(DataFrame.union, map(packets_in, trace_ids)), clustered=True)
+        markers = {f"id{index}": trace_id for index, trace_id in enumerate(trace_ids)}
+        query = " UNION ALL ".join(
+            f"SELECT :{marker} AS trace_id, {texts} FROM {_quoted(database, f'a{trace_id}a')} AS t({names})"
+            for marker, trace_id in markers.items()
+        )
+        warehouse.packets.replace(spark.sql(query, args=markers), clustered=True)
 
     for trace_ids in in_batches(warehouse.load_ledger.pending(list_trace_tables(spark, database)), batch_size):
         warehouse.load_ledger.record(trace_ids, isolate_failures(trace_ids, copy))

@@ -8,7 +8,7 @@ from tracemill.functions.aggregates import volume
 from tracemill.functions.traffic import is_opening
 from tracemill.operators.properties import packet_properties
 from tracemill.plans.learning.training import as_features
-from tracemill.sources.scratch import materialize, save, scratch_folder
+from tracemill.sources.scratch import materialize, materialize_counted, save, scratch_folder
 from tracemill.sources.tables import read_packets
 
 BEHAVIOUR = ("packets", "bytes", "peers", "ports", "opening")
@@ -35,12 +35,12 @@ def cluster_senders(packets: DataFrame, centres_path: str, clusters: int = 6) ->
     """
     hosts = materialize(sender_behaviour(packets), "senders")
     point = as_features([f"log1p({name})" for name in BEHAVIOUR])
-    if hosts.isEmpty():
+    points, size = materialize_counted(hosts.groupBy(*BEHAVIOUR).count(), "points")
+    if size < 2:
         assigned = hosts.withColumn("cluster", F.lit(0))
     else:
-        points = materialize(hosts.groupBy(*BEHAVIOUR).count(), "points").select(point, "count")
         kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=100, seed=1)
-        assigned = kmeans.fit(points).transform(hosts.select("*", point)).drop("features")
+        assigned = kmeans.fit(points.select(point, "count")).transform(hosts.select("*", point)).drop("features")
     centre = (F.avg(F.log1p(name)).alias(f"log_{name}") for name in BEHAVIOUR)
     save(assigned.groupBy("cluster").agg(F.count("*").alias("hosts"), *centre), centres_path)
     return assigned

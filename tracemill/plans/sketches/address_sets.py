@@ -19,7 +19,7 @@ HLL_BITS = 14
 THETA_BITS = 15
 
 # Days are compared in tiles of this many by this many, so a task holds few sketches and each is sent rarely.
-DAYS_PER_TILE = 32
+DAYS_PER_TILE = 16
 
 
 def sketch_addresses(packets: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.tokens import hex_word, number, tokens
+from tracemill.functions.tokens import hex_word, number, read_once, tokens
 from tracemill.operators.statistics import percentile_rows
 from tracemill.schema import MEASURED_FIELDS, PERCENTS
 from tracemill.sources.tables import read_packets
@@ -15,10 +15,11 @@ def estimate_percentiles(packets: DataFrame, accuracy: int = 2000) -> DataFrame:
     Each task keeps one Greenwald-Khanna summary per field for each of the few traces that it reads.
     """
     cells = (tokens(F.coalesce(field, F.lit(""))).alias(field) for field in MEASURED_FIELDS)
-    layers = packets.select("trace_id", F.inline(F.arrays_zip(*cells)))
-    values = layers.withColumns(
-        {field: (hex_word if field == "tcp_flags" else number)(F.col(field)) for field in MEASURED_FIELDS}
-    )
+    values = packets.select("trace_id", F.inline(F.arrays_zip(*cells)))
+    # Read in one step, the eleven fields would make a method too long for the JVM to compile.
+    for field in MEASURED_FIELDS:
+        read = hex_word if field == "tcp_flags" else number
+        values = values.withColumn(field, read_once(read(F.col(field))))
     fractions = ", ".join(f"{p / 100}d" for p in PERCENTS)
     summaries = ", ".join(
         f"struct('{field}' AS field, count({field}) AS n, "

@@ -25,6 +25,18 @@ def assemble_flows(packets: DataFrame, idle_sec: int = 60) -> DataFrame:
     return join_bursts(pieces, FLOW_KEY, gap, *totals("packets", "bytes"), any_flags)
 
 
+def classify_flow_sizes(flows: DataFrame) -> DataFrame:
+    """Per trace, the flows of 1, 2-3, 4-7, ... packets (``least_packets``) and their share of flows and bytes."""
+    size_class = F.expr("shiftleft(1L, length(bin(packets)) - 1) AS least_packets")
+    classes = flows.groupBy("trace_id", size_class).agg(
+        F.count("*").alias("flows"), *totals("packets", "bytes"), F.expr("avg(last_us - first_us) AS avg_duration_us")
+    )
+    # A trace has a few dozen classes at most.
+    trace = Window.partitionBy("trace_id")
+    shares = {"flow_share": "flows", "byte_share": "bytes"}
+    return classes.withColumns({name: F.try_divide(of, F.sum(of).over(trace)) for name, of in shares.items()})
+
+
 def handshake_packets(typed: DataFrame) -> DataFrame:
     """Connection requests (``opening``) and grants, the latter turned round to run from client to server."""
     seen_from_client = {
@@ -81,6 +93,11 @@ def flow_records(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return save_by_day(flows, output_dir or scratch_folder(spark, "flow_records")).drop("trace_date")
 
 
+def flow_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each trace's traffic divides between many short flows and a few long ones."""
+    return classify_flow_sizes(assemble_flows(read_packets(spark, data_dir)))
+
+
 def tcp_handshake_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure round-trip times, retries and unanswered connection attempts."""
     return match_handshakes(read_packets(spark, data_dir))

@@ -1,6 +1,6 @@
-"""The timing of a trace's packets: the gaps between them and the heaviest bursts.
+"""The timing of a trace's packets: the gaps between them, the heaviest bursts and burstiness at every scale.
 
-Neither report sorts a trace in one task. Packets of equal time are counted first, and the distinct times are
+No report sorts a trace in one task. Packets of equal time are counted first, and the distinct times are
 cut into stretches of a few seconds, which the clock's microsecond resolution bounds in size.
 """
 
@@ -75,6 +75,38 @@ def find_peaks(packets: DataFrame, spans_sec: Sequence[int] = (1, 10)) -> DataFr
     )
 
 
+def estimate_hurst(packets: DataFrame, octaves: Sequence[int] = range(17, 25)) -> DataFrame:
+    """Per trace: the Hurst exponent of its packet arrivals, 0.5 if they are independent and near 1 if they cluster.
+
+    This is the Haar wavelet estimator (Abry and Veitch, "Wavelet analysis of long-range-dependent traffic", 1998).
+    At each octave j, neighbouring slots of 2^j microseconds are paired. The *dispersion* is the sum of the squared
+    differences of their counts, per packet: 1 for independent arrivals, and growing as 2^(j(2H - 1)) in general.
+    Empty slots add nothing, so a stray time far outside the capture does no harm.
+    """
+    finest = min(octaves)
+    timed = packet_properties(packets, required=["time_us"])
+    slots = timed.groupBy("trace_id", time_slot(2**finest).alias("slot")).agg(F.count("*").alias("n"))
+    details = (
+        slots.withColumn("octave", F.explode(F.lit([octave - finest for octave in octaves])))
+        .groupBy("trace_id", "octave", F.expr("shiftright(slot, octave + 1)"))
+        .agg(F.sum("n").alias("n"), F.expr("sum(if(getbit(slot, octave) = 0, n, -n)) AS detail"))
+    )
+    scales = details.groupBy("trace_id", "octave").agg(
+        F.sum("n").alias("packets"), F.expr("sum(pow(detail, 2)) / sum(n) AS dispersion")
+    )
+    return scales.groupBy("trace_id").agg(
+        F.max("packets").alias("packets"),
+        F.min_by("dispersion", "octave").alias("fine_dispersion"),
+        F.max_by("dispersion", "octave").alias("coarse_dispersion"),
+        ((1 + F.regr_slope(F.log2("dispersion"), "octave")) / 2).alias("hurst"),
+    )
+
+
+def traffic_self_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how bursty each trace stays as the time scale grows from a tenth of a second to half a minute."""
+    return estimate_hurst(read_packets(spark, data_dir))
+
+
 def interarrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend each trace's profile to time."""
     return profile_gaps(read_packets(spark, data_dir))

@@ -1,21 +1,24 @@
 """Watching a folder and handling each trace file once, as it arrives.
 
 A file is a whole trace and lies in a single batch, so these jobs need no state: each write replaces the
-trace's section, which makes a repeated batch harmless.
+trace's section and the ledgers say what is done, which makes a repeated batch harmless.
 """
 
-from collections.abc import Sequence
+import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracemill.plans.features.extraction import refresh_features
-from tracemill.plans.ingest.loading import store_lines
-from tracemill.sources.ledger import Ledger
+from tracemill.operators.batches import JOB_FAILURES, in_batches
+from tracemill.plans.features.extraction import extract_features
+from tracemill.plans.ingest.loading import load_good_lines, store_lines
 from tracemill.sources.stores import Warehouse
 from tracemill.sources.trace_files import stream_lines
 from tracemill.streaming.feeds import FILES_PER_BATCH, start
 
+log = logging.getLogger(__name__)
+
 
 def watch_and_load(
     folder: str,
@@ -26,7 +29,7 @@ def watch_and_load(
 ) -> StreamingQuery:
     """Store the good lines of each arriving file and quarantine the others."""
     lines = stream_lines(warehouse.spark, folder, files_per_batch)
-    return start(lines, checkpoint, lambda batch, _: _load(batch, warehouse), interval)
+    return start(lines, checkpoint, lambda batch, _: _load(batch, folder, warehouse), interval)
 
 
 def watch_and_extract(
@@ -37,29 +40,29 @@ def watch_and_extract(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """`watch_and_load`, then store and record each file's features; a file without a good line has failed."""
-    warehouse.features.create()
 
-    def extract(lines: DataFrame, _: int) -> None:
-        trace_ids = _load(lines, warehouse)
-        stored = set(warehouse.packets.sections())
-        failures = {trace_id: "the file has no good line" for trace_id in trace_ids if trace_id not in stored}
-        failures |= refresh_features([t for t in trace_ids if t in stored], warehouse)
-        _record_once(warehouse.feature_ledger, trace_ids, failures)
+    def load_and_extract(lines: DataFrame, _: int) -> None:
+        _load(lines, folder, warehouse)
+        extract_features(warehouse)
+        _record_files_without_packets(warehouse)
 
-    return start(stream_lines(warehouse.spark, folder, files_per_batch), checkpoint, extract, interval)
+    warehouse.features.create()
+    return start(stream_lines(warehouse.spark, folder, files_per_batch), checkpoint, load_and_extract, interval)
 
 
-def _load(lines: DataFrame, warehouse: Warehouse) -> list[str]:
-    """Store a batch and return its trace ids, of which there are at most `files_per_batch`."""
-    trace_ids = [row.trace_id for row in lines.select("trace_id").distinct().collect()]
-    store_lines(lines, trace_ids, warehouse)
-    _record_once(warehouse.load_ledger, trace_ids, {})
-    return trace_ids
+def _load(lines: DataFrame, folder: str, warehouse: Warehouse) -> None:
+    try:
+        for trace_ids in in_batches(warehouse.load_ledger.pending(lines.select("trace_id").distinct())):
+            store_lines(lines.where(F.col("trace_id").isin(trace_ids)), trace_ids, warehouse)
+            warehouse.load_ledger.record(trace_ids, {})
+    except JOB_FAILURES:
+        # One unreadable file would fail this batch at every restart. The batch loader can single it out.
+        log.exception("A batch could not be loaded as a whole")
+        load_good_lines(folder, warehouse)
 
 
-def _record_once(ledger: Ledger, trace_ids: Sequence[str], failures: dict[str, str]) -> None:
-    """Record the outcomes that an earlier try at the same batch has not already recorded."""
-    latest = ledger.latest()
-    known = {row.trace_id: row.reason for row in latest.where(latest.trace_id.isin(list(trace_ids))).collect()}
-    if news := [t for t in trace_ids if t not in known or known[t] != failures.get(t)]:
-        ledger.record(news, failures)
+def _record_files_without_packets(warehouse: Warehouse) -> None:
+    unstored = warehouse.load_ledger.finished().join(warehouse.packets.trace_ids(), "trace_id", "left_anti")
+    unrecorded = unstored.join(warehouse.feature_ledger.entries(), "trace_id", "left_anti")
+    for trace_ids in in_batches(unrecorded.select("trace_id")):
+        warehouse.feature_ledger.record(trace_ids, dict.fromkeys(trace_ids, "the file has no good line"))
