@@ -1,5 +1,7 @@
 """The models: their accuracy on traces they have not seen, that they cannot peek, and that odd input is safe."""
 
+import math
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -7,11 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import SYN, host, ip, packet, packet_frame, tcp, tuples
+from tracemill.functions.tokens import address
+from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
+from tracemill.plans.detection.labels import PLACES
 from tracemill.plans.features.vector import feature_vectors
-from tracemill.plans.learning.flows import classify_flows, score_unseen_flows
+from tracemill.plans.learning.flows import classify_flows, describe_flows, score_unseen_flows
 from tracemill.plans.learning.forecast import forecast_minute_packets, forecast_unseen_traces
 from tracemill.plans.learning.hosts import BEHAVIOUR, cluster_hosts, cluster_senders
 from tracemill.plans.learning.traces import classify_traces, cross_predict
+from tracemill.plans.traffic.flows import FLOW_KEY
+from tracemill.sources.tables import read_packets, read_table
 
 LABEL = (
     "label_id long, trace_id string, src_ip string, src_port int, dst_ip string, dst_port int, "
@@ -60,6 +67,30 @@ def test_flow_scores_owe_nothing_to_held_out_labels(spark, tmp_path):
     ]
 
 
+def test_a_flow_is_an_attack_if_any_label_row_covers_any_of_its_packets(spark, odd_dir):
+    packets, labels = read_packets(spark, odd_dir), read_table(spark, odd_dir, "anomaly_labels")
+    ends = ["src_ip", "dst_ip"]
+    labels = labels.dropna(how="all", subset=ends)
+    numbers = {end: F.when(F.isnotnull(end), F.coalesce(address(F.col(end)), F.lit(-1))) for end in ends}
+    rules = labels.withColumns(numbers).collect()
+
+    def covers(rule, row):
+        second = math.nan if row.time_us is None else row.time_us // 10**6
+        return (
+            rule.trace_id == row.trace_id
+            and all(rule[column] in (None, row[place]) for place, column in PLACES.items())
+            and (rule.start_sec is None or rule.start_sec <= second)
+            and (rule.end_sec is None or second <= rule.end_sec)
+        )
+
+    expected = defaultdict(bool)
+    for row in packet_properties(packets, *PORTS, "time_us", required=[*ENDPOINTS, "protocol"]).collect():
+        expected[tuple(row[name] or 0 for name in FLOW_KEY)] |= any(covers(rule, row) for rule in rules)
+    assert set(expected.values()) == {True, False}
+    flows = describe_flows(packets, labels)
+    assert tuples(flows, *FLOW_KEY, "is_attack") == sorted((*flow, attack) for flow, attack in expected.items())
+
+
 def test_forecasts_beat_repeating_the_last_minute(spark, data_root, tmp_path):
     minutes = forecast_minute_packets(spark, f"{data_root}/sf0.01", str(tmp_path)).toPandas()
     logs = np.log1p(minutes[["packets", "forecast", "previous_packets"]])

@@ -5,7 +5,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
-from tracemill.sources.scratch import Generations, clear_scratch, materialize
+from tracemill.sources.scratch import Generations, clear_scratch, materialize, scratch_scope
 
 
 def folder_of(table) -> Path:
@@ -22,6 +22,13 @@ def test_clearing_removes_this_runs_tables_but_not_the_shared_folder(spark):
     assert shared.exists() and not table.exists()
 
 
+def test_a_scope_removes_only_the_tables_made_inside_it(spark):
+    before = folder_of(materialize(spark.range(3), "numbers"))
+    with scratch_scope(spark):
+        inside = folder_of(materialize(spark.range(3), "numbers"))
+    assert before.exists() and not inside.exists()
+
+
 def test_only_the_latest_generation_stays(spark):
     states = Generations("numbers")
     first, _ = states.advance(spark.range(4))

@@ -81,12 +81,24 @@ def _band_ranges(vectors: DataFrame) -> DataFrame:
 
 
 def _search(meetings: DataFrame, count: int) -> DataFrame:
-    """The best `count` residents for each visitor, wherever visitors from one ``home`` meet one ``band``."""
+    """The best `count` residents for each visitor, wherever visitors from one ``home`` meet one ``band``.
+
+    The functions are nested so that Spark ships their code, and executors need not have this package.
+    """
+
+    def dense(vectors: pd.DataFrame, dimensions: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((len(vectors), len(dimensions)))
+        for row, own, counts in zip(matrix, vectors["dimension"], vectors["n"]):
+            wanted = np.isin(own, dimensions, assume_unique=True)
+            row[np.searchsorted(dimensions, own[wanted])] = counts[wanted]
+        return matrix
 
     def best_matches(meeting: pd.DataFrame) -> pd.DataFrame:
         visitors, residents = meeting[meeting["visitor"]], meeting[meeting["resident"]].sort_values("item")
-        dot_products, shared = _products(visitors, residents)
-        similarity = dot_products / np.outer(visitors["norm"], residents["norm"])
+        common = np.intersect1d(*(np.concatenate(side["dimension"].to_numpy()) for side in (visitors, residents)))
+        left, right = dense(visitors, common), dense(residents, common)
+        similarity = left @ right.T / np.outer(visitors["norm"], residents["norm"])
+        shared = (np.sign(left, out=left) @ np.sign(right, out=right).T).astype("int64")
         items, others = visitors["item"].to_numpy(), residents["item"].to_numpy()
         rounded = np.where((shared > 0) & (items[:, None] != others), similarity.round(DECIMALS), -1)
 
@@ -97,20 +109,3 @@ def _search(meetings: DataFrame, count: int) -> DataFrame:
         return matches[matches["rounded"] >= 0]
 
     return meetings.groupBy("home", "band").applyInPandas(best_matches, _MATCH)
-
-
-def _products(left: pd.DataFrame, right: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The dot products of two sets of vectors, and their numbers of shared dimensions."""
-    common = np.intersect1d(*(np.concatenate(side["dimension"].to_numpy()) for side in (left, right)))
-    a, b = _dense(left, common), _dense(right, common)
-    dot_products = a @ b.T
-    return dot_products, (np.sign(a, out=a) @ np.sign(b, out=b).T).astype("int64")
-
-
-def _dense(vectors: pd.DataFrame, dimensions: np.ndarray) -> np.ndarray:
-    """One row per vector and one column for each of the ascending `dimensions`."""
-    matrix = np.zeros((len(vectors), len(dimensions)))
-    for row, own, counts in zip(matrix, vectors["dimension"], vectors["n"]):
-        wanted = np.isin(own, dimensions, assume_unique=True)
-        row[np.searchsorted(dimensions, own[wanted])] = counts[wanted]
-    return matrix

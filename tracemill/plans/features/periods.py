@@ -8,7 +8,7 @@ from tracemill.functions.tokens import microseconds, read_once
 from tracemill.functions.traffic import minute_start
 from tracemill.plans.features.vector import feature_rows, feature_vectors
 from tracemill.sources.scratch import save, scratch_folder
-from tracemill.sources.tables import read_packets, save_by_day
+from tracemill.sources.tables import Table, read_packets
 
 
 def day_vectors(packets: DataFrame) -> DataFrame:
@@ -35,5 +35,6 @@ def daily_features(spark: SparkSession, data_dir: str, output_dir: str | None =
 def minute_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one vector per trace and minute, so that short anomalies are not averaged away."""
     vectors = minute_vectors(read_packets(spark, data_dir)).withColumn("trace_date", trace_date())
-    stored = save_by_day(vectors, output_dir or scratch_folder(spark, "minute_features"))
-    return feature_rows(stored, "trace_id", "minute_sec")
+    table = Table(spark, output_dir or scratch_folder(spark, "minute_features"), vectors.schema, ["trace_date"])
+    table.replace_small(vectors)
+    return feature_rows(table.read(), "trace_id", "minute_sec")

@@ -42,7 +42,8 @@ def describe_flows(packets: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(*volume(), F.bit_or("flags").alias("flags")),
         "traffic",
     )
-    attacked = covered(traffic, labels).select(*FLOW_KEY, "label_id")
+    # Taken as one label, the rows merge, so a host that many labels name does not have its traffic multiplied.
+    attacked = covered(traffic, labels.withColumn("label_id", F.lit(0))).select(*FLOW_KEY, "label_id")
     flows = materialize(
         traffic.unionByName(attacked, allowMissingColumns=True)
         .fillna(0, list(PORTS))

@@ -6,6 +6,9 @@ broadcasts by.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,11 +17,12 @@ from pyspark.sql import functions as F
 from tracemill.sources import filesystem
 
 _RUN_FOLDER = f"tracemill-{uuid.uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's part of the shared folder."""
-    return f"{_run_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get() or _run_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -56,6 +60,18 @@ class Generations:
         return stored, observation.get
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the working tables made inside, so that a job that never ends does not pile them up."""
+    folder = scratch_folder(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        _remove(spark, folder)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the working tables that this process made. Results built on them can no longer be read."""
     _remove(spark, _run_root(spark))

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tracemill.schema import PACKET_SCHEMA
 from tracemill.sources import filesystem
 
+# One task writes this many rows in about a second.
+MOST_ROWS_PER_WRITER = 250_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder."""
@@ -86,6 +89,11 @@ class Table:
         tasks = self.spark.sparkContext.defaultParallelism
         self.replace(rows.repartition(tasks, *self.partition_by), clustered=True)
 
+    def replace_cached(self, rows: DataFrame) -> None:
+        """`replace_small` or `replace`, whichever suits the number of `rows`, which must be cheap to count."""
+        write = self.replace_small if rows.count() <= MOST_ROWS_PER_WRITER else self.replace
+        write(rows)
+
     def register(self, name: str) -> None:
         """Make the table, with its current partitions, available to SQL users under `name`."""
         filesystem.make_folders(self.spark, self.path, ["."])

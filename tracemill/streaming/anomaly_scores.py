@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tracemill.functions.aggregates import totals
 from tracemill.operators.ordering import trailing_frames, with_position
 from tracemill.plans.detection.minutes import MINUTE_KEY, SIGNALS, minute_counts, minute_signals
+from tracemill.sources.scratch import scratch_scope
 from tracemill.sources.tables import Table
 from tracemill.streaming.live_tables import LiveTable, TraceSummary
 
@@ -82,7 +83,7 @@ class _ScoredMinutes(TraceSummary):
     """The signals of every minute so far, and their ``scores``."""
 
     def __init__(self, feed: DataFrame, folder: str, half_life: int):
-        super().__init__(feed, f"{folder}/signals", minute_counts, self._signals, small=True)
+        super().__init__(feed, f"{folder}/signals", minute_counts, self._signals)
         self.half_life = half_life
         self.scores = Table(feed.sparkSession, f"{folder}/result", StructType.fromDDL(_SCORE_COLUMNS), ["trace_id"])
 
@@ -96,7 +97,8 @@ class _ScoredMinutes(TraceSummary):
         known, memory = self.result.sections(), self.half_life * HALF_LIVES_KEPT
         first, last = bisect_left(known, trace_ids[0]), bisect_left(known, trace_ids[-1])
         context = self.result.read(known[max(first - memory, 0) : last + memory + 1])
-        self.scores.replace_small(score_minutes(context, self.half_life).where(F.col("trace_id") >= trace_ids[0]))
+        with scratch_scope(context.sparkSession):
+            self.scores.replace_small(score_minutes(context, self.half_life).where(F.col("trace_id") >= trace_ids[0]))
 
 
 def track_anomaly_scores(

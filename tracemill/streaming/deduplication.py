@@ -29,7 +29,8 @@ def store_distinct_packets(feed: DataFrame, folder: str, interval: str | None =
                 # A repeated batch must not mistake its own first try for earlier packets.
                 earlier = stored.read(trace_ids).where(F.col("batch_id") < batch_id).drop("batch_id")
                 unseen = arrived.where(F.col("trace_id").isin(trace_ids)).exceptAll(earlier)
-                stored.replace(with_batch_id(unseen, batch_id))
+                with cached(with_batch_id(unseen, batch_id)) as rows:
+                    stored.replace_cached(rows)
 
     query = start(feed.select(*PACKET_SCHEMA.names), f"{folder}/checkpoint", add_unseen, interval)
     return LiveTable(query, PacketStore(feed.sparkSession, path))

@@ -30,16 +30,13 @@ class LiveTable:
 
 
 class TraceSummary:
-    """The ``parts`` that `summarise` makes of each batch, and the ``result`` that `finish` makes of those.
+    """The ``parts`` that `summarise` makes of each batch, and the ``result`` that `finish` makes of those."""
 
-    Pass `small` if a trace's result has a few rows however large the trace is.
-    """
-
-    def __init__(self, stream: DataFrame, folder: str, summarise: Transform, finish: Transform, small: bool = False):
+    def __init__(self, stream: DataFrame, folder: str, summarise: Transform, finish: Transform):
         spark = stream.sparkSession
         part = summarise(empty_frame(spark, stream.schema))
         self.stream, self.folder = stream, folder
-        self.summarise, self.finish, self.small = summarise, finish, small
+        self.summarise, self.finish = summarise, finish
         self.parts = Table(spark, f"{folder}/parts", with_batch_id(part, 0).schema, ["trace_id", "batch_id"])
         self.result = Table(spark, f"{folder}/result", finish(part).schema, ["trace_id"])
 
@@ -48,14 +45,14 @@ class TraceSummary:
         return LiveTable(start(self.stream, f"{self.folder}/checkpoint", self.absorb, interval), self.result)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.summarise(batch)) as part:
-            self.parts.replace(with_batch_id(part, batch_id))
+        with cached(with_batch_id(self.summarise(batch), batch_id)) as part:
+            self.parts.replace_cached(part)
             for trace_ids in in_batches(part.select("trace_id").distinct()):
                 self.rebuild(trace_ids)
 
     def rebuild(self, trace_ids: list[str]) -> None:
-        write = self.result.replace_small if self.small else self.result.replace
-        write(self.finish(self.parts.read(trace_ids).drop("batch_id")))
+        with cached(self.finish(self.parts.read(trace_ids).drop("batch_id"))) as result:
+            self.result.replace_cached(result)
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:

@@ -53,8 +53,7 @@ def track_field_profiles(feed: DataFrame, folder: str, interval: str | None = No
     def finish(parts: DataFrame) -> DataFrame:
         return distribution_profile(summed_in_blocks(parts, keys), keys).select(*keys, *statistics)
 
-    measured = feed.select("trace_id", *MEASURED_FIELDS)
-    return TraceSummary(measured, folder, summarise, finish, small=True).maintain(interval)
+    return TraceSummary(feed.select("trace_id", *MEASURED_FIELDS), folder, summarise, finish).maintain(interval)
 
 
 def track_sessions(feed: DataFrame, folder: str, interval: str | None = None, idle_sec: int = 30) -> LiveTable:
