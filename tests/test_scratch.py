@@ -1,11 +1,13 @@
 """Working tables live in the session's shared folder, and only they are ever removed."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
-from tracemill.sources.scratch import Generations, clear_scratch, materialize, scratch_scope
+from tracemill.sources.scratch import Generations, clear_scratch, materialize, scratch_folder, scratch_scope
 
 
 def folder_of(table) -> Path:
@@ -22,6 +24,12 @@ def test_clearing_removes_this_runs_tables_but_not_the_shared_folder(spark):
     assert shared.exists() and not table.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(session, "numbers")
+
+
 def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     before = folder_of(materialize(spark.range(3), "numbers"))
     with scratch_scope(spark):

@@ -42,12 +42,15 @@ def _count_values(
     rows: DataFrame, groups: Sequence[str], fields: Sequence[str], values: Sequence[Column]
 ) -> DataFrame:
     """A frequency table keyed by a ``group`` struct that ends in the field; nulls leave a row whose ``n`` is null."""
-    entries = (
-        F.struct(F.struct(*groups, F.lit(field).alias("field")).alias("group"), value.alias("value"))
-        for field, value in zip(fields, values)
+    # The caller's columns go by number meanwhile, so that their names cannot clash with those used here.
+    keys = {f"key_{number}": name for number, name in enumerate(groups)}
+    cells = rows.select(
+        *(F.col(name).alias(key) for key, name in keys.items()), F.posexplode(F.array(*values)).alias("index", "value")
     )
-    cells = rows.select(F.inline(F.array(*entries)))
-    return cells.groupBy("group", "value").agg(F.nullif(F.count("value"), F.lit(0)).alias("n"))
+    counts = cells.groupBy(*keys, "index", "value").agg(F.nullif(F.count("value"), F.lit(0)).alias("n"))
+    field = F.lit(list(fields))[F.col("index")].alias("field")
+    group = F.struct(*(F.col(key).alias(name) for key, name in keys.items()), field)
+    return counts.select(group.alias("group"), "value", "n")
 
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def update_warehouse(folder: str, listing: DataFrame, warehouse: Warehouse) -> N
 
 
 def file_outcomes(warehouse: Warehouse) -> DataFrame:
-    """The ``status`` of each file ever offered, and the ``reason`` if it failed.
+    """The ``status`` of each file that was ever offered or is stored, and the ``reason`` if it failed.
 
     The status is load_failed, write_failed, pending (awaiting extraction), empty (without a good line) or ok.
     """
@@ -34,6 +34,7 @@ def file_outcomes(warehouse: Warehouse) -> DataFrame:
     return (
         warehouse.load_ledger.latest()
         .selectExpr("trace_id", "outcome AS load", "reason AS load_reason")
+        .join(warehouse.packets.trace_ids(), "trace_id", "full")
         .join(warehouse.feature_ledger.latest(), "trace_id", "left")
         .join(pending_traces(warehouse).withColumn("pending", F.lit(True)), "trace_id", "left")
         .select("trace_id", trace_date(), status.alias("status"), F.coalesce("load_reason", "reason").alias("reason"))

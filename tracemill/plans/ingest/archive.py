@@ -9,6 +9,7 @@ from tracemill.functions.aggregates import total
 from tracemill.functions.names import file_name, folder_name, is_trace_id, stripped, table_name, trace_date
 from tracemill.operators.ordering import with_position
 from tracemill.sources.ledger import FAILED, OK, named_entries
+from tracemill.sources.stores import PacketStore, Warehouse
 from tracemill.sources.tables import read_packets, read_table
 
 # The archive's folders for raw captures and for the text files made from them.
@@ -16,14 +17,14 @@ CAPTURE_FOLDER = "unzipped"
 TEXT_FOLDER = "extracted"
 
 
-def find_unloaded(listing: DataFrame, packets: DataFrame) -> DataFrame:
+def find_unloaded(listing: DataFrame, store: PacketStore) -> DataFrame:
     """The extracted files that are not stored yet, numbered in name order. Stray files are flagged."""
     files = (
         listing.where(folder_name() == TEXT_FOLDER)
         .groupBy(stripped(file_name()).alias("trace_id"))
         .agg(F.sum("size_bytes").alias("size_bytes"))
     )
-    unloaded = files.join(packets.select("trace_id").distinct(), "trace_id", "left_anti")
+    unloaded = files.join(store.trace_ids(), "trace_id", "left_anti")
     is_trace = is_trace_id(F.col("trace_id"))
     return with_position(unloaded, [], "trace_id").select(
         "trace_id",
@@ -90,7 +91,7 @@ def _stored_rows(packets: DataFrame) -> DataFrame:
 
 def discover_new_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the extracted files that the next load would pick up."""
-    return find_unloaded(read_table(spark, data_dir, "file_listing"), read_packets(spark, data_dir))
+    return find_unloaded(read_table(spark, data_dir, "file_listing"), Warehouse.open(spark, data_dir).packets)
 
 
 def ledger_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ packets are never shuffled. Every job can be stopped at any point and started ag
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from tracemill.sources.ledger import OK
 from tracemill.sources.scratch import scratch_folder
 from tracemill.sources.stores import PacketStore, Quarantine, Warehouse
 from tracemill.sources.tables import Table, text_frame
-from tracemill.sources.trace_files import list_traces, packets_of, ragged_of, read_lines
+from tracemill.sources.trace_files import is_good_line, list_traces, packets_of, ragged_of, read_lines
 
 _RAGGED_LINES = "ragged lines: "
 _BEFORE_SCHEMA = StructType().add("trace_id", "string").add("rows_before", "long").add("file_before", "long")
@@ -101,8 +101,11 @@ def validate_files(folder: str, quarantine: Quarantine, batch_size: int = BATCH_
 
 def store_lines(lines: DataFrame, trace_ids: Sequence[str], warehouse: Warehouse) -> None:
     """Write all lines of the given files: the good ones as packets, the others to the quarantine."""
-    warehouse.packets.replace(packets_of(lines), clustered=True)
-    warehouse.quarantine.keep(ragged_of(lines), trace_ids)
+    # The first pass notes which files have ragged lines, so that only those are read a second time.
+    seen, trace_id = Observation(), F.col("trace_id")
+    watched = lines.observe(seen, F.collect_set(F.when(~is_good_line(), trace_id)).alias("flawed"))
+    warehouse.packets.replace(packets_of(watched), clustered=True)
+    warehouse.quarantine.keep(ragged_of(lines.where(trace_id.isin(seen.get["flawed"]))), trace_ids)
 
 
 def stored_volumes(store: PacketStore) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tracemill.sources import filesystem
 
 _RUN_FOLDER = f"tracemill-{uuid.uuid4().hex}"
+_used_roots: set[str] = set()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -74,7 +75,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the working tables that this process made. Results built on them can no longer be read."""
-    _remove(spark, _run_root(spark))
+    while _used_roots:
+        _remove(spark, _used_roots.pop())
 
 
 def _run_root(spark: SparkSession) -> str:
@@ -85,7 +87,9 @@ def _run_root(spark: SparkSession) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tracemill-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    root = f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    _used_roots.add(root)
+    return root
 
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
