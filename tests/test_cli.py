@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.builders import TRACE, deliver, line, tcp, tuples
+from tests.builders import TRACE, deliver, line, packet_frame, tcp, tuples
 from tracemill.catalog import LIVE_TABLES, REPORTS
 from tracemill.cli import main
 
@@ -51,6 +51,19 @@ def test_reports_and_sql_run_on_a_watched_warehouse(spark, paths, tmp_path):
     assert tuples(spark.sql("SELECT trace_id, num_pkts FROM watched.features")) == expected
 
 
+def test_migrate_copies_a_database_of_trace_tables(spark, warehouse, paths, tmp_path):
+    spark.sql(f"CREATE DATABASE per_trace LOCATION '{tmp_path}/per_trace'")
+    packet_frame(spark, [tcp(0, 1, 2)]).drop("trace_id").write.saveAsTable(f"per_trace.a{TRACE}a")
+    main(["migrate", paths[0], "per_trace"])
+    assert tuples(warehouse.packets.read(), "trace_id", "frame_len") == [(TRACE, "60")]
+
+
+def test_follow_catches_up_with_a_feed(spark, tmp_path):
+    packet_frame(spark, [tcp(0, 1, 2), tcp(1, 2, 1)]).write.parquet(f"{tmp_path}/feed/first")
+    main(["follow", "sessions", f"{tmp_path}/feed", f"{tmp_path}/live"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/live/result"), "host_a", "host_b", "packets") == [(1, 2, 2)]
+
+
 def test_list_describes_every_job(capsys):
     main(["list"])
     entries = [text.split(maxsplit=1) for text in capsys.readouterr().out.splitlines() if text.startswith(" ")]

@@ -69,6 +69,12 @@ def test_planted_attacks_become_one_event_each_and_busy_hosts_none(spark):
     ]
 
 
+def test_events_are_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_dir, request):
+    expected = tuples(discover_anomaly_events(spark, odd_dir))
+    request.getfixturevalue("small_limits")
+    assert tuples(discover_anomaly_events(spark, odd_dir)) == expected != []
+
+
 def test_events_agree_with_verdicts_that_they_never_saw(spark, data_root):
     folder = f"{data_root}/sf0.1"
     found = set(tuples(discover_anomaly_events(spark, folder), "trace_id", "kind"))

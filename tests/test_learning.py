@@ -91,6 +91,15 @@ def test_a_flow_is_an_attack_if_any_label_row_covers_any_of_its_packets(spark, o
     assert tuples(flows, *FLOW_KEY, "is_attack") == sorted((*flow, attack) for flow, attack in expected.items())
 
 
+def test_flows_are_described_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_dir, request):
+    def described():
+        return tuples(describe_flows(read_packets(spark, odd_dir), read_table(spark, odd_dir, "anomaly_labels")))
+
+    expected = described()
+    request.getfixturevalue("small_limits")
+    assert described() == expected
+
+
 def test_forecasts_beat_repeating_the_last_minute(spark, data_root, tmp_path):
     minutes = forecast_minute_packets(spark, f"{data_root}/sf0.01", str(tmp_path)).toPandas()
     logs = np.log1p(minutes[["packets", "forecast", "previous_packets"]])

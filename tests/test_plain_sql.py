@@ -12,6 +12,13 @@ from tracemill.plans.plain_sql import plain_sql
 
 PACKAGES = {name: query.__module__.rpartition(".")[0] for name, query in REPORTS.items()}
 STATED = [name for name, package in PACKAGES.items() if (files(package) / f"{name}.sql").is_file()]
+WITH_LOOKUPS = [
+    "distribution_drift",
+    "frequent_header_patterns",
+    "heavy_source_prefixes",
+    "labelled_traffic",
+    "subnet_traffic_matrix",
+]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -21,6 +28,11 @@ def test_report_equals_its_statement(spark, data_dir, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_report_is_the_same_when_its_lookups_are_too_large_to_broadcast(spark, odd_dir, small_limits, name):
+    assert_matches_sql(REPORTS[name](spark, odd_dir), plain_sql(PACKAGES[name], name), odd_dir)
+
+
 def test_every_statement_belongs_to_a_report():
     beside_code = (file.name for package in set(PACKAGES.values()) for file in files(package).iterdir())
     assert {name.removesuffix(".sql") for name in beside_code if name.endswith(".sql")} == set(STATED)

@@ -1,10 +1,16 @@
-"""The Hurst estimate on made-up arrivals whose exponent is known."""
+"""Peaks and burstiness of made-up arrivals for which the answer is known."""
 
 import numpy as np
 import pytest
 
 from tests.builders import START, packet, packet_frame, tuples
-from tracemill.plans.traffic.timing import estimate_hurst
+from tracemill.plans.traffic.timing import estimate_hurst, find_peaks
+
+
+def test_an_interval_includes_its_start_but_not_its_end_and_ties_go_to_the_earliest(spark):
+    sizes = [("0", 5), ("0", 5), ("0.999999", 1), ("1", 10), ("9.999999", "junk"), ("10", 3)]
+    packets = packet_frame(spark, [packet(time_epoch=time, frame_len=size) for time, size in sizes])
+    assert tuples(find_peaks(packets), "span_sec", "start_us", "packets", "bytes") == [(1, 0, 3, 11), (10, 0, 5, 21)]
 
 
 def test_independent_arrivals_give_one_half_and_clustered_ones_more(spark):

@@ -65,4 +65,3 @@ def _text_of(name: str) -> Column:
             return first_token(over_tcp.when(protocol == PROTOCOLS["udp"], F.col(f"udp_{column}")))
         case "flags":
             return first_token(F.when(protocol == PROTOCOLS["tcp"], F.col("tcp_flags")))
-    raise ValueError(f"{name!r} is not one of {PROPERTIES}.")

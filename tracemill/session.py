@@ -9,7 +9,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Packet text compresses tenfold and is costly to parse, so a few megabytes are worth several tasks.
+    # Packet text compresses well and is costly to parse, so a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Listing a few hundred sections is quicker than starting a job to do it.
