@@ -31,6 +31,12 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Write and count a narrow `lookup` for a join without hot keys, and mark it for broadcast if it proves small."""
+    lookup, size = materialize_counted(lookup, "lookup")
+    return F.broadcast(lookup) if size <= MOST_BROADCAST_ROWS else lookup
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(lookup, keys, how)` for an inner, left, semi or anti join, with hot keys spread out.
 

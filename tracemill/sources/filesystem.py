@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system API, so that local, HDFS and object-store paths all work."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority that Spark reads it by."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
@@ -28,3 +36,10 @@ def make_folders(spark: SparkSession, parent: str, names: list[str]) -> None:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
     for name in names:
         system.mkdirs(hadoop_path(location, name))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)

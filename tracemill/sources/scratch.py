@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +22,16 @@ _used_roots: set[str] = set()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A one-process session without any gets one that ends with the process."""
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return f"file:{_local_stand_in().name}"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in this run's part of the shared folder."""
     return f"{_scope_folder.get() or _run_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
@@ -80,18 +91,16 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 def _run_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tracemill-"))
-        shared = context.getCheckpointDir()
-    root = f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    root = f"{shared_folder(spark)}/{_RUN_FOLDER}"
     _used_roots.add(root)
     return root
 
 
+@cache
+def _local_stand_in() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tracemill-", ignore_cleanup_errors=True)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     system, location = filesystem.resolve(spark, own_folder)
     system.delete(location, True)
