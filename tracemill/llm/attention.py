@@ -25,9 +25,9 @@ _LARGEST_LOGIT = 30
 class Architecture:
     """The numbers of distinct `inputs`, of embedding dimensions (`width`), `hidden` units and output `classes`."""
 
-    inputs: int = 2048
+    inputs: int = 1024
     width: int = 16
-    hidden: int = 32
+    hidden: int = 16
     classes: int = 64
     stride: int = 16
 
@@ -40,7 +40,6 @@ class Architecture:
             "from_context": (self.hidden, self.width),
             "hidden_bias": (self.hidden, 1),
             "output": (self.classes, self.hidden),
-            "output_bias": (self.classes, 1),
         }
 
     def named(self, parameters: np.ndarray) -> SimpleNamespace:
@@ -92,10 +91,13 @@ class Network:
     """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray):
-        self.architecture, self.parameters, self.weights = architecture, parameters, architecture.named(parameters)
+        self.architecture, self.weights = architecture, architecture.named(parameters)
         stride = architecture.stride
         self._distances = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         self._causal = self._distances >= 0
+        self._cells = np.arange(self.weights.embedding.size).reshape(self.weights.embedding.shape)
+        self._gradient = np.zeros_like(parameters)
+        self._gradients = architecture.named(self._gradient)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each real target, in order."""
@@ -103,10 +105,9 @@ class Network:
         return np.log(seen.odds.ravel()[seen.targets] / seen.odds.sum(axis=0))[windows.real.ravel()]
 
     def gradient(self, windows: Windows) -> np.ndarray:
-        """The gradient of the mean negative log-probability."""
+        """The gradient of the mean negative log-probability, valid until the next call."""
         seen, weights, stride = self._forward(windows), self.weights, self.architecture.stride
-        flat = np.zeros_like(self.parameters)
-        gradients = self.architecture.named(flat)
+        flat, gradients = self._gradient, self._gradients
 
         shares = windows.real.ravel().astype(flat.dtype) / int(windows.real.sum())
         by_logit = seen.odds
@@ -114,10 +115,9 @@ class Network:
         by_logit.ravel()[seen.targets] -= shares
         by_hidden = weights.output.T @ by_logit
         by_hidden *= seen.hidden > 0
-        ones = np.ones((len(shares), 1), flat.dtype)
-        gradients.output[:], gradients.output_bias[:] = by_logit @ seen.hidden.T, by_logit @ ones
+        gradients.output[:] = by_logit @ seen.hidden.T
         gradients.from_token[:], gradients.from_context[:] = by_hidden @ seen.tokens, by_hidden @ seen.contexts
-        gradients.hidden_bias[:] = by_hidden @ ones
+        gradients.hidden_bias[:] = _row_sums(by_hidden)
 
         by_context = (by_hidden.T @ weights.from_context).reshape(seen.queries.shape)
         by_score = by_context @ seen.keys
@@ -130,8 +130,8 @@ class Network:
         by_embedded[:, stride:] += by_token.reshape(seen.queries.shape)
         gradients.query[:] = seen.tokens.T @ by_query
         gradients.distance_bias[0] = np.bincount(self._distances[self._causal], by_score.sum(axis=0)[self._causal])
-        cells = np.arange(weights.embedding.size).reshape(weights.embedding.shape).take(windows.inputs, axis=0)
-        np.add.at(gradients.embedding.ravel(), cells.ravel(), by_embedded.ravel())
+        gradients.embedding[:] = 0
+        np.add.at(gradients.embedding.ravel(), self._cells.take(windows.inputs, axis=0).ravel(), by_embedded.ravel())
         return flat
 
     def _forward(self, windows: Windows) -> SimpleNamespace:

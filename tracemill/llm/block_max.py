@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tracemill.llm.arrays import bounds_of, distinct_counts, owners_of, ranges, run_bounds
 from tracemill.llm.words import SPACE_AND_PUNCTUATION, hash_strings, split_words
 
-BLOCK = 16
+BLOCK = 8
 
 # Shards add a score's terms in different orders. Rounded to this many decimals, equal scores are equal everywhere.
 DECIMALS = 6

@@ -4,6 +4,7 @@ A tokenizer travels to the tasks as the content of its file, so executors need n
 """
 
 import os
+import string
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain, islice
@@ -26,10 +27,14 @@ LONGEST_CACHED_WORD = 32
 
 _WORDS_PER_CALL = 8192
 
-# Bytes that start a character which is white space by no definition: printable ASCII, and all UTF-8 lead bytes but
-# those of the blocks with Unicode's spaces.
-_STARTS_NON_SPACE = np.zeros(256, bool)
-_STARTS_NON_SPACE[np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xF5]] = True
+# Kinds of bytes. From `_OTHER_SCRIPT` on they start a character that is not white space: that kind has all UTF-8 lead
+# bytes but those of the blocks with Unicode's spaces.
+_BLANK, _LINE_BREAK, _OTHER_SCRIPT, _PUNCTUATION, _ALPHANUMERIC = range(1, 6)
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[[ord(" "), ord("\n")]] = _BLANK, _LINE_BREAK
+_KINDS[np.r_[0xC3:0xE1, 0xE4:0xF5]] = _OTHER_SCRIPT
+_KINDS[list(string.punctuation.encode())] = _PUNCTUATION
+_KINDS[list((string.ascii_letters + string.digits).encode())] = _ALPHANUMERIC
 
 
 def read_tokenizer(path: str | None, default_name: str) -> bytes:
@@ -72,16 +77,10 @@ class WordEncoder:
 def byte_bpe_ids(definition: bytes, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids that a byte-level BPE tokenizer gives for whole `texts`, and their bounds. Null has none.
 
-    Such a tokenizer never joins anything to the left of a blank that precedes a non-space, so texts are cut there.
     The strings of special tokens count as ordinary text.
     """
     data, edges = flat_strings(texts)
-    octets = np.frombuffer(data, np.uint8)
-    blanks = np.flatnonzero(octets[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks] = _STARTS_NON_SPACE[octets[blanks + 1]]
-    is_cut[edges] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _safe_cuts(data, edges)
     words = string_array(data, cuts).dictionary_encode()
     return byte_bpe_encoder(definition).ids(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, edges))
 
@@ -104,3 +103,18 @@ def byte_bpe_encoder(definition: bytes) -> WordEncoder:
 def sentencepiece_encoder(model: bytes) -> WordEncoder:
     processor = SentencePieceProcessor(model_proto=model)
     return WordEncoder(lambda words: processor.encode(words, num_threads=1))
+
+
+def _safe_cuts(data: bytes, edges: np.ndarray) -> np.ndarray:
+    """The `edges` of the texts, and places where the byte-level splitter would split whatever else stands around them.
+
+    Those are before a blank that precedes a non-space, between a letter or digit and punctuation, and after a line
+    break that is alone between non-spaces.
+    """
+    kinds = np.frombuffer(data.translate(_KINDS.tobytes()) + b"\0", np.uint8)
+    is_cut = np.append((kinds[:-1] == _BLANK) & (kinds[1:] >= _OTHER_SCRIPT), False)
+    is_cut[edges - 1] = False
+    is_cut[1:] |= (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _PUNCTUATION)
+    is_cut[2:] |= (kinds[:-2] >= _PUNCTUATION) & (kinds[1:-1] == _LINE_BREAK) & (kinds[2:] >= _OTHER_SCRIPT)
+    is_cut[edges] = True
+    return np.flatnonzero(is_cut)
