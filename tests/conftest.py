@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_archive import write_odd_archive
-from tracemill.operators import skew
+from tracemill.operators import graph, skew
 from tracemill.session import build_session
 from tracemill.sources.stores import Warehouse
 
@@ -62,3 +62,4 @@ def small_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Send small inputs down the paths that are meant for large ones."""
     monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", 3)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr(graph, "MOST_EDGES_PER_TASK", 3)

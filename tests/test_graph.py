@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.builders import tuples
+from tracemill.operators import graph
 from tracemill.operators.graph import connected_components, page_rank, shortest_hops
 
 pytestmark = pytest.mark.usefixtures("small_limits")
@@ -43,3 +44,13 @@ def test_hops_follow_directions_stay_in_their_graph_and_tie_to_the_smallest_star
     leaves, chain = [(leaf, 1, 2) for leaf in range(11, 40)], [(50, 2, 1), (51, 3, 1), (52, 4, 1)]
     reached = tuples(shortest_hops(graphs, starts, ["g"]), "node", "hops", "origin")
     assert reached == [(1, 0, 1), (2, 0, 2), (10, 1, 1), *leaves, *chain]
+
+
+def test_small_graphs_are_finished_in_one_step_with_the_same_result(spark, monkeypatch):
+    random = Random(7)
+    edges = {(random.randrange(40), random.randrange(40), name) for name in "ab" for _ in range(120)}
+    graphs = spark.createDataFrame(sorted(edges), f"{EDGE}, g string")
+    starts = spark.createDataFrame([(name, node) for name in "ab" for node in (30, 20, 10)], "g string, node long")
+    step_by_step = tuples(shortest_hops(graphs, starts, ["g"]))
+    monkeypatch.setattr(graph, "MOST_EDGES_PER_TASK", 1000)
+    assert tuples(shortest_hops(graphs, starts, ["g"])) == step_by_step

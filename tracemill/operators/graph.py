@@ -2,45 +2,73 @@
 
 Traffic graphs have hubs that touch a large share of all edges, so no join gathers a node's edges in one task.
 Each iteration ends in a written table, which keeps plans short and lets the job survive lost executors.
+Graphs shrink as the work goes on, and what is left of one is finished in a single task once it is counted as small.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.functions.aggregates import total
 from tracemill.operators.skew import hot_keys, lookup_join, with_every_salt, with_salt
+from tracemill.session import ship_library
 from tracemill.sources.scratch import Generations, materialize, materialize_counted, scratch_folder
 from tracemill.sources.tables import Table
 
+# A graph of this size takes a task about a second and 100 MB.
+MOST_EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, named by its smallest node, and that component's ``size``.
+    """Each ``node`` with its ``component``, named by its smallest node, and that component's ``size``."""
+    nodes = materialize(smallest_connected(edges), "nodes")
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"))
+    return lookup_join(nodes, sizes, ["component"]).select("node", "component", "size")
+
+
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest one of its ``component``.
 
     Uses randomised contraction (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020):
     every node joins the first of its neighbourhood in a fresh random order. The graph shrinks by a constant
     factor each time, so even a chain takes only logarithmically many steps.
     """
-    graphs = Generations("links")
-    links, _ = graphs.advance(_undirected(edges, "source", "destination"))
-    steps = []
-    for seed in count():
-        steps.append(materialize_counted(_elect_leaders(links, seed), "leaders"))
+    ship_library(edges.sparkSession)
+    graphs, steps = Generations("links"), []
+    links, figures = graphs.advance(_undirected(edges, "source", "destination"))
+    while figures["rows"] > MOST_EDGES_PER_TASK:
+        steps.append(materialize_counted(_elect_leaders(links, len(steps)), "leaders"))
         links, figures = graphs.advance(_contract(links, *steps[-1]))
-        if not figures["rows"]:
-            break
+    finished = links.coalesce(1).mapInArrow(_finish_components, "node long, component long")
+    if not steps:
+        return finished
 
     # Undo the steps from the smallest graph up. A leader that the next step lacks was a finished component.
-    roots, known = steps.pop()
+    roots, known = materialize_counted(finished, "roots")
     for leaders, nodes in reversed(steps):
         followed = lookup_join(leaders, roots.toDF("leader", "root"), ["leader"], "left", known)
         roots, known = followed.select("node", F.coalesce("root", "leader").alias("leader")), nodes
     roots = materialize(roots, "roots")
-    components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup_join(roots, components, ["leader"]).drop("leader")
+    return lookup_join(roots, roots.groupBy("leader").agg(F.min("node").alias("component")), ["leader"]).drop("leader")
+
+
+def connect(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `size` - 1, the smallest one that the links connect it to."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortened := roots[roots], roots):
+            roots = shortened
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -68,27 +96,60 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return ranks.select("node", (F.col("score") / nodes).alias("score"), "in_degree")
 
 
-def shortest_hops(edges: DataFrame, starts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def shortest_hops(edges: DataFrame, starts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Breadth-first search from all `starts` at once, within each graph that `keys` tell apart.
 
     `starts` has the keys and a ``node``. Returns each reachable ``node`` with its fewest ``hops`` and its
-    ``origin``: the smallest start that reaches it in that many.
+    ``origin``: the smallest start that reaches it in that many. Each step drops the edges that it has used, those
+    into nodes that are reached, and all edges of graphs in which the search has ended.
     """
-    frontier = starts.select(*keys, "node", F.col("node").alias("origin"), F.lit(0).alias("hops")).distinct()
-    spark = edges.sparkSession
-    reached = Table(spark, scratch_folder(spark, "reached"), frontier.schema, ["hops"])
-    with _adjacency(edges, [*keys, "source"]) as follow:
-        for hops in count():
-            reached.append(frontier)
-            if str(hops) not in reached.sections():
-                break
-            frontier = (
-                follow(reached.read([str(hops)]).withColumnRenamed("node", "source"))
-                .groupBy(*keys, F.col("destination").alias("node"))
-                .agg(F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops"))
-                .join(reached.read(), [*keys, "node"], "left_anti")
-            )
-    return reached.read()
+    spark, states = edges.sparkSession, Generations("edges")
+    ship_library(spark)
+    frontier = starts.select(*keys, "node", F.col("node").alias("origin")).distinct()
+    reached = Table(spark, scratch_folder(spark, "reached"), frontier.withColumn("hops", F.lit(0)).schema.toNullable())
+    for hops in count():
+        frontier, size = materialize_counted(frontier, "frontier")
+        reached.append(frontier.withColumn("hops", F.lit(hops)))
+        for end, how in (("destination", "left_anti"), ("source", "left")):
+            edges = lookup_join(edges, frontier.withColumnRenamed("node", end), [*keys, end], how, size)
+        edges, _ = states.advance(edges)
+
+        is_large = (F.count("*") > MOST_EDGES_PER_TASK).alias("large")
+        going_on = edges.groupBy(*keys).agg(is_large, F.count("origin").alias("exits")).where("exits > 0")
+        graphs, figures = Generations("graphs").advance(going_on, F.count_if("large").alias("large"))
+        edges = lookup_join(edges, graphs.drop("exits"), keys, size=figures["rows"])
+        small = edges.where("NOT large").groupBy(*keys)
+        reached.append(small.applyInArrow(partial(_finish_search, keys, hops + 1), reached.schema))
+        if not figures["large"]:
+            return reached.read()
+        exits = edges.where("large AND origin IS NOT NULL")
+        frontier = exits.groupBy(*keys, F.col("destination").alias("node")).agg(F.min("origin").alias("origin"))
+        edges = edges.where("large AND origin IS NULL").drop("large", "origin")
+
+
+def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ends = np.concatenate([np.zeros((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)], axis=1)
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    yield pa.record_batch({"node": nodes, "component": nodes[connect(len(nodes), *numbers.reshape(ends.shape))]})
+
+
+def _finish_search(keys: Sequence[str], hops: int, graph: pa.Table) -> pa.Table:
+    """Search on in one graph, whose edges with an ``origin`` lead to the nodes that are `hops` away."""
+    onward, offers, found = defaultdict(list), [], {}
+    for source, destination, origin in zip(*graph.select(["source", "destination", "origin"]).to_pydict().values()):
+        if origin is None:
+            onward[source].append(destination)
+        else:
+            offers.append((hops, origin, destination))
+    # Starting in the order of the origins, the queue stays in the order of hops and origin.
+    offers.sort()
+    for distance, origin, node in offers:
+        if node not in found:
+            found[node] = node, origin, distance
+            offers += [(distance + 1, origin, following) for following in onward[node]]
+    nodes, origins, distances = zip(*found.values())
+    columns = {key: pa.repeat(graph[key][0], len(found)) for key in keys}
+    return pa.table({**columns, "node": nodes, "origin": origins, "hops": pa.array(distances, pa.int32())})
 
 
 @contextmanager
