@@ -11,7 +11,6 @@ A large group of near copies thus costs time in proportion to its size. Only mem
 being connected to it cost more, since nothing short of comparing them shows that they have no partner in it.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 
 from tracemill.llm.arrays import flat_lists, list_array
 from tracemill.llm.odd_sketch import Screen, estimate_similarity, min_hashes, odd_sketches, shingle_sets
-from tracemill.llm.tasks import Columns, map_partitions, with_computed
-from tracemill.operators.graph import connected_components
+from tracemill.llm.tasks import with_computed
+from tracemill.operators.graph import connect, smallest_connected
 from tracemill.operators.skew import broadcast_if_small, lookup_join
 from tracemill.sources.scratch import materialize, materialize_counted
 
@@ -31,9 +30,6 @@ from tracemill.sources.scratch import materialize, materialize_counted
 BLOCK_DOCUMENTS = 128
 BLOCK_BYTES = 2 << 20
 
-# A graph of this many links takes a task about a second and 100 MB. A larger one is contracted across the cluster.
-MOST_LINKS_PER_TASK = 1_000_000
-
 _SHINGLES_AT_ONCE = 4096
 _SIGNATURE = "n_shingles long, digest binary, bands array<long>, sketch array<long>"
 
@@ -67,7 +63,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     suspects = _with_texts(docs, originals, members)
     links = search(_first_seats(members))
     seats, n_seats = materialize_counted(_second_seats(members, links), "seats")
-    roots = _roots(links.union(search(seats)) if n_seats else links)
+    links = links.union(search(seats)) if n_seats else links
+    roots = smallest_connected(links.selectExpr("doc_id AS source", "root AS destination"))
 
     classes = signatures.join(copies, "doc_id", "left").select(
         "doc_id", "n_shingles", "n_rows", F.coalesce("original", "doc_id").alias("node")
@@ -86,18 +83,6 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     return untouched.union(repeated.dropDuplicates(["doc_id"])).to(docs.schema.toNullable())
 
 
-def connect(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the nodes 0 to `size` - 1, the smallest one that the links connect it to."""
-    roots = np.arange(size)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(shortened := roots[roots], roots):
-            roots = shortened
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 def _identified(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     return texts.where("doc_id IS NOT NULL")
@@ -211,17 +196,3 @@ def _reach(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshol
         common += (matrix @ matrix.T)[left, right].astype(np.int64)
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     return common * ratio.denominator >= (sizes[left] + sizes[right] - common) * ratio.numerator
-
-
-def _roots(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with the smallest one of its ``component``."""
-
-    def label(batches: Iterator[Columns]) -> Iterator[tuple]:
-        ends = np.concatenate([np.zeros((2, 0), np.int64), *map(np.array, batches)], axis=1)
-        nodes, numbers = np.unique(ends, return_inverse=True)
-        yield nodes, nodes[connect(len(nodes), *numbers.reshape(2, ends.shape[1]))]
-
-    edges, size = materialize_counted(links.selectExpr("doc_id AS source", "root AS destination").distinct(), "edges")
-    if size <= MOST_LINKS_PER_TASK:
-        return map_partitions(edges.coalesce(1), label, "node long, component long")
-    return connected_components(edges).select("node", "component")
