@@ -2,7 +2,8 @@
 
 A logistic model scores each sentence from its words and their stems, and the scores combine by noisy-or:
 ``P(toxic) = 1 - (1 - leak) * product(1 - P(sentence))``. Only documents are labelled. Training finds the sentences
-that explain their labels, and the leak takes the labels that no sentence explains.
+that explain their labels, and the leak takes the labels that no sentence explains. A sentence without evidence scores
+exactly 0, so length alone never makes a document toxic.
 """
 
 from collections.abc import Iterator
@@ -27,16 +28,25 @@ THRESHOLD = 0.3
 # A word's features are its beginnings of these lengths. A blank marks its end, so the longer ones are the whole word.
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 9, 32)
 
+# The evidence at which a sentence is as likely toxic as not.
+EVEN_ODDS = 6.0
+
+# Among very many features, some reach this log-likelihood ratio with the label by chance.
+CHANCE_RATIO = 9.0
+
+# A feature that may be chance is pushed to 0. One that is not is pulled gently towards a weight of its own: otherwise
+# an insult that the examples only show beside others would be explained away.
+_CHANCE_PENALTY, _PRIOR_WEIGHT, _PRIOR_PULL = 1.0, 1.5, 0.1
+
 _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are `bias` plus the `weights` of the `features` in it. `leak` is in log-odds too."""
+    """The evidence in a sentence is the sum of the `weights` of its `features`. The `leak` is in log-odds."""
 
     features: pa.StringArray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -50,32 +60,27 @@ class Sentences(NamedTuple):
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_chars: int = 100_000_000,
-    max_features: int = 512,
-    penalty: float = 1.0,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_chars: int = 10**8, max_features: int = 1024
 ) -> ToxicityModel:
     """Learn from the ``text`` of the `docs` whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     The model is fitted on a sample of whole documents, chosen by hash: at most `max_examples` with `max_chars` in all.
-    Spark screens all their features for the `max_features` most tied to the label; an L1 `penalty` thins those out.
+    Spark screens all their features for the `max_features` most tied to the label.
     Null ids and labels are ignored, an id with both labels is toxic, and one with several rows counts once. Without any
     toxic example the model scores everything near 0.
     """
     examples = _sample(docs, labels, max_examples, max_chars)
-    features = _screen_features(examples, max_features)
+    features, ratios = _screen_features(examples, max_features)
 
     def describe(texts: pa.Array) -> tuple:
         sentences = split_sentences(texts)
         sentence, feature = _occurrences(sentences, features)
         bounds = np.searchsorted(sentence, sentences.bounds)
         own = sentence - sentences.bounds[owners_of(bounds)]
-        return np.diff(sentences.bounds), list_array(own, bounds), list_array(feature, bounds)
+        return list_array(own, bounds), list_array(feature, bounds)
 
-    bags = with_computed(examples, ["text"], describe, "sentences long, sentence array<int>, feature array<int>")
-    return ToxicityModel(features, *_fit(bags.drop("text").toArrow().sort_by("doc_id"), len(features), penalty))
+    bags = with_computed(examples, ["text"], describe, "sentence array<int>, feature array<int>")
+    return ToxicityModel(features, *_fit(bags.drop("text").toArrow().sort_by("doc_id"), ratios))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -89,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     def score(texts: pa.Array) -> tuple:
         sentences = split_sentences(texts)
         sentence, feature = _occurrences(sentences, model.features)
-        hazards = _hazard(model.bias + np.bincount(sentence, model.weights[feature], len(sentences.spans)))
+        hazards = _sentence_hazard(np.bincount(sentence, model.weights[feature], len(sentences.spans)))
         scores = -np.expm1(-_hazard(model.leak) - np.bincount(owners_of(sentences.bounds), hazards, len(texts)))
         return scores, (scores >= threshold).astype(np.int32), _locate(texts, sentences, -np.expm1(-hazards), threshold)
 
@@ -150,8 +155,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_chars: in
     return examples.where((F.col("chars") <= max_chars) & (F.col("draw") <= max(fitting, default=None)))
 
 
-def _screen_features(examples: DataFrame, count: int) -> pa.StringArray:
-    """The features that toxic examples have more often than others, best first by the likelihood-ratio test."""
+def _screen_features(examples: DataFrame, count: int) -> tuple[pa.StringArray, np.ndarray]:
+    """The features that toxic examples have more often than others, best first, with their log-likelihood ratios."""
 
     def tally(batches: Iterator[Columns]) -> Iterator[tuple]:
         for texts, toxic in text_slices(batches):
@@ -164,40 +169,44 @@ def _screen_features(examples: DataFrame, count: int) -> pa.StringArray:
 
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if toxic in (0, total):
-        return pa.array([], pa.string())
+        return pa.array([], pa.string()), np.zeros(0)
     tallies = map_partitions(examples.select("text", "toxic"), tally, "feature string, n long, toxic double")
     shares = tallies.groupBy("feature").agg(F.sum("n").alias("n"), (F.sum("toxic") / F.sum("n")).alias("share"))
     share, usual = F.col("share"), toxic / total
     surprise = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
-    best = shares.where(share > usual).orderBy(F.desc(F.col("n") * surprise), "feature").take(count)
-    return pa.array([row.feature for row in best], pa.string())
+    rated = shares.where(share > usual).withColumn("ratio", F.col("n") * surprise)
+    best = rated.orderBy(F.desc("ratio"), "feature").take(count)
+    return pa.array([row.feature for row in best], pa.string()), np.array([row.ratio for row in best])
 
 
-def _fit(bags: pa.Table, n_features: int, penalty: float, steps: int = 400) -> tuple[np.ndarray, float, float]:
-    """Maximise the penalised likelihood of the labels over weights that are not negative, the bias and the leak."""
-    toxic, sizes = bags["toxic"].to_numpy() == 1, bags["sentences"].to_numpy()
+def _fit(bags: pa.Table, ratios: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Maximise the penalised likelihood of the labels over the leak and over weights that are not negative."""
+    toxic = bags["toxic"].to_numpy() == 1
     (own, bounds), (feature, _) = (flat_lists(bags[name].combine_chunks()) for name in ("sentence", "feature"))
-
-    # Sentences without a feature all score the same, so they are only counted.
     example = owners_of(bounds)
-    firsts = run_bounds(bounds_of(sizes)[example] + own)
+    firsts = run_bounds(example << 32 | own)
     sentence, example = owners_of(firsts), example[firsts[:-1]]
-    plain = sizes - np.bincount(example, minlength=len(sizes))
 
-    parameters = np.append(np.full(n_features, 0.5), [-5.0, -4.0] if toxic.any() else [-30.0, -30.0])
-    weights, optimiser = parameters[:-2], Adam(parameters)
+    parameters, real = np.append(np.full(len(ratios), _PRIOR_WEIGHT), -4.0), _logistic(ratios - CHANCE_RATIO)
+    weights, optimiser = parameters[:-1], Adam(parameters)
     for step in range(steps):
-        bias, leak = parameters[-2:]
-        hazards = _hazard(bias + np.bincount(sentence, weights[feature], len(example)))
-        totals = _hazard(leak) + plain * _hazard(bias) + np.bincount(example, hazards, len(sizes))
+        evidence = np.bincount(sentence, weights[feature], len(example))
+        totals = _hazard(parameters[-1]) + np.bincount(example, _sentence_hazard(evidence), len(toxic))
         by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        by_logit = by_total[example] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_total @ plain * -np.expm1(-_hazard(bias))
-        by_leak = by_total.sum() * -np.expm1(-_hazard(leak))
-        by_weights = np.bincount(feature, by_logit[sentence], n_features) + penalty
-        optimiser.step(np.append(by_weights, [by_bias, by_leak]), 0.3 * (1 - step / steps))
+        by_weights = np.bincount(feature, (by_total[example] * _logistic(evidence - EVEN_ODDS))[sentence], len(ratios))
+        by_weights += (1 - real) * _CHANCE_PENALTY + real * _PRIOR_PULL * (weights - _PRIOR_WEIGHT)
+        by_leak = by_total.sum() * _logistic(parameters[-1])
+        optimiser.step(np.append(by_weights, by_leak), 0.3 * (1 - step / steps))
         np.maximum(weights, 0, out=weights)
-    return weights, *parameters[-2:].tolist()
+    return weights, float(parameters[-1])
+
+
+def _sentence_hazard(evidence: np.ndarray) -> np.ndarray:
+    return _hazard(evidence - EVEN_ODDS) - _hazard(-EVEN_ODDS)
+
+
+def _logistic(logits: np.ndarray | float) -> np.ndarray:
+    return -np.expm1(-_hazard(logits))
 
 
 def _hazard(logits: np.ndarray | float) -> np.ndarray:
