@@ -30,6 +30,9 @@ from tracemill.llm.words import split_words
 # random weights drift apart quickly, so the first phases are short.
 PHASES = (((0, 1), 0.03), ((1, 5), 0.02), ((5, 16), 0.01))
 
+# Added to every subword's count, so that one which training never saw is not impossible.
+SMOOTHING = 0.1
+
 _TRAINING_WINDOWS = 128
 _SCORING_WINDOWS = 128
 
@@ -69,7 +72,7 @@ def train_language_model(
     """
     tokenizer = read_tokenizer(model_path, SENTENCEPIECE_FILE)
     processor = SentencePieceProcessor(model_proto=tokenizer)
-    uses = _subword_counts(counts or count_words(docs), tokenizer, len(processor), processor.eos_id()) + 0.01
+    uses = _subword_counts(counts or count_words(docs), tokenizer, len(processor), processor.eos_id()) + SMOOTHING
     opens_word = np.array([processor.id_to_piece(id_).startswith("▁") for id_ in range(len(processor))])
     class_of = _classes(uses, opens_word, processor.eos_id(), architecture.classes)
     log_share = np.log(uses / np.bincount(class_of, uses)[class_of])
