@@ -89,8 +89,8 @@ def test_unigram_scores_equal_a_plain_count_when_few_words_are_common(spark, mon
     assert tuples(word_counts.unigram_scores(frame(spark, rows), counted)) == list(map(pytest.approx, expected))
 
 
-def test_held_out_documents_are_predicted_as_well_as_the_others(spark, sample_dir):
-    sums = language_model_scores(spark, sample_dir).toPandas().groupby("held_out").sum()
+def test_held_out_documents_are_predicted_as_well_as_the_others(spark, data_root):
+    sums = language_model_scores(spark, f"{data_root}/sf0.01").toPandas().groupby("held_out").sum()
     seen, unseen = 10 ** (-sums.score / sums.n_subwords)
-    assert unseen < min(1.3 * seen, 200)
+    assert unseen < min(1.1 * seen, 130)
     assert sums.n_known[False] == sums.n_tokens[False] and sums.n_known[True] < sums.n_tokens[True]

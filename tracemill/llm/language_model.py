@@ -31,7 +31,7 @@ from tracemill.llm.words import split_words
 PHASES = (((0, 1), 0.03), ((1, 5), 0.02), ((5, 16), 0.01))
 
 # Added to every subword's count, so that one which training never saw is not impossible.
-SMOOTHING = 0.1
+SMOOTHING = 0.01
 
 _TRAINING_WINDOWS = 128
 _SCORING_WINDOWS = 128

@@ -194,9 +194,9 @@ def _fit(bags: pa.Table, ratios: np.ndarray, steps: int = 400) -> tuple[np.ndarr
         totals = _hazard(parameters[-1]) + np.bincount(example, _sentence_hazard(evidence), len(toxic))
         by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         by_weights = np.bincount(feature, (by_total[example] * _logistic(evidence - EVEN_ODDS))[sentence], len(ratios))
-        by_weights += (1 - real) * _CHANCE_PENALTY + real * _PRIOR_PULL * (weights - _PRIOR_WEIGHT)
+        by_prior = (1 - real) * _CHANCE_PENALTY + real * _PRIOR_PULL * (weights - _PRIOR_WEIGHT)
         by_leak = by_total.sum() * _logistic(parameters[-1])
-        optimiser.step(np.append(by_weights, by_leak), 0.3 * (1 - step / steps))
+        optimiser.step(np.append(by_weights + by_prior, by_leak), 0.3 * (1 - step / steps))
         np.maximum(weights, 0, out=weights)
     return weights, float(parameters[-1])
 
