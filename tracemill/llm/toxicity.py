@@ -38,6 +38,9 @@ CHANCE_RATIO = 9.0
 # an insult that the examples only show beside others would be explained away.
 _CHANCE_PENALTY, _PRIOR_WEIGHT, _PRIOR_PULL = 1.0, 1.5, 0.1
 
+# The leak starts as if one of this many labels had been seen to be wrong.
+_PRIOR_LABELS = 100
+
 _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
 
 
@@ -175,7 +178,7 @@ def _screen_features(examples: DataFrame, count: int) -> tuple[pa.StringArray, n
     share, usual = F.col("share"), toxic / total
     surprise = share * F.log(share / usual) + F.coalesce((1 - share) * F.log((1 - share) / (1 - usual)), F.lit(0))
     rated = shares.where(share > usual).withColumn("ratio", F.col("n") * surprise)
-    best = rated.orderBy(F.desc("ratio"), "feature").take(count)
+    best = rated.where(F.col("ratio") >= CHANCE_RATIO / 3).orderBy(F.desc("ratio"), "feature").take(count)
     return pa.array([row.feature for row in best], pa.string()), np.array([row.ratio for row in best])
 
 
@@ -195,7 +198,7 @@ def _fit(bags: pa.Table, ratios: np.ndarray, steps: int = 400) -> tuple[np.ndarr
         by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
         by_weights = np.bincount(feature, (by_total[example] * _logistic(evidence - EVEN_ODDS))[sentence], len(ratios))
         by_prior = (1 - real) * _CHANCE_PENALTY + real * _PRIOR_PULL * (weights - _PRIOR_WEIGHT)
-        by_leak = by_total.sum() * _logistic(parameters[-1])
+        by_leak = (by_total.sum() + _PRIOR_LABELS) * _logistic(parameters[-1]) - 1
         optimiser.step(np.append(by_weights + by_prior, by_leak), 0.3 * (1 - step / steps))
         np.maximum(weights, 0, out=weights)
     return weights, float(parameters[-1])
