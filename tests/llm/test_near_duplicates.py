@@ -57,6 +57,18 @@ def test_classes_equal_those_of_all_pairs(spark, request, monkeypatch, crowded):
     assert tuples(near_duplicate_classes(docs, 0.85).drop("n_rows")) == brute_force(rows)
 
 
+def test_a_large_group_just_under_the_threshold_is_not_compared_block_by_block(spark, monkeypatch):
+    random, texts = Random(4), []
+    for number in range(500):
+        words = numbered("word", 0, 100).split()
+        words[random.randrange(5, 45)] = words[random.randrange(55, 95)] = f"edit{number}"
+        texts += [" ".join(words), " ".join(words[:-1])][: 1 + (number < 30)]
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(near_duplicates, "_last_seats", lambda unsettled: pytest.fail("Strays were left."))
+    rows = list(enumerate(texts))
+    assert tuples(near_duplicate_classes(frame(spark, rows), 0.85).drop("n_rows")) == brute_force(rows)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = [(5, prose(1, 100)), (2, prose(1, 98)), (2, prose(1, 98)), (3, None), (4, None), (None, "x"), (6, "x")]
     docs = frame(spark, rows, clashing="kept n_rows").select("kept", "text", "doc_id", "n_rows")

@@ -4,11 +4,11 @@ Pairs never become rows. Documents with equal sets are first reduced to one. Eac
 and all buckets of one leader form a *crowd*, so that a document travels once per leader and not once per band. A crowd
 is cut into blocks that fit a task, and a task returns only enough links to connect what it found connected.
 
-1. Each block is searched together with its leader. Members that turn out connected to the leader are *settled*.
-2. Two settled members are connected already, so only the other members, the *strays*, still meet the other blocks.
-
-A large group of near copies thus costs time in proportion to its size. Only members that resemble a crowd without
-being connected to it cost more, since nothing short of comparing them shows that they have no partner in it.
+1. Each block is searched together with its leader. Members connected to the leader are *settled*: they are connected
+   to each other too, so a large group of near copies costs time in proportion to its size.
+2. The other members of a large crowd, its *strays*, may have a partner in another block. Such crowds are split by their
+   rarest shingles, which loses no link and rules out most strays, and the smaller crowds are searched as before.
+3. Strays that even then remain in a large crowd meet each of its blocks.
 """
 
 from fractions import Fraction
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracemill.llm.arrays import flat_lists, list_array
+from tracemill.llm.arrays import bounds_of, flat_lists, list_array
 from tracemill.llm.odd_sketch import Screen, estimate_similarity, min_hashes, odd_sketches, shingle_sets
 from tracemill.llm.tasks import with_computed
 from tracemill.operators.graph import connect, smallest_connected
@@ -32,6 +32,7 @@ BLOCK_BYTES = 2 << 20
 
 _SHINGLES_AT_ONCE = 4096
 _SIGNATURE = "n_shingles long, digest binary, bands array<long>, sketch array<long>"
+_LINK = "leader long, doc_id long, root long"
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -44,26 +45,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
     A null or wordless text has no shingles and no links. Of rows that share an id, the one whose text has the greatest
     hash stands for all. Rows without an id and other columns are ignored, and no rows give none.
     """
-    screen = Screen.for_threshold(threshold)
-    signatures = materialize(_signatures(docs, shingle_words, screen), "signatures")
-    equal_sets = signatures.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
-    copies = lookup_join(signatures.select("doc_id", "digest"), equal_sets.where("n > 1").drop("n"), ["digest"])
+    signatures = materialize(_signatures(docs, threshold, shingle_words), "signatures")
+    worded = signatures.where("n_shingles > 0")
+    equal_sets = worded.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    copies = lookup_join(worded.select("doc_id", "digest"), equal_sets.where("n > 1").drop("n"), ["digest"])
     copies = broadcast_if_small(copies.where("doc_id != original").drop("digest"))
-    originals = signatures.where("n_shingles > 0").join(copies, "doc_id", "left_anti")
-
-    def search(seats: DataFrame) -> DataFrame:
-        """Seat each ``doc_id`` in its ``tiles`` of a ``leader``'s crowd, and link it to its ``root`` in each."""
-        seated = seats.join(suspects, "doc_id").select("*", F.inline("tiles"))
-        tiles = seated.select("leader", "low", "high", "side", "doc_id", "bands", "sketch", "text")
-        by_tile = tiles.groupBy("leader", "low", "high")
-        links = by_tile.applyInArrow(lambda tile: _link(tile, threshold, shingle_words, screen), "leader long, doc_id long, root long")
-        return materialize(links, "links")
-
-    members = materialize(_crowds(originals), "crowds")
-    suspects = _with_texts(docs, originals, members)
-    links = search(_first_seats(members))
-    seats, n_seats = materialize_counted(_second_seats(members, links), "seats")
-    links = links.union(search(seats)) if n_seats else links
+    links = _find_links(docs, worded.join(copies, "doc_id", "left_anti"), threshold, shingle_words)
     roots = smallest_connected(links.selectExpr("doc_id AS source", "root AS destination"))
 
     classes = signatures.join(copies, "doc_id", "left").select(
@@ -77,9 +64,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, shingle_word
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row of the document with the smallest id in each class, and all rows without an id, columns unchanged."""
-    classes = materialize(near_duplicate_classes(docs, threshold, shingle_words).where("NOT kept OR n_rows > 1"), "copies")
-    untouched = docs.join(broadcast_if_small(classes.select("doc_id")), "doc_id", "left_anti")
-    repeated = docs.join(broadcast_if_small(classes.where("kept").select("doc_id")), "doc_id", "left_semi")
+    classes = near_duplicate_classes(docs, threshold, shingle_words)
+    affected = materialize(classes.where("NOT kept OR n_rows > 1"), "affected")
+    untouched = docs.join(broadcast_if_small(affected.select("doc_id")), "doc_id", "left_anti")
+    repeated = docs.join(broadcast_if_small(affected.where("kept").select("doc_id")), "doc_id", "left_semi")
     return untouched.union(repeated.dropDuplicates(["doc_id"])).to(docs.schema.toNullable())
 
 
@@ -88,13 +76,17 @@ def _identified(docs: DataFrame) -> DataFrame:
     return texts.where("doc_id IS NOT NULL")
 
 
-def _signatures(docs: DataFrame, shingle_words: int, screen: Screen) -> DataFrame:
+def _as_lists(rows: list[np.ndarray] | np.ndarray) -> pa.ListArray:
+    return list_array(np.concatenate(rows).view(np.int64), bounds_of(list(map(len, rows))))
+
+
+def _signatures(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    screen = Screen.for_threshold(threshold)
+
     def sign(texts: pa.Array) -> tuple:
         sets = shingle_sets(texts, shingle_words)
-        samples = min_hashes(sets)
-        rows = (matrix.view(np.int64) for matrix in (screen.band_keys(samples), odd_sketches(samples)))
-        lists = (list_array(matrix.ravel(), np.arange(len(sets) + 1) * matrix.shape[1]) for matrix in rows)
-        return list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), *lists
+        samples, digests = min_hashes(sets), list(map(xxhash.xxh3_128_digest, sets))
+        return list(map(len, sets)), digests, _as_lists(screen.band_keys(samples)), _as_lists(odd_sketches(samples))
 
     signed = with_computed(_identified(docs), ["text"], sign, _SIGNATURE)
     signature = F.struct("text_hash", F.octet_length("text").alias("bytes"), "n_shingles", "digest", "bands", "sketch")
@@ -102,14 +94,39 @@ def _signatures(docs: DataFrame, shingle_words: int, screen: Screen) -> DataFram
     return one_per_id.select("doc_id", "n_rows", "signature.*")
 
 
-def _crowds(originals: DataFrame) -> DataFrame:
-    """Each ``leader`` with every other ``doc_id`` of its buckets. It is the member whose buckets are fullest."""
-    banded = originals.select("doc_id", "bytes", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    popularity = F.sum("size").over(Window.partitionBy("doc_id"))
-    seated = materialize(lookup_join(banded, shared, ["bucket"]).withColumn("popularity", popularity), "buckets")
+def _find_links(docs: DataFrame, originals: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Links from a ``doc_id`` to a ``root`` that connect the same documents as all links would."""
+    screen = Screen.for_threshold(threshold)
+    members = _crowds(originals.selectExpr("doc_id", "bytes", "true AS stray", "explode(bands) AS bucket"))
+    suspects = _with_texts(docs, originals, members)
+
+    def search(seats: DataFrame) -> DataFrame:
+        seated = seats.join(suspects, "doc_id").select("*", F.inline("tiles")).drop("tiles")
+        tiles = seated.groupBy("leader", "low", "high")
+        links = tiles.applyInArrow(lambda tile: _link(tile, threshold, shingle_words, screen), _LINK)
+        return materialize(links, "links")
+
+    links = search(_first_seats(members))
+    unsettled = _unsettled(members, links)
+    if unsettled.isEmpty():
+        return links
+    members = _crowds(_rare_shingles(unsettled, suspects, threshold, shingle_words))
+    more = search(_first_seats(members))
+    unsettled = _unsettled(members, more)
+    return links.union(more if unsettled.isEmpty() else more.union(search(_last_seats(unsettled))))
+
+
+def _crowds(buckets: DataFrame) -> DataFrame:
+    """Each ``leader`` with every other ``doc_id`` of its buckets. It is the member whose buckets are fullest.
+
+    A ``bucket`` counts only if it has a ``stray`` and another member.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("size"), F.bool_or("stray").alias("open"))
+    shared = lookup_join(buckets, sizes.where("size > 1 AND open").drop("open"), ["bucket"])
+    seated = materialize(shared.withColumn("popularity", F.sum("size").over(Window.partitionBy("doc_id"))), "buckets")
     leaders = seated.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("popularity"), "doc_id")).alias("leader"))
-    return lookup_join(seated, leaders, ["bucket"]).where("doc_id != leader").select("leader", "doc_id", "bytes").distinct()
+    followers = lookup_join(seated, leaders, ["bucket"]).where("doc_id != leader")
+    return materialize(followers.select("leader", "doc_id", "bytes").distinct(), "crowds")
 
 
 def _with_texts(docs: DataFrame, originals: DataFrame, members: DataFrame) -> DataFrame:
@@ -120,18 +137,43 @@ def _with_texts(docs: DataFrame, originals: DataFrame, members: DataFrame) -> Da
     return materialize(signed.select("doc_id", "bands", "sketch", "text"), "suspects")
 
 
+def _rare_shingles(unsettled: DataFrame, suspects: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each ``doc_id`` with those of its shingles, as ``bucket``, that can be the rarest it shares with a partner.
+
+    This is positional prefix filtering (Xiao, Wang, Lin and Yu, 2008). Two sets have no more in common than their
+    rarest shared shingle and the commoner ones of either, which limits the size that the other may have: its ``reach``.
+    """
+
+    def shingles(texts: pa.Array) -> list:
+        return [_as_lists(shingle_sets(texts, shingle_words))]
+
+    flagged = unsettled.groupBy("doc_id", "bytes").agg(F.bool_or("stray").alias("stray"))
+    sets = with_computed(flagged.join(suspects, "doc_id"), ["text"], shingles, "shingles array<long>")
+    sets = materialize(sets.select(*flagged.columns, "shingles"), "sets")
+    held = sets.select(*flagged.columns, F.size("shingles").alias("n"), F.explode("shingles").alias("bucket"))
+    shared = lookup_join(held, held.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    most_in_common = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
+    reach = most_in_common * (1 + 1 / threshold + 1e-9) - F.col("n")
+    rare = materialize(shared.withColumn("reach", reach).where(F.col("reach") >= threshold * F.col("n")), "rare")
+    limits = rare.groupBy("bucket").agg(F.min("n").alias("smallest"), F.max("reach").alias("widest"))
+    fitting = lookup_join(rare, limits, ["bucket"]).where("reach >= smallest AND n <= widest")
+    return fitting.select(*flagged.columns, "bucket")
+
+
 def _blocks_needed(among: Column) -> Column:
     by_bytes = F.sum(F.when(among, F.col("bytes"))) / BLOCK_BYTES
     return F.ceil(F.greatest(F.count_if(among) / BLOCK_DOCUMENTS, by_bytes))
 
 
 def _tile(low: Column, high: Column, side: Column) -> Column:
+    """A seat where the blocks `low` and `high` of a crowd meet, for a member of the block `side`."""
     return F.struct(low.alias("low"), high.alias("high"), side.alias("side"))
 
 
 def _first_seats(members: DataFrame) -> DataFrame:
     """A tile for each block, in which the leader has a seat too."""
-    crowds, size = materialize_counted(members.groupBy("leader").agg(_blocks_needed(F.lit(True)).alias("blocks")), "blocks")
+    crowds = members.groupBy("leader").agg(_blocks_needed(F.lit(True)).alias("blocks"))
+    crowds, size = materialize_counted(crowds, "blocks")
     own = F.array(F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     followers = lookup_join(members, crowds, ["leader"], size=size).select("leader", "doc_id", own.alias("blocks"))
     leaders = crowds.select("leader", "leader", F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -139,21 +181,25 @@ def _first_seats(members: DataFrame) -> DataFrame:
     return followers.union(leaders).select("leader", "doc_id", tiles.alias("tiles"))
 
 
-def _second_seats(members: DataFrame, links: DataFrame) -> DataFrame:
-    """In crowds of several blocks, cut anew with the strays first: a tile for each block of strays with each block."""
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of crowds with several blocks and a ``stray``, and how many blocks the strays and the others fill."""
     settled = links.where("root = leader").select("leader", "doc_id", F.lit(False).alias("stray"))
     members = materialize(members.join(settled, ["leader", "doc_id"], "left").fillna(True, "stray"), "strays")
-    stray, early, late = F.col("stray"), F.col("stray_blocks"), F.col("settled_blocks")
     crowds = members.groupBy("leader").agg(
         _blocks_needed(F.lit(True)).alias("first_blocks"),
-        _blocks_needed(stray).alias("stray_blocks"),
-        _blocks_needed(~stray).alias("settled_blocks"),
+        _blocks_needed(F.col("stray")).alias("stray_blocks"),
+        _blocks_needed(~F.col("stray")).alias("settled_blocks"),
     )
-    open_members = lookup_join(members, crowds.where("first_blocks > 1 AND stray_blocks > 0"), ["leader"])
+    return lookup_join(members, crowds.where("first_blocks > 1 AND stray_blocks > 0"), ["leader"])
+
+
+def _last_seats(unsettled: DataFrame) -> DataFrame:
+    """With crowds cut anew so that the strays come first, a tile for each block of strays with each block."""
+    stray, early, late = F.col("stray"), F.col("stray_blocks"), F.col("settled_blocks")
     own = F.when(stray, F.pmod(F.xxhash64("doc_id"), early)).otherwise(early + F.pmod(F.xxhash64("doc_id"), late))
     partners = F.sequence(F.lit(0), F.when(stray, early + late).otherwise(early) - 1)
     tiles = F.transform(partners, lambda partner: _tile(F.least(own, partner), F.greatest(own, partner), own))
-    return open_members.select("leader", "doc_id", tiles.alias("tiles"))
+    return unsettled.select("leader", "doc_id", tiles.alias("tiles"))
 
 
 def _link(tile: pa.Table, threshold: float, shingle_words: int, screen: Screen) -> pa.Table:
