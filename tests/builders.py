@@ -16,6 +16,12 @@ START = 1_673_269_200
 
 SYN, ACK = FLAG_BITS["syn"], FLAG_BITS["ack"]
 
+LABEL = """label_id long, trace_id string, src_ip string, src_port int, dst_ip string, dst_port int,
+    start_sec long, end_sec long, attack string"""
+
+# Made up: it starts like a gzip file and then breaks off.
+BROKEN_GZIP = b"\x1f\x8b\x08 cut short"
+
 Packet = dict[str, str | None]
 
 
@@ -97,8 +103,8 @@ class StoppingLedger(Ledger):
         super().__init__(ledger.spark, ledger.path)
         self.batches = batches
 
-    def record(self, trace_ids: Sequence[str], failures: Mapping[str, str]) -> None:
+    def record(self, trace_ids: Sequence[str], *details: Mapping[str, str]) -> None:
         if self.batches == 0:
             raise Stopped
         self.batches -= 1
-        super().record(trace_ids, failures)
+        super().record(trace_ids, *details)

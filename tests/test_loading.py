@@ -5,7 +5,20 @@ from dataclasses import replace
 
 import pytest
 
-from tests.builders import TRACE, Stopped, StoppingLedger, data_files, deliver, line, packet, packet_frame, tcp, tuples
+from tests.builders import (
+    BROKEN_GZIP,
+    TRACE,
+    Stopped,
+    StoppingLedger,
+    data_files,
+    deliver,
+    line,
+    packet,
+    packet_frame,
+    tcp,
+    tuples,
+)
+from tracemill.operators.batches import JOB_FAILURES, isolate_failures
 from tracemill.plans.ingest import loading
 from tracemill.plans.ingest.daily_counts import DailyCounts
 from tracemill.plans.ingest.table_per_trace import import_tables
@@ -26,6 +39,8 @@ def stored_lines(warehouse):
 
 def test_store_and_quarantine_give_back_every_line(warehouse, tmp_path):
     files = {"000123": AWKWARD + RAGGED, "a b+c%41": [GOOD], "junk": RAGGED}
+    files |= dict.fromkeys(["_hidden", ".hidden", "plain.gz", "plain.zst", "12:00", "[a]*?"], [GOOD, OTHER])
+    files |= dict.fromkeys(["marked", "_marked.bz2"], [f"\ufeff{GOOD}"] * 2)
     loading.load_good_lines(deliver(tmp_path / "in", files), warehouse)
 
     quarantined = tuples(warehouse.quarantine.lines(), "trace_id", "line_text")
@@ -53,7 +68,8 @@ def test_strict_load_takes_files_whole_or_not_at_all(spark, warehouse, tmp_path)
 
 @pytest.mark.parametrize("load", [loading.load_whole_traces, loading.load_good_lines, loading.replace_traces])
 def test_an_unreadable_file_holds_up_no_other(warehouse, tmp_path, load):
-    folder = deliver(tmp_path / "in", {"a": [GOOD], "b.gz": ["not compressed at all"]})
+    folder = deliver(tmp_path / "in", {"a": [GOOD]})
+    (tmp_path / "in" / "b.gz").write_bytes(BROKEN_GZIP)
     (tmp_path / "in" / "c.gz").write_bytes(gzip.compress(f"{OTHER}\n".encode()))
 
     report = load(folder, warehouse)
@@ -89,9 +105,37 @@ def test_a_redelivered_file_replaces_its_trace_only(spark, warehouse, tmp_path):
         ("d", "added", 0, 1, 99),
     ]
     assert tuples(warehouse.quarantine.lines()) == [("b", "no good line", 1), ("c", "cut", 1)]
-    before = stored_lines(warehouse)
-    loading.replace_traces(folder, warehouse)
-    assert stored_lines(warehouse) == before
+    before = data_files(str(tmp_path / "warehouse"))
+    assert tuples(loading.replace_traces(folder, warehouse), "action") == [("kept",)] * 4
+    assert data_files(str(tmp_path / "warehouse")) == before
+    deliver(tmp_path / "second", {"d": [GOOD, GOOD]})
+    assert tuples(loading.replace_traces(folder, warehouse).where("action != 'kept'")) == [("d", "replaced", 1, 2, 120)]
+
+
+def test_unfinished_files_fail_and_are_loaded_once_they_are_complete(warehouse, tmp_path):
+    loading.load_good_lines(deliver(tmp_path / "in", {"a": [], "b._COPYING_": [GOOD]}), warehouse)
+    assert tuples(warehouse.load_ledger.latest(), "reason") == [("the file is empty",), ("the file is still being copied",)]
+    loading.load_good_lines(deliver(tmp_path / "in", {"a": [GOOD]}), warehouse)
+    assert stored_lines(warehouse) == [("a", GOOD)]
+
+
+def test_a_store_without_sections_is_refused_and_keeps_its_traces(spark, warehouse, tmp_path):
+    packet_frame(spark, [packet("a"), packet("b")]).write.parquet(warehouse.packets.path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        loading.load_whole_traces(deliver(tmp_path / "in", {"c": [GOOD]}), warehouse)
+    assert tuples(warehouse.packets.read(), "trace_id") == [("a",), ("b",)]
+
+
+def test_an_outage_stops_the_run_at_its_first_attempt(spark, tmp_path):
+    attempts = []
+
+    def write(ids):
+        attempts.append(ids)
+        spark.range(1).write.parquet(f"{deliver(tmp_path, {'file': []})}/file/below")
+
+    with pytest.raises(JOB_FAILURES):
+        isolate_failures(list("abcdefgh"), write)
+    assert len(attempts) == 1
 
 
 def test_validating_twice_adds_nothing_and_loads_nothing(warehouse, tmp_path):
@@ -145,3 +189,12 @@ def test_daily_counts_take_each_trace_once_and_leave_other_days_alone(spark, tmp
     expected = [("20230101", 7, 1), ("20230101", 64, 3), ("20230102", 1, 1)]
     assert tuples(counts.counts(), "trace_date", "value", "n") == expected
     assert data_files(f"{counts.table.path}/trace_date=20230102") == other_day
+
+
+def test_a_backlog_of_several_batches_merges_into_existing_days(spark, tmp_path):
+    packets = [packet(f"2023010{1 + number % 2}{number:02}00", ip_ttl=number % 3) for number in range(9)]
+    merged, at_once = (DailyCounts(spark, str(tmp_path / name)) for name in ("merged", "at_once"))
+    merged.merge(packet_frame(spark, packets[:2]))
+    merged.merge(packet_frame(spark, packets), batch_size=3)
+    at_once.merge(packet_frame(spark, packets))
+    assert tuples(merged.counts()) == tuples(at_once.counts())

@@ -1,5 +1,6 @@
 """Working through a backlog of traces in batches, each of which is one distributed job."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,11 @@ BATCH_SIZE = 1000
 # What Spark raises when a job cannot be planned or fails.
 JOB_FAILURES = (PySparkException, Py4JJavaError)
 
+# The errors that one bad input can cause: an unreadable file, a missing or misshapen table, and bad values (class 22).
+_INPUT_ERROR = re.compile(
+    "FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|TABLE_OR_VIEW_NOT_FOUND|ASSIGNMENT_ARITY_MISMATCH|SQLSTATE: 22"
+)
+
 
 def in_batches(ids: DataFrame, size: int = BATCH_SIZE) -> Iterator[list[str]]:
     """The values of a one-column DataFrame of distinct ids, ascending, at most `size` at a time.
@@ -30,13 +36,17 @@ def in_batches(ids: DataFrame, size: int = BATCH_SIZE) -> Iterator[list[str]]:
 def isolate_failures(ids: Sequence[str], work: Callable[[Sequence[str]], object]) -> dict[str, str]:
     """Run the repeatable `work` on `ids`, and return the reason for each id that it fails on.
 
-    A batch whose Spark job fails is halved until the culprits stand alone, so they hold up nobody else.
+    A batch that fails on its input, or on one trace's section, is halved until the culprits stand alone, so they
+    hold up nobody else. Any other error is an outage that no trace is to blame for, and is raised at once.
     """
     if not ids:
         return {}
     try:
         work(ids)
     except JOB_FAILURES as error:
+        text = str(error)
+        if not (_INPUT_ERROR.search(text) or any(f"trace_id={trace_id}" in text for trace_id in ids)):
+            raise
         if len(ids) == 1:
             return {ids[0]: _summary(error)}
         middle = len(ids) // 2

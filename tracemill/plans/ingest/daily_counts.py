@@ -8,7 +8,7 @@ from tracemill.functions.names import DAY_LENGTH, trace_date
 from tracemill.operators.batches import BATCH_SIZE, in_batches
 from tracemill.operators.counts import spelling_counts
 from tracemill.schema import MEASURED_FIELDS, text_columns
-from tracemill.sources.scratch import scratch_folder
+from tracemill.sources.scratch import materialize, scratch_folder
 from tracemill.sources.tables import Table, read_packets, text_frame
 from tracemill.sources.trace_files import packets_of, read_line_table
 
@@ -33,8 +33,9 @@ class DailyCounts:
 
     def merge(self, packets: DataFrame, batch_size: int = BATCH_SIZE) -> None:
         """Add the traces of `packets` that are not counted yet, rewriting only their days."""
-        offered = packets.select("trace_id").distinct()
-        for trace_ids in in_batches(offered.exceptAll(self.counted_traces()), batch_size):
+        # Written out, because the first batch replaces files that it is computed from.
+        pending = materialize(packets.select("trace_id").distinct().exceptAll(self.counted_traces()), "pending")
+        for trace_ids in in_batches(pending, batch_size):
             fresh = packets.where(F.col("trace_id").isin(trace_ids)).withColumn("trace_date", trace_date())
             names = text_frame(self.table.spark, trace_id=trace_ids).withColumn("trace_date", trace_date())
             rows = (

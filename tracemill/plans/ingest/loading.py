@@ -6,7 +6,8 @@ file that is delivered again replace its trace. A large file is read and written
 packets are never shuffled. Every job can be stopped at any point and started again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,14 +16,22 @@ from pyspark.sql.types import StructType
 from tracemill.functions.aggregates import volume
 from tracemill.operators.batches import BATCH_SIZE, in_batches, isolate_failures
 from tracemill.operators.properties import packet_properties
+from tracemill.sources.filesystem import FileInfo, files_in
 from tracemill.sources.ledger import OK
 from tracemill.sources.scratch import scratch_folder
 from tracemill.sources.stores import PacketStore, Quarantine, Warehouse
-from tracemill.sources.tables import Table, text_frame
-from tracemill.sources.trace_files import is_good_line, list_traces, packets_of, ragged_of, read_lines
+from tracemill.sources.tables import Table, small_frame, text_frame
+from tracemill.sources.trace_files import is_good_line, is_half_copied, list_traces, packets_of, ragged_of, read_lines
 
 _RAGGED_LINES = "ragged lines: "
-_BEFORE_SCHEMA = StructType().add("trace_id", "string").add("rows_before", "long").add("file_before", "long")
+_WRITTEN = "trace_id string, rows_before long"
+
+
+class StrictLoad(NamedTuple):
+    """The numbers of all and of ragged lines in each file that has any, and why each refused file was refused."""
+
+    line_counts: dict[str, tuple[int, int]]
+    failures: dict[str, str]
 
 
 def load_whole_traces(folder: str, warehouse: Warehouse, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -31,10 +40,10 @@ def load_whole_traces(folder: str, warehouse: Warehouse, batch_size: int = BATCH
     Returns the ``status`` of every stored or delivered trace (untouched, skipped, loaded or failed), its
     ``stored_rows`` and, for files that were checked, their ``ragged_lines``.
     """
-    spark, store = warehouse.spark, warehouse.packets
-    delivered, stored_before = list_traces(spark, folder), store.trace_ids()
+    store, files = warehouse.packets, files_in(warehouse.spark, folder)
+    delivered, stored_before = text_frame(warehouse.spark, trace_id=files), store.trace_ids()
     for trace_ids in in_batches(delivered.join(stored_before, "trace_id", "left_anti"), batch_size):
-        warehouse.load_ledger.record(trace_ids, _load_if_whole(folder, trace_ids, store))
+        load_if_whole(folder, {name: files[name] for name in trace_ids}, warehouse)
 
     status = (
         F.when(F.isnull("delivered"), "untouched")
@@ -57,55 +66,83 @@ def load_whole_traces(folder: str, warehouse: Warehouse, batch_size: int = BATCH
     )
 
 
+def load_if_whole(folder: str, files: Mapping[str, FileInfo], warehouse: Warehouse) -> StrictLoad:
+    """Store and record those of a batch of the folder's `files` that have no ragged line."""
+    spark, counts = warehouse.spark, {}
+
+    def load(ids: Sequence[str]) -> None:
+        counted = read_lines(spark, folder, ids).groupBy("trace_id").agg(F.count("*"), F.count_if(~is_good_line()))
+        counts.update((trace_id, (lines, ragged)) for trace_id, lines, ragged in counted.collect())
+        if whole := [trace_id for trace_id in ids if trace_id in counts and not counts[trace_id][1]]:
+            warehouse.packets.replace(packets_of(read_lines(spark, folder, whole)), clustered=True)
+
+    failures = _attempt(files, load)
+    failures |= {trace_id: f"{_RAGGED_LINES}{ragged}" for trace_id, (_, ragged) in counts.items() if ragged}
+    warehouse.load_ledger.record(list(files), failures, _deliveries(files))
+    return StrictLoad(counts, failures)
+
+
 def load_good_lines(folder: str, warehouse: Warehouse, batch_size: int = BATCH_SIZE) -> None:
     """Store the good lines and quarantine the others, for each file not yet recorded as finished."""
-    for trace_ids in in_batches(warehouse.load_ledger.pending(list_traces(warehouse.spark, folder)), batch_size):
-        _store_files(folder, trace_ids, warehouse)
+    files = files_in(warehouse.spark, folder)
+    for trace_ids in in_batches(warehouse.load_ledger.pending(text_frame(warehouse.spark, trace_id=files)), batch_size):
+        store_files(folder, {name: files[name] for name in trace_ids}, warehouse)
 
 
 def replace_traces(folder: str, warehouse: Warehouse, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Make the good lines of each file the whole content of its trace; a file without any changes nothing.
 
-    Returns each stored trace's ``action`` (added, replaced or kept) and its size before and after.
+    A file that has the size and modification time of its trace's last load is not read again. Returns each stored
+    trace's ``action`` (added, replaced or kept) and its size before and after.
     """
-    spark, store = warehouse.spark, warehouse.packets
-    before = Table(spark, scratch_folder(spark, "before"), _BEFORE_SCHEMA)
-    for trace_ids in in_batches(list_traces(spark, folder), batch_size):
-        old = _with_file(store.read(trace_ids)).groupBy("trace_id")
-        sizes = old.agg(F.count("*").alias("rows_before"), F.min("file").alias("file_before"))
-        before.append(text_frame(spark, trace_id=trace_ids).join(sizes, "trace_id", "left").fillna(0))
-        _store_files(folder, trace_ids, warehouse)
-
-    # Every write names its files anew, which tells replaced traces from kept ones without reading the text again.
-    now = _with_file(packet_properties(store.read(), "size"))
-    action = "CASE WHEN rows_before = 0 THEN 'added' WHEN file != file_before THEN 'replaced' ELSE 'kept' END"
+    spark, store, files = warehouse.spark, warehouse.packets, files_in(warehouse.spark, folder)
+    loaded = warehouse.load_ledger.latest().where(F.col("outcome") == OK)
+    written = Table(spark, scratch_folder(spark, "written"), StructType.fromDDL(_WRITTEN))
+    for trace_ids in in_batches(other_deliveries(files, loaded), batch_size):
+        sizes = dict(store.read(trace_ids).groupBy("trace_id").count().collect())
+        stored = store_files(folder, {name: files[name] for name in trace_ids}, warehouse)
+        written.append(small_frame(spark, [(name, sizes.get(name, 0)) for name in stored], _WRITTEN))
+
     return (
-        now.groupBy("trace_id")
-        .agg(*volume(), F.min("file").alias("file"))
-        .join(before.read(), "trace_id", "left")
+        stored_volumes(store)
+        .join(written.read(), "trace_id", "left")
         .selectExpr(
             "trace_id",
-            f"{action} AS action",
-            "coalesce(rows_before, packets) AS rows_before",
-            "packets AS rows_after",
+            "CASE WHEN rows_before = 0 THEN 'added' WHEN rows_before > 0 THEN 'replaced' ELSE 'kept' END AS action",
+            "coalesce(rows_before, stored_rows) AS rows_before",
+            "stored_rows AS rows_after",
             "bytes AS bytes_after",
         )
     )
 
 
+def other_deliveries(files: Mapping[str, FileInfo], entries: DataFrame) -> DataFrame:
+    """The ``trace_id`` of the `files` that are not the delivery which one of the ledger `entries` speaks of."""
+    delivered = text_frame(entries.sparkSession, trace_id=files, delivery=_deliveries(files).values())
+    return delivered.join(entries, ["trace_id", "delivery"], "left_anti").select("trace_id")
+
+
 def validate_files(folder: str, quarantine: Quarantine, batch_size: int = BATCH_SIZE) -> None:
     """Quarantine the ragged lines of every file without loading anything."""
     for trace_ids in in_batches(list_traces(quarantine.spark, folder), batch_size):
         quarantine.keep(ragged_of(read_lines(quarantine.spark, folder, trace_ids)), trace_ids)
 
 
-def store_lines(lines: DataFrame, trace_ids: Sequence[str], warehouse: Warehouse) -> None:
-    """Write all lines of the given files: the good ones as packets, the others to the quarantine."""
-    # The first pass notes which files have ragged lines, so that only those are read a second time.
-    seen, trace_id = Observation(), F.col("trace_id")
-    watched = lines.observe(seen, F.collect_set(F.when(~is_good_line(), trace_id)).alias("flawed"))
-    warehouse.packets.replace(packets_of(watched), clustered=True)
-    warehouse.quarantine.keep(ragged_of(lines.where(trace_id.isin(seen.get["flawed"]))), trace_ids)
+def store_files(folder: str, files: Mapping[str, FileInfo], warehouse: Warehouse) -> list[str]:
+    """Store the good lines of a batch of `files`, quarantine the others and record it. Returns those with good lines."""
+    stored = set()
+
+    def store(ids: Sequence[str]) -> None:
+        # The first pass notes which files have ragged lines, so that only those are read a second time.
+        lines, seen = read_lines(warehouse.spark, folder, ids), Observation()
+        good, ragged = (F.collect_set(F.when(kind, F.col("trace_id"))) for kind in (is_good_line(), ~is_good_line()))
+        watched = lines.observe(seen, good.alias("good"), ragged.alias("ragged"))
+        warehouse.packets.replace(packets_of(watched), clustered=True)
+        stored.update(seen.get["good"])
+        warehouse.quarantine.keep(ragged_of(lines.where(F.col("trace_id").isin(seen.get["ragged"]))), ids)
+
+    warehouse.load_ledger.record(list(files), _attempt(files, store), _deliveries(files))
+    return sorted(stored)
 
 
 def stored_volumes(store: PacketStore) -> DataFrame:
@@ -130,26 +167,12 @@ def load_audit(warehouse: Warehouse) -> DataFrame:
     return audit.fillna(0)
 
 
-def _with_file(rows: DataFrame) -> DataFrame:
-    """Add ``file``, a hash of the name of the stored file that each row comes from."""
-    return rows.withColumn("file", F.xxhash64(F.input_file_name()))
-
-
-def _store_files(folder: str, trace_ids: Sequence[str], warehouse: Warehouse) -> None:
-    def store(ids: Sequence[str]) -> None:
-        store_lines(read_lines(warehouse.spark, folder, ids), ids, warehouse)
-
-    warehouse.load_ledger.record(trace_ids, isolate_failures(trace_ids, store))
-
+def _deliveries(files: Mapping[str, FileInfo]) -> dict[str, str]:
+    return {name: f"{info.size} bytes at {info.modified_ms}" for name, info in files.items()}
 
-def _load_if_whole(folder: str, trace_ids: Sequence[str], store: PacketStore) -> dict[str, str]:
-    """Store the files that have no ragged line, and return why each other one was refused."""
-    refused = {}
-
-    def load(ids: Sequence[str]) -> None:
-        ragged = ragged_of(read_lines(store.spark, folder, ids)).groupBy("trace_id").count()
-        refused.update((trace_id, f"{_RAGGED_LINES}{count}") for trace_id, count in ragged.collect())
-        whole = [trace_id for trace_id in ids if trace_id not in refused]
-        store.replace(packets_of(read_lines(store.spark, folder, whole)), clustered=True)
 
-    return isolate_failures(trace_ids, load) | refused
+def _attempt(files: Mapping[str, FileInfo], load: Callable[[Sequence[str]], None]) -> dict[str, str]:
+    """`load` the files that are complete, and return the reason for every one that is not or that fails."""
+    unfit = {name: "the file is still being copied" for name in files if is_half_copied(name)}
+    unfit |= {name: "the file is empty" for name, info in files.items() if not info.size}
+    return unfit | isolate_failures([name for name in files if name not in unfit], load)

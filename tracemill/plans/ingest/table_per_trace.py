@@ -17,6 +17,12 @@ from tracemill.sources.stores import Warehouse
 # Each table is a branch of the plan that copies its batch.
 TABLES_PER_BATCH = 100
 
+UNFIT_NAME = "a catalog name can only have digits, small letters and underscores"
+
+
+def fits_catalog(name: str) -> bool:
+    return bool(re.fullmatch("[0-9a-z_]+", name))
+
 
 def list_trace_tables(spark: SparkSession, database: str) -> DataFrame:
     """The ``trace_id`` of each table in the database that is named after a trace."""
@@ -44,19 +50,24 @@ def import_tables(database: str, warehouse: Warehouse, batch_size: int = TABLES_
         warehouse.load_ledger.record(trace_ids, isolate_failures(trace_ids, copy))
 
 
-def publish_views(warehouse: Warehouse, database: str) -> None:
-    """Register the warehouse, and add a view of each trace's packets and of each day's features."""
+def publish_views(warehouse: Warehouse, database: str) -> dict[str, str]:
+    """Register the warehouse, and add a view of each trace's packets and of each day's features.
+
+    Returns the reason for each trace or day that cannot have a view. The registered tables still hold its rows.
+    """
     warehouse.register(database)
-    packet_columns = ["time_epoch AS timestamp", *PACKET_FIELDS[1:]]
+    packet_columns, failures = ["time_epoch AS timestamp", *PACKET_FIELDS[1:]], {}
     for table, columns, key, sections in (
         ("packets", packet_columns, "trace_id", warehouse.packets.sections()),
         ("features", warehouse.features.feature_schema.names, "trace_date", warehouse.features.days()),
     ):
-        for section in filter(re.compile(r"[0-9]+").fullmatch, sections):
+        failures |= {section: UNFIT_NAME for section in sections if not fits_catalog(section)}
+        for section in filter(fits_catalog, sections):
             warehouse.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS {_quoted(database, f'a{section}a')} AS "
                 f"SELECT {', '.join(columns)} FROM {_quoted(database, table)} WHERE {key} = '{section}'"
             )
+    return failures
 
 
 def _quoted(*names: str) -> str:

@@ -1,11 +1,17 @@
 """Folder operations through Hadoop's file system API, so that local, HDFS and object-store paths all work."""
 
 from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class FileInfo(NamedTuple):
+    size: int
+    modified_ms: int
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -26,9 +32,33 @@ def exists(spark: SparkSession, path: str) -> bool:
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    return _names(spark, system.listStatus(location)) if system.exists(location) else []
+
+
+def files_in(spark: SparkSession, folder: str) -> dict[str, FileInfo]:
+    """Every file directly inside a folder, which must exist, whatever its name or size."""
+    system, location = resolve(spark, folder)
+    statuses = system.listStatus(location)
+    named = zip(_names(spark, statuses), statuses)
+    return {name: FileInfo(status.getLen(), status.getModificationTime()) for name, status in named if status.isFile()}
+
+
+def first_bytes(spark: SparkSession, folder: str, names: list[str], count: int) -> list[bytes]:
+    """The start of each of the named files."""
+    system, hadoop_path, heads = _unchecked(spark, folder), spark._jvm.org.apache.hadoop.fs.Path, []
+    for name in names:
+        with closing(system.open(hadoop_path(f"{folder}/{name}"))) as stream:
+            heads.append(bytes(stream.readNBytes(count)))
+    return heads
+
+
+def copy(spark: SparkSession, source: str, target: str, prefix: bytes = b"") -> None:
+    """Write `prefix` and then the content of `source` to a new file."""
+    system, location = resolve(spark, target)
+    with closing(_unchecked(spark, source).open(resolve(spark, source)[1])) as content:
+        with closing(system.create(location, False)) as stream:
+            stream.write(prefix)
+            content.transferTo(stream)
 
 
 def make_folders(spark: SparkSession, parent: str, names: list[str]) -> None:
@@ -43,3 +73,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = resolve(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(content)
+
+
+def _names(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The names in a listing, fetched from the JVM in one call."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def _unchecked(spark: SparkSession, path: str) -> JavaObject:
+    """The file system of `path` without the layer of local checksum files, which fails on names with a colon."""
+    system, _ = resolve(spark, path)
+    return system.getRawFileSystem() if "getRawFileSystem" in dir(system) else system

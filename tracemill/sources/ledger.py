@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
@@ -13,41 +13,57 @@ from tracemill.sources.tables import Table, text_frame
 
 OK = "ok"
 FAILED = "failed"
-LEDGER_SCHEMA = StructType(text_columns("table_name", "outcome", "reason")).add("processed_at", TimestampNTZType())
+
+# The ``delivery`` of entries that were taken over from another ledger. The second kind vouches for nothing.
+IMPORTED, IMPORTED_WITHOUT_DATA = "imported", "imported without data"
+
+LEDGER_SCHEMA = (
+    StructType(text_columns("table_name", "outcome", "reason"))
+    .add("processed_at", TimestampNTZType())
+    .add("delivery", "string")
+)
 
 log = logging.getLogger(__name__)
 
 
+def utc_now() -> Column:
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def named_entries(entries: DataFrame) -> DataFrame:
     """The ledger entries whose table name is well formed, with the ``trace_id`` that it names."""
     return entries.select(trace_of_table(), "*").where(F.isnotnull("trace_id"))
 
 
 class Ledger(Table):
-    """Jobs write their data first and their entries second, so an ``ok`` entry vouches for the data."""
+    """Jobs write their data first and their entries second, so an ``ok`` entry vouches for the data.
+
+    An entry's ``delivery`` may say which version of its input the job had. `failures` counts those recorded through
+    this object.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, LEDGER_SCHEMA)
+        self.failures = 0
 
     def entries(self) -> DataFrame:
         return named_entries(self.read())
 
     def latest(self) -> DataFrame:
-        """Per trace, the ``outcome`` and ``reason`` of its latest entry and its number of ``ok_entries``."""
-        last = F.max(F.struct("processed_at", "outcome", "reason"))
+        """Per trace, the ``outcome``, ``reason`` and ``delivery`` of its latest entry, and its ``ok_entries``."""
+        last = F.max(F.struct("processed_at", "outcome", "reason", "delivery"))
         return (
             self.entries()
             .groupBy("trace_id")
             .agg(
-                last["outcome"].alias("outcome"),
-                last["reason"].alias("reason"),
+                *(last[name].alias(name) for name in ("outcome", "reason", "delivery")),
                 F.count_if(F.col("outcome") == OK).alias("ok_entries"),
             )
         )
 
     def finished(self) -> DataFrame:
         """Each ``trace_id`` that has an ok entry, and the time of its latest as ``finished_at``."""
-        successes = self.entries().where(F.col("outcome") == OK)
+        successes = self.entries().where((F.col("outcome") == OK) & ~F.col("delivery").eqNullSafe(IMPORTED_WITHOUT_DATA))
         return successes.groupBy("trace_id").agg(F.max("processed_at").alias("finished_at"))
 
     def pending(self, traces: DataFrame, upstream: "Ledger | None" = None) -> DataFrame:
@@ -62,16 +78,28 @@ class Ledger(Table):
             finished = finished.join(inputs, "trace_id", "left").where(still_valid)
         return traces.join(finished, "trace_id", "left_anti")
 
-    def record(self, trace_ids: Sequence[str], failures: Mapping[str, str]) -> None:
-        """Add an entry per trace: failed with its reason if it is in `failures`, else ok."""
+    def record(
+        self,
+        trace_ids: Sequence[str],
+        failures: Mapping[str, str],
+        deliveries: Mapping[str, str] | None = None,
+        not_before: Mapping[str, str] | None = None,
+    ) -> None:
+        """Add an entry per trace: failed with its reason if it is in `failures`, else ok.
+
+        Entries are dated now, or at the trace's UTC time in `not_before` if that is later.
+        """
         for trace_id, reason in failures.items():
             log.warning("Trace %s failed: %s", trace_id, reason)
-        batch = text_frame(self.spark, trace_id=trace_ids, reason=map(failures.get, trace_ids))
-        entries = batch.select(
+        self.failures += len(failures)
+        details = {"reason": failures, "delivery": deliveries or {}, "not_before": not_before or {}}
+        columns = {name: map(values.get, trace_ids) for name, values in details.items()}
+        entries = text_frame(self.spark, trace_id=trace_ids, **columns).select(
             table_name(),
             F.when(F.isnull("reason"), OK).otherwise(FAILED).alias("outcome"),
             "reason",
-            F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).alias("processed_at"),
+            F.greatest(utc_now(), F.col("not_before").cast("timestamp_ntz")).alias("processed_at"),
+            "delivery",
         )
         # One file per batch: its entries appear together or not at all.
         self.append(entries.coalesce(1))

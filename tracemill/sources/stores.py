@@ -6,15 +6,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tracemill.functions.names import trace_date
+from tracemill.functions.names import DAY_LENGTH, file_name, trace_date
 from tracemill.schema import FEATURE_SCHEMA, PACKET_SCHEMA, text_columns
 from tracemill.sources import filesystem
 from tracemill.sources.ledger import Ledger
-from tracemill.sources.tables import Table, table_path, text_frame
+from tracemill.sources.tables import Table, empty_frame, table_path, text_frame
+from tracemill.sources.trace_files import FILE_COLUMNS
 
 QUARANTINE_SCHEMA = StructType(text_columns("trace_id", "line_text")).add("n_fields", "integer")
+DELIVERY_SCHEMA = (
+    StructType(text_columns("run", "file_name", "outcome", "reason"))
+    .add("listed", "boolean")
+    .add("lines", "long")
+    .add("ragged_lines", "long")
+    .add("recorded_at", "timestamp_ntz")
+)
 
 
 class PacketStore(Table):
@@ -36,6 +44,20 @@ class PacketStore(Table):
             return self.read(trace_ids)
         return self.read().where(F.col("trace_id").isin(list(trace_ids)))
 
+    def days(self, days: Collection[str]) -> DataFrame:
+        """The packets of all traces of the given days."""
+        if sections := self.sections():
+            return self.read([trace_id for trace_id in sections if trace_id[:DAY_LENGTH] in days])
+        return self.read().where(trace_date().isin(list(days)))
+
+    def deliveries(self) -> DataFrame:
+        """Each ``trace_id`` with a ``delivery``: the name of its first file, which every write chooses anew."""
+        if self.sections():
+            files = self.spark.read.load(self.path, "binaryFile", f"{FILE_COLUMNS}, trace_id string")
+        else:
+            files = self.read().select("trace_id", F.input_file_name().alias("path")).distinct()
+        return files.groupBy("trace_id").agg(F.min(file_name("path")).alias("delivery"))
+
 
 class Quarantine(Table):
     """The ragged lines of each file's latest delivery, one section per trace."""
@@ -71,12 +93,16 @@ class FeatureStore:
     def create(self) -> None:
         """Store the feature schema, unless there is one."""
         if not self.exists():
-            template = Table(self.spark, f"{self.path}/schema", FEATURE_SCHEMA)
-            template.append(template.read())
+            self._store_schema(FEATURE_SCHEMA)
+
+    def extend(self, columns: Iterable[StructField]) -> None:
+        """Add those `columns` to the end of the schema that it lacks. Stored vectors read as null in them."""
+        if new := [column for column in columns if column.name not in self.feature_schema.names]:
+            self._store_schema(StructType([*self.feature_schema, *new]))
 
     @cached_property
     def feature_schema(self) -> StructType:
-        return self.spark.read.parquet(f"{self.path}/schema").schema
+        return self.spark.read.parquet(f"{self.path}/schema", mergeSchema=True).schema
 
     def table(self) -> Table:
         schema = StructType(text_columns("trace_id", "trace_date") + self.feature_schema.fields)
@@ -90,11 +116,18 @@ class FeatureStore:
         filesystem.make_folders(self.spark, f"{self.path}/days", [f"trace_date={day}" for day in days])
 
     def upsert(self, vectors: DataFrame) -> None:
-        self.table().replace_small(vectors.withColumn("trace_date", trace_date()))
+        """Make `vectors` the rows of their traces. Features that the schema has gained and they lack are null."""
+        gained = [column for column in self.feature_schema if column.name not in FEATURE_SCHEMA.names]
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in gained if column.name not in vectors.columns}
+        self.table().replace_small(vectors.withColumns({"trace_date": trace_date(), **nulls}))
 
     def read(self) -> DataFrame:
         return self.table().read()
 
+    def _store_schema(self, schema: StructType) -> None:
+        Table(self.spark, f"{self.path}/schema", schema).append(empty_frame(self.spark, schema))
+        self.feature_schema = schema
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -105,6 +138,7 @@ class Warehouse:
     load_ledger: Ledger
     features: FeatureStore
     feature_ledger: Ledger
+    deliveries: Table
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -115,6 +149,7 @@ class Warehouse:
             Ledger(spark, table_path(root, "load_ledger")),
             FeatureStore(spark, f"{root}/features"),
             Ledger(spark, table_path(root, "trace_ledger")),
+            Table(spark, table_path(root, "deliveries"), DELIVERY_SCHEMA),
         )
 
     @classmethod
@@ -129,6 +164,11 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.packets.spark
 
+    @property
+    def failures(self) -> int:
+        """How many loads and extractions were recorded as failed through this object."""
+        return self.load_ledger.failures + self.feature_ledger.failures
+
     def register(self, database: str) -> None:
         """Publish the stores as tables of a catalog database; call again to pick up new traces."""
         self.features.create()

@@ -5,6 +5,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tracemill.schema import PACKET_SCHEMA
@@ -36,6 +37,12 @@ def text_frame(spark: SparkSession, **columns: Iterable[str | None]) -> DataFram
     )
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of a few rows, such as one per trace of a batch, with `columns` in DDL."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return spark.range(1).selectExpr(*nulls).limit(0)
@@ -69,6 +76,12 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         rows.selectExpr(*self.schema.names).write.parquet(self.path, "append", self.partition_by)
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add those of `rows`, repeats counted, that the table lacks. If it lacks none, nothing is written."""
+        missing = rows.selectExpr(*self.schema.names).exceptAll(self.read())
+        if not missing.isEmpty():
+            self.append(missing)
+
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Swap in the partitions that `rows` has rows for and leave all others alone.
 
@@ -78,6 +91,8 @@ class Table:
         """
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace.")
+        if any(name[0] not in "_." and "=" not in name for name in filesystem.child_names(self.spark, self.path)):
+            raise ValueError(f"{self.path} is not partitioned, and sections would hide its rows. Copy it to a new store.")
         rows = rows.selectExpr(*self.schema.names)
         if not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
@@ -86,13 +101,13 @@ class Table:
 
     def replace_small(self, rows: DataFrame) -> None:
         """`replace` for partitions of a few rows each, whose many files one task would write too slowly."""
-        tasks = self.spark.sparkContext.defaultParallelism
-        self.replace(rows.repartition(tasks, *self.partition_by), clustered=True)
+        self.replace(self.clustered(rows, 0), clustered=True)
 
-    def replace_cached(self, rows: DataFrame) -> None:
-        """`replace_small` or `replace`, whichever suits the number of `rows`, which must be cheap to count."""
-        write = self.replace_small if rows.count() <= MOST_ROWS_PER_WRITER else self.replace
-        write(rows)
+    def clustered(self, rows: DataFrame, size: int) -> DataFrame:
+        """Regroup about `size` rows by partition: few over all cores, and many into well-sized files."""
+        if size <= MOST_ROWS_PER_WRITER:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
 
     def register(self, name: str) -> None:
         """Make the table, with its current partitions, available to SQL users under `name`."""

@@ -1,19 +1,32 @@
 """Trace files: UTF-8 text with one packet per line, named by their trace id.
 
 Lines are read as plain text and split at tabs. A CSV reader would turn empty fields into nulls, interpret
-quotes and silently pad or cut ragged lines. Like every Spark file source, this one passes over empty files,
-names that start with ``_`` or ``.``, and half-copied ``*._COPYING_`` files.
+quotes and silently pad or cut ragged lines.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tracemill.functions.names import file_name
 from tracemill.schema import PACKET_FIELDS
-from tracemill.sources.tables import read_table
+from tracemill.sources import filesystem
+from tracemill.sources.scratch import scratch_folder
+from tracemill.sources.tables import read_table, text_frame
+
+# The columns of Spark's binary file source. Unless the content is selected, it only lists the files.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
+# The suffixes by which Spark picks a decompressor, and how files that are really so compressed begin.
+_COMPRESSED_STARTS = {
+    (".gz", ".gzip"): (b"\x1f\x8b",),
+    (".bz2",): (b"BZh",),
+    (".zst", ".zstd"): (b"\x28\xb5\x2f\xfd",),
+    (".deflate",): (b"x\x01", b"x^", b"x\x9c", b"x\xda"),
+    (".lz4", ".snappy"): (b"\x00",),
+}
 
 
 def list_files(spark: SparkSession, *folders: str) -> DataFrame:
@@ -25,19 +38,42 @@ def list_files(spark: SparkSession, *folders: str) -> DataFrame:
 
 
 def list_traces(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``trace_id`` of each file in the folder."""
-    return list_files(spark, folder).select(file_name().alias("trace_id"))
+    """The ``trace_id`` of each file in the folder, empty and hidden ones included."""
+    return text_frame(spark, trace_id=filesystem.files_in(spark, folder))
 
 
-def read_lines(spark: SparkSession, folder: str, trace_ids: Sequence[str] | None = None) -> DataFrame:
-    """``trace_id`` and ``line_text`` of every line. Given `trace_ids`, no other file is opened."""
-    lines = _named_by_file(spark.read.text(folder))
-    return lines if trace_ids is None else lines.where(F.col("trace_id").isin(list(trace_ids)))
+def is_hidden(name: str) -> bool:
+    """Whether Spark's file sources pass over a file of this name."""
+    return name.startswith(("_", ".")) or is_half_copied(name)
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_lines` as a stream. A file always lies whole in one batch."""
-    return _named_by_file(arriving_files(spark, files_per_batch).text(folder))
+def is_half_copied(name: str) -> bool:
+    return name.endswith("._COPYING_")
+
+
+def read_lines(spark: SparkSession, folder: str, trace_ids: Sequence[str] | None = None) -> DataFrame:
+    """``trace_id`` and ``line_text`` of every line. Given `trace_ids`, no other file is opened.
+
+    Spark would pass over some names, decompress plain text for its suffix and drop a leading byte order mark. The
+    rare files that this concerns are read from a copy under a harmless name, with one more mark to drop.
+    """
+    names = list(filesystem.files_in(spark, folder) if trace_ids is None else trace_ids)
+    heads = dict(zip(names, filesystem.first_bytes(spark, folder, names, 4)))
+    awkward = [name for name in names if _would_be_misread(name, heads[name])]
+    lines = _named_by_file(spark.read.text(folder)).where(F.col("trace_id").isin(list(heads.keys() - awkward)))
+    if not awkward:
+        return lines
+    aliases = scratch_folder(spark, "aliases")
+    for number, name in enumerate(awkward):
+        mark = BOM_UTF8 if heads[name].startswith(BOM_UTF8) else b""
+        filesystem.copy(spark, f"{folder}/{name}", f"{aliases}/{number}{_true_suffix(name, heads[name])}", mark)
+    name = F.lit(awkward)[F.substring_index("trace_id", ".", 1).cast("int")]
+    return lines.union(_named_by_file(spark.read.text(aliases)).withColumn("trace_id", name))
+
+
+def stream_traces(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The ``trace_id`` of each arriving file that is neither empty nor hidden. No file is opened."""
+    return arriving_files(spark, files_per_batch).load(folder, "binaryFile", FILE_COLUMNS).select(_own_name())
 
 
 def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -71,7 +107,21 @@ def ragged_of(lines: DataFrame) -> DataFrame:
     return lines.where(~is_good_line()).select("trace_id", "line_text", field_count().alias("n_fields"))
 
 
-def _named_by_file(text: DataFrame) -> DataFrame:
+def _true_suffix(name: str, head: bytes) -> str:
+    """The suffix of the name's compression if the file really has it, else that of plain text."""
+    claimed = (item for item in _COMPRESSED_STARTS.items() if name.lower().endswith(item[0]))
+    return next((suffixes[0] for suffixes, starts in claimed if head.startswith(starts)), ".txt")
+
+
+def _would_be_misread(name: str, head: bytes) -> bool:
+    misnamed = any(map(name.lower().endswith, _COMPRESSED_STARTS)) and _true_suffix(name, head) == ".txt"
+    return misnamed or is_hidden(name) or ":" in name or head.startswith(BOM_UTF8)
+
+
+def _own_name() -> Column:
     # Spark reports the name percent-encoded, but with '+' standing for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("trace_id"), F.col("value").alias("line_text"))
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("trace_id")
+
+
+def _named_by_file(text: DataFrame) -> DataFrame:
+    return text.select(_own_name(), F.col("value").alias("line_text"))

@@ -2,23 +2,25 @@
 
 A file is a whole trace and lies in a single batch, so these jobs need no state: each write replaces the
 trace's section and the ledgers say what is done, which makes a repeated batch harmless.
+
+The stream carries only the names of the files, and the batch loader reads them. Spark announces no empty or hidden
+file, so the folder is searched for those when the job starts and with every batch.
 """
 
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracemill.operators.batches import JOB_FAILURES, in_batches
+from tracemill.operators.batches import in_batches
 from tracemill.plans.features.extraction import extract_features
-from tracemill.plans.ingest.loading import load_good_lines, store_lines
+from tracemill.plans.ingest.loading import other_deliveries, store_files
+from tracemill.sources.filesystem import files_in
+from tracemill.sources.scratch import scratch_scope
 from tracemill.sources.stores import Warehouse
-from tracemill.sources.trace_files import stream_lines
+from tracemill.sources.trace_files import is_hidden, stream_traces
 from tracemill.streaming.feeds import FILES_PER_BATCH, start
 
-log = logging.getLogger(__name__)
-
 
 def watch_and_load(
     folder: str,
@@ -28,8 +30,7 @@ def watch_and_load(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Store the good lines of each arriving file and quarantine the others."""
-    lines = stream_lines(warehouse.spark, folder, files_per_batch)
-    return start(lines, checkpoint, lambda batch, _: _load(batch, folder, warehouse), interval)
+    return _watch(folder, warehouse, checkpoint, interval, files_per_batch, lambda: None)
 
 
 def watch_and_extract(
@@ -41,24 +42,42 @@ def watch_and_extract(
 ) -> StreamingQuery:
     """`watch_and_load`, then store and record each file's features; a file without a good line has failed."""
 
-    def load_and_extract(lines: DataFrame, _: int) -> None:
-        _load(lines, folder, warehouse)
+    def extract() -> None:
         extract_features(warehouse)
         _record_files_without_packets(warehouse)
 
     warehouse.features.create()
-    return start(stream_lines(warehouse.spark, folder, files_per_batch), checkpoint, load_and_extract, interval)
-
-
-def _load(lines: DataFrame, folder: str, warehouse: Warehouse) -> None:
-    try:
-        for trace_ids in in_batches(warehouse.load_ledger.pending(lines.select("trace_id").distinct())):
-            store_lines(lines.where(F.col("trace_id").isin(trace_ids)), trace_ids, warehouse)
-            warehouse.load_ledger.record(trace_ids, {})
-    except JOB_FAILURES:
-        # One unreadable file would fail this batch at every restart. The batch loader can single it out.
-        log.exception("A batch could not be loaded as a whole")
-        load_good_lines(folder, warehouse)
+    return _watch(folder, warehouse, checkpoint, interval, files_per_batch, extract)
+
+
+def _watch(
+    folder: str,
+    warehouse: Warehouse,
+    checkpoint: str,
+    interval: str | None,
+    files_per_batch: int,
+    after_loading: Callable[[], None],
+) -> StreamingQuery:
+    spark, ledger = warehouse.spark, warehouse.load_ledger
+
+    def load(batches: list[list[str]]) -> bool:
+        files = files_in(spark, folder)
+        if unannounced := {name: info for name, info in files.items() if is_hidden(name) or not info.size}:
+            batches = [*batches, *in_batches(ledger.pending(other_deliveries(unannounced, ledger.entries())))]
+        for trace_ids in batches:
+            with scratch_scope(spark):
+                store_files(folder, {name: files[name] for name in trace_ids if name in files}, warehouse)
+            if gone := [name for name in trace_ids if name not in files]:
+                ledger.record(gone, dict.fromkeys(gone, "the file is gone"))
+        return bool(batches)
+
+    def on_batch(announced: DataFrame, _: int) -> None:
+        load(list(in_batches(ledger.pending(announced), files_per_batch + 1)))
+        after_loading()
+
+    if load([]):
+        after_loading()
+    return start(stream_traces(spark, folder, files_per_batch), checkpoint, on_batch, interval)
 
 
 def _record_files_without_packets(warehouse: Warehouse) -> None:
