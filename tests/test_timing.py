@@ -27,3 +27,24 @@ def test_independent_arrivals_give_one_half_and_clustered_ones_more(spark):
         ("clustered", pytest.approx(0.9, abs=0.12)),
         ("independent", pytest.approx(0.5, abs=0.12)),
     ]
+
+
+@pytest.mark.parametrize("packets", [10_000, 300_000, 10_000_000])
+def test_independent_arrivals_give_one_half_at_any_rate_despite_stray_times(spark, packets):
+    arrivals = spark.range(packets).selectExpr(f"{START}L * 1000000 + pmod(xxhash64(id), 900000000) AS time_us")
+    strays = spark.createDataFrame([(5,), ((START + 1200) * 10**6,)], "time_us long")
+    (found,) = estimate_hurst(arrivals.union(strays).selectExpr("'t' AS trace_id", "time_us")).collect()
+    assert found.hurst == pytest.approx(0.5, abs=0.1)
+    assert (found.fine_dispersion, found.coarse_dispersion) == (pytest.approx(1, abs=0.1), pytest.approx(1, abs=0.7))
+
+
+def test_peaks_equal_those_of_trying_every_start(spark):
+    random = np.random.default_rng(13)
+    times = np.concatenate([random.integers(0, 10_000, 1500) * 10_000, random.integers(39_500_000, 41_000_000, 1500)])
+    sizes, expected = random.integers(0, 3, len(times)), []
+    for span in (1, 10):
+        inside = (times >= times[:, None]) & (times < times[:, None] + span * 10**6)
+        best = np.lexsort((times, -(inside @ sizes)))[0]
+        expected.append((span, times[best], inside[best].sum(), inside[best] @ sizes))
+    packets = [packet(time_epoch=f"{time / 1e6:.6f}", frame_len=size) for time, size in zip(times, sizes)]
+    assert tuples(find_peaks(packet_frame(spark, packets)), "span_sec", "start_us", "packets", "bytes") == expected

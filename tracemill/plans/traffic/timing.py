@@ -9,13 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracemill.functions.aggregates import volume
+from tracemill.functions.aggregates import totals, volume
 from tracemill.functions.traffic import SECOND_US, time_slot
-from tracemill.operators.ordering import in_blocks, in_magnitude_blocks, with_prior_max
+from tracemill.operators.ordering import in_blocks, in_magnitude_blocks, with_prior_max, with_running_sums
 from tracemill.operators.properties import packet_properties
+from tracemill.operators.skew import lookup_join
 from tracemill.operators.statistics import distribution_profile
+from tracemill.sources.scratch import materialize
 from tracemill.sources.tables import read_packets
 
+PEAK_SLOT_US = 50_000
+
 
 def profile_gaps(packets: DataFrame) -> DataFrame:
     """Per trace: the number of gaps between successive packets, their moments and exact percentiles."""
@@ -42,37 +46,66 @@ def profile_gaps(packets: DataFrame) -> DataFrame:
 
 
 def find_peaks(packets: DataFrame, spans_sec: Sequence[int] = (1, 10)) -> DataFrame:
-    """Per trace and span: the interval, starting at a packet, that holds the most bytes; earliest on a tie."""
+    """Per trace and span: the interval, starting at a packet, that holds the most bytes; earliest on a tie.
+
+    Totals of short slots tell in which ones the peak can start. As an interval moves through such a slot, packets
+    leave it there and enter it in one slot a span later, so only those two slots are put in order.
+    """
     timed = packet_properties(packets, "size", required=["time_us"])
-    instants = timed.groupBy("trace_id", "time_us").agg(*volume())
+    instants = timed.groupBy("trace_id", time_slot(PEAK_SLOT_US).alias("slot"), "time_us").agg(*volume())
+    instants = materialize(instants, "instants")
+    starts = _possible_starts(instants.groupBy("trace_id", "slot").agg(*totals("packets", "bytes")), spans_sec)
+    span_slots = F.col("start.span_sec") * (SECOND_US // PEAK_SLOT_US)
+    ends = starts.withColumn("slot", F.explode(F.array("start.slot", F.col("start.slot") + span_slots)))
+
+    leaves = F.col("slot") == F.col("start.slot")
+    in_order = Window.partitionBy("trace_id", "start").orderBy(F.col("time_us") % PEAK_SLOT_US)
+    passed = in_order.rangeBetween(Window.unboundedPreceding, -1)
+
+    def held(measure: str) -> Column:
+        change = F.sum(F.when(leaves, -F.col(measure)).otherwise(F.col(measure))).over(passed)
+        return (F.col(f"start.{measure}") + F.coalesce(change, F.lit(0))).alias(measure)
+
+    interval = F.struct(held("bytes"), (-F.col("time_us")).alias("earliness"), held("packets"))
+    intervals = lookup_join(instants, ends, ["trace_id", "slot"]).withColumn("interval", interval).where(leaves)
+    peaks = intervals.groupBy("trace_id", "start.span_sec").agg(F.max("interval").alias("peak"))
+    return peaks.select("trace_id", "span_sec", "peak.*").selectExpr(
+        "trace_id", "span_sec", "-earliness AS start_us", "packets", "bytes", "8d * bytes / span_sec AS bits_per_sec"
+    )
+
 
+def _possible_starts(slots: DataFrame, spans_sec: Sequence[int]) -> DataFrame:
+    """Each ``start``: a slot in which the peak of a span may begin, with the volume of the span that begins with it.
+
+    The interval from the slot's first packet holds at least that volume, and none from the slot holds more than that
+    and one further slot.
+    """
     # Each stretch also gets a copy of the start of the next, so that every interval ends inside it.
-    reach = max(spans_sec) * SECOND_US
-    width = 2 * reach
-    own = time_slot(width)
-    stretches = F.when(F.col("time_us") % width < reach, F.array(own, own - 1)).otherwise(F.array(own))
-    in_order = Window.partitionBy("trace_id", "stretch").orderBy("time_us")
+    slots_per_second = SECOND_US // PEAK_SLOT_US
+    reach = max(spans_sec) * slots_per_second
+    own = time_slot(4 * reach, "slot")
+    stretches = F.when(F.col("slot") % (4 * reach) < reach, F.array(own, own - 1)).otherwise(F.array(own))
+    in_order = Window.partitionBy("trace_id", "stretch").orderBy("slot")
 
-    def held(measure: str, span: int) -> Column:
+    def held(measure: str, length: int) -> Column:
         # A difference of two running sums: Spark would add up a sliding frame anew for every row.
-        until_end = F.sum(measure).over(in_order.rangeBetween(Window.unboundedPreceding, span * SECOND_US - 1))
+        until_end = F.sum(measure).over(in_order.rangeBetween(Window.unboundedPreceding, length - 1))
         until_start = F.sum(measure).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return (until_end - until_start + F.col(measure)).alias(measure)
+        return until_end - until_start + F.col(measure)
 
-    def interval(span: int) -> Column:
-        earliness = (-F.col("time_us")).alias("earliness")
-        return F.struct(held("bytes", span), earliness, held("packets", span), F.lit(span).alias("span_sec"))
+    def start(span: int) -> Column:
+        volumes = (held(measure, span * slots_per_second).alias(measure) for measure in ("packets", "bytes"))
+        most = held("bytes", span * slots_per_second + 1).alias("most")
+        return F.struct(F.lit(span).alias("span_sec"), "slot", *volumes, most)
 
-    names = {span: f"interval_{span}" for span in spans_sec}
-    intervals = (
-        instants.withColumn("stretch", F.explode(stretches))
-        .withColumns({name: interval(span) for span, name in names.items()})
+    starts = (
+        slots.withColumn("stretch", F.explode(stretches))
+        .withColumn("starts", F.array(*map(start, spans_sec)))
         .where(F.col("stretch") == own)
+        .select("trace_id", F.posexplode("starts").alias("span", "start"))
     )
-    peaks = intervals.groupBy("trace_id").agg(F.array(*map(F.max, names.values())).alias("peaks"))
-    return peaks.select("trace_id", F.inline("peaks")).selectExpr(
-        "trace_id", "span_sec", "-earliness AS start_us", "packets", "bytes", "8d * bytes / span_sec AS bits_per_sec"
-    )
+    assured = starts.groupBy("trace_id", "span").agg(F.max("start.bytes").alias("assured"))
+    return starts.join(assured, ["trace_id", "span"]).where("start.most >= assured").select("trace_id", "start")
 
 
 def estimate_hurst(packets: DataFrame, octaves: Sequence[int] = range(17, 25)) -> DataFrame:
@@ -81,21 +114,27 @@ def estimate_hurst(packets: DataFrame, octaves: Sequence[int] = range(17, 25)) -
     This is the Haar wavelet estimator (Abry and Veitch, "Wavelet analysis of long-range-dependent traffic", 1998).
     At each octave j, neighbouring slots of 2^j microseconds are paired. The *dispersion* is the sum of the squared
     differences of their counts, per packet: 1 for independent arrivals, and growing as 2^(j(2H - 1)) in general.
-    Empty slots add nothing, so a stray time far outside the capture does no harm.
+
+    A pair that the capture covers only in part would swamp the others. So only pairs count that lie wholly between
+    the first and the last percent of the packets, which stray times do not move. Without any the figures are null.
     """
     finest = min(octaves)
     timed = packet_properties(packets, required=["time_us"])
     slots = timed.groupBy("trace_id", time_slot(2**finest).alias("slot")).agg(F.count("*").alias("n"))
-    details = (
-        slots.withColumn("octave", F.explode(F.lit([octave - finest for octave in octaves])))
-        .groupBy("trace_id", "octave", F.expr("shiftright(slot, octave + 1)"))
-        .agg(F.sum("n").alias("n"), F.expr("sum(if(getbit(slot, octave) = 0, n, -n)) AS detail"))
+    summed = with_running_sums(in_blocks(slots, F.shiftright("slot", 12)), ["trace_id"], "slot", "n")
+    pairs = (
+        summed.withColumn("octave", F.explode(F.lit([octave - finest for octave in octaves])))
+        .groupBy("trace_id", "total_n", "octave", F.expr("shiftright(slot, octave + 1)"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(if(getbit(slot, octave) = 0, n, -n)) AS detail"),
+            F.expr("100 * least(min(cum_n - n), total_n - max(cum_n)) > total_n AS inside"),
+        )
     )
-    scales = details.groupBy("trace_id", "octave").agg(
-        F.sum("n").alias("packets"), F.expr("sum(pow(detail, 2)) / sum(n) AS dispersion")
+    scales = pairs.groupBy("trace_id", F.col("total_n").alias("packets"), "octave").agg(
+        F.expr("sum(pow(detail, 2)) FILTER (WHERE inside) / sum(n) FILTER (WHERE inside) AS dispersion")
     )
-    return scales.groupBy("trace_id").agg(
-        F.max("packets").alias("packets"),
+    return scales.groupBy("trace_id", "packets").agg(
         F.min_by("dispersion", "octave").alias("fine_dispersion"),
         F.max_by("dispersion", "octave").alias("coarse_dispersion"),
         ((1 + F.regr_slope(F.log2("dispersion"), "octave")) / 2).alias("hurst"),
