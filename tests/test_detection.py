@@ -5,12 +5,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.builders import ACK, START, SYN, host, ip, packet, packet_frame, tcp, tuples, udp
+from tests.builders import ACK, LABEL, START, SYN, host, ip, packet, packet_frame, tcp, tuples, udp
 from tracemill.operators.properties import packet_properties
 from tracemill.plans.detection.baselines import clip_minute_counts
 from tracemill.plans.detection.events import discover_anomaly_events, find_events
+from tracemill.plans.detection.labels import contributions, measure_labels
 from tracemill.plans.detection.minutes import SPREAD_PROPERTIES, minute_subspace_anomalies, score_against_subspace
-from tracemill.sources.tables import read_packets, read_table
+from tracemill.sources.tables import read_packets, read_table, small_frame
 
 
 def test_residuals_equal_those_of_a_singular_value_decomposition(spark, data_dir):
@@ -69,6 +70,34 @@ def test_planted_attacks_become_one_event_each_and_busy_hosts_none(spark):
     ]
 
 
+def test_attacks_that_last_the_whole_trace_become_one_event_each(spark):
+    packets = [tcp(i / 10, 2, 10_000 + i, (4000, 22), SYN) for i in range(9000)]
+    packets += [tcp(i / 10, 20_000 + i, 3, (4000, 80), SYN) for i in range(9000)]
+    for i in range(9000):
+        packets += [tcp(i / 10, 30_000 + i, 1, (4000, 443), SYN), tcp(i / 10, 1, 30_000 + i, (443, 4000), SYN | ACK)]
+    assert tuples(find_events(packet_frame(spark, packets)), "kind", "src_ip", "dst_ip", "packets") == [
+        ("net_scan", host(2), None, 9000),
+        ("syn_flood", None, host(3), 9000),
+    ]
+
+
+def test_an_event_is_kept_however_small_it_is(spark):
+    packets = [ip(20 * i, 100 + i, 200 + i) for i in range(45)] + [tcp(5, 2, 3, (4000, i), SYN) for i in range(6)]
+    assert tuples(find_events(packet_frame(spark, packets)), "kind", "packets") == [("port_scan", 6)]
+
+
+def test_many_labels_on_one_host_do_not_multiply_its_traffic(spark):
+    ends = ["id % 20000 AS source", "1 AS src_port", "7L AS destination", "80 AS dst_port"]
+    flood = spark.range(30_000).selectExpr("'t' AS trace_id", *ends, "2 AS size", "id * 10000 AS time_us")
+    rows = [(second, "t", None, None, host(7), None, second, None, "syn_flood") for second in range(300)]
+    labels = small_frame(spark, rows, LABEL)
+
+    expected = [(second, 30_000 - 100 * second, min(20_000, 30_000 - 100 * second), 1) for second in range(300)]
+    assert tuples(measure_labels(flood, labels), "label_id", "packets", "sources", "destinations") == expected
+    # Joining the labels with the traffic would make 4.5 million rows.
+    assert contributions(flood, labels).count() < 100_000
+
+
 def test_events_are_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_dir, request):
     expected = tuples(discover_anomaly_events(spark, odd_dir))
     request.getfixturevalue("small_limits")

@@ -3,7 +3,7 @@
 The detectors watch *channels*: one host, as sender or as receiver, of one kind of traffic (connection
 requests, UDP or ICMP). Each is easily fooled alone. A popular server always has many peers, any download is a
 burst, and on a backbone many replies take another route. So alarms in neighbouring time slots are joined, and
-only a burst that another detector confirms becomes an event.
+only what two detectors agree on becomes an event, however small.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,18 +21,20 @@ from tracemill.sources.tables import read_packets
 SLOT_US = 20 * SECOND_US
 
 # When each detector raises an alarm for a channel's slot. A burst is a Poisson log-likelihood ratio of 10 or
-# more against the channel's own mean rate in the trace.
+# more against the channel's own mean rate in the trace. An attack that lasts the whole trace is its own mean, so an
+# outlier is measured against the other hosts: ``typical`` is the geometric mean of all slots of that kind of traffic.
 DETECTORS = {
     "burst": "packets > usual AND packets * ln(packets / usual) - (packets - usual) >= 10",
     "spread": "contacts >= 8 AND contacts >= 3 * usual",
     "unanswered": "unanswered >= 4 AND unanswered >= 0.7 * packets",
+    "outlier": "usual >= 10 * typical",
 }
 
 _CONTACT = ["trace_id", "traffic", "slot", *ENDPOINTS, "port"]
 _CHANNEL = ["trace_id", "traffic", "role", "host"]
 
 
-def find_events(packets: DataFrame, least_packets: int = 12) -> DataFrame:
+def find_events(packets: DataFrame) -> DataFrame:
     """One row per event: its time range, likely ``kind``, volume, hosts and ports, and the ``detectors`` behind it.
 
     ``src_ip``, ``dst_ip`` and the service ``port`` are set where one value carries most of the event, so a row
@@ -45,7 +47,7 @@ def find_events(packets: DataFrame, least_packets: int = 12) -> DataFrame:
     # Sender and receiver often both raise an event. Each contact goes to the larger, which merges the two.
     larger = F.max(F.struct("event_packets", "role", "host", "session", "detectors")).alias("event")
     claimed = claims.groupBy(*contacts.columns).agg(larger)
-    return _describe(claimed).where(F.col("packets") >= least_packets)
+    return _describe(claimed)
 
 
 def _contacts(packets: DataFrame) -> DataFrame:
@@ -81,16 +83,17 @@ def _contacts(packets: DataFrame) -> DataFrame:
 
 def _confirmed_slots(views: DataFrame) -> DataFrame:
     """The slots of each channel that belong to an event, with its ``session`` number, size and detectors."""
-    lengths = views.groupBy("trace_id").agg(F.count_distinct("slot").alias("slots"))
     slots = views.groupBy(*_CHANNEL, "slot").agg(
         *totals("packets"),
         F.count("*").alias("contacts"),
         total(F.when(~F.col("answered"), F.col("packets"))).alias("unanswered"),
         *_time_range(),
     )
+    lengths = slots.groupBy("trace_id").agg(F.count_distinct("slot").alias("slots"))
+    peers = slots.groupBy("trace_id", "traffic").agg(F.exp(F.avg(F.log("packets"))).alias("typical"))
     # A channel has one row per slot, so these windows stay small for the busiest host too.
     alarms = (
-        lookup_join(slots, lengths, ["trace_id"])
+        lookup_join(slots, peers.join(lengths, "trace_id"), ["trace_id", "traffic"])
         .withColumn("usual", F.sum("packets").over(Window.partitionBy(*_CHANNEL)) / F.col("slots"))
         .withColumns({f"{name}_alarm": F.expr(condition) for name, condition in DETECTORS.items()})
         .where(" OR ".join(f"{name}_alarm" for name in DETECTORS))
@@ -101,7 +104,7 @@ def _confirmed_slots(views: DataFrame) -> DataFrame:
         with_session(alarms, _CHANNEL, SLOT_US)
         .withColumns({"event_packets": F.sum("packets").over(run), "detectors": votes})
         .select(*_CHANNEL, "slot", "session", "event_packets", "detectors")
-        .where(F.array_contains("detectors", "burst") & (F.size("detectors") >= 2))
+        .where(F.size("detectors") >= 2)
     )
 
 

@@ -1,12 +1,13 @@
-"""Rule-based detectors for the two commonest TCP attacks: scans and floods of connection attempts."""
+"""Rule-based detectors for the commonest attacks: scans, and floods of connection attempts or of ICMP packets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracemill.functions.aggregates import commonest, total
+from tracemill.functions.aggregates import commonest, total, volume
 from tracemill.functions.traffic import is_opening, minute_start
 from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
 from tracemill.plans.traffic.flows import handshake_packets
+from tracemill.schema import PROTOCOLS
 from tracemill.sources.tables import read_packets
 
 
@@ -60,6 +61,24 @@ def find_flooded_hosts(packets: DataFrame, least_sources: int = 15, least_percen
     )
 
 
+def find_pinged_hosts(packets: DataFrame, least_packets: int = 15, least_percent: int = 80) -> DataFrame:
+    """The minutes in which a host receives many ICMP packets and little else. One sender is enough."""
+    typed = packet_properties(packets, "size", required=["time_us", *ENDPOINTS, "protocol"])
+    pinger = F.when(F.col("protocol") == PROTOCOLS["icmp"], F.col("source")).alias("pinger")
+    counts = typed.groupBy("trace_id", minute_start(), "destination", pinger).agg(*volume())
+    return (
+        counts.groupBy("trace_id", "minute_sec", "destination")
+        .agg(
+            total("packets").alias("packets"),
+            *(total(F.when(F.isnotnull("pinger"), F.col(name))).alias(f"icmp_{name}") for name in ("packets", "bytes")),
+            F.count("pinger").alias("sources"),
+            commonest("pinger", "packets").alias("top_source"),
+        )
+        .where(F.col("icmp_packets") >= least_packets)
+        .where(F.col("icmp_packets") * 100 >= F.col("packets") * least_percent)
+    )
+
+
 def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find hosts that scan ports or networks."""
     return find_scanners(read_packets(spark, data_dir))
@@ -68,3 +87,8 @@ def scan_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def syn_flood_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hosts and minutes under a flood of connection attempts."""
     return find_flooded_hosts(read_packets(spark, data_dir))
+
+
+def ping_flood_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hosts and minutes under a flood of ICMP packets."""
+    return find_pinged_hosts(read_packets(spark, data_dir))

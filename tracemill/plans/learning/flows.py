@@ -7,17 +7,17 @@ trace ids only form those crowds and are never inputs themselves.
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.functions.aggregates import totals, volume
 from tracemill.functions.traffic import SECOND_US, time_slot
 from tracemill.operators.properties import ENDPOINTS, PORTS, packet_properties
 from tracemill.operators.skew import lookup_join
-from tracemill.plans.detection.labels import covered
+from tracemill.plans.detection.labels import cut_into_segments, in_segments
 from tracemill.plans.learning.training import as_features, fit_and_reload, hold_out
 from tracemill.plans.traffic.flows import FLOW_KEY
-from tracemill.sources.scratch import materialize, save, scratch_folder
+from tracemill.sources.scratch import Generations, materialize, materialize_counted, save, scratch_folder
 from tracemill.sources.tables import read_packets, read_table
 
 # A crowd is the flows of one trace, protocol and set of flags that start in one minute and share these.
@@ -35,15 +35,14 @@ _INPUTS = [
 
 
 def describe_flows(packets: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per `FLOW_KEY` with its ``packets``, its ``features`` and whether a label says it ``is_attack``."""
+    """One row per `FLOW_KEY` with the inputs of the model, and whether a label says it ``is_attack``."""
     traffic = materialize(
         packet_properties(packets, *PORTS, "time_us", "size", "flags", required=[*ENDPOINTS, "protocol"])
         .groupBy(*FLOW_KEY, time_slot(SECOND_US).alias("second"))
         .agg(*volume(), F.bit_or("flags").alias("flags")),
         "traffic",
     )
-    # Taken as one label, the rows merge, so a host that many labels name does not have its traffic multiplied.
-    attacked = covered(traffic, labels.withColumn("label_id", F.lit(0))).select(*FLOW_KEY, "label_id")
+    attacked = in_segments(traffic, cut_into_segments(labels).segments).select(*FLOW_KEY, "segment")
     flows = materialize(
         traffic.unionByName(attacked, allowMissingColumns=True)
         .fillna(0, list(PORTS))
@@ -53,25 +52,31 @@ def describe_flows(packets: DataFrame, labels: DataFrame) -> DataFrame:
             F.expr("coalesce(bit_or(flags), 0) AS flags"),
             F.expr("coalesce(min(second) div 60, -1) AS minute"),
             F.expr("coalesce(max(second) - min(second), 0) + 1 AS seconds"),
-            F.expr("count(label_id) > 0 AS is_attack"),
+            F.expr("count(segment) > 0 AS is_attack"),
         ),
         "flows",
     )
-    described = flows
-    for name, shared in _CROWDS.items():
-        crowd = ["trace_id", "minute", "protocol", "flags", *shared]
-        sizes = flows.groupBy(*crowd).agg(F.count("*").alias(name))
-        described = materialize(lookup_join(described, sizes, crowd), name)
-    return described.select(*FLOW_KEY, "packets", "is_attack", as_features(_INPUTS))
+    crowds = {name: _crowd(shared) for name, shared in _CROWDS.items()}
+    # All three kinds of crowd are counted in one pass. Most flows are alone in theirs, which is not worth storing.
+    members = flows.select(F.explode(F.array(*crowds.values())).alias("crowd"))
+    sizes, n_crowds = materialize_counted(members.groupBy("crowd").count().where("count > 1"), "crowds")
+    for name, crowd in crowds.items():
+        placed = flows.withColumn("crowd", crowd)
+        flows = lookup_join(placed, sizes.toDF("crowd", name), ["crowd"], "left", n_crowds).fillna(1, name)
+    return flows.drop("crowd")
 
 
-def score_unseen_flows(packets: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
-    """Train a random forest on two traces in three and ``score`` the flows of the third.
+def score_unseen_flows(packets: DataFrame, labels: DataFrame, folder: str, training_flows: int = 500_000) -> DataFrame:
+    """Train a random forest on two traces in three and ``score`` all flows of the third.
 
-    Writes the ``model``, the ``scores`` and their ``quality`` against the held-out labels.
+    Where those two have more than `training_flows`, a sample of about that many is drawn by hash. Writes the
+    ``model``, the ``scores`` and their ``quality`` against the held-out labels.
     """
-    flows = lookup_join(describe_flows(packets, labels), hold_out(packets), ["trace_id"])
-    training = flows.where(~F.col("held_out")).select("features", F.col("is_attack").cast("double").alias("label"))
+    described = lookup_join(describe_flows(packets, labels), hold_out(packets), ["trace_id"])
+    flows, figures = Generations("described").advance(described, F.count_if(~F.col("held_out")).alias("seen"))
+    flows = flows.select("*", as_features(_INPUTS))
+    drawn = ~F.col("held_out") & (F.pmod(F.xxhash64(*FLOW_KEY), F.lit(max(figures["seen"], 1))) < training_flows)
+    training = flows.where(drawn).select("features", F.col("is_attack").cast("double").alias("label"))
     # Averaging 0/1 labels gives a probability, and still works if the training traces hold no attack.
     forest = RandomForestRegressor(numTrees=20, maxDepth=8, minInstancesPerNode=5, predictionCol="score", seed=1)
     model = fit_and_reload(forest, training, f"{folder}/model")
@@ -87,7 +92,8 @@ def score_unseen_flows(packets: DataFrame, labels: DataFrame, folder: str) -> Da
 def assess_scores(scores: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve and the attacks' precision, recall and F1."""
     labelled = scores.select("score", F.col("is_attack").cast("double").alias("label"))
-    area = None if labelled.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
+    area = None if labelled.isEmpty() else evaluator.evaluate(labelled)
     hits = "count_if(is_attack AND predicted)"
     return scores.agg(
         F.count("*").alias("flows"),
@@ -98,6 +104,11 @@ def assess_scores(scores: DataFrame) -> DataFrame:
     )
 
 
+def _crowd(shared: list[str]) -> Column:
+    ends = (F.col(end) if end in shared else F.lit(None).cast("long").alias(end) for end in ENDPOINTS)
+    return F.struct("trace_id", "minute", "protocol", "flags", *ends)
+
+
 def classify_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the flows of traces that the model has never seen."""
     packets, labels = read_packets(spark, data_dir), read_table(spark, data_dir, "anomaly_labels")
