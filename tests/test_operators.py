@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import tuples
-from tracemill.operators import ordering, skew
+from tracemill.operators import neighbours, ordering, skew
 from tracemill.operators.batches import in_batches
 from tracemill.operators.neighbours import nearest_by_cosine
 from tracemill.operators.sessions import bursts, join_bursts
 from tracemill.plans.distributions.any_table import profile_numbers
+from tracemill.plans.traffic.similarity import port_counts
 from tracemill.schema import PERCENTS
+from tracemill.sources.tables import read_packets
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +73,14 @@ def test_sessions_end_only_after_more_than_the_gap(spark):
     assert tuples(join_bursts(overlapping, ["k"], 10, F.sum("n").alias("n")), "first_us", "last_us", "n") == expected
 
 
-def test_nearest_neighbours_are_those_of_comparing_all_pairs(spark):
+def test_few_traces_are_compared_over_their_whole_vectors(spark, data_root):
+    weights = neighbours.shared_weights(port_counts(read_packets(spark, f"{data_root}/sf0.1")))
+    assert neighbours.candidates(weights, 5).count() < 0.2 * weights.select("item").distinct().count() ** 2
+
+
+def test_nearest_neighbours_are_those_of_comparing_all_pairs(spark, monkeypatch):
+    for name, size in {"HEAD_DIMENSIONS": 3, "BUCKETS": 4, "TILE_SIDE": 40}.items():
+        monkeypatch.setattr(neighbours, name, size)
     random = np.random.default_rng(4)
     matrix = random.integers(1, 4, (150, 12)) * (random.random((150, 12)) < 0.25)
     matrix[:100, 0] += random.integers(1, 30, 100)

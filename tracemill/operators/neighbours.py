@@ -1,33 +1,36 @@
-"""Exact nearest neighbours by cosine among sparse count vectors, without ever listing all pairs.
+"""Exact nearest neighbours by cosine among sparse count vectors.
 
-Joining vectors on their shared dimensions would emit every pair once for each popular dimension. Instead:
+Joining vectors on their shared dimensions would emit every pair once for each popular dimension. Instead each vector
+is condensed to a *short row*: its weights in the most shared dimensions, the head, and its norm within each bucket of
+the others. The product of two heads is a lower bound of a cosine, and that of two short rows an upper bound.
 
-1. Vectors are sorted by their angle to one axis and cut into small *bands*.
-2. Each band is searched on its own, which gives every vector a similarity that its neighbours must reach.
-3. Two vectors are at least as far apart as their angles to the axis, so a vector then visits only the bands
-   that could still hold a better neighbour.
+1. Products of heads give every vector a similarity that its neighbours must reach.
+2. Products of short rows leave the candidates that could reach it.
+3. Only those are compared over their whole vectors.
 
-Within a task a search is one matrix product, and only each vector's best matches leave it.
+The first two steps do weigh all pairs, a tile of them per matrix product, but only candidates ever become rows.
 """
 
-import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracemill.operators.ordering import top_rows, with_position
-from tracemill.sources.scratch import materialize
+from tracemill.operators.ordering import top_rows
+from tracemill.operators.skew import lookup_join
+from tracemill.sources.scratch import materialize, materialize_counted
 
-# Two bands must fit in a task as dense matrices: about 70 MB each over all TCP and UDP ports.
-LARGEST_BAND = 64
+HEAD_DIMENSIONS = 32
+BUCKETS = 224
+
+# A tile of this many by this many short rows takes some 50 MB.
+TILE_SIDE = 1024
 
 # Similarities that agree to this many decimals are tied, and the smaller item wins.
 DECIMALS = 9
 
-_MATCH = "item string, other string, similarity double, rounded double, shared long"
-
 
 def nearest_by_cosine(entries: DataFrame, count: int) -> DataFrame:
     """For each ``item``, the `count` most similar others among those that share a dimension with it.
@@ -35,77 +38,75 @@ def nearest_by_cosine(entries: DataFrame, count: int) -> DataFrame:
     `entries` has one row per text ``item`` and long ``dimension``, with a positive ``n``. The result has
     ``item``, ``position``, ``other``, ``similarity`` and the number of ``shared`` dimensions.
     """
-    vectors = _banded_vectors(materialize(entries, "entries"))
-    at_home = vectors.withColumns({"home": F.col("band"), "visitor": F.lit(True), "resident": F.lit(True)})
-    nearby = materialize(_search(at_home, count), "neighbours")
-
-    # With fewer than `count` matches so far, anything that shares a dimension is still welcome.
-    to_beat = nearby.groupBy("item").agg(F.when(F.count("*") == count, F.min("similarity")).alias("to_beat"))
-    reach = f"acos(coalesce(to_beat, 0) - 2e-{DECIMALS})"
-    in_reach = f"b.band != home AND b.low <= angle + {reach} AND b.high >= angle - {reach}"
-    visitors = (
-        vectors.withColumnRenamed("band", "home")
-        .join(to_beat, "item", "left")
-        .withColumn("bands", _band_ranges(vectors).scalar())
-        .withColumn("band", F.expr(f"explode(filter(bands, b -> {in_reach}).band)"))
-        .drop("bands", "to_beat")
-    )
-    residents = vectors.join(visitors.select("home", "band").distinct(), "band")
-    meetings = visitors.withColumns({"visitor": F.lit(True), "resident": F.lit(False)}).unionByName(
-        residents.withColumns({"visitor": F.lit(False), "resident": F.lit(True)})
+    weights = shared_weights(entries)
+    matches = (
+        candidates(weights, count)
+        .join(weights, "item")
+        .join(weights.toDF("other", "dimension", "other_weight"), ["other", "dimension"])
+        .groupBy("item", "other")
+        .agg(F.expr("sum(weight * other_weight) AS similarity"), F.count("*").alias("shared"))
     )
-    best = top_rows(nearby.union(_search(meetings, count)), ["item"], count, F.desc("rounded"), "other")
+    best = top_rows(matches, ["item"], count, F.round("similarity", DECIMALS).desc(), "other")
     return best.select("item", "position", "other", "similarity", "shared")
 
 
-def _banded_vectors(entries: DataFrame) -> DataFrame:
-    """One row per item: its entries as arrays, its ``norm``, its ``angle`` to the busiest axis and its ``band``."""
-    axis = entries.groupBy("dimension").agg(F.sum("n").alias("n")).agg(F.max_by("dimension", "n")).first()[0]
-    norm = F.sqrt(F.sum(F.pow("n", 2)))
-    along_axis = F.max(F.when(F.col("dimension") == axis, F.col("n")).otherwise(0))
-    vectors = entries.groupBy("item").agg(
-        F.collect_list(F.struct("dimension", "n")).alias("entries"),
-        norm.alias("norm"),
-        F.acos(F.least(along_axis / norm, F.lit(1.0))).alias("angle"),
-    )
-    arrays = vectors.select("item", "norm", "angle", "entries.dimension", "entries.n")
-    ordered = with_position(arrays, [], "angle", "item")
-    size = min(2 * math.isqrt(ordered.count()) + 1, LARGEST_BAND)
-    return ordered.withColumn("band", F.expr(f"(position - 1) div {size}")).drop("position")
+def shared_weights(entries: DataFrame) -> DataFrame:
+    """The ``weight`` of each entry in its unit vector, for the dimensions that more than one item has."""
+    entries = materialize(entries, "entries")
+    norms = entries.groupBy("item").agg(F.sqrt(F.sum(F.pow("n", 2))).alias("norm"))
+    shared = entries.join(entries.groupBy("dimension").count().where("count > 1"), "dimension", "left_semi")
+    return materialize(lookup_join(shared, norms, ["item"]).selectExpr("item", "dimension", "n / norm AS weight"), "weights")
+
+
+def candidates(weights: DataFrame, count: int) -> DataFrame:
+    """Each ``item`` with every ``other`` that the bounds cannot rule out as one of its `count` nearest."""
+
+    def best_heads(items: pd.DataFrame, bounds: np.ndarray) -> np.ndarray:
+        return bounds.argsort(axis=1).argsort(axis=1) >= bounds.shape[1] - count
+
+    def in_reach(items: pd.DataFrame, bounds: np.ndarray) -> np.ndarray:
+        return bounds >= items[["assured"]].to_numpy() - 2 * 10.0**-DECIMALS
+
+    rows, size = materialize_counted(_short_rows(weights), "short_rows")
+    blocks = size // TILE_SIDE + 1
+    ranked = top_rows(_search_tiles(rows, blocks, HEAD_DIMENSIONS, best_heads), ["item"], count, F.desc("bound"))
+    assured = ranked.where(F.col("position") == count).selectExpr("item", "bound AS assured")
+    rows = materialize(rows.join(assured, "item", "left").fillna(0, "assured"), "short_rows")
+    return _search_tiles(rows, blocks, HEAD_DIMENSIONS + BUCKETS, in_reach).drop("bound")
 
 
-def _band_ranges(vectors: DataFrame) -> DataFrame:
-    """One value that lists the angles covered by each band: three numbers a band."""
-    ranges = vectors.groupBy("band").agg(F.min("angle").alias("low"), F.max("angle").alias("high"))
-    return ranges.agg(F.collect_list(F.struct("band", "low", "high")))
+def _short_rows(weights: DataFrame) -> DataFrame:
+    """Each ``item`` with the ``places`` of its short row that are not 0, and the ``norms`` in them."""
+    in_common = weights.groupBy("dimension").agg(F.expr("pow(sum(weight), 2) - sum(pow(weight, 2)) AS mass"))
+    head = [row.dimension for row in in_common.orderBy(F.desc("mass"), "dimension").take(HEAD_DIMENSIONS)]
+    rank = F.array_position(F.lit(head).cast("array<long>"), F.col("dimension"))
+    place = F.when(rank > 0, rank - 1).otherwise(HEAD_DIMENSIONS + F.pmod(F.xxhash64("dimension"), F.lit(BUCKETS)))
+    cells = weights.groupBy("item", place.alias("places")).agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norms"))
+    rows = cells.groupBy("item").agg(F.collect_list(F.struct("places", "norms")).alias("cells"))
+    return rows.select("item", "cells.places", "cells.norms")
 
 
-def _search(meetings: DataFrame, count: int) -> DataFrame:
-    """The best `count` residents for each visitor, wherever visitors from one ``home`` meet one ``band``.
+def _search_tiles(
+    rows: DataFrame, blocks: int, width: int, choose: Callable[[pd.DataFrame, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """The pairs that `choose` picks by the product of their first `width` places, with that ``bound``.
 
-    The functions are nested so that Spark ships their code, and executors need not have this package.
+    The functions are nested so that Spark ships their code.
     """
 
-    def dense(vectors: pd.DataFrame, dimensions: np.ndarray) -> np.ndarray:
-        matrix = np.zeros((len(vectors), len(dimensions)))
-        for row, own, counts in zip(matrix, vectors["dimension"], vectors["n"]):
-            wanted = np.isin(own, dimensions, assume_unique=True)
-            row[np.searchsorted(dimensions, own[wanted])] = counts[wanted]
-        return matrix
-
-    def best_matches(meeting: pd.DataFrame) -> pd.DataFrame:
-        visitors, residents = meeting[meeting["visitor"]], meeting[meeting["resident"]].sort_values("item")
-        common = np.intersect1d(*(np.concatenate(side["dimension"].to_numpy()) for side in (visitors, residents)))
-        left, right = dense(visitors, common), dense(residents, common)
-        similarity = left @ right.T / np.outer(visitors["norm"], residents["norm"])
-        shared = (np.sign(left, out=left) @ np.sign(right, out=right).T).astype("int64")
-        items, others = visitors["item"].to_numpy(), residents["item"].to_numpy()
-        rounded = np.where((shared > 0) & (items[:, None] != others), similarity.round(DECIMALS), -1)
-
-        best = np.argsort(-rounded, axis=1, kind="stable")[:, :count]
-        i, j = np.repeat(np.arange(len(items)), best.shape[1]), best.ravel()
-        figures = {"similarity": similarity[i, j], "rounded": rounded[i, j], "shared": shared[i, j]}
-        matches = pd.DataFrame({"item": items[i], "other": others[j], **figures})
-        return matches[matches["rounded"] >= 0]
-
-    return meetings.groupBy("home", "band").applyInPandas(best_matches, _MATCH)
+    def dense(short_rows: pd.DataFrame) -> np.ndarray:
+        matrix = np.zeros((len(short_rows), HEAD_DIMENSIONS + BUCKETS))
+        for row, places, norms in zip(matrix, short_rows["places"], short_rows["norms"]):
+            row[places] = norms
+        return matrix[:, :width]
+
+    def search(tile: pd.DataFrame) -> pd.DataFrame:
+        items, others = tile[tile["asks"]], tile[~tile["asks"]]
+        left, right = items["item"].to_numpy(), others["item"].to_numpy()
+        bounds = dense(items) @ dense(others).T * (left[:, None] != right)
+        i, j = np.nonzero(choose(items, bounds) & (bounds > 0))
+        return pd.DataFrame({"item": left[i], "other": right[j], "bound": bounds[i, j]})
+
+    placed = rows.selectExpr("*", f"pmod(hash(item), {blocks}) AS own", f"explode(sequence(0, {blocks - 1})) AS met")
+    seated = placed.selectExpr("*", "stack(2, own, met, true, met, own, false) AS (row, column, asks)")
+    return seated.groupBy("row", "column").applyInPandas(search, "item string, other string, bound double")

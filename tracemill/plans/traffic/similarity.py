@@ -8,18 +8,20 @@ from tracemill.operators.properties import packet_properties
 from tracemill.sources.tables import read_packets
 
 
-def match_port_mixes(packets: DataFrame, count: int = 5) -> DataFrame:
-    """Each trace's `count` nearest traces by the cosine of their packets per protocol and destination port.
-
-    However many packets a trace has, the port numbers of TCP and UDP bound its vector.
-    """
+def port_counts(packets: DataFrame) -> DataFrame:
+    """The packets ``n`` of each trace, as ``item``, per protocol and destination port, as ``dimension``."""
     service = F.shiftleft(F.col("protocol").cast("long"), 32) + F.col("dst_port")
-    entries = (
+    return (
         packet_properties(packets, "protocol", required=["dst_port"])
         .groupBy(F.col("trace_id").alias("item"), service.alias("dimension"))
         .agg(F.count("*").alias("n"))
     )
-    return nearest_by_cosine(entries, count).toDF("trace_id", "position", "other_id", "similarity", "shared_ports")
+
+
+def match_port_mixes(packets: DataFrame, count: int = 5) -> DataFrame:
+    """Each trace's `count` nearest traces by the cosine of their `port_counts`."""
+    nearest = nearest_by_cosine(port_counts(packets), count)
+    return nearest.toDF("trace_id", "position", "other_id", "similarity", "shared_ports")
 
 
 def similar_traces(spark: SparkSession, data_dir: str) -> DataFrame:
