@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.builders import (
+    BROKEN_GZIP,
     START,
     SYN,
     TRACE,
@@ -28,12 +29,14 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 from tracemill.catalog import LIVE_TABLES
+from tracemill.functions.aggregates import totals
 from tracemill.plans.detection.minutes import SIGNALS, minute_counts, minute_signals
 from tracemill.plans.ingest.loading import load_audit
 from tracemill.sources.tables import Table
 from tracemill.streaming import anomaly_scores, traffic
 from tracemill.streaming.deduplication import store_distinct_packets
 from tracemill.streaming.feeds import stream_packets
+from tracemill.streaming.live_tables import TraceSummary
 from tracemill.streaming.trace_files import watch_and_extract, watch_and_load
 
 
@@ -107,7 +110,7 @@ def test_a_batch_that_died_after_its_last_write_is_not_counted_twice(spark, feed
     def write_and_die(table, *args, **options):
         write(table, *args, **options)
         if table.path == f"{tmp_path}/job/result":
-            written.extend(table.read().drop("batch_id").toArrow().to_pylist())
+            written.extend(table.read().drop("batch_id", "stretch", "row_hash", "seen", "sums").toArrow().to_pylist())
             raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
@@ -118,9 +121,28 @@ def test_a_batch_that_died_after_its_last_write_is_not_counted_twice(spark, feed
     assert_same_rows(feed(LIVE_TABLES[name]).toArrow().to_pylist(), written)
 
 
+def test_each_of_twenty_batches_folds_only_its_own_keys_into_a_state_of_few_files(spark, tmp_path):
+    folded = []
+
+    def fold(rows):
+        folded.append(rows.count())
+        return rows.groupBy("trace_id", "key").agg(*totals("n"))
+
+    def batch(number):
+        return spark.range(10 * number, 10 * number + 11, 1, 1).selectExpr("'t' AS trace_id", "id AS key", "1L AS n")
+
+    summary = TraceSummary(batch(0), str(tmp_path), ["trace_id", "key"], lambda rows: rows, fold, lambda rows: rows)
+    for number in range(20):
+        summary.absorb(batch(number), number)
+
+    assert max(folded) == 12
+    assert len(data_files(summary.state.path)) <= 2
+    assert tuples(summary.result.read(), "key", "n") == [(key, 1 + (key in range(10, 200, 10))) for key in range(201)]
+
+
 def test_scores_are_mahalanobis_distances_from_the_fading_past(spark):
     random, half_life = np.random.default_rng(8), 10
-    signals = random.normal(size=(160, 6)) @ random.normal(size=(6, 6))
+    signals = random.normal(size=(1400, 6)) @ random.normal(size=(6, 6))
     signals[80:] += 40
     rows = [(TRACE, 60 * minute, 1, *values) for minute, values in enumerate(signals.tolist())]
     table = spark.createDataFrame(rows, ["trace_id", "minute_sec", "packets", *SIGNALS])
@@ -128,16 +150,17 @@ def test_scores_are_mahalanobis_distances_from_the_fading_past(spark):
 
     assert [row.score for row in scores[: anomaly_scores.WARM_UP]] == [None] * anomaly_scores.WARM_UP
     for minute in range(anomaly_scores.WARM_UP, len(signals)):
-        past = signals[:minute][::-1][: half_life * anomaly_scores.HALF_LIVES_KEPT]
+        past = signals[:minute][::-1]
         weights = 0.5 ** (np.arange(len(past)) / half_life)
         gap = signals[minute] - np.average(past, axis=0, weights=weights)
         covariance = np.cov(past.T, aweights=weights, ddof=0) + anomaly_scores.VARIANCE_FLOOR * np.eye(6)
         assert scores[minute].score == pytest.approx(np.sqrt(gap @ np.linalg.solve(covariance, gap)))
     assert scores[80].alert
-    assert sum(row.alert for row in scores[90:]) <= 3
+    assert sum(row.alert for row in scores[90:160]) <= 3
 
 
-def test_live_scores_do_not_depend_on_the_order_of_arrival(spark, feed):
+def test_live_scores_do_not_depend_on_the_order_of_arrival(spark, feed, monkeypatch):
+    monkeypatch.setattr(anomaly_scores, "_TRACES_PER_STEP", 2)
     random = Random(9)
     seconds = [random.uniform(0, 2400) for _ in range(2000)]
     packets = [tcp(s, random.randrange(20), random.randrange(5), trace_id=f"t{s // 600:.0f}") for s in seconds]
@@ -162,14 +185,17 @@ def test_each_arriving_file_is_loaded_once_however_old_it_is(warehouse, tmp_path
     watch()
     deliver(tmp_path / "in", {"c": ["cut"]})
     os.utime(tmp_path / "in" / "c", (10**9, 10**9))
+    watch()
+    deliver(tmp_path / "in", {"_d": [line(packet())], "e": []})
 
     assert watch() == watch()
     audit = tuples(load_audit(warehouse), "trace_id", "finished_marks", "stored_rows", "ragged_lines")
-    assert audit == [("a", 1, 2, 0), ("b", 1, 1, 1), ("c", 1, 0, 1)]
+    assert audit == [("_d", 1, 1, 0), ("a", 1, 2, 0), ("b", 1, 1, 1), ("c", 1, 0, 1), ("e", 0, 0, 0)]
 
 
 def test_an_unreadable_file_does_not_block_the_stream(warehouse, tmp_path):
-    folder = deliver(tmp_path / "in", {"a": [line(packet())], "b.gz": ["not compressed at all"]})
+    folder = deliver(tmp_path / "in", {"a": [line(packet())]})
+    (tmp_path / "in" / "b.gz").write_bytes(BROKEN_GZIP)
     watch_and_load(folder, warehouse, str(tmp_path / "checkpoint")).awaitTermination()
     assert tuples(warehouse.load_ledger.latest(), "trace_id", "outcome") == [("a", "ok"), ("b.gz", "failed")]
     assert warehouse.packets.sections() == ["a"]

@@ -5,25 +5,32 @@ with weights that halve every `half_life` minutes of traffic. A minute's score i
 that model, so a busy minute whose entropies rise in step with its volume is not held against it twice. The
 model follows packet time, not arrival order: late packets correct their minute and the scores after it, and
 the result does not depend on how the feed was cut into batches.
+
+The whole past is carried as decayed sums, stored with each minute. New minutes are scored from the sums at the end of
+the trace before them, and a correction is passed on until it has faded below the precision of those sums.
 """
 
 from bisect import bisect_left
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemill.functions.aggregates import totals
-from tracemill.operators.ordering import trailing_frames, with_position
+from tracemill.operators.ordering import with_position
 from tracemill.plans.detection.minutes import MINUTE_KEY, SIGNALS, minute_counts, minute_signals
-from tracemill.sources.scratch import scratch_scope
 from tracemill.sources.tables import Table
-from tracemill.streaming.live_tables import LiveTable, TraceSummary
+from tracemill.streaming.live_tables import LiveTable, TraceSummary, with_batch_id
 
 HALF_LIFE = 60
 
-# Minutes more than this many half-lives back, 3% of the weight, are forgotten outright.
-HALF_LIVES_KEPT = 5
+# Minutes are summed in blocks of this many half-lives. Within one the weights stay in the range of a double, and
+# whatever lies more than a block back weighs less than the last digit of any sum.
+_HALF_LIVES_PER_BLOCK = 128
+
+_TRACES_PER_STEP = 250
 
 # A model scores nothing until it has seen this many minutes.
 WARM_UP = 20
@@ -36,30 +43,51 @@ ALERT_SCORE = 5.28
 
 _SCORE_COLUMNS = "trace_id string, minute_sec long, packets long, score double, leading_signal string, alert boolean"
 
+# What is summed: 1 for the weight, each signal, and each product of two, by the signals' indexes.
+_TERMS = [term for size in range(3) for term in combinations_with_replacement(range(len(SIGNALS)), size)]
+
 
 def score_minutes(signals: DataFrame, half_life: int = HALF_LIFE) -> DataFrame:
     """Each minute's ``score``, the ``leading_signal`` behind it and whether it deserves an ``alert``."""
-    numbered = with_position(signals, [], *MINUTE_KEY)
-    indexes = range(len(SIGNALS))
-    past = trailing_frames(numbered, half_life * HALF_LIVES_KEPT).where("age > 0")
-
-    def mean(value: str) -> str:
-        return f"sum(weight * {value}) / sum(weight)"
-
-    def covariance(a: str, b: str) -> str:
-        return f"{mean(f'{a} * {b}')} - {mean(a)} * {mean(b)} + {VARIANCE_FLOOR if a == b else 0}d"
-
-    models = (
-        past.withColumn("weight", F.pow(0.5, F.col("age") / half_life))
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("seen"),
-            *(F.expr(f"{mean(name)} AS mean_{i}") for i, name in enumerate(SIGNALS)),
-            *(F.expr(f"{covariance(SIGNALS[i], SIGNALS[j])} AS cov_{i}_{j}") for i in indexes for j in indexes[i:]),
-        )
-        .where(F.col("seen") >= WARM_UP)
+    return _score_after(None, signals, half_life).drop("seen", "sums")
+
+
+def _with_past(before: Row | None, signals: DataFrame, half_life: int) -> DataFrame:
+    """Add the decayed `_TERMS` of the ``past``, their ``sums`` with the minute itself, and the minutes ``seen`` by then."""
+    length, terms = half_life * _HALF_LIVES_PER_BLOCK, [f"term_{index}" for index in range(len(_TERMS))]
+    values = {name: F.expr(" * ".join(["1d", *(SIGNALS[i] for i in term)])) for name, term in zip(terms, _TERMS)}
+    minutes = with_position(signals, [], *MINUTE_KEY).withColumns(values)
+    if before:
+        inherited = (F.lit(value).alias(name) for name, value in zip(terms, before.sums))
+        origin = signals.sparkSession.range(1).select(F.col("id").alias("position"), *inherited)
+        minutes = minutes.unionByName(origin, allowMissingColumns=True)
+    growth = F.pow(2, F.col("position") % length / half_life)
+    blocked = minutes.withColumn("block", F.expr(f"position div {length}"))
+    handed_on = F.array(*(F.sum(F.col(name) * growth) * 0.5**_HALF_LIVES_PER_BLOCK for name in terms))
+    carried = blocked.groupBy((F.col("block") + 1).alias("block")).agg(handed_on.alias("carried"))
+    earlier = Window.partitionBy("block").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    past = (
+        (F.zeroifnull(F.sum(F.col(name) * growth).over(earlier)) + F.zeroifnull(F.col("carried")[index])) / growth
+        for index, name in enumerate(terms)
+    )
+    return (
+        blocked.join(carried, "block", "left")
+        .withColumns({"past": F.array(*past), "seen": F.col("position") + (before.seen if before else 0)})
+        .withColumn("sums", F.zip_with("past", F.array(*terms), lambda old, new: old + new))
+        .where("position > 0")
     )
-    rows = numbered.join(models, "position", "left")
+
+
+def _score_after(before: Row | None, signals: DataFrame, half_life: int) -> DataFrame:
+    """Score minutes that follow the minute `before`, if there is any, and keep their ``seen`` and ``sums``."""
+    indexes = range(len(SIGNALS))
+    mean = {term: f"if(seen > {WARM_UP}, past[{index}] / past[0], NULL)" for index, term in enumerate(_TERMS)}
+    model = {f"mean_{i}": mean[i,] for i in indexes} | {
+        f"cov_{i}_{j}": f"{mean[i, j]} - {mean[i,]} * {mean[j,]} + {VARIANCE_FLOOR if i == j else 0}d"
+        for i in indexes
+        for j in indexes[i:]
+    }
+    rows = _with_past(before, signals, half_life).withColumns({name: F.expr(value) for name, value in model.items()})
     rows = rows.withColumns({f"gap_{i}": F.expr(f"{name} - mean_{i}") for i, name in enumerate(SIGNALS)})
 
     # Gaussian elimination leaves of each signal only what the signals before it do not explain.
@@ -76,6 +104,8 @@ def score_minutes(signals: DataFrame, half_life: int = HALF_LIFE) -> DataFrame:
         "score",
         f"if(score IS NULL, NULL, greatest({largest}).signal) AS leading_signal",
         f"coalesce(score > {ALERT_SCORE}, false) AS alert",
+        "seen",
+        "sums",
     )
 
 
@@ -83,22 +113,30 @@ class _ScoredMinutes(TraceSummary):
     """The signals of every minute so far, and their ``scores``."""
 
     def __init__(self, feed: DataFrame, folder: str, half_life: int):
-        super().__init__(feed, f"{folder}/signals", minute_counts, self._signals)
+        super().__init__(feed, f"{folder}/signals", MINUTE_KEY, minute_counts, self._fold, minute_signals)
         self.half_life = half_life
-        self.scores = Table(feed.sparkSession, f"{folder}/result", StructType.fromDDL(_SCORE_COLUMNS), ["trace_id"])
+        schema = StructType.fromDDL(f"{_SCORE_COLUMNS}, seen long, sums array<double>, batch_id long")
+        self.scores = Table(feed.sparkSession, f"{folder}/result", schema, ["trace_id"])
 
     @staticmethod
-    def _signals(parts: DataFrame) -> DataFrame:
-        return minute_signals(parts.groupBy(*MINUTE_KEY, "property", "value").agg(*totals("packets", "bytes")))
-
-    def rebuild(self, trace_ids: list[str]) -> None:
-        super().rebuild(trace_ids)
-        # A trace has at least one minute, so a change is felt no more traces away than minutes are remembered.
-        known, memory = self.result.sections(), self.half_life * HALF_LIVES_KEPT
-        first, last = bisect_left(known, trace_ids[0]), bisect_left(known, trace_ids[-1])
-        context = self.result.read(known[max(first - memory, 0) : last + memory + 1])
-        with scratch_scope(context.sparkSession):
-            self.scores.replace_small(score_minutes(context, self.half_life).where(F.col("trace_id") >= trace_ids[0]))
+    def _fold(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*MINUTE_KEY, "property", "value").agg(*totals("packets", "bytes"))
+
+    def update(self, trace_ids: list[str], part: DataFrame, batch_id: int) -> None:
+        super().update(trace_ids, part, batch_id)
+        known = self.result.sections()
+        for first in range(bisect_left(known, trace_ids[0]), len(known), _TRACES_PER_STEP):
+            step = known[first : first + _TRACES_PER_STEP]
+            before, old_end = self._last_minute(known[:first][-1:]), self._last_minute(step[-1:])
+            scores = _score_after(before, self.result.read(step), self.half_life)
+            self.scores.replace_small(with_batch_id(scores, batch_id))
+            # What an earlier try of this batch has written says nothing about the traces after it.
+            comparable = step[-1] > trace_ids[-1] and old_end and old_end.batch_id != batch_id
+            if comparable and np.allclose(self._last_minute(step[-1:]).sums, old_end.sums, rtol=1e-13, atol=1e-13):
+                return
+
+    def _last_minute(self, trace_ids: list[str]) -> Row | None:
+        return self.scores.read(trace_ids).orderBy(F.desc("minute_sec")).first()
 
 
 def track_anomaly_scores(
@@ -106,4 +144,5 @@ def track_anomaly_scores(
 ) -> LiveTable:
     """Keep `score_minutes` of the feed's minutes stored and current."""
     minutes = _ScoredMinutes(feed, folder, half_life)
-    return LiveTable(minutes.maintain(interval).query, minutes.scores)
+    scores = Table(feed.sparkSession, minutes.scores.path, StructType.fromDDL(_SCORE_COLUMNS), ["trace_id"])
+    return LiveTable(minutes.maintain(interval).query, scores)

@@ -5,32 +5,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemill.operators.batches import in_batches
+from tracemill.operators.skew import broadcast_if_small
 from tracemill.schema import PACKET_SCHEMA
+from tracemill.sources.scratch import materialize_counted, scratch_scope
 from tracemill.sources.stores import PacketStore
 from tracemill.sources.tables import Table
 from tracemill.streaming.feeds import start
-from tracemill.streaming.live_tables import LiveTable, cached, with_batch_id
+from tracemill.streaming.live_tables import LiveTable, with_batch_id
+
+# A batch with more stretches than a filter should name reads the hashes of its whole traces.
+MOST_NAMED_STRETCHES = 200
 
 
 def store_distinct_packets(feed: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Add the first occurrence of every row to a packet store, however far apart its copies arrive.
 
     Spark's streaming ``dropDuplicates`` would hold the whole archive as state and send all copies of a row
-    to one task. Here the store itself is the memory: copies share their trace, so a batch is compared only
-    with the stored sections of its own traces.
+    to one task. Here the store itself is the memory. Copies share their trace and their time, so a batch reads only
+    the row hashes of its own stretches of time, and whole stored rows only where a hash is equal.
     """
     path = f"{folder}/result"
-    schema = StructType([*PACKET_SCHEMA]).add("batch_id", "long")
+    schema = StructType([*PACKET_SCHEMA]).add("stretch", "string").add("row_hash", "long").add("batch_id", "long")
     stored = Table(feed.sparkSession, path, schema, ["trace_id", "batch_id"])
+    # Eight digits of a ten-digit time make stretches of 100 seconds.
+    tags = {"stretch": F.coalesce(F.left("time_epoch", F.lit(8)), F.lit("")), "row_hash": F.xxhash64(*PACKET_SCHEMA.names)}
 
     def add_unseen(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
+        with scratch_scope(batch.sparkSession):
+            arrived, size = materialize_counted(batch.distinct().withColumns(tags), "arrived")
             for trace_ids in in_batches(arrived.select("trace_id").distinct()):
                 # A repeated batch must not mistake its own first try for earlier packets.
                 earlier = stored.read(trace_ids).where(F.col("batch_id") < batch_id).drop("batch_id")
-                unseen = arrived.where(F.col("trace_id").isin(trace_ids)).exceptAll(earlier)
-                with cached(with_batch_id(unseen, batch_id)) as rows:
-                    stored.replace_cached(rows)
+                unseen = _without(arrived.where(F.col("trace_id").isin(trace_ids)), earlier)
+                stored.replace(stored.clustered(with_batch_id(unseen, batch_id), size), clustered=True)
 
     query = start(feed.select(*PACKET_SCHEMA.names), f"{folder}/checkpoint", add_unseen, interval)
     return LiveTable(query, PacketStore(feed.sparkSession, path))
+
+
+def _without(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    stretches = [row.stretch for row in arrived.select("stretch").distinct().take(MOST_NAMED_STRETCHES + 1)]
+    if len(stretches) <= MOST_NAMED_STRETCHES:
+        earlier = earlier.where(F.col("stretch").isin(stretches))
+    suspects = broadcast_if_small(arrived.select("row_hash").intersect(earlier.select("row_hash")))
+    return arrived.exceptAll(earlier.join(suspects, "row_hash", "left_semi").select(arrived.columns))

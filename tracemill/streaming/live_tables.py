@@ -1,12 +1,12 @@
 """Stored results that stay exact however late a packet arrives.
 
 A watermark would drop late packets, and without one Spark's state store would keep every host and value
-forever. So the state lives in a table with a section per trace. Each batch adds a *part*, a summary of its own
-packets, and the results of just the traces that it touched are rebuilt from their parts. Finished traces cost
-nothing, earlier packets are never read again, and a repeated batch only overwrites its own part.
+forever. So the state lives in a table with a section per trace. Each batch is summarised and folded into the state
+of just the keys that it touches, and only their results are computed again. The other rows of its traces are copied
+without a shuffle, and other traces cost nothing.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracemill.operators.batches import in_batches
-from tracemill.sources.tables import Table, empty_frame
+from tracemill.operators.skew import broadcast_if_small
+from tracemill.sources.scratch import materialize, materialize_counted, scratch_scope
+from tracemill.sources.tables import MOST_ROWS_PER_WRITER, Table, empty_frame
 from tracemill.streaming.feeds import start
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -30,14 +32,20 @@ class LiveTable:
 
 
 class TraceSummary:
-    """The ``parts`` that `summarise` makes of each batch, and the ``result`` that `finish` makes of those."""
+    """The ``state`` of a feed, and the ``result`` that `finish` makes of it.
 
-    def __init__(self, stream: DataFrame, folder: str, summarise: Transform, finish: Transform):
+    `summarise` turns packets into rows of state, and `fold` merges such rows. All three work within the groups of
+    `keys`. Folded rows carry their batch's id, by which a repeated batch knows the traces that it has changed already.
+    """
+
+    def __init__(
+        self, stream: DataFrame, folder: str, keys: Sequence[str], summarise: Transform, fold: Transform, finish: Transform
+    ):
         spark = stream.sparkSession
         part = summarise(empty_frame(spark, stream.schema))
-        self.stream, self.folder = stream, folder
-        self.summarise, self.finish = summarise, finish
-        self.parts = Table(spark, f"{folder}/parts", with_batch_id(part, 0).schema, ["trace_id", "batch_id"])
+        self.stream, self.folder, self.keys = stream, folder, list(keys)
+        self.summarise, self.fold, self.finish = summarise, fold, finish
+        self.state = Table(spark, f"{folder}/state", with_batch_id(part, 0).schema, ["trace_id"])
         self.result = Table(spark, f"{folder}/result", finish(part).schema, ["trace_id"])
 
     def maintain(self, interval: str | None) -> LiveTable:
@@ -45,14 +53,22 @@ class TraceSummary:
         return LiveTable(start(self.stream, f"{self.folder}/checkpoint", self.absorb, interval), self.result)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(with_batch_id(self.summarise(batch), batch_id)) as part:
-            self.parts.replace_cached(part)
+        with scratch_scope(batch.sparkSession):
+            part = materialize(self.summarise(batch), "part")
             for trace_ids in in_batches(part.select("trace_id").distinct()):
-                self.rebuild(trace_ids)
-
-    def rebuild(self, trace_ids: list[str]) -> None:
-        with cached(self.finish(self.parts.read(trace_ids).drop("batch_id"))) as result:
-            self.result.replace_cached(result)
+                self.update(trace_ids, part.where(F.col("trace_id").isin(trace_ids)), batch_id)
+
+    def update(self, trace_ids: list[str], part: DataFrame, batch_id: int) -> None:
+        state, touched = self.state.read(trace_ids), broadcast_if_small(part.select(self.keys).distinct())
+        stored = state.groupBy("trace_id").agg(F.max("batch_id").alias("latest"), F.count("*").alias("rows")).collect()
+        done = [trace.trace_id for trace in stored if trace.latest == batch_id]
+        copiers = len(trace_ids) + sum(trace.rows for trace in stored) // MOST_ROWS_PER_WRITER
+        earlier = state.join(touched, self.keys, "left_semi").drop("batch_id")
+        fresh = part.where(~F.col("trace_id").isin(done))
+        folded, size = materialize_counted(self.fold(earlier.unionByName(fresh)), "folded")
+        for table, rows in ((self.state, with_batch_id(folded, batch_id)), (self.result, self.finish(folded))):
+            untouched = table.read(trace_ids).join(touched, self.keys, "left_anti").coalesce(copiers)
+            table.replace(untouched.unionByName(table.clustered(rows, size)), clustered=True)
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:

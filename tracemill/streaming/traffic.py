@@ -7,7 +7,7 @@ from tracemill.functions.aggregates import totals, volume
 from tracemill.functions.traffic import SECOND_US, is_opening, minute_start
 from tracemill.operators.batches import in_batches
 from tracemill.operators.counts import spelling_counts
-from tracemill.operators.ordering import summed_in_blocks, top_rows
+from tracemill.operators.ordering import in_magnitude_blocks, top_rows
 from tracemill.operators.properties import ENDPOINTS, packet_properties
 from tracemill.operators.sessions import bursts, join_bursts
 from tracemill.operators.statistics import distribution_profile
@@ -50,10 +50,14 @@ def track_field_profiles(feed: DataFrame, folder: str, interval: str | None = No
     def summarise(packets: DataFrame) -> DataFrame:
         return spelling_counts(packets, ["trace_id"], MEASURED_FIELDS)
 
-    def finish(parts: DataFrame) -> DataFrame:
-        return distribution_profile(summed_in_blocks(parts, keys), keys).select(*keys, *statistics)
+    def fold(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys, "value").agg(*totals("n"))
 
-    return TraceSummary(feed.select("trace_id", *MEASURED_FIELDS), folder, summarise, finish).maintain(interval)
+    def finish(counts: DataFrame) -> DataFrame:
+        return distribution_profile(in_magnitude_blocks(counts), keys).select(*keys, *statistics)
+
+    measured = feed.select("trace_id", *MEASURED_FIELDS)
+    return TraceSummary(measured, folder, keys, summarise, fold, finish).maintain(interval)
 
 
 def track_sessions(feed: DataFrame, folder: str, interval: str | None = None, idle_sec: int = 30) -> LiveTable:
@@ -66,10 +70,10 @@ def track_sessions(feed: DataFrame, folder: str, interval: str | None = None, id
         from_a = F.count_if(F.col("source") == F.col("host_a")).alias("packets_from_a")
         return bursts(packets, keys, gap, *volume(), from_a)
 
-    def finish(parts: DataFrame) -> DataFrame:
-        return join_bursts(parts, keys, gap, *totals("packets", "bytes", "packets_from_a"))
+    def fold(pieces: DataFrame) -> DataFrame:
+        return join_bursts(pieces, keys, gap, *totals("packets", "bytes", "packets_from_a"))
 
-    return TraceSummary(pairs, folder, summarise, finish).maintain(interval)
+    return TraceSummary(pairs, folder, keys, summarise, fold, lambda sessions: sessions).maintain(interval)
 
 
 def track_fanout(feed: DataFrame, folder: str, interval: str | None = None, least_targets: int = 15) -> LiveTable:
@@ -84,10 +88,9 @@ def track_fanout(feed: DataFrame, folder: str, interval: str | None = None, leas
     def first_contacts(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys, "destination", "dst_port").agg(F.min("time_us").alias("time_us"))
 
-    def finish(parts: DataFrame) -> DataFrame:
-        contacts = first_contacts(parts)
+    def finish(contacts: DataFrame) -> DataFrame:
         sizes = contacts.groupBy(*keys).agg(F.count("time_us").alias("targets"))
         tipping = top_rows(contacts, keys, least_targets, "time_us").where(F.col("position") == least_targets)
         return sizes.join(tipping.select(*keys, F.col("time_us").alias("alert_us")), keys)
 
-    return TraceSummary(attempts, folder, first_contacts, finish).maintain(interval)
+    return TraceSummary(attempts, folder, keys, first_contacts, first_contacts, finish).maintain(interval)
