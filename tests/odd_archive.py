@@ -35,6 +35,7 @@ def write_odd_archive(folder: Path) -> str:
         "anomaly_labels": _anomaly_labels(random),
         "lineitem": _lineitem(random),
         "events": _events(random),
+        "load_ledger": _load_ledger(random),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -123,6 +124,12 @@ def _trace_ledger(random: Random) -> pa.Table:
     return _table(rows, table_name="string", outcome="string", reason="string", processed_at="timestamp[us]")
 
 
+def _load_ledger(random: Random) -> pa.Table:
+    times = [None, datetime(2023, 3, 1), datetime(2023, 3, 2), datetime(2023, 3, 2, microsecond=1)]
+    rows = _draw(random, 50, [*TRACES, "209901010000", "", f" {TRACES[0]}"], ["ok", "ok", "failed", "skipped"], times)
+    return _table(rows, trace_id="string", outcome="string", loaded_at="timestamp[us]")
+
+
 def _trace_labels(random: Random) -> pa.Table:
     rows = [(trace_id, random.choice(["normal", "port_scan"])) for trace_id in [*TRACES, "202303020000", "unknown"]]
     rows += [rows[0], (TRACES[1], None), (TRACES[2], "Normal"), ("2023", None)]

@@ -1,15 +1,16 @@
 """The jobs that the command line can run by name."""
 
 from tracemill.plans.detection.baselines import clipped_baselines
+from tracemill.plans.detection.evaluation import evaluate_detectors
 from tracemill.plans.detection.events import discover_anomaly_events
 from tracemill.plans.detection.labels import labelled_traffic
 from tracemill.plans.detection.minutes import minute_entropy_alerts, minute_subspace_anomalies
-from tracemill.plans.detection.signatures import scan_sources, syn_flood_targets
+from tracemill.plans.detection.signatures import ping_flood_targets, scan_sources, syn_flood_targets
 from tracemill.plans.detection.spoofing import source_hop_counts, udp_reflection_victims
+from tracemill.plans.distributions.address_index import address_index
 from tracemill.plans.distributions.any_table import profile_numeric_columns, profile_text_columns
 from tracemill.plans.distributions.drift import distribution_drift
 from tracemill.plans.distributions.frequencies import (
-    address_index,
     field_entropy,
     protocol_frequencies,
     tcp_flag_words,
@@ -28,6 +29,7 @@ from tracemill.plans.features.matrix import export_feature_matrix, feature_corre
 from tracemill.plans.features.periods import daily_features, minute_features
 from tracemill.plans.features.setup import create_feature_schema_and_day_tables
 from tracemill.plans.features.trends import feature_baseline_alerts, traffic_mix_trend
+from tracemill.plans.features.upkeep import backfill_new_features, refresh_redelivered_features
 from tracemill.plans.graph.hosts import hops_from_attackers, host_components, host_rank
 from tracemill.plans.ingest.archive import archive_reconciliation, discover_new_traces, ledger_status
 from tracemill.plans.ingest.daily_counts import merge_daily_value_counts
@@ -66,6 +68,8 @@ REPORTS = {
         extract_features_with_ledger,
         extract_pending_features,
         upsert_trace_features,
+        refresh_redelivered_features,
+        backfill_new_features,
         daily_features,
         minute_features,
         export_feature_matrix,
@@ -108,9 +112,11 @@ REPORTS = {
         minute_subspace_anomalies,
         scan_sources,
         syn_flood_targets,
+        ping_flood_targets,
         udp_reflection_victims,
         source_hop_counts,
         labelled_traffic,
+        evaluate_detectors,
         clipped_baselines,
         discover_anomaly_events,
         approx_field_percentiles,

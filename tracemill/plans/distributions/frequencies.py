@@ -10,7 +10,6 @@ from tracemill.operators.counts import blocked_value_counts, token_counts, value
 from tracemill.operators.ordering import top_rows, with_running_sums
 from tracemill.plans.features.vector import usage_counts
 from tracemill.schema import ADDRESS_FIELDS, MEASURED_FIELDS, PORT_FIELDS
-from tracemill.sources.scratch import save, scratch_folder
 from tracemill.sources.tables import read_packets
 
 _TRACE_FIELD = ["trace_id", "field"]
@@ -70,18 +69,6 @@ def count_flag_words(packets: DataFrame) -> DataFrame:
     )
 
 
-def index_addresses(packets: DataFrame) -> DataFrame:
-    """Every non-empty address text with its number, its uses on either side and the traces it spans."""
-    counts = token_counts(packets, ["trace_id"], ADDRESS_FIELDS).where(F.col("token") != "")
-    return counts.groupBy("token", F.col("value").cast("long").alias("address")).agg(
-        total(F.when(F.col("field") == "ip_src", F.col("n"))).alias("as_src"),
-        total(F.when(F.col("field") == "ip_dst", F.col("n"))).alias("as_dst"),
-        F.count_distinct("trace_id").alias("traces"),
-        F.min("trace_id").alias("first_trace"),
-        F.max("trace_id").alias("last_trace"),
-    )
-
-
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full distributions that the feature vector summarises."""
     return cumulative_frequencies(read_packets(spark, data_dir))
@@ -105,9 +92,3 @@ def top_ports_and_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def tcp_flag_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TCP flag words of each trace, decoded into flag names."""
     return count_flag_words(read_packets(spark, data_dir))
-
-
-def address_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write an index that tells whether, where and how often an address was ever seen."""
-    index = index_addresses(read_packets(spark, data_dir))
-    return save(index, output_dir or scratch_folder(spark, "address_index"))

@@ -72,6 +72,15 @@ def warehouse_over(spark: SparkSession, data_dir: str, output_dir: str | None =
     return replace(warehouse, packets=Warehouse.open(spark, data_dir).packets)
 
 
+def continued_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Warehouse:
+    """`warehouse_over`, with a feature ledger that starts as a copy of the data folder's ``trace_ledger``."""
+    warehouse = warehouse_over(spark, data_dir, output_dir)
+    ledger = warehouse.feature_ledger
+    if ledger.read().isEmpty():
+        ledger.append(read_table(spark, data_dir, "trace_ledger").to(ledger.schema))
+    return warehouse
+
+
 def _unprepared(trace_ids: Sequence[str], store: FeatureStore) -> dict[str, str]:
     days = set(store.days())
     return {t: f"day {t[:DAY_LENGTH]} is not prepared" for t in trace_ids if t[:DAY_LENGTH] not in days}
@@ -99,10 +108,7 @@ def extract_features_with_ledger(spark: SparkSession, data_dir: str, output_dir:
 
 def extract_pending_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry on from a copy of ``trace_ledger``, and return the features of the traces it left unfinished."""
-    warehouse = warehouse_over(spark, data_dir, output_dir)
-    ledger = warehouse.feature_ledger
-    if ledger.read().isEmpty():
-        ledger.append(read_table(spark, data_dir, "trace_ledger").to(ledger.schema))
+    warehouse = continued_warehouse(spark, data_dir, output_dir)
     extract_features(warehouse)
     return feature_rows(warehouse.features.read(), "trace_id", "trace_date")
 

@@ -8,7 +8,7 @@ from tracemill.functions.aggregates import LEAST_DEVIATION, standard_score, tota
 from tracemill.plans.features.extraction import trace_feature_vectors
 from tracemill.schema import FEATURE_SCHEMA, PERCENTS
 from tracemill.sources.scratch import materialize, save, scratch_folder
-from tracemill.sources.tables import read_table
+from tracemill.sources.tables import read_table, text_frame
 
 # The features that are single magnitudes; a most used port or address is a name rather than an amount.
 MAGNITUDES = sorted(n for n in FEATURE_SCHEMA.names if not n.startswith(("percentiles_", "most_used_")))
@@ -52,7 +52,7 @@ def correlate(vectors: DataFrame) -> DataFrame:
 
     Each trace adds to a fixed set of 4,950 running sums inside its task, so the work is linear in traces.
     """
-    rows = vectors.selectExpr(f"array({', '.join(f'double({name})' for name in MAGNITUDES)}) AS vector")
+    rows = _never_empty(vectors).selectExpr(f"array({', '.join(f'double({name})' for name in MAGNITUDES)}) AS vector")
     entries = (
         rows.select("vector", F.posexplode("vector").alias("second", "y"))
         .select("second", "y", F.posexplode(F.slice("vector", 1, F.col("second"))).alias("first", "x"))
@@ -77,7 +77,7 @@ def agreed_verdicts(labels: DataFrame) -> DataFrame:
 
 def rank_by_separation(vectors: DataFrame, labels: DataFrame) -> DataFrame:
     """Rank the `MAGNITUDES` by ``separation``: the part of their variance that the verdict explains."""
-    judged = vectors.join(agreed_verdicts(labels), "trace_id", "left")
+    judged = _never_empty(vectors).join(agreed_verdicts(labels), "trace_id", "left")
     value = F.when(F.isnotnull("verdict"), F.col("value"))
     per_verdict = (
         feature_values(judged, MAGNITUDES, "verdict")
@@ -97,6 +97,12 @@ def rank_by_separation(vectors: DataFrame, labels: DataFrame) -> DataFrame:
     return scores.withColumn("position", F.row_number().over(best_first))
 
 
+def _never_empty(vectors: DataFrame) -> DataFrame:
+    """Add a vector of nulls, which counts for nothing but gives every feature its row even without traces."""
+    blank = text_frame(vectors.sparkSession, trace_id=[None])
+    return vectors.unionByName(blank, allowMissingColumns=True)
+
+
 def export_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the traces' features for tools outside the cluster."""
     vectors = trace_feature_vectors(spark, data_dir)

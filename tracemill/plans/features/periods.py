@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tracemill.functions.names import trace_date
 from tracemill.functions.tokens import microseconds, read_once
 from tracemill.functions.traffic import minute_start
 from tracemill.plans.features.vector import feature_rows, feature_vectors
-from tracemill.sources.scratch import save, scratch_folder
-from tracemill.sources.tables import Table, read_packets
+from tracemill.schema import FEATURE_SCHEMA, text_columns
+from tracemill.sources.coverage import Coverage
+from tracemill.sources.scratch import scratch_folder
+from tracemill.sources.stores import PacketStore, Warehouse
+from tracemill.sources.tables import Table, read_packets, text_frame
 
 
 def day_vectors(packets: DataFrame) -> DataFrame:
@@ -25,11 +29,31 @@ def minute_vectors(packets: DataFrame) -> DataFrame:
     return feature_vectors(by_minute, ["trace_id", "minute_sec"])
 
 
+class DailyFeatures:
+    """The stored `day_vectors` of an archive, one section per day."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = StructType([*text_columns("trace_date"), StructField("traces", LongType()), *FEATURE_SCHEMA])
+        self.table = Table(spark, f"{path}/days", schema, ["trace_date"])
+        self.coverage = Coverage(spark, f"{path}/coverage")
+
+    def update(self, store: PacketStore, days_per_batch: int = 100) -> DataFrame:
+        """Create the table, or profile again the days on which a trace was added or replaced, and only those.
+
+        Returns the table with the ``action`` of this run for each day: inserted, updated or kept.
+        """
+        known, actions = set(self.table.sections()), {}
+        for days in self.coverage.work_through(store, days_per_batch, trace_date()):
+            self.table.replace_small(day_vectors(store.days(days)))
+            actions |= {day: "updated" if day in known else "inserted" for day in days}
+        done = text_frame(store.spark, trace_date=actions, action=actions.values())
+        return self.table.read().join(done, "trace_date", "left").fillna("kept", "action")
+
+
 def daily_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one vector per day, and return the table as one row per day and feature."""
-    vectors = day_vectors(read_packets(spark, data_dir))
-    stored = save(vectors, output_dir or scratch_folder(spark, "daily_features"))
-    return feature_rows(stored, "trace_date", "traces")
+    """Write or update one vector per day, and return the table as one row per day and feature."""
+    days = DailyFeatures(spark, output_dir or scratch_folder(spark, "daily_features"))
+    return feature_rows(days.update(Warehouse.open(spark, data_dir).packets), "trace_date", "traces")
 
 
 def minute_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracemill.functions.aggregates import commonest, total
 from tracemill.functions.tokens import number, tokens
@@ -37,16 +38,14 @@ def feature_vectors(packets: DataFrame, keys: Sequence[str] = ("trace_id",)) ->
     )
 
 
-def feature_rows(vectors: DataFrame, *ids: str) -> DataFrame:
+def feature_rows(vectors: DataFrame, *ids: str, schema: StructType = FEATURE_SCHEMA) -> DataFrame:
     """One row per vector and ``feature``, in whichever of the three value columns suits its type."""
     slots = {"int": "bigint({}), NULL, NULL", "bigint": "{}, NULL, NULL", "double": "NULL, {}, NULL"}
     rows = ", ".join(
         f"'{field.name}', " + slots.get(field.dataType.simpleString(), "NULL, NULL, {}").format(field.name)
-        for field in FEATURE_SCHEMA
-    )
-    return vectors.selectExpr(
-        *ids, f"stack({len(FEATURE_SCHEMA)}, {rows}) AS (feature, int_value, double_value, array_value)"
+        for field in schema
     )
+    return vectors.selectExpr(*ids, f"stack({len(schema)}, {rows}) AS (feature, int_value, double_value, array_value)")
 
 
 def packet_tallies(packets: DataFrame, keys: Sequence[str]) -> DataFrame:

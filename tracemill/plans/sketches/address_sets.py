@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracemill.functions.names import trace_date
-from tracemill.functions.tokens import tokens
-from tracemill.operators.ordering import with_position
+from tracemill.functions.tokens import address, read_once, tokens
+from tracemill.operators.batches import BATCH_SIZE, in_batches
+from tracemill.operators.ordering import top_rows, with_position
 from tracemill.operators.periods import roll_up
-from tracemill.operators.properties import packet_properties
 from tracemill.schema import ADDRESS_FIELDS
-from tracemill.sources.scratch import save, scratch_folder
-from tracemill.sources.tables import read_packets
+from tracemill.sources.coverage import Coverage
+from tracemill.sources.scratch import materialize, scratch_folder
+from tracemill.sources.stores import PacketStore, Warehouse
+from tracemill.sources.tables import Table
 
 # 2^14 HyperLogLog registers: at most 16 KB for a standard error of 0.8%.
 HLL_BITS = 14
@@ -22,28 +25,52 @@ THETA_BITS = 15
 DAYS_PER_TILE = 16
 
 
-def sketch_addresses(packets: DataFrame) -> DataFrame:
-    """A HyperLogLog ``sketch`` of the address texts of each trace and address ``field``."""
-    cells = packets.unpivot("trace_id", list(ADDRESS_FIELDS), "field", "cell")
-    split = cells.withColumn("token", F.explode_outer(tokens(F.col("cell"))))
-    # A sketch ignores empty text, but the empty token counts here, so every token gets a prefix.
-    item = F.concat(F.lit("#"), "token")
-    return split.groupBy("trace_id", "field").agg(F.hll_sketch_agg(item, HLL_BITS).alias("sketch"))
+class AddressSummaries:
+    """A row of bounded size for each delivery of a trace. That of its latest ``version`` counts.
+
+    It has a HyperLogLog sketch of the texts in each address field, and a theta sketch of the ``senders``.
+    """
 
+    def __init__(self, spark: SparkSession, path: str):
+        columns = "trace_id string, delivery string, version long, ip_src binary, ip_dst binary, senders binary"
+        self.table = Table(spark, path, StructType.fromDDL(columns))
 
-def estimate_distinct(sketches: DataFrame) -> DataFrame:
-    """The ``estimate`` of distinct address texts per trace, day, month and archive, from sketches alone."""
+    def update(self, store: PacketStore, batch_size: int = BATCH_SIZE) -> None:
+        """Create the summaries, or add those of the traces that are new or were replaced."""
+        changes = materialize(Coverage(store.spark, self.table.path).changes(store), "changes")
+        version = (self.table.read().agg(F.max("version")).first()[0] or 0) + 1
+        for trace_ids in in_batches(changes.select("trace_id"), batch_size):
+            rows = _sketch_traces(store.traces(trace_ids)).join(changes, "trace_id")
+            self.table.append(rows.withColumn("version", F.lit(version).cast("long")))
 
-    def merge(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("period", "field").agg(F.hll_union_agg("sketch").alias("sketch"))
+    def current(self) -> DataFrame:
+        return top_rows(self.table.read(), ["trace_id"], 1, F.desc("version")).drop("delivery", "version", "position")
 
-    return roll_up(sketches, merge).selectExpr("level", "period", "field", "hll_sketch_estimate(sketch) AS estimate")
+    def estimates(self) -> DataFrame:
+        """The ``traces`` and the estimated distinct texts of each address field, per trace, day, month and archive."""
 
+        def merge(parts: DataFrame) -> DataFrame:
+            unions = (F.hll_union_agg(field).alias(field) for field in ADDRESS_FIELDS)
+            return parts.groupBy("period").agg(*unions, F.sum("traces").alias("traces"))
 
-def sketch_senders(packets: DataFrame) -> DataFrame:
-    """A theta ``sketch`` of the sources of each day that has any."""
-    senders = packet_properties(packets, required=["source"])
-    return senders.groupBy(trace_date()).agg(F.theta_sketch_agg("source", THETA_BITS).alias("sketch"))
+        periods = roll_up(self.current().select("trace_id", *ADDRESS_FIELDS, F.expr("1L AS traces")), merge)
+        return periods.withColumns({field: F.hll_sketch_estimate(field) for field in ADDRESS_FIELDS})
+
+    def senders_by_day(self) -> DataFrame:
+        """A theta ``sketch`` of each day's sources, null if it has none."""
+        days = self.current().groupBy(trace_date()).agg(F.theta_union_agg("senders", THETA_BITS).alias("sketch"))
+        return days.withColumn("sketch", F.when(F.theta_sketch_estimate("sketch") > 0, F.col("sketch")))
+
+    def report(self) -> DataFrame:
+        """The `estimates`, and for days the ``overlap`` of their senders with those of the captured day before."""
+        days = with_position(self.senders_by_day(), [], "trace_date")
+        pairs = days.withColumnRenamed("sketch", "b").join(days.selectExpr("sketch a", "position + 1 position"), "position")
+        overlaps = _with_overlap(pairs).selectExpr("'day' AS level", "trace_date AS period", "overlap")
+        return (
+            self.estimates()
+            .join(overlaps, ["level", "period"], "left")
+            .selectExpr("level", "period", "traces", "ip_src AS src_estimate", "ip_dst AS dst_estimate", "overlap")
+        )
 
 
 def compare_days(sketches: DataFrame) -> DataFrame:
@@ -57,22 +84,38 @@ def compare_days(sketches: DataFrame) -> DataFrame:
     earlier = days.toDF("day_a", "a", "row").withColumn("column", F.explode(F.sequence("row", last_band)))
     later = days.toDF("day_b", "b", "column").withColumn("row", F.explode(F.sequence(F.lit(0), "column")))
     pairs = earlier.join(later.hint("shuffle_hash"), ["row", "column"]).where(F.col("day_a") < F.col("day_b"))
+    return _with_overlap(pairs).select("day_a", "day_b", "overlap", "union_size")
+
 
+def _sketch_traces(packets: DataFrame) -> DataFrame:
+    layers = F.arrays_zip(*(F.coalesce(tokens(F.col(field)), F.array()).alias(field) for field in ADDRESS_FIELDS))
+    split = packets.select("trace_id", F.posexplode_outer(layers).alias("layer", "tokens"))
+    # A sketch ignores empty text, but the empty token counts here, so every token gets a prefix.
+    texts = (F.hll_sketch_agg(F.concat(F.lit("#"), f"tokens.{field}"), HLL_BITS).alias(field) for field in ADDRESS_FIELDS)
+    source = F.when(F.col("layer") == 0, address(F.col("tokens.ip_src")))
+    senders = F.theta_sketch_agg("source", THETA_BITS).alias("senders")
+    return split.withColumn("source", read_once(source)).groupBy("trace_id").agg(*texts, senders)
+
+
+def _with_overlap(pairs: DataFrame) -> DataFrame:
     # Taking the common hashes from within the union's makes the two counts share one sample.
-    common = F.theta_intersection(F.theta_intersection("a", "b"), F.col("either"))
-    sizes = pairs.withColumn("either", F.theta_union("a", "b", THETA_BITS)).withColumns(
-        {"common": F.theta_sketch_estimate(common), "union_size": F.theta_sketch_estimate("either")}
-    )
-    return sizes.selectExpr("day_a", "day_b", "common / union_size AS overlap", "union_size")
+    common = F.theta_sketch_estimate(F.theta_intersection(F.theta_intersection("a", "b"), F.col("either")))
+    sizes = {"union_size": F.theta_sketch_estimate("either"), "overlap": common / F.theta_sketch_estimate("either")}
+    return pairs.withColumn("either", F.theta_union("a", "b", THETA_BITS)).withColumns(sizes)
+
+
+def _summaries_of(spark: SparkSession, data_dir: str, output_dir: str | None) -> AddressSummaries:
+    summaries = AddressSummaries(spark, output_dir or scratch_folder(spark, "address_summaries"))
+    summaries.update(Warehouse.open(spark, data_dir).packets)
+    return summaries
 
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a sketch per trace and field, and estimate the distinct addresses of every period from them."""
-    sketches = sketch_addresses(read_packets(spark, data_dir))
-    return estimate_distinct(save(sketches, output_dir or scratch_folder(spark, "address_sketches")))
+    """Write or update the traces' sketches, and estimate the distinct addresses of every period from them."""
+    estimates = _summaries_of(spark, data_dir, output_dir).estimates()
+    return estimates.unpivot(["level", "period"], list(ADDRESS_FIELDS), "field", "estimate")
 
 
 def approx_day_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a sketch per day, and estimate from them how far the days' senders overlap."""
-    sketches = sketch_senders(read_packets(spark, data_dir))
-    return compare_days(save(sketches, output_dir or scratch_folder(spark, "sender_sketches")))
+    """Write or update the traces' sketches, and estimate from them how far the days' senders overlap."""
+    return compare_days(_summaries_of(spark, data_dir, output_dir).senders_by_day().dropna())
