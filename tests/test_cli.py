@@ -18,17 +18,30 @@ def paths(spark, tmp_path):
     return str(tmp_path / "warehouse"), folder, captures
 
 
+@pytest.fixture
+def lasting_catalog(monkeypatch):
+    """Let the commands use the session's catalog, which lasts as long as the tests."""
+    monkeypatch.setattr("tracemill.cli._require_lasting_catalog", lambda spark: None)
+
+
+@pytest.mark.parametrize("command", ["publish", "migrate"])
+def test_a_catalog_that_ends_with_the_process_is_refused(paths, command):
+    with pytest.raises(SystemExit, match="--hive"):
+        main([command, paths[0], "fleeting"])
+
+
 def test_update_then_repair_what_status_shows(warehouse, paths, capsys):
     root, folder, _ = paths
-    assert main(["update", *paths]) == 0
+    assert main(["update", *paths]) == 1
     assert main(["status", root]) == 1
     assert "ragged lines: 1" in capsys.readouterr().out
 
-    main(["load", root, folder, "--policy", "good-lines"])
-    main(["extract", root, "--prepared-days-only"])
+    assert main(["load", root, folder, "--policy", "good-lines"]) == 0
+    assert main(["extract", root, "--prepared-days-only"]) == 0
+    assert main(["extend", root]) == 0
 
     assert main(["status", root]) == 0
-    assert tuples(warehouse.features.read(), "trace_id", "vol") == [(TRACE, 120), (LATER, 120)]
+    assert tuples(warehouse.features.read(), "trace_id", "vol", "num_host_pairs") == [(TRACE, 120, 1), (LATER, 120, 1)]
 
 
 def test_prepare_and_validate_load_nothing(warehouse, paths):
@@ -39,7 +52,7 @@ def test_prepare_and_validate_load_nothing(warehouse, paths):
     assert tuples(warehouse.quarantine.lines()) == [(LATER, "cut", 1)]
 
 
-def test_reports_and_sql_run_on_a_watched_warehouse(spark, paths, tmp_path):
+def test_reports_and_sql_run_on_a_watched_warehouse(spark, paths, tmp_path, lasting_catalog):
     root, folder, _ = paths
     main(["watch", root, folder])
     main(["report", "flow_records", root, "--output", f"{tmp_path}/flows"])
@@ -51,7 +64,7 @@ def test_reports_and_sql_run_on_a_watched_warehouse(spark, paths, tmp_path):
     assert tuples(spark.sql("SELECT trace_id, num_pkts FROM watched.features")) == expected
 
 
-def test_migrate_copies_a_database_of_trace_tables(spark, warehouse, paths, tmp_path):
+def test_migrate_copies_a_database_of_trace_tables(spark, warehouse, paths, tmp_path, lasting_catalog):
     spark.sql(f"CREATE DATABASE per_trace LOCATION '{tmp_path}/per_trace'")
     packet_frame(spark, [tcp(0, 1, 2)]).drop("trace_id").write.saveAsTable(f"per_trace.a{TRACE}a")
     main(["migrate", paths[0], "per_trace"])

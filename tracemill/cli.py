@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +12,11 @@ from tracemill.catalog import LIVE_TABLES, REPORTS
 from tracemill.operators.batches import BATCH_SIZE
 from tracemill.plans.features.extraction import extract_features
 from tracemill.plans.features.from_files import file_outcomes, update_warehouse
+from tracemill.plans.features.history import OldWarehouse, import_history
 from tracemill.plans.features.setup import prepare_capture_days
+from tracemill.plans.features.upkeep import EXTRA_FEATURES, backfill
 from tracemill.plans.ingest import loading, table_per_trace
+from tracemill.plans.ingest.deliveries import account_for_delivery
 from tracemill.session import build_session
 from tracemill.sources.scratch import clear_scratch
 from tracemill.sources.stores import Warehouse
@@ -27,11 +30,19 @@ LOAD_POLICIES = {
     "replace": loading.replace_traces,
 }
 
+_IN_MEMORY_CATALOG = {
+    "spark.sql.catalogImplementation": "in-memory",
+    "spark.sql.catalog.spark_catalog": "builtin",
+    "spark.sql.defaultCatalog": "spark_catalog",
+}
+
 _ARGUMENTS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "folder": {"help": "folder of tab-separated trace files, each named by its trace id"},
     "captures": {"help": "the archive's folder 'unzipped', whose raw captures name the days to prepare"},
     "database": {"help": "name of a database in the session's catalog"},
+    "listing": {"help": "Parquet table with the file_path of each file that the archive should deliver"},
+    "tables": {"help": "folder of an old warehouse's Parquet tables: a<day>a for each day, and two ledgers"},
     "report": {"choices": REPORTS, "metavar": "report", "help": "see the command 'list'"},
     "data_dir": {"help": "a warehouse, or a folder of tables such as packets.parquet"},
     "live_table": {"choices": LIVE_TABLES, "metavar": "live_table", "help": "see the command 'list'"},
@@ -42,7 +53,10 @@ _ARGUMENTS = {
     "--prepared-days-only": {"action": "store_true", "help": "fail the traces of days that were not prepared"},
     "--interval": {"help": "keep running, looking for files this often ('1 minute'); by default catch up and stop"},
     "--views": {"action": "store_true", "help": "also add a view a<id>a for each trace and each day"},
+    "--successes": {"default": OldWarehouse.successes, "help": "name of the old ledger of successes"},
+    "--failures": {"default": OldWarehouse.failures, "help": "name of the old ledger of failures"},
     "--output": {"help": "new folder for the Parquet 'result' and for what the report keeps; by default show rows"},
+    "--keep": {"help": "folder for what the report keeps; an index or a summary in it is brought up to date"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
 }
 
@@ -57,19 +71,39 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     loading.validate_files(args.folder, Warehouse.at(spark, args.warehouse).quarantine, args.batch_size)
 
 
-def load(spark: SparkSession, args: argparse.Namespace) -> None:
+def load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load trace files into the packet store."""
-    LOAD_POLICIES[args.policy](args.folder, Warehouse.at(spark, args.warehouse), args.batch_size)
+    warehouse = Warehouse.at(spark, args.warehouse)
+    LOAD_POLICIES[args.policy](args.folder, warehouse, args.batch_size)
+    return warehouse.failures
+
 
+def receive(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load a delivery, and show the outcome of every file that is in it or is listed for it."""
+    listing, warehouse = spark.read.parquet(args.listing), Warehouse.at(spark, args.warehouse)
+    outcomes, failed = account_for_delivery(listing, args.folder, warehouse, args.batch_size)
+    outcomes.orderBy(F.isnull("reason"), "file_name").show(args.rows, truncate=False)
+    return failed
 
-def extract(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def extract(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compute and store the features of the traces that have none or outdated ones."""
-    extract_features(Warehouse.open(spark, args.warehouse), args.prepared_days_only, args.batch_size)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    extract_features(warehouse, args.prepared_days_only, args.batch_size)
+    return warehouse.failures
+
 
+def extend(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add the share of resets and the number of host pairs to the stored features that lack them."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    return _logged(backfill(warehouse.packets, warehouse.features, EXTRA_FEATURES, args.batch_size))
 
-def update(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def update(spark: SparkSession, args: argparse.Namespace) -> int:
     """Prepare, load and extract in one go."""
-    update_warehouse(args.folder, list_files(spark, args.captures), Warehouse.at(spark, args.warehouse))
+    warehouse = Warehouse.at(spark, args.warehouse)
+    update_warehouse(args.folder, list_files(spark, args.captures), warehouse)
+    return warehouse.failures
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,26 +123,36 @@ def status(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1
 
 
-def migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+def migrate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy a database with one table per trace into the packet store."""
-    table_per_trace.import_tables(args.database, Warehouse.at(spark, args.warehouse))
+    _require_lasting_catalog(spark)
+    warehouse = Warehouse.at(spark, args.warehouse)
+    table_per_trace.import_tables(args.database, warehouse)
+    return warehouse.failures
+
 
+def inherit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take over the per-day feature tables and the ledgers of an old warehouse."""
+    import_history(OldWarehouse(args.tables, args.successes, args.failures), Warehouse.open(spark, args.warehouse))
 
-def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> int:
     """Make the warehouse's stores tables of a catalog database."""
+    _require_lasting_catalog(spark)
     register = table_per_trace.publish_views if args.views else Warehouse.register
-    register(Warehouse.open(spark, args.warehouse), args.database)
+    return _logged(register(Warehouse.open(spark, args.warehouse), args.database) or {})
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, and show or write its result."""
     query = REPORTS[args.report]
-    if not args.output:
-        query(spark, args.data_dir).show(args.rows, truncate=False)
-        return
+    kept = args.keep or args.output and f"{args.output}/kept"
     keeps_tables = "output_dir" in inspect.signature(query).parameters
-    result = query(spark, args.data_dir, f"{args.output}/kept") if keeps_tables else query(spark, args.data_dir)
-    result.write.parquet(f"{args.output}/result")
+    result = query(spark, args.data_dir, kept) if keeps_tables else query(spark, args.data_dir)
+    if args.output:
+        result.write.parquet(f"{args.output}/result")
+    else:
+        result.show(args.rows, truncate=False)
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,13 +164,16 @@ _COMMANDS = {
     prepare: "warehouse captures",
     validate: "warehouse folder --batch-size",
     load: "warehouse folder --policy --batch-size",
+    receive: "warehouse folder listing --batch-size --rows",
     extract: "warehouse --prepared-days-only --batch-size",
+    extend: "warehouse --batch-size",
     update: "warehouse folder captures",
     watch: "warehouse folder --interval",
     status: "warehouse --rows",
     migrate: "warehouse database",
+    inherit: "warehouse tables --successes --failures",
     publish: "warehouse database --views",
-    report: "report data_dir --output --rows",
+    report: "report data_dir --output --keep --rows",
     follow: "live_table feed state --interval",
 }
 
@@ -134,6 +181,7 @@ _COMMANDS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tracemill", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the reports and live tables.").set_defaults(run=None)
@@ -146,6 +194,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command. The exit status is 1 if any file or trace failed in it."""
     args = build_parser().parse_args(argv)
     if args.run is None:
         for title, jobs in (("Reports", REPORTS), ("Live tables", LIVE_TABLES)):
@@ -153,12 +202,24 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tracemill").setLevel(logging.INFO)
-    spark = build_session(args.master, dict(setting.partition("=")[::2] for setting in args.conf))
+    catalog = {"spark.sql.catalogImplementation": "hive"} if args.hive else {}
+    spark = build_session(args.master, catalog | dict(setting.partition("=")[::2] for setting in args.conf))
     try:
-        return args.run(spark, args) or 0
+        return 1 if args.run(spark, args) else 0
     finally:
         clear_scratch(spark)
 
 
+def _require_lasting_catalog(spark: SparkSession) -> None:
+    if all(spark.conf.get(setting, value) == value for setting, value in _IN_MEMORY_CATALOG.items()):
+        raise SystemExit("This session's catalog ends with the process. Pass --hive, or name a catalog with --conf.")
+
+
+def _logged(failures: Mapping[str, str]) -> int:
+    for name, reason in failures.items():
+        logging.getLogger(__name__).warning("%s failed: %s", name, reason)
+    return len(failures)
+
+
 def _summary(job: Callable) -> str:
     return inspect.getdoc(job).partition("\n")[0]
