@@ -8,7 +8,6 @@ Graphs shrink as the work goes on, and what is left of one is finished in a sing
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from itertools import count
 
 import numpy as np
@@ -118,8 +117,8 @@ def shortest_hops(edges: DataFrame, starts: DataFrame, keys: Sequence[str]) -> D
         going_on = edges.groupBy(*keys).agg(is_large, F.count("origin").alias("exits")).where("exits > 0")
         graphs, figures = Generations("graphs").advance(going_on, F.count_if("large").alias("large"))
         edges = lookup_join(edges, graphs.drop("exits"), keys, size=figures["rows"])
-        small = edges.where("NOT large").groupBy(*keys)
-        reached.append(small.applyInArrow(partial(_finish_search, keys, hops + 1), reached.schema))
+        small = edges.where("NOT large").withColumn("hops", F.lit(hops + 1)).groupBy(*keys)
+        reached.append(small.applyInArrow(lambda graph: _finish_search(keys, graph), reached.schema))
         if not figures["large"]:
             return reached.read()
         exits = edges.where("large AND origin IS NOT NULL")
@@ -133,9 +132,9 @@ def _finish_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     yield pa.record_batch({"node": nodes, "component": nodes[connect(len(nodes), *numbers.reshape(ends.shape))]})
 
 
-def _finish_search(keys: Sequence[str], hops: int, graph: pa.Table) -> pa.Table:
-    """Search on in one graph, whose edges with an ``origin`` lead to the nodes that are `hops` away."""
-    onward, offers, found = defaultdict(list), [], {}
+def _finish_search(keys: Sequence[str], graph: pa.Table) -> pa.Table:
+    """Search on in one graph, whose edges with an ``origin`` lead to the nodes that are ``hops`` away."""
+    hops, onward, offers, found = graph["hops"][0].as_py(), defaultdict(list), [], {}
     for source, destination, origin in zip(*graph.select(["source", "destination", "origin"]).to_pydict().values()):
         if origin is None:
             onward[source].append(destination)
