@@ -39,6 +39,12 @@ def test_scanning_and_the_heap_skip_the_same_merges(monkeypatch):
     assert [encode([text], 0.3)[0] for text in TEXTS] == scanned
 
 
+def test_cutting_long_texts_into_parts_changes_no_id(monkeypatch):
+    whole = encode(TEXTS, 0.3)
+    monkeypatch.setattr(merge_dropout, "_CHARACTERS_AT_ONCE", 7)
+    assert encode(TEXTS, 0.3) == whole
+
+
 def test_merges_are_skipped_at_the_given_rate():
     # Each word offers one merge, that of its blank with its letter.
     (ids,) = encode([" ".join("a" * 10_000)], 0.25)

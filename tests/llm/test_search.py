@@ -42,7 +42,7 @@ def brute_force(docs: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
 def test_many_shards_and_query_batches_merge_to_the_exact_ranking(spark, tmp_path):
     texts = [*(prose(seed, 3 + seed % 60) for seed in range(300)), *ODD_TEXTS, *[prose(7, 10)] * 20, prose(0, 50_000)]
     docs = [*enumerate(texts, -5), (3, texts[8]), (None, texts[0])]
-    queries = [*list(enumerate(texts))[::10], *enumerate(ODD_TEXTS, 1000), (-1, "unheard"), (-2, texts[-1]), (7, texts[7])]
+    queries = list(enumerate([*texts[::10], *ODD_TEXTS, "unheard", texts[-1], texts[7]], -2))
     index = build_index(frame(spark, docs, clashing="terms score").repartition(7), str(tmp_path), shard_postings=100)
     found = search(index, frame(spark, [*queries, queries[1], (None, "one")], QUERY, "n batch"), k=5, batch_terms=600)
 

@@ -27,14 +27,14 @@ def test_an_outlier_goes_to_the_exception_list_and_leaves_the_width_alone():
 @settings(database=None, deadline=None, max_examples=300)
 def test_blocks_of_any_width_round_trip(bits, size, outliers, percentile):
     random = np.random.default_rng(size)
-    values = np.where(random.random(size) < outliers, random.integers(2**32, size=size), random.integers(2**bits, size=size))
+    values = random.integers(np.where(random.random(size) < outliers, 2**32, 2**bits))
     data, bounds = pack_blocks(values, percentile)
     assert unpack_blocks(data, bounds[:-1])[:size].tolist() == values.tolist()
 
 
 def test_documents_come_back_in_order_of_their_ids(spark, tmp_path):
     texts = [*ODD_TEXTS, *(prose(seed, 10 * seed) for seed in range(30)), prose(0, 2000) * 160]
-    rows = [*((number * 7919 % 101 - 50, text) for number, text in enumerate(texts)), (-50, "b"), (-50, "a"), (-50, "a")]
+    rows = [(number * 7919 % 101 - 50, text) for number, text in enumerate(texts)] + [(-50, text) for text in "baa"]
     folder = str(tmp_path / "100% tokens")
     docs = frame(spark, [*rows, (None, "lost")], clashing="start shard")
     manifest = write_token_files(docs, folder, end_id=0, shard_ids=1000).orderBy("start").collect()
@@ -44,7 +44,8 @@ def test_documents_come_back_in_order_of_their_ids(spark, tmp_path):
     rows.sort(key=lambda row: (row[0], row[1] or ""))
     ids = [[*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 0] for _, text in rows]
     starts, stream = accumulate(map(len, ids), initial=0), list(chain.from_iterable(ids))
-    expected = [(row[0], start, len(own), zlib.crc32(np.array(own, "<u4")), own) for row, start, own in zip(rows, starts, ids)]
+    checksums = (zlib.crc32(np.array(own, "<u4")) for own in ids)
+    expected = list(zip((doc_id for doc_id, _ in rows), starts, map(len, ids), checksums, ids))
     assert tuples(read_token_files(spark, folder)) == expected
 
     assert len(manifest) > 4

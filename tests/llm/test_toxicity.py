@@ -43,7 +43,7 @@ def test_sentence_scores_combine_by_noisy_or(spark):
 
 def test_an_unseen_form_of_an_insult_is_located_even_at_the_end_of_a_very_long_text(spark, model):
     clean, insult = "Ça 漢字 \U0001f600. " + " ".join(sentences(999, 3000)), " You GROBZLING!"
-    found = score_toxicity(frame(spark, [(1, clean), (2, clean + insult)]).coalesce(1), model).orderBy("doc_id").collect()
+    found = score_toxicity(frame(spark, [(1, clean), (2, clean + insult)]).coalesce(1), model).collect()
     assert [row.predicted for row in found] == [0, 1]
     assert [[row.text[each.start : each.stop] for each in row.offending] for row in found] == [[], [insult]]
 

@@ -68,7 +68,7 @@ def test_the_index_finds_what_trying_every_rule_finds():
     index = RuleIndex(rules, {word: random.randrange(9) for word in words})
     for subject in (address(words) for _ in range(2000)):
         fitting = (rule for rule in rules if fits(rule, subject))
-        best = max(fitting, key=lambda rule: (rule.priority, len(rule.pattern), rule.verdict, rule.pattern), default=None)
+        best = max(fitting, key=lambda one: (one.priority, len(one.pattern), one.verdict, one.pattern), default=None)
         assert index.winner(subject) == best
 
 

@@ -46,7 +46,8 @@ def test_a_shared_passage_of_the_guaranteed_length_is_always_found_and_located(s
 
     passages = {shift: words(f"shared{shift}-", 5 + 8 - 1) for shift in range(100)}
     rows = [(words("a", 3) + own + words("b", 9), words("c", shift) + own, shift) for shift, own in passages.items()]
-    pairs = frame(spark, [(" ".join(left), " ".join(right), shift) for left, right, shift in rows], f"{PAIR}, shift int")
+    texts = [(" ".join(left), " ".join(right), shift) for left, right, shift in rows]
+    pairs = frame(spark, texts, f"{PAIR}, shift int")
     sides = pairs.withColumns({side: winnow(F.col(side)) for side in ("left", "right")})
     for shift, matches in sides.select("shift", shared_positions(F.col("left"), F.col("right"))).collect():
         assert {match.right - match.left for match in matches} == {shift - 3}

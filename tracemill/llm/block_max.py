@@ -41,7 +41,8 @@ def postings_of(texts: pa.Array) -> Postings:
     words = split_words(pc.utf8_lower(texts), SPACE_AND_PUNCTUATION)
     keys, counts = distinct_counts(owners_of(words.bounds) << 32 | words.codes)
     terms = hash_strings(words.vocabulary).view(np.int64)[keys & 2**32 - 1]
-    return Postings(terms, counts.astype(np.int32), np.bincount(keys >> 32, minlength=len(texts)), np.diff(words.bounds))
+    n_terms = np.bincount(keys >> 32, minlength=len(texts))
+    return Postings(terms, counts.astype(np.int32), n_terms, np.diff(words.bounds))
 
 
 class Shard(NamedTuple):

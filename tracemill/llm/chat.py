@@ -160,7 +160,8 @@ def format_conversations(
             yield _laid_out(waiting, definition)
 
     stretch = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1)).alias("stretch")
-    placed = turns.select(F.col("conv_id").cast("long"), stretch, "turn", "role", "parts").repartition("conv_id", "stretch")
+    keyed = turns.select(F.col("conv_id").cast("long"), stretch, "turn", "role", "parts")
+    placed = keyed.repartition("conv_id", "stretch")
     ordered = placed.withColumn("parts", F.transform("parts", complete)).sortWithinPartitions(*placed.columns)
     return map_partitions(ordered.drop("turn"), format_partition, _SEGMENT)
 

@@ -7,7 +7,9 @@ are those of the sentencepiece library.
 """
 
 import heapq
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tracemill.llm.arrays import GOLDEN, bounds_of, list_array, mix, ranges
+from tracemill.llm.arrays import GOLDEN, bounds_of, list_array, mix, ranges, slices_of
 from tracemill.llm.subwords import SENTENCEPIECE_FILE, read_tokenizer
 from tracemill.llm.tasks import with_computed
 
 BLANK_MARK = "▁"
 
 # The agenda takes some 60 bytes a character, and is quickest while it fits in the processor's cache.
-_SLICE_BYTES = 128 << 10
+_CHARACTERS_AT_ONCE = 128 << 10
 
 # Finding the best pair of a run by scanning it is quicker than a heap up to about this many characters.
 _LONGEST_SCANNED_RUN = 256
@@ -50,7 +52,7 @@ def encode_pieces(docs: DataFrame, dropout: float = 0.1, seed: int = 0, model_pa
         return ids, ids.value_lengths(), pc.equal(pieces.decode(ids), texts)
 
     inputs = ["text", F.xxhash64(F.lit(seed), "doc_id")]
-    return with_computed(docs, inputs, encode, "ids array<int>, n_tokens long, lossless boolean", _SLICE_BYTES)
+    return with_computed(docs, inputs, encode, "ids array<int>, n_tokens long, lossless boolean")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -104,17 +106,17 @@ class Pieces:
         spellings = [b""] * len(processor)
         for byte, id_ in enumerate(self.byte_ids):
             spellings[id_] = bytes([byte])
-        merges, neighbours = {}, set()
+        merges, self._joinable = {}, set()
         for piece, id_ in ids.items():
             spellings[id_] = piece.encode()
             if len(piece) == 1:
                 self.characters[ord(piece)] = id_
             for cut in range(1, len(piece)):
-                neighbours.add((ids[piece[cut - 1]], ids[piece[cut]]))
+                self._joinable.add(piece[cut - 1 : cut + 1])
                 if piece[:cut] in ids and piece[cut:] in ids:
                     merges[ids[piece[:cut]], ids[piece[cut:]]] = id_
         self.spellings = pa.array(spellings)
-        self.neighbours = PairTable(sorted(neighbours))
+        self.neighbours = PairTable(sorted((ids[left], ids[right]) for left, right in self._joinable))
         self.merge_numbers = {pair: number for number, pair in enumerate(sorted(merges))}
         self.merges = PairTable(list(self.merge_numbers))
         self.results = np.array([merges[pair] for pair in self.merge_numbers])
@@ -126,9 +128,35 @@ class Pieces:
             raise ValueError("Expected a BPE model with byte fallback, a leading blank and no normalisation.")
 
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
-        padded = [text and f" {text}" for text in texts]
-        lengths = np.array([len(text) for text in padded])
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        parted = [list(self._parts(text and f" {text}")) for text in texts]
+        offsets, parts = zip(*chain.from_iterable(parted))
+        n_parts, lengths = list(map(len, parted)), np.array(list(map(len, parts)))
+        keys = np.repeat(keys, n_parts) + np.array(offsets, np.uint64)
+        slices = slices_of(lengths, _CHARACTERS_AT_ONCE)
+        ids, counts = zip(*(self._encode("".join(parts[some]), lengths[some], keys[some], dropout) for some in slices))
+        return list_array(np.concatenate(ids), bounds_of(np.concatenate(counts))[bounds_of(n_parts)])
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        values = ids.flatten().fill_null(self.unknown).to_numpy()
+        values = np.where((values >= 0) & (values < len(self.spellings)), values, self.unknown)
+        spelled = list_array(self.spellings.take(values), bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
+        texts = pc.binary_join(spelled, b"").to_pylist()
+        return pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts], pa.string())
+
+    def _parts(self, text: str) -> Iterator[tuple[int, str]]:
+        """Cut a very long text, where no merge can cross, into parts that fit an agenda. Each comes with its offset."""
+        start, cut = 0, _CHARACTERS_AT_ONCE
+        while cut < len(text):
+            if text[cut - 1 : cut + 1] in self._joinable:
+                cut += 1
+            else:
+                yield start, text[start:cut]
+                start, cut = cut, cut + _CHARACTERS_AT_ONCE
+        yield start, text[start:]
+
+    def _encode(self, joined: str, lengths: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, ...]:
+        """The ids of parts that are laid end to end, and how many each has."""
+        points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
         symbols = Agenda(self, self.characters[points], lengths, keys, dropout).work_off()
 
         places = np.flatnonzero(symbols >= 0)
@@ -137,15 +165,9 @@ class Pieces:
         spelled = points[places[lacking]]
         counts[lacking] += np.searchsorted([0x80, 0x800, 0x10000], spelled, "right")
         ids = np.repeat(ids.astype(np.int32), counts)
-        ids[ids == self.unknown] = self.byte_ids[np.frombuffer(spelled.tobytes().decode("utf-32-le").encode(), np.uint8)]
-        return list_array(ids, bounds_of(counts)[np.searchsorted(places, bounds_of(lengths))])
-
-    def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        values = ids.flatten().fill_null(self.unknown).to_numpy()
-        values = np.where((values >= 0) & (values < len(self.spellings)), values, self.unknown)
-        spelled = list_array(self.spellings.take(values), bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
-        texts = pc.binary_join(spelled, b"").to_pylist()
-        return pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts], pa.string())
+        utf8 = spelled.tobytes().decode("utf-32-le").encode()
+        ids[ids == self.unknown] = self.byte_ids[np.frombuffer(utf8, np.uint8)]
+        return ids, np.diff(bounds_of(counts)[np.searchsorted(places, bounds_of(lengths))])
 
 
 class Agenda:
@@ -161,7 +183,8 @@ class Agenda:
         self.edge = len(characters)
         self.symbols = np.append(characters, pieces.unknown).astype(np.int64)
         self.keys = ranges(keys.view(np.int64), lengths).view(np.uint64)
-        is_cut = np.append(True, pieces.neighbours.find(self.symbols[:-1], self.symbols[1:]) == pieces.neighbours.absent)
+        neighbours = pieces.neighbours.find(self.symbols[:-1], self.symbols[1:])
+        is_cut = np.append(True, neighbours == pieces.neighbours.absent)
         is_cut[bounds_of(lengths)] = True
         self.cuts = np.flatnonzero(is_cut)
         self.before, self.after = np.arange(-1, self.edge), np.arange(1, self.edge + 2)

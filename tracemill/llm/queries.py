@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracemill.llm.chat import format_conversations, text_parts
 from tracemill.llm.language_model import score_texts, train_language_model
 from tracemill.llm.merge_dropout import encode_pieces
 from tracemill.llm.mixing import Mix, mix_sources
@@ -11,6 +12,7 @@ from tracemill.llm.search import build_index, search
 from tracemill.llm.token_files import read_token_files, write_token_files
 from tracemill.llm.toxicity import score_toxicity, train_toxicity
 from tracemill.llm.url_filter import Rule, judge_urls
+from tracemill.llm.winnowing import with_fingerprints
 from tracemill.llm.word_counts import count_words, unigram_scores
 from tracemill.llm.words import word_count
 from tracemill.operators.ordering import with_position
@@ -32,7 +34,10 @@ SITE_RULES = (
 # Words that mark a host as spam where they stand between dots or hyphens. Any site rule overrides them.
 SPAM_WORDS = ("betting", "casino", "pills", "porn", "viagra", "xxx")
 SPAM_RULES = tuple(
-    Rule(f"{before}{word}{after}*", "block", priority=-1) for word in SPAM_WORDS for before in ("", "*-") for after in ".-"
+    Rule(f"{before}{word}{after}*", "block", priority=-1)
+    for word in SPAM_WORDS
+    for before in ("", "*-")
+    for after in ".-"
 )
 
 
@@ -56,11 +61,11 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
 
 
-def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_matching_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ten best matches among all documents for the whole text of every fiftieth."""
     docs = read_table(spark, data_dir, "documents")
     queries = docs.where("doc_id % 50 = 0").selectExpr("doc_id AS query_id", "text")
-    return search(build_index(docs, scratch_folder(spark, "index")), queries)
+    return search(build_index(docs, output_dir or scratch_folder(spark, "index")), queries)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +103,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), threshold=0.85).drop("n_rows")
 
 
-def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def packed_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token files with end id 0, and return the place and checksum of each as read back."""
-    folder = scratch_folder(spark, "tokens")
+    folder = output_dir or scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, data_dir, "documents"), folder, end_id=0)
     return read_token_files(spark, folder, with_ids=False)
 
@@ -110,7 +115,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES + SPAM_RULES)
     by_site = F.col("rule").isin([rule.pattern for rule in SITE_RULES])
     site_rule, spam_pattern = (F.when(condition, F.col("rule")) for condition in (by_site, ~by_site))
-    return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", spam_pattern.alias("spam_pattern"))
+    split = judged.withColumns({"rule": site_rule, "spam_pattern": spam_pattern})
+    return split.select("page_id", "host", "path", "rule", "verdict", "spam_pattern")
+
+
+def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss mask. Turns without typed ``parts`` are their ``text``."""
+    turns = read_table(spark, data_dir, "conversations")
+    if "parts" not in turns.columns:
+        turns = turns.withColumn("parts", text_parts(F.col("text")))
+    return format_conversations(turns)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's winnowed fingerprints with their positions."""
+    return with_fingerprints(read_table(spark, data_dir, "documents")).select("doc_id", "fingerprints")
 
 
 def _in_fold(fold: int, folds: int) -> Column:

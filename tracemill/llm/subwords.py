@@ -89,7 +89,8 @@ def byte_bpe_ids(definition: bytes, texts: pa.Array) -> tuple[np.ndarray, np.nda
 def byte_bpe_encoder(definition: bytes) -> WordEncoder:
     tokenizer = Tokenizer.from_buffer(definition)
     splitter = tokenizer.pre_tokenizer
-    if tokenizer.normalizer or not (isinstance(splitter, ByteLevel) and splitter.use_regex) or splitter.add_prefix_space:
+    splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    if tokenizer.normalizer or not splits_words:
         raise ValueError("Expected a byte-level BPE tokenizer without a normaliser or a prefix space.")
     tokenizer.encode_special_tokens = True
 

@@ -19,11 +19,7 @@ Columns = Sequence[pa.Array]
 
 
 def with_computed(
-    rows: DataFrame,
-    inputs: Sequence[Column | str],
-    compute: Callable[..., Sequence],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, inputs: Sequence[Column | str], compute: Callable[..., Sequence], schema: str
 ) -> DataFrame:
     """Add the columns of `schema`, in place of any that have their names.
 
@@ -33,7 +29,7 @@ def with_computed(
     fields = StructType.fromDDL(schema)
 
     def compute_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for columns in text_slices((batch.flatten() for batch in batches), slice_bytes):
+        for columns in text_slices(batch.flatten() for batch in batches):
             yield _record_batch(compute(*columns), fields).to_struct_array()
 
     computed = F.arrow_udf(compute_slices, fields)(F.struct(*inputs))

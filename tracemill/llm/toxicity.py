@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracemill.llm.adam import Adam
-from tracemill.llm.arrays import bounds_of, distinct_counts, flat_lists, flat_strings, list_array, owners_of, run_bounds
+from tracemill.llm.arrays import distinct_counts, flat_lists, flat_strings, list_array, owners_of, run_bounds
 from tracemill.llm.tasks import Columns, map_partitions, text_slices, with_computed
 from tracemill.llm.words import SPACE_AND_PUNCTUATION, Words, split_words
 from tracemill.sources.scratch import materialize
@@ -120,7 +120,8 @@ def split_sentences(texts: pa.Array) -> Sentences:
     first_words = np.searchsorted(words.starts, cuts)
     filled = np.flatnonzero(np.diff(first_words))
     spans = np.column_stack([cuts[filled], cuts[filled + 1]])
-    return Sentences(words, np.searchsorted(cuts[filled], edges), np.append(first_words[filled], len(words.codes)), spans)
+    word_bounds = np.append(first_words[filled], len(words.codes))
+    return Sentences(words, np.searchsorted(cuts[filled], edges), word_bounds, spans)
 
 
 def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
@@ -166,7 +167,8 @@ def _screen_features(examples: DataFrame, count: int) -> tuple[pa.StringArray, n
             words = split_words(texts, SPACE_AND_PUNCTUATION)
             stems = pa.concat_arrays(list(_stems(words.vocabulary))).dictionary_encode()
             codes = stems.indices.to_numpy().astype(np.int64).reshape(len(STEM_LENGTHS), len(words.vocabulary))
-            word, text = np.divmod(distinct_counts(words.codes * np.int64(len(texts)) + owners_of(words.bounds))[0], len(texts))
+            uses, _ = distinct_counts(words.codes * np.int64(len(texts)) + owners_of(words.bounds))
+            word, text = np.divmod(uses, len(texts))
             stem, text = np.divmod(distinct_counts((codes[:, word] * len(texts) + text).ravel())[0], len(texts))
             yield stems.dictionary, np.diff(run_bounds(stem)), np.bincount(stem, toxic.to_numpy()[text])
 

@@ -79,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = "allow")
     if len(rules) > MOST_RULES:
         raise ValueError(f"{len(rules)} rules are more than the {MOST_RULES} that a task can hold.")
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed = pages.withColumns({"host": host, "path": path})
     address = F.concat("host", "path")
     index = RuleIndex(rules, token_frequencies(parsed, address, rules))
 
@@ -94,7 +95,8 @@ def token_frequencies(pages: DataFrame, address: Column, rules: Iterable[Rule])
     """In how many of all addresses each token of the `rules` occurs. There are no more entries than such tokens."""
     wanted = text_frame(pages.sparkSession, token={token for rule in rules for token in rule.tokens()})
     tokens = F.explode(F.array_distinct(F.regexp_extract_all(address, F.lit(_TOKEN), 0)))
-    return dict(pages.select(tokens.alias("token")).join(F.broadcast(wanted), "token").groupBy("token").count().collect())
+    counts = pages.select(tokens.alias("token")).join(F.broadcast(wanted), "token").groupBy("token").count()
+    return dict(counts.collect())
 
 
 @lru_cache(maxsize=50_000)

@@ -21,7 +21,10 @@ _DISTANCE_BITS = 8
 
 
 def with_fingerprints(docs: DataFrame, k: int = 5, window: int = 8, unit: str = WORDS) -> DataFrame:
-    """Add the ``fingerprints`` of each ``text``, in place of a column of that name. Every row stays, repeated or not."""
+    """Add the ``fingerprints`` that `winnow` gives each ``text``, in place of a column of that name.
+
+    Every row is fingerprinted by itself, repeated ones too, and no rows give none.
+    """
     return docs.withColumn("fingerprints", winnow(F.col("text"), k, window, unit))
 
 
@@ -35,7 +38,8 @@ def winnow(text: Column, k: int = 5, window: int = 8, unit: str = WORDS) -> Colu
         raise ValueError("k must be from 1 to 63, and window from 1 to 255.")
     units = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(unit), 0)
     grams = _fold_runs(F.transform(units, lambda each: F.xxhash64(each)), k, _roll)
-    ranked = F.transform(grams, lambda gram: F.shiftleft(F.shiftrightunsigned(gram, _DISTANCE_BITS + 1), _DISTANCE_BITS))
+    spare = _DISTANCE_BITS
+    ranked = F.transform(grams, lambda gram: F.shiftleft(F.shiftrightunsigned(gram, spare + 1), spare))
     minima = _fold_runs(ranked, window, lambda left, right, right_length: F.least(left + right_length, right))
     return _let(minima, lambda chosen: _new_choices(chosen, window))
 
