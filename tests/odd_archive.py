@@ -27,7 +27,7 @@ JUNK = [
 def write_odd_archive(folder: Path) -> str:
     random = Random(7)
     tables = {
-        "packets": packet_table(_packets(random)),
+        "packets": packet_table(_packets(random) + _pings()),
         "trace_lines": _trace_lines(random),
         "file_listing": _file_listing(),
         "trace_ledger": _trace_ledger(random),
@@ -69,6 +69,10 @@ def _attacks() -> list[Packet]:
     ]
 
 
+def _pings() -> list[Packet]:
+    return [ip(480 + i, SCANNER + i % 2, VICTIM, trace_id=HOT_TRACE, frame_len=JUNK[i]) for i in range(20)]
+
+
 def _spoil(random: Random, rows: list[Packet]) -> list[Packet]:
     spoilt = [{**row, **{f: random.choice(JUNK) for f in PACKET_FIELDS if random.random() < 0.04}} for row in rows]
     return spoilt + random.choices(spoilt, k=len(spoilt) // 10)

@@ -114,7 +114,8 @@ def test_a_redelivered_file_replaces_its_trace_only(spark, warehouse, tmp_path):
 
 def test_unfinished_files_fail_and_are_loaded_once_they_are_complete(warehouse, tmp_path):
     loading.load_good_lines(deliver(tmp_path / "in", {"a": [], "b._COPYING_": [GOOD]}), warehouse)
-    assert tuples(warehouse.load_ledger.latest(), "reason") == [("the file is empty",), ("the file is still being copied",)]
+    reasons = [("the file is empty",), ("the file is still being copied",)]
+    assert tuples(warehouse.load_ledger.latest(), "reason") == reasons
     loading.load_good_lines(deliver(tmp_path / "in", {"a": [GOOD]}), warehouse)
     assert stored_lines(warehouse) == [("a", GOOD)]
 

@@ -99,7 +99,8 @@ def test_only_traces_loaded_strictly_after_their_extraction_are_refreshed(spark,
     times["gone"] = future, noon
     entries = [(f"a{name}a", "ok", extracted) for name, (_, extracted) in times.items()]
     ledger = warehouse.feature_ledger
-    ledger.append(small_frame(spark, entries, "table_name string, outcome string, processed_at timestamp_ntz").to(ledger.schema))
+    columns = "table_name string, outcome string, processed_at timestamp_ntz"
+    ledger.append(small_frame(spark, entries, columns).to(ledger.schema))
     loaded = [(name, "ok", at) for name, (at, _) in times.items()] + [("equal", "failed", future), ("new", "ok", noon)]
     loads = small_frame(spark, loaded, "trace_id string, outcome string, loaded_at timestamp_ntz")
 

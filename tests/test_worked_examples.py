@@ -6,7 +6,22 @@ from math import log2
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import ACK, LABEL, START, SYN, TRACE, data_files, host, ip, line, packet, packet_frame, tcp, tuples, udp
+from tests.builders import (
+    ACK,
+    LABEL,
+    START,
+    SYN,
+    TRACE,
+    data_files,
+    host,
+    ip,
+    line,
+    packet,
+    packet_frame,
+    tcp,
+    tuples,
+    udp,
+)
 from tracemill.catalog import REPORTS
 from tracemill.plans.features.matrix import correlate, rank_by_separation
 from tracemill.plans.features.trends import compare_with_baseline
@@ -82,7 +97,7 @@ def test_an_upsert_leaves_the_files_of_other_traces_alone(report, tmp_path):
 
 
 def test_days_pool_their_traces_and_minutes_split_them(report):
-    packets = [tcp(0, 1, 2, trace_id=FIRST), udp(59.999999, 1, 2, (1, 2), trace_id=FIRST), tcp(60, 1, 2, trace_id=FIRST)]
+    packets = [{**row, "trace_id": FIRST} for row in (tcp(0, 1, 2), udp(59.999999, 1, 2, (1, 2)), tcp(60, 1, 2))]
     packets += [packet(SECOND, frame_len=20), *(ip(0, 1, 2, trace_id=f"2023020{day}0000") for day in range(1, 8))]
 
     days = report("daily_features", packets).where(f"feature = 'avg_frame_len' AND trace_date = '{FIRST[:8]}'")
@@ -117,7 +132,8 @@ def test_correlations_and_separations(spark):
 def test_quality_of_cells_flags_and_rows(report):
     twice = packet(frame_len=10, ip_ttl="1, ,,x", tcp_flags="0x2,0x10,0x2", tcp_flags_syn="1,1")
     packets = [twice, twice, packet(ip_ttl=None, tcp_flags_syn=0), packet(tcp_flags_syn=0)]
-    assert tuples(report("cell_quality_report", packets).where("field = 'ip_ttl'")) == [(TRACE, "ip_ttl", 4, 1, 2, 4, 3, 2, 4)]
+    cells = report("cell_quality_report", packets).where("field = 'ip_ttl'")
+    assert tuples(cells) == [(TRACE, "ip_ttl", 4, 1, 2, 4, 3, 2, 4)]
     assert tuples(report("flag_consistency_check").where("flag = 'syn'")) == [(TRACE, "syn", 4, 2, 2, 2)]
     assert tuples(report("repeated_packets")) == [(TRACE, 4, 3, 1, 2, 10)]
 
@@ -137,7 +153,8 @@ def test_frequencies_within_a_trace(report):
     assert [row[2:] for row in tuples(frequencies)] == [(6, 1, 0.25, 0.25), (17, 1, 0.25, 0.5), (47, 2, 0.5, 1)]
     assert [row[1:] for row in tuples(report("protocol_frequencies"))] == [(6, 1, 0, 1), (17, 1, 1, 1), (47, 2, 1, 2)]
     entropies = report("field_entropy").where("field IN ('frame_len', 'ip_len', 'ip_proto')")
-    assert [row[2:] for row in tuples(entropies)] == close((3, 1, 0, None), (0, 0, None, None), (4, 3, 1.5, 1.5 / log2(3)))
+    expected = close((3, 1, 0, None), (0, 0, None, None), (4, 3, 1.5, 1.5 / log2(3)))
+    assert [row[2:] for row in tuples(entropies)] == expected
     words = [(1, "fin", 1, 0.25), (18, "syn+ack", 2, 0.5), (512, "", 1, 0.25)]
     assert [row[1:] for row in tuples(report("tcp_flag_words"))] == words
     top = [("ip_dst", 1, 3, 1, 0.5), ("ip_src", 1, 2, 1, 1 / 3), ("ip_src", 2, 1, 1, 1 / 3)]
@@ -148,7 +165,8 @@ def test_periods_pool_values_and_neighbouring_traces_are_compared(report):
     cells = {FIRST: "1,3", SECOND: "3,5", NEXT_MONTH: "x"}
     packets, of_field = [packet(name, ip_proto=cell) for name, cell in cells.items()], F.col("field") == "ip_proto"
 
-    assert [row[3:] for row in tuples(report("field_moments_rollup", packets).where(of_field).where("level = 'day'"))] == close(
+    moments = report("field_moments_rollup", packets).where(of_field).where("level = 'day'")
+    assert [row[3:] for row in tuples(moments)] == close(
         (4, 12, 1, 5, 3, 2, 2**0.5), (0, 0, None, None, None, None, None)
     )
     percentiles = report("archive_percentiles").where("level = 'all' AND p BETWEEN 25 AND 90")
@@ -198,7 +216,8 @@ def test_hosts_services_networks_and_flows(report):
 
 
 def test_exactly_one_twentieth_is_heavy(report):
-    packets = [ip(0, source, 9) for source, count in {1: 52, 257: 3, 258: 2, 259: 1, 513: 2}.items() for _ in range(count)]
+    counts = {1: 52, 257: 3, 258: 2, 259: 1, 513: 2}
+    packets = [ip(0, source, 9) for source, count in counts.items() for _ in range(count)]
     heavy = report("heavy_source_prefixes", packets)
     assert [row[1:] for row in tuples(heavy)] == [(24, 256, 6, 3, 180), (32, 1, 52, 52, 3120), (32, 257, 3, 3, 180)]
     patterns = [("*|*|9|*|1", 60), ("1|*|9|*|1", 52), ("257|*|9|*|1", 3)]
@@ -216,7 +235,8 @@ def test_entropy_must_differ_by_more_than_one_and_a_half_bits(report):
     senders = [(1,), (1, 1), (1, 1, 2, 3), (1, 2, 3)]
     packets = [ip(60 * minute, source, 9) for minute, sources in enumerate(senders) for source in sources]
     found = report("minute_entropy_alerts", packets).where("property = 'source'")
-    assert [row[4:] for row in tuples(found)] == close((0, 0, False), (0, 0, False), (1.5, 0, False), (log2(3), 0, True))
+    expected = close((0, 0, False), (0, 0, False), (1.5, 0, False), (log2(3), 0, True))
+    assert [row[4:] for row in tuples(found)] == expected
 
 
 def test_detectors_fire_exactly_at_their_limits_and_are_measured_against_labels(report):
@@ -226,7 +246,8 @@ def test_detectors_fire_exactly_at_their_limits_and_are_measured_against_labels(
         packets += [tcp(0, scanner, 1, (4000, port), SYN) for port in range(attacking + answered)]
         packets += [tcp(0, 1, scanner, (port, 4000), SYN | ACK) for port in range(answered)]
         for peer in range(100, 100 + attacking):
-            packets += [tcp(5, peer, flooded, flags=SYN), ip(5, 100 + peer % 2, pinged), udp(5, peer, reflected, (123, 9))]
+            packets += [tcp(5, peer, flooded, flags=SYN), ip(5, 100 + peer % 2, pinged)]
+            packets += [udp(5, peer, reflected, (123, 9))]
         for peer in range(100, 100 + other):
             packets += [tcp(5, peer, flooded), tcp(5, peer, pinged), udp(5, reflected, peer, (9, 123))]
 
@@ -234,7 +255,7 @@ def test_detectors_fire_exactly_at_their_limits_and_are_measured_against_labels(
     assert [row[2:] for row in tuples(report("syn_flood_targets"))] == [(20, 15, 15, 15, 80), (22, 20, 16, 16, 80)]
     pings = [(30, 15, 15, 900, 2, 100), (32, 20, 16, 960, 2, 101)]
     assert [row[2:] for row in tuples(report("ping_flood_targets"))] == pings
-    assert tuples(report("udp_reflection_victims"), "victim", "service", "reflectors", "bytes") == [(40, "ntp", 15, 900)]
+    assert [row[1:6] for row in tuples(report("udp_reflection_victims"))] == [(40, "ntp", 15, 15, 900)]
 
     victims = [(20, START + 5, START + 5), (20, None, None), (21, None, START + 5), (22, START + 6, None)]
     labels = [(n, TRACE, None, None, host(to), None, *bounds, "syn_flood") for n, (to, *bounds) in enumerate(victims)]

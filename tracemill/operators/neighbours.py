@@ -55,7 +55,8 @@ def shared_weights(entries: DataFrame) -> DataFrame:
     entries = materialize(entries, "entries")
     norms = entries.groupBy("item").agg(F.sqrt(F.sum(F.pow("n", 2))).alias("norm"))
     shared = entries.join(entries.groupBy("dimension").count().where("count > 1"), "dimension", "left_semi")
-    return materialize(lookup_join(shared, norms, ["item"]).selectExpr("item", "dimension", "n / norm AS weight"), "weights")
+    weights = lookup_join(shared, norms, ["item"]).selectExpr("item", "dimension", "n / norm AS weight")
+    return materialize(weights, "weights")
 
 
 def candidates(weights: DataFrame, count: int) -> DataFrame:

@@ -58,12 +58,13 @@ def assess_detectors(packets: DataFrame, labels: DataFrame) -> DataFrame:
             F.count_distinct("trace_id", "label_id").alias("found_labels"),
         )
     )
+    per_attack = covering.groupBy("attack").agg(F.count_distinct("trace_id", "label_id").alias("labels"))
     counts = ["alarms", "matched_alarms", "labels", "found_labels"]
     return (
         text_frame(packets.sparkSession, detector=DETECTORS)
         .withColumn("attack", F.explode(F.lit(list(ATTACKS))))
         .join(alarms.groupBy("detector").agg(F.count("*").alias("alarms")), "detector", "left")
-        .join(covering.groupBy("attack").agg(F.count_distinct("trace_id", "label_id").alias("labels")), "attack", "left")
+        .join(per_attack, "attack", "left")
         .join(matches, ["detector", "attack"], "left")
         .fillna(0, counts)
         .selectExpr(

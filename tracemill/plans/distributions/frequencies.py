@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracemill.functions.aggregates import entropy_bits, normalised_entropy, total
 from tracemill.functions.tokens import number, tokens
 from tracemill.functions.traffic import flag_names
-from tracemill.operators.counts import blocked_value_counts, token_counts, value_counts
+from tracemill.operators.counts import blocked_value_counts, value_counts
 from tracemill.operators.ordering import top_rows, with_running_sums
 from tracemill.plans.features.vector import usage_counts
 from tracemill.schema import ADDRESS_FIELDS, MEASURED_FIELDS, PORT_FIELDS

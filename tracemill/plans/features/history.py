@@ -69,7 +69,7 @@ def import_history(old: OldWarehouse, warehouse: Warehouse) -> None:
         "the name is malformed": entries.where(trace_of_table().isNull()).selectExpr("table_name AS name"),
         "the table does not have the feature columns": text_frame(spark, name=misshapen),
         "the row fits no single trace": rows.join(owners, "key", "left_anti").withColumnRenamed("trace_date", "name"),
-        AMBIGUOUS: traces.join(rows, "key", "left_semi").join(owners, "key", "left_anti").selectExpr("trace_id AS name"),
+        AMBIGUOUS: traces.subtract(owners.select(traces.columns)).join(rows, "key", "left_semi").toDF("key", "name"),
     }
     set_aside = empty_frame(spark, _QUARANTINE_SCHEMA)
     for reason, items in rejected.items():
@@ -120,7 +120,8 @@ def _day_rows(spark: SparkSession, old: OldWarehouse) -> tuple[DataFrame, list[s
 
     def has_features(name: str) -> bool:
         try:
-            return spark.read.parquet(f"{old.folder}/{name}").schema.simpleString().lower() == FEATURE_SCHEMA.simpleString()
+            schema = spark.read.parquet(f"{old.folder}/{name}").schema
+            return schema.simpleString().lower() == FEATURE_SCHEMA.simpleString()
         except JOB_FAILURES:
             return False
 

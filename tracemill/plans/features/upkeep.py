@@ -99,7 +99,8 @@ def refresh_stale(loads: DataFrame, warehouse: Warehouse, batch_size: int = BATC
     ledger, stored = warehouse.feature_ledger, warehouse.packets.trace_ids().withColumn("stored", F.lit(True))
     stale = materialize(find_stale(loads, ledger.read()).join(stored, "trace_id", "left"), "stale")
     for trace_ids in in_batches(stale.select("trace_id"), batch_size):
-        batch = stale.where(F.col("trace_id").isin(trace_ids)).selectExpr("trace_id", "string(loaded_at)", "stored").collect()
+        chosen = stale.where(F.col("trace_id").isin(trace_ids))
+        batch = chosen.selectExpr("trace_id", "string(loaded_at)", "stored").collect()
         failures = {trace.trace_id: "the trace has no packets" for trace in batch if not trace.stored}
         failures |= refresh_features([trace.trace_id for trace in batch if trace.stored], warehouse)
         ledger.record(trace_ids, failures, not_before={trace.trace_id: trace.loaded_at for trace in batch})

@@ -36,10 +36,10 @@ def account_for_delivery(
     it come whether it is ``listed``, its ``lines``, ``ragged_lines`` and ``stored_rows``, and the ``reason`` it failed.
     """
     spark, files, run, failed = warehouse.spark, files_in(warehouse.spark, folder), uuid4().hex, 0
-    listed = listing.where(folder_name() == TEXT_FOLDER).select(file_name().alias("trace_id"), F.lit(True).alias("listed"))
+    listed = listing.where(folder_name() == TEXT_FOLDER).select(file_name().alias("trace_id")).distinct()
     stored = warehouse.packets.trace_ids().withColumn("stored", F.lit(True))
-    names = listed.distinct().join(text_frame(spark, trace_id=files), "trace_id", "full").join(stored, "trace_id", "left")
-    names = materialize(names.fillna(False), "names")
+    names = listed.withColumn("listed", F.lit(True)).join(text_frame(spark, trace_id=files), "trace_id", "full")
+    names = materialize(names.join(stored, "trace_id", "left").fillna(False), "names")
 
     for trace_ids in in_batches(names.select("trace_id"), batch_size):
         batch = names.where(F.col("trace_id").isin(trace_ids)).collect()
@@ -53,7 +53,7 @@ def account_for_delivery(
         stamp = {"run": F.lit(run), "recorded_at": utc_now()}
         warehouse.deliveries.append(small_frame(spark, rows, _OUTCOME).withColumns(stamp).coalesce(1))
 
-    sizes = warehouse.packets.read().groupBy(F.col("trace_id").alias("file_name")).agg(F.count("*").alias("stored_rows"))
+    sizes = warehouse.packets.read().groupBy("trace_id").count().toDF("file_name", "stored_rows")
     recorded = warehouse.deliveries.read().where(F.col("run") == run).join(sizes, "file_name", "left")
     columns = ["file_name", "listed", "outcome", "lines", "ragged_lines", "stored_rows", "reason"]
     return DeliveryAccount(recorded.fillna(0, "stored_rows").select(columns), failed)

@@ -129,7 +129,7 @@ def validate_files(folder: str, quarantine: Quarantine, batch_size: int = BATCH_
 
 
 def store_files(folder: str, files: Mapping[str, FileInfo], warehouse: Warehouse) -> list[str]:
-    """Store the good lines of a batch of `files`, quarantine the others and record it. Returns those with good lines."""
+    """Store the good lines of some `files`, quarantine the others and record it. Returns those with good lines."""
     stored = set()
 
     def store(ids: Sequence[str]) -> None:

@@ -64,7 +64,8 @@ class AddressSummaries:
     def report(self) -> DataFrame:
         """The `estimates`, and for days the ``overlap`` of their senders with those of the captured day before."""
         days = with_position(self.senders_by_day(), [], "trace_date")
-        pairs = days.withColumnRenamed("sketch", "b").join(days.selectExpr("sketch a", "position + 1 position"), "position")
+        earlier = days.selectExpr("sketch AS a", "position + 1 AS position")
+        pairs = days.withColumnRenamed("sketch", "b").join(earlier, "position")
         overlaps = _with_overlap(pairs).selectExpr("'day' AS level", "trace_date AS period", "overlap")
         return (
             self.estimates()
@@ -91,7 +92,8 @@ def _sketch_traces(packets: DataFrame) -> DataFrame:
     layers = F.arrays_zip(*(F.coalesce(tokens(F.col(field)), F.array()).alias(field) for field in ADDRESS_FIELDS))
     split = packets.select("trace_id", F.posexplode_outer(layers).alias("layer", "tokens"))
     # A sketch ignores empty text, but the empty token counts here, so every token gets a prefix.
-    texts = (F.hll_sketch_agg(F.concat(F.lit("#"), f"tokens.{field}"), HLL_BITS).alias(field) for field in ADDRESS_FIELDS)
+    items = {field: F.concat(F.lit("#"), f"tokens.{field}") for field in ADDRESS_FIELDS}
+    texts = (F.hll_sketch_agg(item, HLL_BITS).alias(field) for field, item in items.items())
     source = F.when(F.col("layer") == 0, address(F.col("tokens.ip_src")))
     senders = F.theta_sketch_agg("source", THETA_BITS).alias("senders")
     return split.withColumn("source", read_once(source)).groupBy("trace_id").agg(*texts, senders)

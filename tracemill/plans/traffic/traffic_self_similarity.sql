@@ -17,7 +17,7 @@ energies AS (
     FROM (SELECT *, 100 * (so_far - packets) > total AND 100 * so_far < 99 * total AS inside FROM placed)
     GROUP BY trace_id, octave
 )
-SELECT trace_id, max(packets)::BIGINT AS packets, arg_min(dispersion, octave) AS fine_dispersion,
-    arg_max(dispersion, octave) AS coarse_dispersion,
+SELECT trace_id, max(packets)::BIGINT AS packets, arg_min_null(dispersion, octave) AS fine_dispersion,
+    arg_max_null(dispersion, octave) AS coarse_dispersion,
     if(count(*) FILTER (dispersion > 0) > 1, (1 + regr_slope(log2(nullif(dispersion, 0)), octave)) / 2, NULL) AS hurst
 FROM energies GROUP BY trace_id

@@ -63,7 +63,8 @@ class Ledger(Table):
 
     def finished(self) -> DataFrame:
         """Each ``trace_id`` that has an ok entry, and the time of its latest as ``finished_at``."""
-        successes = self.entries().where((F.col("outcome") == OK) & ~F.col("delivery").eqNullSafe(IMPORTED_WITHOUT_DATA))
+        vouches = (F.col("outcome") == OK) & ~F.col("delivery").eqNullSafe(IMPORTED_WITHOUT_DATA)
+        successes = self.entries().where(vouches)
         return successes.groupBy("trace_id").agg(F.max("processed_at").alias("finished_at"))
 
     def pending(self, traces: DataFrame, upstream: "Ledger | None" = None) -> DataFrame:

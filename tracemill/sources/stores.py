@@ -117,8 +117,9 @@ class FeatureStore:
 
     def upsert(self, vectors: DataFrame) -> None:
         """Make `vectors` the rows of their traces. Features that the schema has gained and they lack are null."""
-        gained = [column for column in self.feature_schema if column.name not in FEATURE_SCHEMA.names]
-        nulls = {column.name: F.lit(None).cast(column.dataType) for column in gained if column.name not in vectors.columns}
+        given = {*FEATURE_SCHEMA.names, *vectors.columns}
+        lacking = (column for column in self.feature_schema if column.name not in given)
+        nulls = {column.name: F.lit(None).cast(column.dataType) for column in lacking}
         self.table().replace_small(vectors.withColumns({"trace_date": trace_date(), **nulls}))
 
     def read(self) -> DataFrame:

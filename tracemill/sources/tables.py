@@ -92,7 +92,7 @@ class Table:
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace.")
         if any(name[0] not in "_." and "=" not in name for name in filesystem.child_names(self.spark, self.path)):
-            raise ValueError(f"{self.path} is not partitioned, and sections would hide its rows. Copy it to a new store.")
+            raise ValueError(f"{self.path} is not partitioned, and sections would hide its rows.")
         rows = rows.selectExpr(*self.schema.names)
         if not clustered:
             rows = rows.hint("rebalance", *self.partition_by)

@@ -53,7 +53,7 @@ def score_minutes(signals: DataFrame, half_life: int = HALF_LIFE) -> DataFrame:
 
 
 def _with_past(before: Row | None, signals: DataFrame, half_life: int) -> DataFrame:
-    """Add the decayed `_TERMS` of the ``past``, their ``sums`` with the minute itself, and the minutes ``seen`` by then."""
+    """Add the decayed `_TERMS` of the ``past``, their ``sums`` with the minute itself, and the minutes ``seen``."""
     length, terms = half_life * _HALF_LIVES_PER_BLOCK, [f"term_{index}" for index in range(len(_TERMS))]
     values = {name: F.expr(" * ".join(["1d", *(SIGNALS[i] for i in term)])) for name, term in zip(terms, _TERMS)}
     minutes = with_position(signals, [], *MINUTE_KEY).withColumns(values)

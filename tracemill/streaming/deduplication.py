@@ -28,7 +28,8 @@ def store_distinct_packets(feed: DataFrame, folder: str, interval: str | None =
     schema = StructType([*PACKET_SCHEMA]).add("stretch", "string").add("row_hash", "long").add("batch_id", "long")
     stored = Table(feed.sparkSession, path, schema, ["trace_id", "batch_id"])
     # Eight digits of a ten-digit time make stretches of 100 seconds.
-    tags = {"stretch": F.coalesce(F.left("time_epoch", F.lit(8)), F.lit("")), "row_hash": F.xxhash64(*PACKET_SCHEMA.names)}
+    stretch = F.coalesce(F.left("time_epoch", F.lit(8)), F.lit(""))
+    tags = {"stretch": stretch, "row_hash": F.xxhash64(*PACKET_SCHEMA.names)}
 
     def add_unseen(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):

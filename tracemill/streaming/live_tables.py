@@ -39,7 +39,13 @@ class TraceSummary:
     """
 
     def __init__(
-        self, stream: DataFrame, folder: str, keys: Sequence[str], summarise: Transform, fold: Transform, finish: Transform
+        self,
+        stream: DataFrame,
+        folder: str,
+        keys: Sequence[str],
+        summarise: Transform,
+        fold: Transform,
+        finish: Transform,
     ):
         spark = stream.sparkSession
         part = summarise(empty_frame(spark, stream.schema))
