@@ -12,7 +12,7 @@ import pytest
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose
 from tracemill.llm.arrays import bounds_of
-from tracemill.llm.block_max import Queries, Searcher, Shard, postings_of
+from tracemill.llm.block_max import Bm25, Queries, Searcher, Shard, postings_of
 from tracemill.llm.search import build_index, search
 
 QUERY = "query_id long, text string"
@@ -58,7 +58,7 @@ def test_pruning_spares_most_documents_and_loses_none():
     frequencies = shard.frequencies
     idf, codes = np.log1p((2000 - frequencies + 0.5) / (frequencies + 0.5)), np.searchsorted(shard.terms, asked.terms)
     weighted = Queries(np.arange(20), bounds_of(asked.n_terms), codes, shard.terms, idf)
-    searcher = Searcher(weighted, 10, 1.2, 0.75, shard.lengths.mean())
+    searcher = Searcher(weighted, 10, Bm25(1.2, 0.75, shard.lengths.mean()))
     searcher.search(shard)
 
     assert searcher.doc_ids.ravel().tolist() == [doc_id for _, _, doc_id, _ in brute_force(docs, queries, 10)]

@@ -81,49 +81,74 @@ class Queries(NamedTuple):
     idf: np.ndarray
 
 
+class Bm25(NamedTuple):
+    k1: float
+    b: float
+    mean_length: float
+
+    def saturations(self, shard: Shard) -> np.ndarray:
+        """What each posting adds to a score per unit of its term's idf."""
+        norms = self.k1 * (1 - self.b + self.b * shard.lengths / self.mean_length)
+        return shard.counts * (self.k1 + 1) / (shard.counts + norms[shard.documents])
+
+
+class ScoredLists:
+    """A shard's lists for the vocabulary of some queries, with each posting's score and the long lists' maxima."""
+
+    def __init__(self, shard: Shard, queries: Queries, bm25: Bm25):
+        places = np.searchsorted(shard.terms, queries.vocabulary)
+        found = np.append(shard.terms, 0)[places] == queries.vocabulary
+        starts, lengths = bounds_of(shard.frequencies)[places], np.append(shard.frequencies, 0)[places] * found
+        self._shard, self._scores = shard, bm25.saturations(shard)
+        self._scores[ranges(starts, lengths)] *= np.repeat(queries.idf, lengths)
+
+        blocks = -(-len(shard.doc_ids) // BLOCK)
+        is_long = lengths > blocks
+        self._starts, self._short_lengths = starts, np.where(is_long, 0, lengths)
+        self._columns = np.where(is_long, np.cumsum(is_long) - 1, -1)
+        self.long_lists = np.zeros((blocks * BLOCK, is_long.sum()))
+        for column, own in enumerate(map(slice, starts[is_long], (starts + lengths)[is_long])):
+            self.long_lists[shard.documents[own], column] = self._scores[own]
+        self.block_maxima = self.long_lists.reshape(blocks, BLOCK, is_long.sum()).max(axis=1).T.copy()
+        self.list_maxima = self.block_maxima.max(axis=1)
+
+    def short_scores(self, codes: np.ndarray) -> np.ndarray:
+        """Every document's score from the short lists among the terms with these `codes`."""
+        postings = ranges(self._starts[codes], self._short_lengths[codes])
+        return np.bincount(self._shard.documents[postings], self._scores[postings], len(self._shard.doc_ids))
+
+    def long_columns(self, codes: np.ndarray) -> np.ndarray:
+        columns = self._columns[codes]
+        return columns[columns >= 0]
+
+
 class Searcher:
     """The best `k` documents of each query in the shards seen so far. Unused places score 0."""
 
-    def __init__(self, queries: Queries, k: int, k1: float, b: float, mean_length: float):
-        self.queries, self.k, self.k1, self.b, self.mean_length = queries, k, k1, b, mean_length
+    def __init__(self, queries: Queries, k: int, bm25: Bm25):
+        self.queries, self.k, self.bm25 = queries, k, bm25
         self.doc_ids = np.zeros((len(queries.ids), k), np.int64)
         self.scores = np.zeros((len(queries.ids), k))
         self.fully_scored = 0
 
     def search(self, shard: Shard) -> None:
-        queries, size = self.queries, -(-len(shard.doc_ids) // BLOCK) * BLOCK
-        norms = self.k1 * (1 - self.b + self.b * shard.lengths / self.mean_length)
-        impacts = shard.counts * (self.k1 + 1) / (shard.counts + norms[shard.documents])
-
-        places = np.searchsorted(shard.terms, queries.vocabulary)
-        found = np.append(shard.terms, 0)[places] == queries.vocabulary
-        starts, lengths = bounds_of(shard.frequencies)[places], np.append(shard.frequencies, 0)[places] * found
-        impacts[ranges(starts, lengths)] *= np.repeat(queries.idf, lengths)
-
-        long_terms = np.flatnonzero(lengths > size // BLOCK)
-        long_lists = np.zeros((size, len(long_terms)))
-        for column, (start, length) in enumerate(zip(starts[long_terms], lengths[long_terms])):
-            long_lists[shard.documents[start : start + length], column] = impacts[start : start + length]
-        block_maxima = long_lists.reshape(size // BLOCK, BLOCK, len(long_terms)).max(axis=1).T.copy()
-        list_maxima = block_maxima.max(axis=1)
-        columns = np.full(len(lengths), -1)
-        columns[long_terms], lengths[long_terms] = np.arange(len(long_terms)), 0
-
-        for query, (first, last) in enumerate(zip(queries.bounds, queries.bounds[1:])):
-            codes = queries.codes[first:last]
-            leading, trailing = ranges(starts[codes], lengths[codes]), columns[codes]
-            trailing = trailing[trailing >= 0]
-            known = np.bincount(shard.documents[leading], impacts[leading], len(shard.doc_ids))
-            pivots = np.flatnonzero(known > self._floor(query) - list_maxima[trailing].sum())
-            bounds = known[pivots] + block_maxima[trailing].sum(axis=0)[pivots // BLOCK]
-            batch = 4 * self.k
-            while len(pivots := pivots[hopeful := bounds > self._floor(query)]):
-                # The documents that lead in the short lists are the likeliest to raise the threshold.
-                order = np.argpartition(-known[pivots], min(batch, len(pivots) - 1))
-                chosen, pivots, bounds = pivots[order[:batch]], pivots[order[batch:]], bounds[hopeful][order[batch:]]
-                scores = known[chosen] + long_lists[chosen[:, None], trailing].sum(axis=1)
-                self._admit(query, shard.doc_ids[chosen], scores.round(DECIMALS))
-                batch *= 8
+        lists = ScoredLists(shard, self.queries, self.bm25)
+        for query, codes in enumerate(np.split(self.queries.codes, self.queries.bounds[1:-1])):
+            self._search_lists(query, codes, lists, shard.doc_ids)
+
+    def _search_lists(self, query: int, codes: np.ndarray, lists: ScoredLists, doc_ids: np.ndarray) -> None:
+        known, trailing = lists.short_scores(codes), lists.long_columns(codes)
+        pivots = np.flatnonzero(known > self._floor(query) - lists.list_maxima[trailing].sum())
+        bounds = known[pivots] + lists.block_maxima[trailing].sum(axis=0)[pivots // BLOCK]
+        batch = 4 * self.k
+        while (hopeful := bounds > self._floor(query)).any():
+            pivots, bounds = pivots[hopeful], bounds[hopeful]
+            # The documents that lead in the short lists are the likeliest to raise the threshold.
+            order = np.argpartition(-known[pivots], min(batch, len(pivots) - 1))
+            chosen, later = pivots[order[:batch]], order[batch:]
+            scores = known[chosen] + lists.long_lists[chosen[:, None], trailing].sum(axis=1)
+            self._admit(query, doc_ids[chosen], scores.round(DECIMALS))
+            pivots, bounds, batch = pivots[later], bounds[later], 8 * batch
 
     def _floor(self, query: int) -> float:
         """What a bound must exceed. A document that only ties with the k-th best may still win by its id."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracemill.llm.arrays import bounds_of, flat_lists, list_array
-from tracemill.llm.block_max import Queries, Searcher, Shard, postings_of
+from tracemill.llm.block_max import Bm25, Queries, Searcher, Shard, postings_of
 from tracemill.llm.tasks import Columns, map_partitions, text_slices, with_computed
 from tracemill.operators.ordering import in_blocks, top_rows, with_running_sums
 from tracemill.sources.scratch import materialize, scratch_folder
@@ -88,8 +88,8 @@ def search(
     batches = _batched(queries, batch_terms)
     matches = Table(spark, scratch_folder(spark, "matches"), StructType.fromDDL(_MATCH))
     for batch in batches.sections() if index.n_words else []:
-        searcher = Searcher(_weighted(batches.read([batch]), index), k, k1, b, index.n_words / index.n_documents)
-        _search_shards(index, searcher, matches)
+        bm25 = Bm25(k1, b, index.n_words / index.n_documents)
+        _search_shards(index, _weighted(batches.read([batch]), index), k, bm25, matches)
     best = top_rows(matches.read(), ["query_id"], k, F.desc("score"), "doc_id")
     return best.select("query_id", F.col("position").alias("rank"), "doc_id", "score")
 
@@ -128,13 +128,13 @@ def _weighted(batch: DataFrame, index: SearchIndex) -> Queries:
     return Queries(rows["query_id"].to_numpy(), bounds, codes.astype(np.int32), vocabulary, idf)
 
 
-def _search_shards(index: SearchIndex, blank: Searcher, matches: Table) -> None:
+def _search_shards(index: SearchIndex, queries: Queries, k: int, bm25: Bm25, matches: Table) -> None:
+    """Add to `matches` the best documents that each task finds in its shards."""
     context = matches.spark.sparkContext
-    shared = context.broadcast(blank.queries)
-    settings = blank.k, blank.k1, blank.b, blank.mean_length
+    shared = context.broadcast(queries)
 
     def best_of_partition(batches: Iterator[Columns]) -> Iterator[tuple]:
-        searcher = Searcher(shared.value, *settings)
+        searcher = Searcher(shared.value, k, bm25)
         for columns in batches:
             for row in zip(*columns):
                 searcher.search(Shard(*(cell.values.to_numpy() for cell in row)))
