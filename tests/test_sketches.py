@@ -59,7 +59,8 @@ def test_distinct_addresses_come_from_small_sketches(spark, truth, folder, tmp_p
             for period, exact in truth.groupby(level)[side].nunique().items():
                 assert found[level, period, field] == pytest.approx(exact, rel=0.05, abs=2)
     assert (found["trace", ODD_TRACE, "ip_src"], found["month", ODD_TRACE[:6], "ip_dst"]) == (3, 0)
-    assert spark.read.parquet(f"{tmp_path}/kept").where("length(sketch) > 17000").isEmpty()
+    stored = spark.read.parquet(f"{tmp_path}/kept")
+    assert stored.where("length(ip_src) > 17000 OR length(ip_dst) > 17000").isEmpty()
 
 
 def test_heavy_hitters_miss_none_and_name_no_light_address(spark, truth, folder):
