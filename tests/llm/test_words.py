@@ -38,7 +38,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
 
 
 def test_a_full_cache_changes_no_ids(monkeypatch):
-    monkeypatch.setattr(subwords, "MOST_CACHED_WORDS", 10)
+    monkeypatch.setattr(subwords, "MOST_CACHED_BYTES", 300)
     for text in [*filter(None, ODD_TEXTS), prose(1, 500), prose(2, 500), "x" * 5000]:
         assert byte_bpe_lists([text]) == [TOKENIZER.encode(text, add_special_tokens=False).ids]
 

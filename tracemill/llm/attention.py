@@ -138,7 +138,7 @@ class Network:
         weights, stride = self.weights, self.architecture.stride
         embedded = weights.embedding.take(windows.inputs, axis=0)
         tokens = embedded[:, stride:].reshape(-1, self.architecture.width)
-        queries, keys = (tokens @ weights.query).reshape(len(embedded), stride, -1), embedded.mT
+        queries, keys = (tokens @ weights.query).reshape(len(embedded), stride, -1), embedded.mT.copy()
         attention = _exponentials(queries @ keys)
         attention *= np.exp(weights.distance_bias[0, self._distances]) * self._causal
         attention[windows.opens, :, :stride] = 0

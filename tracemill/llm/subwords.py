@@ -7,24 +7,24 @@ import os
 import string
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tracemill.llm.arrays import bounds_of, flat_strings, ranges, string_array
+from tracemill.llm.arrays import flat_strings, string_array
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
-# Together these keep a cache under about 100 MB.
-MOST_CACHED_WORDS = 500_000
-LONGEST_CACHED_WORD = 32
+# Room for about 800,000 words.
+MOST_CACHED_BYTES = 32 << 20
 
+_IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 8192
 
 # Kinds of bytes. From `_OTHER_SCRIPT` on they start a character that is not white space: that kind has all UTF-8 lead
@@ -43,35 +43,36 @@ def read_tokenizer(path: str | None, default_name: str) -> bytes:
 
 
 class WordEncoder:
-    """Remembers the ids that `encode` gives for each word."""
+    """Remembers the ids that `encode` gives for each word. When full, it forgets the words it has needed least."""
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._words, self._spellings = pa.array([], pa.string()), pa.array([], _IDS)
+        self._needed = np.zeros(0, np.int32)
 
     def ids(self, vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts given as `codes` into a `vocabulary`, and the texts' `bounds` in those ids."""
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[first : first + _WORDS_PER_CALL]
-            for index, ids in zip(indices, self._learn([words[index] for index in indices])):
-                packed[index] = ids
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        picks = ranges(bounds_of(lengths)[codes], lengths[codes])
-        return np.frombuffer(b"".join(packed), np.int32)[picks], bounds_of(lengths[codes])[bounds]
-
-    def _learn(self, words: list[str]) -> list[bytes]:
-        encoded = self._encode(words)
-        data = np.fromiter(chain.from_iterable(encoded), np.int32).tobytes()
-        cuts = (4 * bounds_of(list(map(len, encoded)))).tolist()
-        packed = [data[start:stop] for start, stop in zip(cuts, cuts[1:])]
-        if len(self._known) >= MOST_CACHED_WORDS:
-            # Common words were met early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), MOST_CACHED_WORDS * 2 // 3))
-        self._known.update(pair for pair in zip(words, packed) if len(pair[0]) <= LONGEST_CACHED_WORD)
-        return packed
+        """The ids of texts given as `codes` into a `vocabulary` of distinct words, and the texts' `bounds` in them."""
+        vocabulary = vocabulary.cast(pa.string())
+        asked_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(asked_as >= 0), np.full(len(vocabulary), -1)
+        places[asked_as[known]] = known
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+        self._needed[known] += 1
+        self._learn(vocabulary.take(missing))
+        spelled = self._spellings.take(places).take(codes)
+        while self._words.nbytes + self._spellings.nbytes > MOST_CACHED_BYTES:
+            kept = np.sort(np.argsort(self._needed, kind="stable")[len(self._needed) // 4 + 1 :])
+            self._words, self._spellings = self._words.take(kept), self._spellings.take(kept)
+            self._needed = self._needed[kept]
+        return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[bounds].astype(np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        calls = (listed[first : first + _WORDS_PER_CALL] for first in range(0, len(listed), _WORDS_PER_CALL))
+        spellings = pa.concat_arrays([self._spellings, *(pa.array(self._encode(some), _IDS) for some in calls)])
+        self._words, self._spellings = pa.concat_arrays([self._words, words]), spellings
+        self._needed = np.pad(self._needed, (0, len(words)))
 
 
 def byte_bpe_ids(definition: bytes, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
