@@ -150,7 +150,8 @@ def _locate(texts: pa.Array, sentences: Sentences, scores: np.ndarray, threshold
 def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_chars: int) -> DataFrame:
     by_hash = F.xxhash64("doc_id"), "doc_id"
     verdicts = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    chosen = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(*by_hash).limit(max_examples)
+    usable = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(docs, "doc_id", "left_semi")
+    chosen = usable.orderBy(*by_hash).limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = labelled.groupBy("doc_id", "toxic").agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
     examples = materialize(texts.withColumns({"draw": by_hash[0], "chars": F.length("text")}), "examples")
