@@ -1,6 +1,8 @@
 """From raw documents to a training stream: drop toxic ones, drop near duplicates, mix the sources, tokenise.
 
-Every stage takes the session, the documents that the stage before it kept, and the data folder.
+Every stage takes the session, the documents that the stage before it kept, and the data folder. Texts are taken
+whole, however long. All stages but the last pass every column through unchanged, whatever its name, and no rows give
+none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +17,12 @@ from tracemill.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learnt from the folder's ``labels`` rejects. Without labels all stay."""
-    return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    """Drop what a model learnt from the folder's labelled documents rejects.
+
+    Each row is judged by itself, and null and empty texts stay. Without toxic labels all rows stay.
+    """
+    model = train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,13 +31,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, each as often as the standard mix draws it. Those without words never are."""
+    """The documents in training order, each as often as the standard mix draws it.
+
+    Those without words never are. Null is a source like any other, and repeated rows are drawn each by itself.
+    """
     stream, _ = standard_mix(docs.selectExpr("doc_id", "source", "struct(*) AS document"), word_count("document.text"))
     return stream.select("document.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's SentencePiece ids under merge-dropout. A null or empty text has none."""
+    """Every row's SentencePiece ids under merge-dropout. A null or empty text has none; repeats get equal ids."""
     return encode_pieces(docs).select("doc_id", "source", "n_tokens", "lossless", "ids")
 
 
