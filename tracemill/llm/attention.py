@@ -17,13 +17,14 @@ from tracemill.llm.arrays import bounds_of, ranges
 # The input that stands before a text's first token. Those of subwords follow it.
 START = 0
 
-# Logits are clipped to this size, so that their exponentials need no shifting to stay finite.
-_LARGEST_LOGIT = 30
+# Logits are taken in bits, since powers of two are twice as fast, and clipped so that they need no shifting.
+_BITS = math.log2(math.e)
+_LARGEST_LOGIT = 30 * _BITS
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The numbers of distinct `inputs`, of embedding dimensions (`width`), `hidden` units and output `classes`."""
+    """The numbers of distinct `inputs`, embedding dimensions (an even `width`), `hidden` units and `classes`."""
 
     inputs: int = 1024
     width: int = 16
@@ -95,7 +96,7 @@ class Network:
         stride = architecture.stride
         self._distances = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         self._causal = self._distances >= 0
-        self._cells = np.arange(self.weights.embedding.size).reshape(self.weights.embedding.shape)
+        self._cells = np.arange(self.weights.embedding.size // 2).reshape(architecture.inputs, -1)
         self._gradient = np.zeros_like(parameters)
         self._gradients = architecture.named(self._gradient)
 
@@ -113,7 +114,7 @@ class Network:
         by_logit = seen.odds
         by_logit *= shares / by_logit.sum(axis=0)
         by_logit.ravel()[seen.targets] -= shares
-        by_hidden = weights.output.T @ by_logit
+        by_hidden = _product(weights.output.T, by_logit)
         by_hidden *= seen.hidden > 0
         gradients.output[:] = by_logit @ seen.hidden.T
         gradients.from_token[:], gradients.from_context[:] = by_hidden @ seen.tokens, by_hidden @ seen.contexts
@@ -124,14 +125,15 @@ class Network:
         by_score -= _row_sums(by_context * seen.contexts.reshape(by_context.shape))
         by_score *= seen.attention
         by_query = (by_score @ seen.embedded).reshape(seen.tokens.shape)
-        by_token = by_hidden.T @ weights.from_token + by_query @ weights.query.T
+        by_token = by_hidden.T @ weights.from_token + by_query @ weights.query.T.copy()
         by_embedded = seen.attention.mT @ by_context
         by_embedded += by_score.mT @ seen.queries
         by_embedded[:, stride:] += by_token.reshape(seen.queries.shape)
         gradients.query[:] = seen.tokens.T @ by_query
         gradients.distance_bias[0] = np.bincount(self._distances[self._causal], by_score.sum(axis=0)[self._causal])
         gradients.embedding[:] = 0
-        np.add.at(gradients.embedding.ravel(), self._cells.take(windows.inputs, axis=0).ravel(), by_embedded.ravel())
+        cells = self._cells.take(windows.inputs, axis=0).ravel()
+        np.add.at(_in_pairs(gradients.embedding), cells, _in_pairs(by_embedded))
         return flat
 
     def _forward(self, windows: Windows) -> SimpleNamespace:
@@ -139,16 +141,17 @@ class Network:
         embedded = weights.embedding.take(windows.inputs, axis=0)
         tokens = embedded[:, stride:].reshape(-1, self.architecture.width)
         queries, keys = (tokens @ weights.query).reshape(len(embedded), stride, -1), embedded.mT.copy()
-        attention = _exponentials(queries @ keys)
-        attention *= np.exp(weights.distance_bias[0, self._distances]) * self._causal
-        attention[windows.opens, :, :stride] = 0
-        attention /= _row_sums(attention)
+        attention = _powers_of_two(queries * _BITS @ keys)
+        attention *= np.exp(weights.distance_bias).take(self._distances) * self._causal
+        attention[windows.opens.nonzero()[0], :, :stride] = 0
+        attention *= 1 / _row_sums(attention)
         contexts = (attention @ embedded).reshape(tokens.shape)
 
         hidden = weights.from_token @ tokens.T
         hidden += weights.from_context @ contexts.T
         hidden += weights.hidden_bias
-        odds = _exponentials(weights.output @ hidden.clip(0, np.inf, out=hidden))
+        np.maximum(hidden, np.zeros(len(tokens), hidden.dtype), out=hidden)
+        odds = _powers_of_two(_product(weights.output * _BITS, hidden))
         targets = windows.targets.ravel().astype(np.int64) * len(tokens) + np.arange(len(tokens))
         return SimpleNamespace(
             embedded=embedded,
@@ -163,8 +166,23 @@ class Network:
         )
 
 
-def _exponentials(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _powers_of_two(logits: np.ndarray) -> np.ndarray:
+    if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
+        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
+    return np.exp2(logits, out=logits)
+
+
+def _product(matrix: np.ndarray, columns: np.ndarray, step: int = 512) -> np.ndarray:
+    """``matrix @ columns``, in pieces small enough for BLAS to multiply without copying them first."""
+    result = np.empty((len(matrix), columns.shape[1]), columns.dtype)
+    for first in range(0, columns.shape[1], step):
+        np.matmul(matrix, columns[:, first : first + step], out=result[:, first : first + step])
+    return result
+
+
+def _in_pairs(values: np.ndarray) -> np.ndarray:
+    """A flat view of floats as complex numbers, which halves the steps of adding them up one by one."""
+    return values.ravel().view(np.result_type(values, 1j))
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
