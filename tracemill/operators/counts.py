@@ -20,13 +20,18 @@ def cell_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) ->
 
 def token_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """``n`` and ``value`` for each group, ``field`` and distinct ``token``; null cells give a null token."""
-    return _count_tokens(_cells(rows, keys, fields), keys, fields)
+    split = _cells(rows, keys, fields).withColumn("token", F.explode_outer(tokens(F.col("cell"))))
+    return _with_value(_count(split, keys, fields, "token"))
 
 
 def spelling_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """``n`` for each group, ``field`` and spelling of a ``value``, for callers that add up counts anyway."""
-    counts = _count_tokens(_cells(rows, keys, fields).where(F.col("cell") != ""), keys, fields)
-    return counts.where(F.isnotnull("value")).select(*keys, "field", "value", "n")
+    """A few rows of ``n`` for each group, ``field`` and ``value``, for callers that add up counts anyway.
+
+    Whole cells are counted, and only the distinct ones are split.
+    """
+    cells = _count(_cells(rows, keys, fields).where(F.col("cell") != ""), keys, fields, "cell")
+    split = cells.withColumn("token", F.explode(tokens(F.col("cell"))))
+    return _with_value(split).where(F.isnotnull("value")).select(*keys, "field", "value", "n")
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
@@ -53,6 +58,5 @@ def _count(items: DataFrame, keys: Sequence[str], fields: Sequence[str], item: s
     return counts.select(*keys, F.lit(list(fields))[F.col("field_index")].alias("field"), item, "n")
 
 
-def _count_tokens(cells: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    counts = _count(cells.withColumn("token", F.explode_outer(tokens(F.col("cell")))), keys, fields, "token")
+def _with_value(counts: DataFrame) -> DataFrame:
     return counts.withColumn("value", read_once(field_value(F.col("field"), F.col("token"))))
