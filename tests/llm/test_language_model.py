@@ -6,12 +6,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose, words_of
 from tracemill.llm import word_counts
 from tracemill.llm.attention import START, Architecture, Network, Windows
-from tracemill.llm.language_model import score_texts, train_language_model
+from tracemill.llm.language_model import PRIOR_PAIRS, score_texts, train_language_model
 from tracemill.llm.queries import language_model_scores
 
 SMALL = Architecture(inputs=7, width=4, hidden=5, classes=6, stride=3)
@@ -65,6 +66,18 @@ def test_the_model_learns_what_only_an_earlier_word_tells(spark):
     assert np.bincount(model.class_of, np.exp(model.log_share)) == pytest.approx(1)
 
 
+def test_shares_within_a_class_follow_the_counted_pairs_and_add_up_to_one(spark):
+    texts = [*(prose(seed, 200) for seed in range(20)), *ODD_TEXTS]
+    model = train_language_model(frame(spark, enumerate(texts)), epochs=0)
+    spellings = SentencePieceProcessor(model_proto=model.tokenizer).encode(sum(map(words_of, texts), []))
+    pairs, every_id = Counter(pair for ids in spellings for pair in zip(ids, ids[1:])), np.arange(len(model.class_of))
+    for previous in {model.end_id, *(first for (first, _), _ in pairs.most_common(20))}:
+        weights = PRIOR_PAIRS * np.exp(model.log_share) + [pairs[previous, id_] for id_ in every_id.tolist()]
+        found = np.exp(model.log_within_classes(model.input_of[previous], every_id))
+        np.testing.assert_allclose(found, weights / np.bincount(model.class_of, weights)[model.class_of], rtol=1e-4)
+        assert np.bincount(model.class_of, found) == pytest.approx(1, rel=1e-4)
+
+
 def test_an_untrained_model_scores_odd_rows_each_by_itself(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(1, 50_000)]), (None, "ONE"), (3, "one")]
     model = train_language_model(frame(spark, []))
@@ -92,5 +105,5 @@ def test_unigram_scores_equal_a_plain_count_when_few_words_are_common(spark, mon
 def test_held_out_documents_are_predicted_as_well_as_the_others(spark, data_root):
     sums = language_model_scores(spark, f"{data_root}/sf0.01").toPandas().groupby("held_out").sum()
     seen, unseen = 10 ** (-sums.score / sums.n_subwords)
-    assert unseen < min(1.1 * seen, 130)
+    assert unseen < min(1.1 * seen, 85)
     assert sums.n_known[False] == sums.n_tokens[False] and sums.n_known[True] < sums.n_tokens[True]

@@ -2,8 +2,8 @@
 
 A text is its words, with A-Z in lower case, spelled in SentencePiece subwords, and an end token. A softmax over all
 subwords would cost a hundred times the rest of the network, so they are grouped in classes:
-``P(subword | context) = P(class | context) * P(subword | class)``. The network gives the first factor, and counts over
-all training text the second.
+``P(subword | context) = P(class | context) * P(subword | class, previous subword)``. The network gives the first
+factor, and counts over all training text the second.
 
 Training reads every training token once per epoch. In each phase every task trains a copy of the network on its
 documents, and Spark averages the copies (local SGD).
@@ -25,6 +25,7 @@ from tracemill.llm.subwords import SENTENCEPIECE_FILE, read_tokenizer, sentencep
 from tracemill.llm.tasks import Columns, map_partitions, text_slices, with_computed
 from tracemill.llm.word_counts import WordCounts, count_words
 from tracemill.llm.words import split_words
+from tracemill.sources.scratch import materialize
 
 # Each phase of an epoch as (from, to) in sixteenths of the documents, and its learning rate. Copies that start from
 # random weights drift apart quickly, so the first phases are short.
@@ -33,19 +34,28 @@ PHASES = (((0, 1), 0.03), ((1, 5), 0.02), ((5, 16), 0.01))
 # Added to every subword's count, so that one which training never saw is not impossible.
 SMOOTHING = 0.01
 
+# After any subword, the usual shares within a class weigh as much as this many of the pairs that training saw.
+PRIOR_PAIRS = 5.0
+
 _TRAINING_WINDOWS = 128
 _SCORING_WINDOWS = 128
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `tokenizer`; each subword's input, class and log-probability within its class; and the network."""
+    """The `tokenizer`; each subword's input, class and usual share of its class; and the network.
+
+    `log_lift` scales a share by the inputs of the previous subword and its own. `log_total`, by previous input and
+    class, is what the scaled shares add up to.
+    """
 
     tokenizer: bytes
     end_id: int
     input_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
+    log_lift: np.ndarray
+    log_total: np.ndarray
     architecture: Architecture
     parameters: np.ndarray
 
@@ -56,6 +66,12 @@ class LanguageModel:
         ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
         return Windows.over(self.input_of[ids], self.class_of[ids], bounds, self.architecture.stride), ids, bounds
 
+    def log_within_classes(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The log-probability of each of the `ids` within its class, after the input `previous`."""
+        lifts = self.log_lift.take(previous * self.architecture.inputs + self.input_of.take(ids))
+        lifts -= self.log_total.take(previous * self.architecture.classes + self.class_of.take(ids))
+        return self.log_share.take(ids) + lifts
+
 
 def train_language_model(
     docs: DataFrame,
@@ -72,12 +88,15 @@ def train_language_model(
     """
     tokenizer = read_tokenizer(model_path, SENTENCEPIECE_FILE)
     processor = SentencePieceProcessor(model_proto=tokenizer)
-    uses = _subword_counts(counts or count_words(docs), tokenizer, len(processor), processor.eos_id()) + SMOOTHING
-    opens_word = np.array([processor.id_to_piece(id_).startswith("▁") for id_ in range(len(processor))])
-    class_of = _classes(uses, opens_word, processor.eos_id(), architecture.classes)
-    log_share = np.log(uses / np.bincount(class_of, uses)[class_of])
-    inputs, parameters = _inputs(uses, architecture.inputs), architecture.initial_parameters(seed)
-    model = LanguageModel(tokenizer, processor.eos_id(), inputs, class_of, log_share, architecture, parameters)
+    size, end_id = len(processor), processor.eos_id()
+    pairs = _subword_pairs(counts or count_words(docs), tokenizer, size, end_id)
+    uses = _added_up(pairs.selectExpr("subword AS slot", "n AS value"), size) + SMOOTHING
+    opens_word = np.array([processor.id_to_piece(id_).startswith("▁") for id_ in range(size)])
+    input_of = _inputs(uses, opens_word, architecture.inputs)
+    class_of = _classes(uses, opens_word, end_id, architecture.classes)
+    shares = _shares(pairs.where(F.col("previous") != end_id), uses, input_of, class_of, architecture)
+    parameters = architecture.initial_parameters(seed)
+    model = LanguageModel(tokenizer, end_id, input_of, class_of, *shares, architecture, parameters)
     for epoch in range(epochs):
         sixteenth = F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(16))
         for (first, last), rate in PHASES:
@@ -97,30 +116,53 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         windows, ids, bounds = model.windows(texts)
         batches = (slice(first, first + _SCORING_WINDOWS) for first in range(0, len(windows.opens), _SCORING_WINDOWS))
         of_classes = np.concatenate([network.log_probabilities(windows.take(batch)) for batch in batches])
-        totals, lengths = np.add.reduceat(of_classes + model.log_share[ids], bounds[:-1]), np.diff(bounds)
+        within = model.log_within_classes(windows.inputs[:, model.architecture.stride :][windows.real], ids)
+        totals, lengths = np.add.reduceat(of_classes + within, bounds[:-1]), np.diff(bounds)
         return totals / np.log(10), lengths, np.exp(-totals / lengths)
 
     return with_computed(docs, ["text"], score, "score double, n_subwords long, perplexity double")
 
 
-def _subword_counts(counts: WordCounts, tokenizer: bytes, size: int, end_id: int) -> np.ndarray:
-    """How often each subword occurs, from spelling each distinct word once. Only the end has no spelling."""
+def _subword_pairs(counts: WordCounts, tokenizer: bytes, size: int, end_id: int) -> DataFrame:
+    """The times ``n`` that each ``subword`` follows a ``previous`` one, from spelling each distinct word once.
+
+    The end stands in as the previous subword at the start of a word, and is the only token without a spelling.
+    """
 
     def tally(batches: Iterator[Columns]) -> Iterator[tuple]:
-        uses = np.zeros(size)
         for words, n in batches:
             ids, bounds = sentencepiece_encoder(tokenizer).ids(words, np.arange(len(words)), np.arange(len(words) + 1))
-            uses += np.bincount(ids, n.to_numpy()[owners_of(bounds)], size)
-            uses[end_id] += n.to_numpy()[np.diff(bounds) == 0].sum()
-        yield np.flatnonzero(uses), uses[uses > 0]
+            times, spelled, previous = n.to_numpy(), np.diff(bounds) > 0, np.roll(ids, 1).astype(np.int64)
+            previous[bounds[:-1][spelled]] = end_id
+            pairs, which = np.unique(previous * size + ids, return_inverse=True)
+            yield *np.divmod(pairs, size), np.bincount(which, times[owners_of(bounds)])
+            yield [end_id], [end_id], [float(times[~spelled].sum())]
+
+    tallies = map_partitions(counts.table, tally, "previous int, subword int, n double")
+    return materialize(tallies.groupBy("previous", "subword").agg(F.sum("n").alias("n")), "pairs")
+
+
+def _shares(
+    pairs: DataFrame, uses: np.ndarray, input_of: np.ndarray, class_of: np.ndarray, architecture: Architecture
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A model's `log_share`, `log_lift` and `log_total`. Pairs are gathered by input, which bounds their number."""
+    inputs = architecture.inputs
+
+    def by_inputs(batches: Iterator[Columns]) -> Iterator[tuple]:
+        for previous, subword, n in batches:
+            yield input_of[previous.to_numpy()] * inputs + input_of[subword.to_numpy()], n
 
-    return _added_up(map_partitions(counts.table, tally, "slot int, value double"), size)
+    follows = _added_up(map_partitions(pairs, by_inputs, "slot int, value double"), inputs**2).reshape(inputs, inputs)
+    shares, masses = uses / np.bincount(class_of, uses)[class_of], np.full((inputs, architecture.classes), 1e-30)
+    np.add.at(masses, (input_of, class_of), shares)
+    lifts = PRIOR_PAIRS + follows / masses.sum(axis=1)
+    return np.log(shares), np.log(lifts).astype(np.float32), np.log(lifts @ masses).astype(np.float32)
 
 
-def _inputs(uses: np.ndarray, size: int) -> np.ndarray:
-    """Common subwords get an input each, and the others share the last quarter of the inputs."""
+def _inputs(uses: np.ndarray, opens_word: np.ndarray, size: int) -> np.ndarray:
+    """Common subwords get an input each. The others share the last quarter, those that open a word among themselves."""
     ranks, shared = np.argsort(np.argsort(-uses, kind="stable")) + START + 1, size // 4
-    return np.where(ranks < size - shared, ranks, size - shared + ranks % shared).astype(np.int32)
+    return np.where(ranks < size - shared, ranks, size - shared + (2 * ranks + opens_word) % shared).astype(np.int32)
 
 
 def _classes(uses: np.ndarray, opens_word: np.ndarray, end_id: int, size: int) -> np.ndarray:
