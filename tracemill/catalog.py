@@ -33,6 +33,7 @@ from tracemill.plans.features.upkeep import backfill_new_features, refresh_redel
 from tracemill.plans.graph.hosts import hops_from_attackers, host_components, host_rank
 from tracemill.plans.ingest.archive import archive_reconciliation, discover_new_traces, ledger_status
 from tracemill.plans.ingest.daily_counts import merge_daily_value_counts
+from tracemill.plans.ingest.retention import archive_old_traces
 from tracemill.plans.learning.flows import classify_flows
 from tracemill.plans.learning.forecast import forecast_minute_packets
 from tracemill.plans.learning.hosts import cluster_hosts
@@ -61,6 +62,7 @@ REPORTS = {
         merge_daily_value_counts,
         discover_new_traces,
         ledger_status,
+        archive_old_traces,
         archive_reconciliation,
         create_feature_schema_and_day_tables,
         trace_feature_vectors,
