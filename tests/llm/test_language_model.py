@@ -19,8 +19,10 @@ SMALL = Architecture(inputs=7, width=4, hidden=5, classes=6, stride=3)
 BOUNDS = np.array([0, 1, 4, 15, 21])
 
 
-@pytest.fixture
-def example() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+@pytest.fixture(params=[(np.exp, 1.0), (np.exp2, math.log2(math.e))], ids=["nats", "bits"])
+def example(request, monkeypatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    for name, value in zip(("_POWER", "_UNIT"), request.param):
+        monkeypatch.setattr(f"tracemill.llm.attention.{name}", value)
     random = np.random.default_rng(0)
     parameters = random.normal(0, 0.7, len(SMALL.initial_parameters(0)))
     return parameters, random.integers(1, SMALL.inputs, BOUNDS[-1]), random.integers(0, SMALL.classes, BOUNDS[-1])

@@ -11,15 +11,20 @@ from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from tracemill.llm.arrays import bounds_of, ranges
 
 # The input that stands before a text's first token. Those of subwords follow it.
 START = 0
 
-# Logits are taken in bits, since powers of two are twice as fast, and clipped so that they need no shifting.
-_BITS = math.log2(math.e)
-_LARGEST_LOGIT = 30 * _BITS
+# Powers of two are twice as fast as those of e on processors for which numpy vectorises them, and half as fast on the
+# others. Each executor takes its logits in the unit that suits it.
+_IN_BITS = "AVX512" in opt_func_info("^exp2$", "float32").get("exp2", {}).get("ff", {}).get("current", "")
+_POWER, _UNIT = (np.exp2, math.log2(math.e)) if _IN_BITS else (np.exp, 1.0)
+
+# Logits are clipped so that they need no shifting.
+_LARGEST_LOGIT = 30
 
 
 @dataclass(frozen=True)
@@ -141,7 +146,7 @@ class Network:
         embedded = weights.embedding.take(windows.inputs, axis=0)
         tokens = embedded[:, stride:].reshape(-1, self.architecture.width)
         queries, keys = (tokens @ weights.query).reshape(len(embedded), stride, -1), embedded.mT.copy()
-        attention = _powers_of_two(queries * _BITS @ keys)
+        attention = _odds(queries * _UNIT @ keys)
         attention *= np.exp(weights.distance_bias).take(self._distances) * self._causal
         attention[windows.opens.nonzero()[0], :, :stride] = 0
         attention *= 1 / _row_sums(attention)
@@ -151,7 +156,7 @@ class Network:
         hidden += weights.from_context @ contexts.T
         hidden += weights.hidden_bias
         np.maximum(hidden, np.zeros(len(tokens), hidden.dtype), out=hidden)
-        odds = _powers_of_two(_product(weights.output * _BITS, hidden))
+        odds = _odds(_product(weights.output * _UNIT, hidden))
         targets = windows.targets.ravel().astype(np.int64) * len(tokens) + np.arange(len(tokens))
         return SimpleNamespace(
             embedded=embedded,
@@ -166,10 +171,11 @@ class Network:
         )
 
 
-def _powers_of_two(logits: np.ndarray) -> np.ndarray:
-    if max(logits.max(), -logits.min()) > _LARGEST_LOGIT:
-        logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-    return np.exp2(logits, out=logits)
+def _odds(logits: np.ndarray) -> np.ndarray:
+    limit = _LARGEST_LOGIT * _UNIT
+    if max(logits.max(), -logits.min()) > limit:
+        logits.clip(-limit, limit, out=logits)
+    return _POWER(logits, out=logits)
 
 
 def _product(matrix: np.ndarray, columns: np.ndarray, step: int = 512) -> np.ndarray:
