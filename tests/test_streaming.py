@@ -1,11 +1,14 @@
 """Streaming jobs give the same result however packets arrive, and however often they are stopped."""
 
 import os
+import re
+from collections import Counter
 from dataclasses import replace
 from itertools import count
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -24,12 +27,14 @@ from tests.builders import (
     packet,
     packet_frame,
     packet_table,
+    plan_of,
     tcp,
     tuples,
 )
 from tests.comparison import assert_same_rows
 from tracemill.catalog import LIVE_TABLES
 from tracemill.functions.aggregates import totals
+from tracemill.operators import skew
 from tracemill.plans.detection.minutes import SIGNALS, minute_counts, minute_signals
 from tracemill.plans.ingest.loading import load_audit
 from tracemill.sources.tables import Table
@@ -83,6 +88,36 @@ def test_copies_are_dropped_across_a_restart_and_null_is_not_empty(feed):
     assert_same_rows(stored.toArrow().to_pylist(), [first, empty, null])
 
 
+@pytest.fixture(params=[skew.MOST_BROADCAST_ROWS, 0], ids=["few_copies", "many_copies"])
+def either_comparison(request, monkeypatch):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_ROWS", request.param)
+
+
+def test_packets_are_not_shuffled_or_sorted_column_by_column(feed, either_comparison, monkeypatch):
+    write, plans = Table.replace, []
+
+    def explain_and_write(table, rows, **options):
+        plans.append(plan_of(rows))
+        write(table, rows, **options)
+
+    monkeypatch.setattr(Table, "replace", explain_and_write)
+    assert feed(store_distinct_packets, [tcp(second, 1, 2) for second in (0, 1, 1)]).count() == 2
+    moved = re.findall(r"\) (?:Exchange|Sort)\nInput (.*)", plans[0])
+    assert moved and not any("ip_src" in columns for columns in moved)
+
+
+def test_rows_that_join_to_one_line_stay_apart_and_unchanged(feed, either_comparison, tmp_path):
+    # The broken UTF-8 is made up for the test.
+    cells = [(b"a\tb", b"c"), (b"a", b"b\tc"), (None, b"a"), (b"a", None), (b"a", b""), (b"\xff", b""), (b"\xfe", b"")]
+    for number, pairs in enumerate([cells[::2] * 2, cells * 2]):
+        table = packet_table([packet()] * len(pairs)).drop_columns(["ip_src", "ip_dst"])
+        for name, values in zip(["ip_src", "ip_dst"], zip(*pairs)):
+            table = table.append_column(name, pa.array(values, pa.binary()).view(pa.string()))
+        pq.write_table(table, tmp_path / "feed" / f"{number}.parquet")
+        stored = feed(store_distinct_packets)
+    assert Counter(tuples(stored.selectExpr("binary(ip_src)", "binary(ip_dst)"))) == Counter(cells)
+
+
 def test_a_late_packet_merges_the_sessions_that_it_bridges(feed):
     def spans(sessions):
         return tuples(sessions.selectExpr("(last_us - first_us) / 1e6", "packets", "packets_from_a"))

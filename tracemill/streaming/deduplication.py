@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracemill.operators import skew
 from tracemill.operators.batches import in_batches
-from tracemill.operators.skew import broadcast_if_small
-from tracemill.schema import PACKET_SCHEMA
+from tracemill.schema import PACKET_FIELDS, PACKET_SCHEMA
 from tracemill.sources.scratch import materialize_counted, scratch_scope
 from tracemill.sources.stores import PacketStore
 from tracemill.sources.tables import Table
@@ -22,7 +22,8 @@ def store_distinct_packets(feed: DataFrame, folder: str, interval: str | None =
 
     Spark's streaming ``dropDuplicates`` would hold the whole archive as state and send all copies of a row
     to one task. Here the store itself is the memory. Copies share their trace and their time, so a batch reads only
-    the row hashes of its own stretches of time, and whole stored rows only where a hash is equal.
+    the row hashes of its own stretches of time, and compares whole rows only where a hash is equal. Rows are shuffled
+    and sorted as single lines, which are much smaller than their many short columns.
     """
     path = f"{folder}/result"
     schema = StructType([*PACKET_SCHEMA]).add("stretch", "string").add("row_hash", "long").add("batch_id", "long")
@@ -33,20 +34,52 @@ def store_distinct_packets(feed: DataFrame, folder: str, interval: str | None =
 
     def add_unseen(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            arrived, size = materialize_counted(batch.distinct().withColumns(tags), "arrived")
-            for trace_ids in in_batches(arrived.select("trace_id").distinct()):
+            arrived = batch.withColumns(tags)
+            hashes, size = materialize_counted(arrived.select("trace_id", *tags), "hashes")
+            for trace_ids in in_batches(hashes.select("trace_id").distinct()):
                 # A repeated batch must not mistake its own first try for earlier packets.
-                earlier = stored.read(trace_ids).where(F.col("batch_id") < batch_id).drop("batch_id")
-                unseen = _without(arrived.where(F.col("trace_id").isin(trace_ids)), earlier)
-                stored.replace(stored.clustered(with_batch_id(unseen, batch_id), size), clustered=True)
+                earlier = stored.read(trace_ids).where(F.col("batch_id") < batch_id)
+                chosen = F.col("trace_id").isin(trace_ids)
+                unseen = with_batch_id(_unseen(arrived.where(chosen), hashes.where(chosen), earlier), batch_id)
+                ordered = stored.clustered(unseen, size).sortWithinPartitions(*stored.partition_by)
+                stored.replace(_unpacked(ordered).withColumns(tags), clustered=True)
 
     query = start(feed.select(*PACKET_SCHEMA.names), f"{folder}/checkpoint", add_unseen, interval)
     return LiveTable(query, PacketStore(feed.sparkSession, path))
 
 
-def _without(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    stretches = [row.stretch for row in arrived.select("stretch").distinct().take(MOST_NAMED_STRETCHES + 1)]
+def _unseen(arrived: DataFrame, hashes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct rows of `arrived`, whose `hashes` are given, that are not among the `earlier` ones, `_packed`."""
+    stretches = [row.stretch for row in hashes.select("stretch").distinct().take(MOST_NAMED_STRETCHES + 1)]
     if len(stretches) <= MOST_NAMED_STRETCHES:
         earlier = earlier.where(F.col("stretch").isin(stretches))
-    suspects = broadcast_if_small(arrived.select("row_hash").intersect(earlier.select("row_hash")))
-    return arrived.exceptAll(earlier.join(suspects, "row_hash", "left_semi").select(arrived.columns))
+
+    def with_earlier(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("is_new", F.lit(True)).union(earlier.select(*rows.columns, F.lit(False)))
+
+    uses = with_earlier(hashes).groupBy("row_hash").agg(F.count("*").alias("n"), F.bool_or("is_new").alias("is_new"))
+    suspects, size = materialize_counted(uses.where("is_new AND n > 1").select("row_hash"), "suspects")
+    if size > skew.MOST_BROADCAST_ROWS:
+        # Picking out the suspects' rows would take the same shuffle as comparing all rows does.
+        return _only_new(with_earlier(arrived))
+    unique = arrived.join(F.broadcast(suspects), "row_hash", "left_anti")
+    return _packed(unique).union(_only_new(with_earlier(arrived).join(F.broadcast(suspects), "row_hash", "left_semi")))
+
+
+def _only_new(packets: DataFrame) -> DataFrame:
+    """One `_packed` row for each group of copies in which every one ``is_new``."""
+    copies = _packed(packets, "is_new").groupBy("trace_id", "line", "cells")
+    return copies.agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
+
+
+def _packed(packets: DataFrame, *kept: str) -> DataFrame:
+    """The fields as a tab-separated ``line``, or as ``cells`` if it would lose a null, a tab or broken UTF-8."""
+    line = F.concat_ws("\t", *PACKET_FIELDS)
+    fits = ~F.concat(*PACKET_FIELDS).contains("\t") & F.is_valid_utf8(line)
+    lines = packets.withColumn("line", F.when(fits, line))
+    return lines.select("trace_id", "line", F.when(F.isnull("line"), F.array(*PACKET_FIELDS)).alias("cells"), *kept)
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    split = rows.withColumn("cells", F.coalesce(F.split("line", "\t"), "cells"))
+    return split.withColumns({name: F.col("cells")[index] for index, name in enumerate(PACKET_FIELDS)})
