@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tests.builders import tuples
+from tests.builders import plan_of, tuples
 from tests.llm.corpus import ODD_TEXTS, frame, prose, words_of
 from tracemill.llm import word_counts
 from tracemill.llm.attention import START, Architecture, Network, Windows
@@ -104,6 +104,13 @@ def test_unigram_scores_equal_a_plain_count_when_few_words_are_common(spark, mon
     assert tuples(word_counts.unigram_scores(frame(spark, rows), counted)) == list(map(pytest.approx, expected))
 
 
+def test_rare_words_meet_their_counts_without_a_sort(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = frame(session, [(1, prose(1, 20))])
+    assert "Sort" not in plan_of(word_counts.unigram_scores(docs, word_counts.count_words(docs)))
+
+
 def test_held_out_documents_are_predicted_as_well_as_the_others(spark, data_root):
     sums = language_model_scores(spark, f"{data_root}/sf0.01").toPandas().groupby("held_out").sum()
     seen, unseen = 10 ** (-sums.score / sums.n_subwords)

@@ -1,6 +1,8 @@
 """Splitting texts into words and subwords."""
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,20 @@ def test_a_full_cache_changes_no_ids(monkeypatch):
         assert byte_bpe_lists([text]) == [TOKENIZER.encode(text, add_special_tokens=False).ids]
 
 
+def test_a_lookup_reads_only_the_remembered_words_that_might_match(monkeypatch):
+    words = [*map(str, range(5000)), "", *(f"the same {middle} at both ends" for middle in "abc")]
+    numbers = {word: number for number, word in enumerate(words)}
+    encoder, index_in, read = subwords.WordEncoder(lambda some: [[numbers[word]] for word in some]), pc.index_in, []
+
+    def ids(some: list[str]) -> list[int]:
+        return encoder.ids(pa.array(some), np.arange(len(some)), np.array([0, len(some)]))[0].tolist()
+
+    ids(words[:-1])
+    monkeypatch.setattr(pc, "index_in", lambda known, asked: read.append(len(known)) or index_in(known, asked))
+    assert ids([words[-1], "7", words[-2], ""]) == [5003, 7, 5002, 5000]
+    assert 0 < sum(read) < 10
+
+
 def test_a_tokenizer_that_cannot_be_cut_into_words_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         subwords.byte_bpe_encoder(subwords.read_tokenizer(None, "word_bpe_49k.json"))

@@ -6,14 +6,16 @@ With a single head, the key projection folds into that of the queries and the va
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.introspect import opt_func_info
 
-from tracemill.llm.arrays import bounds_of, ranges
+from tracemill.llm.arrays import bounds_of
 
 # The input that stands before a text's first token. Those of subwords follow it.
 START = 0
@@ -26,6 +28,8 @@ _POWER, _UNIT = (np.exp2, math.log2(math.e)) if _IN_BITS else (np.exp, 1.0)
 # Logits are clipped so that they need no shifting.
 _LARGEST_LOGIT = 30
 
+_CACHE_LINE = 64
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -74,13 +78,11 @@ class Windows(NamedTuple):
         """Cover texts of one token or more. Each token is a target, and the input for the target after it."""
         lengths = np.diff(bounds)
         firsts = bounds_of(-(-lengths // stride))
-        places = ranges(firsts[:-1] * stride, lengths)
+        padding = np.repeat(bounds[1:], -lengths % stride)
         previous = np.roll(inputs, 1)
         previous[bounds[:-1]] = START
-        stream = np.full((firsts[-1] + 1) * stride, START, inputs.dtype)
-        stream[stride:][places] = previous
-        wanted = np.full(firsts[-1] * stride, -1, targets.dtype)
-        wanted[places] = targets
+        stream = np.insert(previous, np.pad(padding, (stride, 0)), START)
+        wanted = np.insert(targets, padding, -1)
         wanted, opens = wanted.reshape(-1, stride), np.zeros(firsts[-1], bool)
         opens[firsts[:-1]] = True
         overlapping = np.lib.stride_tricks.sliding_window_view(stream, 2 * stride)[::stride]
@@ -89,6 +91,10 @@ class Windows(NamedTuple):
     def take(self, chosen: np.ndarray | slice) -> "Windows":
         return Windows(*(part[chosen] for part in self))
 
+    def batches(self, size: int) -> Iterator["Windows"]:
+        """These windows, in order, in nearly equal batches of `size` at most."""
+        return map(Windows, *(np.array_split(part, -(-len(part) // size)) for part in self))
+
 
 class Network:
     """Predicts the class of each next token. It sees changes to `parameters` that are made in place.
@@ -104,6 +110,7 @@ class Network:
         self._cells = np.arange(self.weights.embedding.size // 2).reshape(architecture.inputs, -1)
         self._gradient = np.zeros_like(parameters)
         self._gradients = architecture.named(self._gradient)
+        self._for_attention, self._for_classes = _Buffer(parameters.dtype), _Buffer(parameters.dtype)
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each real target, in order."""
@@ -115,24 +122,25 @@ class Network:
         seen, weights, stride = self._forward(windows), self.weights, self.architecture.stride
         flat, gradients = self._gradient, self._gradients
 
-        shares = windows.real.ravel().astype(flat.dtype) / int(windows.real.sum())
+        shares = windows.real.ravel().astype(flat.dtype) / int(np.count_nonzero(windows.real))
         by_logit = seen.odds
         by_logit *= shares / by_logit.sum(axis=0)
         by_logit.ravel()[seen.targets] -= shares
-        by_hidden = _product(weights.output.T, by_logit)
+        by_hidden = _product(weights.output.T, by_logit, np.empty_like(seen.hidden))
         by_hidden *= seen.hidden > 0
         gradients.output[:] = by_logit @ seen.hidden.T
         gradients.from_token[:], gradients.from_context[:] = by_hidden @ seen.tokens, by_hidden @ seen.contexts
         gradients.hidden_bias[:] = _row_sums(by_hidden)
 
+        # Large results overwrite arrays that have served their purpose and are still in the processor's cache.
         by_context = (by_hidden.T @ weights.from_context).reshape(seen.queries.shape)
-        by_score = by_context @ seen.keys
+        by_score = self._for_classes.product(by_context, seen.embedded.mT)
         by_score -= _row_sums(by_context * seen.contexts.reshape(by_context.shape))
         by_score *= seen.attention
         by_query = (by_score @ seen.embedded).reshape(seen.tokens.shape)
         by_token = by_hidden.T @ weights.from_token + by_query @ weights.query.T.copy()
-        by_embedded = seen.attention.mT @ by_context
-        by_embedded += by_score.mT @ seen.queries
+        by_embedded = np.matmul(seen.attention.mT, by_context, out=seen.embedded)
+        by_embedded += self._for_attention.product(by_score.mT, seen.queries)
         by_embedded[:, stride:] += by_token.reshape(seen.queries.shape)
         gradients.query[:] = seen.tokens.T @ by_query
         gradients.distance_bias[0] = np.bincount(self._distances[self._causal], by_score.sum(axis=0)[self._causal])
@@ -145,8 +153,8 @@ class Network:
         weights, stride = self.weights, self.architecture.stride
         embedded = weights.embedding.take(windows.inputs, axis=0)
         tokens = embedded[:, stride:].reshape(-1, self.architecture.width)
-        queries, keys = (tokens @ weights.query).reshape(len(embedded), stride, -1), embedded.mT.copy()
-        attention = _odds(queries * _UNIT @ keys)
+        queries = (tokens @ weights.query).reshape(len(embedded), stride, -1)
+        attention = _odds(self._for_attention.product(queries * _UNIT, embedded.mT))
         attention *= np.exp(weights.distance_bias).take(self._distances) * self._causal
         attention[windows.opens.nonzero()[0], :, :stride] = 0
         attention *= 1 / _row_sums(attention)
@@ -155,22 +163,42 @@ class Network:
         hidden = weights.from_token @ tokens.T
         hidden += weights.from_context @ contexts.T
         hidden += weights.hidden_bias
-        np.maximum(hidden, np.zeros(len(tokens), hidden.dtype), out=hidden)
-        odds = _odds(_product(weights.output * _UNIT, hidden))
+        np.maximum(hidden, _filled(len(tokens), 0, hidden.dtype), out=hidden)
+        logits = _product(weights.output * _UNIT, hidden, self._for_classes.empty(len(weights.output), len(tokens)))
         targets = windows.targets.ravel().astype(np.int64) * len(tokens) + np.arange(len(tokens))
         return SimpleNamespace(
             embedded=embedded,
             tokens=tokens,
             queries=queries,
-            keys=keys,
             attention=attention,
             contexts=contexts,
             hidden=hidden,
-            odds=odds,
+            odds=_odds(logits),
             targets=targets,
         )
 
 
+class _Buffer:
+    """Memory for one array at a time. It starts on a cache line, where vector instructions are fastest."""
+
+    def __init__(self, dtype: np.dtype):
+        self._memory = np.empty(0, dtype)
+
+    def empty(self, *shape: int) -> np.ndarray:
+        if (size := math.prod(shape)) > len(self._memory):
+            memory = np.empty(size + _CACHE_LINE, self._memory.dtype)
+            self._memory = memory[-memory.ctypes.data % _CACHE_LINE // memory.itemsize :]
+        return self._memory[:size].reshape(shape)
+
+    def product(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.matmul(left, right, out=self.empty(*left.shape[:-1], right.shape[-1]))
+
+
+@lru_cache(maxsize=16)
+def _filled(length: int, value: int, dtype: np.dtype) -> np.ndarray:
+    return np.full(length, value, dtype)
+
+
 def _odds(logits: np.ndarray) -> np.ndarray:
     limit = _LARGEST_LOGIT * _UNIT
     if max(logits.max(), -logits.min()) > limit:
@@ -178,9 +206,8 @@ def _odds(logits: np.ndarray) -> np.ndarray:
     return _POWER(logits, out=logits)
 
 
-def _product(matrix: np.ndarray, columns: np.ndarray, step: int = 512) -> np.ndarray:
+def _product(matrix: np.ndarray, columns: np.ndarray, result: np.ndarray, step: int = 512) -> np.ndarray:
     """``matrix @ columns``, in pieces small enough for BLAS to multiply without copying them first."""
-    result = np.empty((len(matrix), columns.shape[1]), columns.dtype)
     for first in range(0, columns.shape[1], step):
         np.matmul(matrix, columns[:, first : first + step], out=result[:, first : first + step])
     return result
@@ -194,4 +221,4 @@ def _in_pairs(values: np.ndarray) -> np.ndarray:
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Sums along a short last axis, which a matrix product does much faster than `sum`."""
     width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(*values.shape[:-1], 1)
+    return (values.reshape(-1, width) @ _filled(width, 1, values.dtype)).reshape(*values.shape[:-1], 1)

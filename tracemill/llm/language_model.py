@@ -63,8 +63,9 @@ class LanguageModel:
         """The windows over some texts, their subword ids and the texts' bounds in those."""
         words = split_words(texts)
         ids, bounds = sentencepiece_encoder(self.tokenizer).ids(words.vocabulary, words.codes, words.bounds)
-        ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
-        return Windows.over(self.input_of[ids], self.class_of[ids], bounds, self.architecture.stride), ids, bounds
+        ids, bounds = np.insert(ids, bounds[1:], self.end_id).astype(np.intp), bounds + np.arange(len(bounds))
+        inputs, targets = self.input_of.take(ids), self.class_of.take(ids)
+        return Windows.over(inputs, targets, bounds, self.architecture.stride), ids, bounds
 
     def log_within_classes(self, previous: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The log-probability of each of the `ids` within its class, after the input `previous`."""
@@ -187,8 +188,8 @@ def _trained_further(model: LanguageModel, texts: DataFrame, rate: float, seed:
         for (some,) in text_slices(batches):
             windows, *_ = model.windows(some)
             shuffled = random.permutation(len(windows.opens))
-            for chosen in np.array_split(shuffled, -(-len(shuffled) // _TRAINING_WINDOWS)):
-                optimiser.step(network.gradient(windows.take(chosen)), rate)
+            for batch in windows.take(shuffled).batches(_TRAINING_WINDOWS):
+                optimiser.step(network.gradient(batch), rate)
             seen += len(shuffled)
         if seen:
             yield np.arange(len(parameters) + 1), np.append(parameters, 1.0) * seen

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tracemill.llm.arrays import flat_strings, string_array
+from tracemill.llm.arrays import flat_strings, mix, string_array
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
@@ -26,6 +26,7 @@ MOST_CACHED_BYTES = 32 << 20
 
 _IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 8192
+_BUCKET_BITS = 21
 
 # Kinds of bytes. From `_OTHER_SCRIPT` on they start a character that is not white space: that kind has all UTF-8 lead
 # bytes but those of the blocks with Unicode's spaces.
@@ -48,31 +49,35 @@ class WordEncoder:
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
         self._encode = encode
         self._words, self._spellings = pa.array([], pa.string()), pa.array([], _IDS)
-        self._needed = np.zeros(0, np.int32)
+        self._needed, self._buckets = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def ids(self, vocabulary: pa.Array, codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts given as `codes` into a `vocabulary` of distinct words, and the texts' `bounds` in them."""
         vocabulary = vocabulary.cast(pa.string())
-        asked_as = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        known, places = np.flatnonzero(asked_as >= 0), np.full(len(vocabulary), -1)
-        places[asked_as[known]] = known
+        buckets, is_asked = _buckets_of(vocabulary), np.zeros(1 << _BUCKET_BITS, bool)
+        is_asked[buckets] = True
+        # Most remembered words are not asked for, and their buckets rule them out without a look at their letters.
+        candidates = np.flatnonzero(is_asked.take(self._buckets))
+        asked_as = pc.index_in(self._words.take(candidates), vocabulary).fill_null(-1).to_numpy()
+        known, places = candidates[asked_as >= 0], np.full(len(vocabulary), -1)
+        places[asked_as[asked_as >= 0]] = known
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
         self._needed[known] += 1
-        self._learn(vocabulary.take(missing))
-        spelled = self._spellings.take(places).take(codes)
+        self._learn(vocabulary.take(missing), buckets[missing])
+        spelled = self._spellings.take(places.take(codes))
         while self._words.nbytes + self._spellings.nbytes > MOST_CACHED_BYTES:
             kept = np.sort(np.argsort(self._needed, kind="stable")[len(self._needed) // 4 + 1 :])
             self._words, self._spellings = self._words.take(kept), self._spellings.take(kept)
-            self._needed = self._needed[kept]
+            self._needed, self._buckets = self._needed[kept], self._buckets[kept]
         return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[bounds].astype(np.int64)
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, buckets: np.ndarray) -> None:
         listed = words.to_numpy(zero_copy_only=False).tolist()
         calls = (listed[first : first + _WORDS_PER_CALL] for first in range(0, len(listed), _WORDS_PER_CALL))
         spellings = pa.concat_arrays([self._spellings, *(pa.array(self._encode(some), _IDS) for some in calls)])
         self._words, self._spellings = pa.concat_arrays([self._words, words]), spellings
-        self._needed = np.pad(self._needed, (0, len(words)))
+        self._needed, self._buckets = np.pad(self._needed, (0, len(words))), np.append(self._buckets, buckets)
 
 
 def byte_bpe_ids(definition: bytes, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +112,16 @@ def sentencepiece_encoder(model: bytes) -> WordEncoder:
     return WordEncoder(lambda words: processor.encode(words, num_threads=1))
 
 
+def _buckets_of(words: pa.Array) -> np.ndarray:
+    """A hash of `_BUCKET_BITS` bits of the first and the last eight bytes of each word."""
+    data, bounds = flat_strings(words)
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=1)
+    lengths = np.minimum(np.diff(bounds), 8)
+    own_bytes = np.array([256**length - 1 for length in range(9)], np.uint64)[lengths]
+    hashes = mix(mix(eights[bounds[:-1]] & own_bytes) + (eights[bounds[1:] - lengths] & own_bytes))
+    return (hashes >> np.uint64(64 - _BUCKET_BITS)).astype(np.int32)
+
+
 def _safe_cuts(data: bytes, edges: np.ndarray) -> np.ndarray:
     """The `edges` of the texts, and places where the byte-level splitter would split whatever else stands around them.
 

@@ -82,7 +82,8 @@ def unigram_scores(docs: DataFrame, counts: WordCounts, smoothing: float = 0.5)
     uses = map_partitions(docs.select("text", F.col("doc_id").cast("long")), look_up, schema)
     # The rows that sum up common words pass through the join under keys of their own, which match no word.
     spread = uses.withColumn("word", F.coalesce("word", F.concat_ws(" ", F.lit(" "), "doc_id")))
-    joined = spread.join(counts.table, "word", "left").fillna(0, "n")
+    # A task has far fewer counts than uses, so hashing the counts is cheaper than sorting both.
+    joined = spread.join(counts.table.hint("shuffle_hash"), "word", "left").fillna(0, "n")
     known = F.coalesce("known", F.when(F.col("n") > 0, F.col("uses")).otherwise(0))
     logs = F.coalesce("logs", F.col("uses") * F.log10(F.col("n") + smoothing))
     log_total = float(np.log10(counts.n_tokens + smoothing * (counts.n_distinct + 1)))
