@@ -1,5 +1,9 @@
 """Splitting texts into words and subwords."""
 
+import os
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,6 +29,12 @@ def byte_bpe_lists(texts: list[str | None]) -> list[list[int]]:
     return [ids[start:stop].tolist() for start, stop in zip(bounds, bounds[1:])]
 
 
+def threads_started_by_encoding(text: str) -> int:
+    before = len(os.listdir("/proc/self/task"))
+    byte_bpe_lists([text])
+    return len(os.listdir("/proc/self/task")) - before
+
+
 @given(TRICKY_TEXTS)
 @settings(database=None, deadline=None)
 def test_words_are_the_runs_between_ascii_white_space(texts):
@@ -39,6 +49,21 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert byte_bpe_lists(texts) == [TOKENIZER.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_encoding_starts_no_threads_however_many_cores_there_are(monkeypatch):
+    monkeypatch.setenv("RAYON_NUM_THREADS", "64")
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    with ProcessPoolExecutor(1, get_context("spawn")) as fresh_process:
+        assert fresh_process.submit(threads_started_by_encoding, prose(1, 500)).result() == 0
+
+
+def test_a_tokenizer_saved_with_a_fixed_length_still_encodes_whole_texts():
+    fixed, text = Tokenizer.from_buffer(DEFINITION), prose(1, 200)
+    fixed.enable_truncation(16)
+    fixed.enable_padding(length=16)
+    ids, _ = subwords.byte_bpe_ids(fixed.to_str().encode(), pa.array([text]))
+    assert ids.tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 def test_a_full_cache_changes_no_ids(monkeypatch):
     monkeypatch.setattr(subwords, "MOST_CACHED_BYTES", 300)
     for text in [*filter(None, ODD_TEXTS), prose(1, 500), prose(2, 500), "x" * 5000]:

@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tracemill.llm.arrays import flat_strings, mix, string_array
+from tracemill.llm.arrays import bounds_of, flat_strings, list_array, mix, string_array
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
@@ -99,9 +99,14 @@ def byte_bpe_encoder(definition: bytes) -> WordEncoder:
     if tokenizer.normalizer or not splits_words:
         raise ValueError("Expected a byte-level BPE tokenizer without a normaliser or a prefix space.")
     tokenizer.encode_special_tokens = True
-
-    def encode(words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(words: list[str]) -> pa.ListArray:
+        # As a batch, the words would go to a thread per core of the machine, each with a cache and a heap of its own.
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
+        return list_array(np.array(encoding.ids, np.int32), bounds_of(lengths))
 
     return WordEncoder(encode)
 
