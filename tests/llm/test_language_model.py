@@ -1,7 +1,9 @@
 """The attention network, its training on Spark, and the unigram scores beside it."""
 
 import math
+import tracemalloc
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -9,11 +11,13 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.builders import plan_of, tuples
-from tests.llm.corpus import ODD_TEXTS, frame, prose, words_of
-from tracemill.llm import word_counts
+from tests.llm.corpus import ODD_TEXTS, data_folder, frame, prose, table, words_of
+from tracemill.llm import attention, language_model, word_counts
 from tracemill.llm.attention import START, Architecture, Network, Windows
-from tracemill.llm.language_model import PRIOR_PAIRS, score_texts, train_language_model
+from tracemill.llm.language_model import PRIOR_PAIRS, score_texts, spelled_once, train_language_model
 from tracemill.llm.queries import language_model_scores
+from tracemill.llm.words import split_words
+from tracemill.sources.scratch import save
 
 SMALL = Architecture(inputs=7, width=4, hidden=5, classes=6, stride=3)
 BOUNDS = np.array([0, 1, 4, 15, 21])
@@ -54,6 +58,51 @@ def test_the_gradient_equals_finite_differences(example):
     assert Network(SMALL, parameters).gradient(windows) == pytest.approx(slopes, abs=1e-6)
 
 
+@pytest.mark.parametrize("at_once", [1, 3])
+def test_probabilities_do_not_depend_on_where_batches_end(example, monkeypatch, at_once):
+    parameters, inputs, targets = example
+    windows = Windows.over(inputs, targets, BOUNDS, SMALL.stride)
+    expected = Network(SMALL, parameters).log_probabilities(windows)
+    monkeypatch.setattr(attention, "_WINDOWS_AT_ONCE", at_once)
+    assert Network(SMALL, parameters).log_probabilities(windows) == pytest.approx(expected, rel=1e-12)
+
+
+def test_a_training_step_allocates_no_activations():
+    architecture, tokens = Architecture(), np.arange(2048)
+    windows = Windows.over(tokens % 1000, tokens % 60, np.array([0, len(tokens)]), architecture.stride)
+    network = Network(architecture, architecture.initial_parameters(0))
+    first = network.gradient(windows).copy()
+    tracemalloc.start()
+    second, (_, peak) = network.gradient(windows), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(first, second) and peak < len(tokens) * architecture.width * first.itemsize
+
+
+def test_each_text_is_tokenised_once_for_training_and_scoring(spark, tmp_path, monkeypatch):
+    tokenised = spark.sparkContext.accumulator(0)
+
+    def counted(texts):
+        tokenised.add(len(texts))
+        return split_words(texts)
+
+    monkeypatch.setattr(language_model, "split_words", counted)
+    folder = data_folder(tmp_path, documents=table((seed, prose(seed, 30)) for seed in range(40)))
+    assert len(language_model_scores(spark, folder).collect()) == tokenised.value == 40
+
+
+def test_texts_spelled_once_give_the_same_model_and_scores(spark, tmp_path):
+    rows = [*enumerate([*ODD_TEXTS, *(prose(seed % 30, 60) for seed in range(40))]), (None, "one")]
+    docs = save(frame(spark, rows), f"{tmp_path}/docs")
+    model = train_language_model(docs, seed=3)
+    with spelled_once(docs, seed=3) as spelled:
+        again = train_language_model(spelled, word_counts.count_words(docs), seed=3)
+        assert np.array_equal(again.parameters, model.parameters)
+        assert tuples(score_texts(spelled, model)) == tuples(score_texts(docs, model).drop("text"))
+        with pytest.raises(ValueError, match="another tokenizer"):
+            score_texts(spelled, replace(model, tokenizer=b""))
+    assert not spelled.storageLevel.useDisk
+
+
 def test_the_model_learns_what_only_an_earlier_word_tells(spark):
     random, pairs = Random(0), {"cat": "milk", "dog": "bone", "bird": "seed", "fish": "water"}
 

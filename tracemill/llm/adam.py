@@ -16,7 +16,14 @@ class Adam:
     def step(self, gradient: np.ndarray, rate: float) -> None:
         self.steps += 1
         # The tiny terms keep the moments of unused parameters from decaying into slow subnormal numbers.
-        self._mean = _MOMENTUM * self._mean + (gradient + 1e-20)
-        self._square = _SQUARE_MOMENTUM * self._square + (gradient * gradient + 1e-16)
+        change = gradient + 1e-20
+        self._mean *= _MOMENTUM
+        self._mean += change
+        np.square(gradient, out=change)
+        change += 1e-16
+        self._square *= _SQUARE_MOMENTUM
+        self._square += change
         mean_scale, square_scale = ((1 - decay) / (1 - decay**self.steps) for decay in (_MOMENTUM, _SQUARE_MOMENTUM))
-        self.parameters -= rate * mean_scale / square_scale**0.5 * self._mean / np.sqrt(self._square)
+        np.multiply(self._mean, rate * mean_scale / square_scale**0.5, out=change)
+        change /= np.sqrt(self._square)
+        self.parameters -= change

@@ -7,13 +7,15 @@ With a single head, the key projection folds into that of the queries and the va
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.introspect import opt_func_info
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tracemill.llm.arrays import bounds_of
 
@@ -30,6 +32,8 @@ _LARGEST_LOGIT = 30
 
 _CACHE_LINE = 64
 
+_WINDOWS_AT_ONCE = 128
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -85,21 +89,35 @@ class Windows(NamedTuple):
         wanted = np.insert(targets, padding, -1)
         wanted, opens = wanted.reshape(-1, stride), np.zeros(firsts[-1], bool)
         opens[firsts[:-1]] = True
-        overlapping = np.lib.stride_tricks.sliding_window_view(stream, 2 * stride)[::stride]
+        overlapping = sliding_window_view(stream, 2 * stride)[::stride]
         return cls(overlapping, np.maximum(wanted, 0), wanted >= 0, opens)
 
     def take(self, chosen: np.ndarray | slice) -> "Windows":
-        return Windows(*(part[chosen] for part in self))
+        if isinstance(chosen, slice):
+            return Windows(*(part[chosen] for part in self))
+        return Windows(self.inputs[chosen], *(part.take(chosen, axis=0) for part in self[1:]))
 
     def batches(self, size: int) -> Iterator["Windows"]:
         """These windows, in order, in nearly equal batches of `size` at most."""
-        return map(Windows, *(np.array_split(part, -(-len(part) // size)) for part in self))
+        count = -(-len(self.opens) // size)
+        least, larger = divmod(len(self.opens), count)
+        bounds = bounds_of(least + (np.arange(count) < larger)).tolist()
+        return map(self.take, map(slice, bounds, bounds[1:]))
+
+
+@contextmanager
+def row_by_row() -> Iterator[None]:
+    """Numpy copies a row that it broadcasts unless the row is longer than its buffers, so keep those short."""
+    with np.errstate():
+        np.setbufsize(1024)
+        yield
 
 
 class Network:
     """Predicts the class of each next token. It sees changes to `parameters` that are made in place.
 
-    Above the attention, activations have a column per token, because numpy is quickest along long rows.
+    Above the attention, activations have a column per token, because numpy is quickest along long rows. BLAS multiplies
+    small matrices without copying them unless the right one alone is transposed, so the layouts avoid that case.
     """
 
     def __init__(self, architecture: Architecture, parameters: np.ndarray):
@@ -107,102 +125,190 @@ class Network:
         stride = architecture.stride
         self._distances = stride + np.arange(stride)[:, None] - np.arange(2 * stride)
         self._causal = self._distances >= 0
+        self._distance_bins = np.where(self._causal, self._distances, 2 * stride).ravel()
         self._cells = np.arange(self.weights.embedding.size // 2).reshape(architecture.inputs, -1)
+        # A product with this transposes faster than a copy does.
+        self._identity = np.eye(architecture.width, dtype=parameters.dtype, order="F")
         self._gradient = np.zeros_like(parameters)
         self._gradients = architecture.named(self._gradient)
-        self._for_attention, self._for_classes = _Buffer(parameters.dtype), _Buffer(parameters.dtype)
+        self._room = lru_cache(maxsize=2)(partial(_Room, architecture, parameters.dtype))
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
-        """The natural logarithm of the probability of each real target, in order."""
-        seen = self._forward(windows)
-        return np.log(seen.odds.ravel()[seen.targets] / seen.odds.sum(axis=0))[windows.real.ravel()]
+        """The natural logarithm of the probability of each real target of consecutive `windows`, in order.
+
+        Neighbours share the embeddings of the half that they have in common.
+        """
+        weights, stride = self.weights, self.architecture.stride
+        stream = np.concatenate([windows.inputs[:1, :stride], windows.inputs[:, stride:]], dtype=np.intp).ravel()
+        output, closeness = weights.output * _UNIT, self._closeness()
+        odds, totals = np.empty((2, windows.targets.size), output.dtype)
+        for first in range(0, len(windows.opens), _WINDOWS_AT_ONCE):
+            opens, targets = (part[first : first + _WINDOWS_AT_ONCE] for part in (windows.opens, windows.targets))
+            room, own = self._room(len(opens)), slice(first * stride, first * stride + targets.size)
+            inputs = stream[own.start : own.stop + stride]
+            _gather(weights.embedding, inputs, room.stream)
+            np.matmul(self._identity, room.stream.T, out=room.stream_columns)
+            queries = np.matmul(room.stream[stride:], weights.query, out=room.contexts.rows)
+            queries *= _UNIT
+            np.matmul(room.contexts.windows, room.stream_keys, out=room.attention)
+            _attend(room, closeness, opens)
+            np.matmul(room.attention, room.stream_values, out=room.contexts.windows)
+            np.matmul(weights.from_token, room.stream_columns[:, stride:], out=room.hidden)
+            self._classify(room, output)
+            _gather(room.odds.ravel(), room.cells_of(targets), odds[own])
+            np.add.reduce(room.odds, out=totals[own])
+        odds /= totals
+        return np.log(odds, out=odds)[windows.real.ravel()]
 
     def gradient(self, windows: Windows) -> np.ndarray:
         """The gradient of the mean negative log-probability, valid until the next call."""
-        seen, weights, stride = self._forward(windows), self.weights, self.architecture.stride
-        flat, gradients = self._gradient, self._gradients
-
-        shares = windows.real.ravel().astype(flat.dtype) / int(np.count_nonzero(windows.real))
-        by_logit = seen.odds
-        by_logit *= shares / by_logit.sum(axis=0)
-        by_logit.ravel()[seen.targets] -= shares
-        by_hidden = _product(weights.output.T, by_logit, np.empty_like(seen.hidden))
-        by_hidden *= seen.hidden > 0
-        gradients.output[:] = by_logit @ seen.hidden.T
-        gradients.from_token[:], gradients.from_context[:] = by_hidden @ seen.tokens, by_hidden @ seen.contexts
-        gradients.hidden_bias[:] = _row_sums(by_hidden)
+        room, weights, stride = self._forward(windows), self.weights, self.architecture.stride
+        flat, gradients, tokens, contexts = self._gradient, self._gradients, room.tokens.rows, room.contexts.rows
+
+        shares = windows.real.ravel().astype(flat.dtype)
+        shares /= int(np.count_nonzero(windows.real))
+        by_logit = room.odds
+        by_logit *= shares / np.add.reduce(by_logit)
+        np.subtract.at(by_logit.ravel(), room.cells_of(windows.targets), shares)
+        np.matmul(by_logit, room.hidden.T, out=gradients.output)
 
         # Large results overwrite arrays that have served their purpose and are still in the processor's cache.
-        by_context = (by_hidden.T @ weights.from_context).reshape(seen.queries.shape)
-        by_score = self._for_classes.product(by_context, seen.embedded.mT)
-        by_score -= _row_sums(by_context * seen.contexts.reshape(by_context.shape))
-        by_score *= seen.attention
-        by_query = (by_score @ seen.embedded).reshape(seen.tokens.shape)
-        by_token = by_hidden.T @ weights.from_token + by_query @ weights.query.T.copy()
-        by_embedded = np.matmul(seen.attention.mT, by_context, out=seen.embedded)
-        by_embedded += self._for_attention.product(by_score.mT, seen.queries)
-        by_embedded[:, stride:] += by_token.reshape(seen.queries.shape)
-        gradients.query[:] = seen.tokens.T @ by_query
-        gradients.distance_bias[0] = np.bincount(self._distances[self._causal], by_score.sum(axis=0)[self._causal])
-        gradients.embedding[:] = 0
-        cells = self._cells.take(windows.inputs, axis=0).ravel()
-        np.add.at(_in_pairs(gradients.embedding), cells, _in_pairs(by_embedded))
+        is_active = room.hidden > 0
+        by_hidden = _product(weights.output.T, by_logit, room.hidden)
+        by_hidden *= is_active
+        np.matmul(by_hidden, tokens, out=gradients.from_token)
+        np.matmul(by_hidden, contexts, out=gradients.from_context)
+        gradients.hidden_bias[:] = _row_sums(by_hidden)
+
+        by_score, by_context, by_query = room.by_score, room.by_context, room.contexts
+        contexts *= np.matmul(by_hidden.T, weights.from_context, out=by_context.rows)
+        by_attention = _row_sums(room.contexts.windows)
+        np.matmul(self._identity, by_context.rows.T, out=room.contexts.columns)
+        np.matmul(room.contexts.column_windows, room.embedded.mT, out=by_score)
+        by_score -= by_attention
+        by_score *= room.attention
+        by_distance = np.bincount(self._distance_bins, np.add.reduce(by_score).ravel())
+        gradients.distance_bias[0] = by_distance[: 2 * stride]
+        np.matmul(by_score, room.embedded, out=by_query.windows)
+        by_embedded = np.matmul(room.attention.mT, by_context.windows, out=room.embedded)
+        by_embedded += np.matmul(by_score.mT, room.queries.windows, out=room.by_key)
+        np.matmul(tokens.T, by_query.rows, out=gradients.query)
+        by_token = np.matmul(by_hidden.T, weights.from_token, out=by_context.rows)
+        by_token += np.matmul(by_query.rows, weights.query.T.copy(), out=tokens)
+        by_embedded[:, stride:] += by_token.reshape(by_query.windows.shape)
+        gradients.embedding.fill(0)
+        cells = _gather(self._cells, windows.inputs, room.embedding_cells)
+        np.add.at(_in_pairs(gradients.embedding), cells.ravel(), _in_pairs(by_embedded))
         return flat
 
-    def _forward(self, windows: Windows) -> SimpleNamespace:
-        weights, stride = self.weights, self.architecture.stride
-        embedded = weights.embedding.take(windows.inputs, axis=0)
-        tokens = embedded[:, stride:].reshape(-1, self.architecture.width)
-        queries = (tokens @ weights.query).reshape(len(embedded), stride, -1)
-        attention = _odds(self._for_attention.product(queries * _UNIT, embedded.mT))
-        attention *= np.exp(weights.distance_bias).take(self._distances) * self._causal
-        attention[windows.opens.nonzero()[0], :, :stride] = 0
-        attention *= 1 / _row_sums(attention)
-        contexts = (attention @ embedded).reshape(tokens.shape)
-
-        hidden = weights.from_token @ tokens.T
-        hidden += weights.from_context @ contexts.T
-        hidden += weights.hidden_bias
-        np.maximum(hidden, _filled(len(tokens), 0, hidden.dtype), out=hidden)
-        logits = _product(weights.output * _UNIT, hidden, self._for_classes.empty(len(weights.output), len(tokens)))
-        targets = windows.targets.ravel().astype(np.int64) * len(tokens) + np.arange(len(tokens))
-        return SimpleNamespace(
-            embedded=embedded,
-            tokens=tokens,
-            queries=queries,
-            attention=attention,
-            contexts=contexts,
-            hidden=hidden,
-            odds=_odds(logits),
-            targets=targets,
+    def _forward(self, windows: Windows) -> "_Room":
+        room, weights = self._room(len(windows.opens)), self.weights
+        embedded = _gather(weights.embedding, windows.inputs, room.embedded)
+        room.tokens.windows[:] = embedded[:, self.architecture.stride :]
+        np.matmul(np.asfortranarray(weights.from_token), room.tokens.rows.T, out=room.hidden)
+        queries = np.matmul(room.tokens.rows, weights.query, out=room.queries.rows)
+        np.matmul(self._identity * _UNIT, queries.T, out=room.contexts.columns)
+        np.matmul(room.contexts.column_windows, embedded.mT, out=room.attention)
+        _attend(room, self._closeness(), windows.opens)
+        np.matmul(room.attention, embedded, out=room.contexts.windows)
+        self._classify(room, weights.output * _UNIT)
+        return room
+
+    def _closeness(self) -> np.ndarray:
+        """The factor on each target's attention to each input of its window; 0 for those that come after it."""
+        return np.exp(self.weights.distance_bias).take(self._distances) * self._causal
+
+    def _classify(self, room: "_Room", output: np.ndarray) -> None:
+        """Add the contexts to the tokens' part of the hidden layer, and work out the odds of all classes."""
+        hidden = room.hidden
+        hidden += np.matmul(np.asfortranarray(self.weights.from_context), room.contexts.rows.T, out=room.from_context)
+        hidden += self.weights.hidden_bias
+        np.maximum(hidden, _filled(hidden.shape[1], 0, hidden.dtype), out=hidden)
+        _odds(_product(output, hidden, room.odds))
+
+
+class _Vectors:
+    """Memory for a vector per token, to be used as `rows` or as `columns`, with a view of either by window."""
+
+    def __init__(self, windows: np.ndarray):
+        self.windows, self.rows = windows, windows.reshape(-1, windows.shape[-1])
+        self.columns = windows.reshape(windows.shape[-1], -1)
+        self.column_windows = self.columns.T.reshape(windows.shape)
+
+
+class _Room:
+    """The arrays that every batch of `count` windows passes through."""
+
+    def __init__(self, architecture: Architecture, dtype: np.dtype, count: int):
+        stride, width = architecture.stride, architecture.width
+        self._places = np.arange(count * stride)
+        self._factors, self._ones = np.zeros((2, count * stride), dtype), np.ones((2, 2 * stride), dtype)
+        vectors, scores = (dtype, (count, stride, width)), (dtype, (count, stride, 2 * stride))
+        hidden, length = (dtype, (architecture.hidden, count * stride)), (count + 1) * stride
+        embedded, cells = (dtype, (count, 2 * stride, width)), (np.intp, (count, 2 * stride, width // 2))
+
+        (separate,) = _overlaid([vectors, vectors, vectors, hidden])
+        self.tokens, self.queries, self.contexts, self.hidden = *map(_Vectors, separate[:3]), separate[3]
+        (self.attention,), (self.by_key,), (self.embedding_cells,) = _overlaid([scores], [embedded], [cells])
+        (self.odds,), (self.from_context,), (self.by_score, by_context) = _overlaid(
+            [(dtype, (architecture.classes, count * stride))], [hidden], [scores, vectors]
         )
+        self.by_context = _Vectors(by_context)
+        (self.embedded,), (self.stream, self.stream_columns) = _overlaid(
+            [embedded], [(dtype, (length, width)), (dtype, (width, length))]
+        )
+        self.stream_keys = sliding_window_view(self.stream_columns.T, 2 * stride, 0)[::stride]
+        self.stream_values = sliding_window_view(self.stream, 2 * stride, 0)[::stride].mT
 
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Each token's value for all inputs of its window, in `by_score`. A product is faster than broadcasting."""
+        self._factors[0] = values.ravel()
+        np.matmul(self._factors.T, self._ones, out=self.by_score.reshape(len(self._places), -1))
+        return self.by_score
 
-class _Buffer:
-    """Memory for one array at a time. It starts on a cache line, where vector instructions are fastest."""
+    def cells_of(self, targets: np.ndarray) -> np.ndarray:
+        """Where the odds of each token's target lie among all `odds`."""
+        return np.multiply(targets.ravel(), len(self._places), dtype=np.intp) + self._places
 
-    def __init__(self, dtype: np.dtype):
-        self._memory = np.empty(0, dtype)
 
-    def empty(self, *shape: int) -> np.ndarray:
-        if (size := math.prod(shape)) > len(self._memory):
-            memory = np.empty(size + _CACHE_LINE, self._memory.dtype)
-            self._memory = memory[-memory.ctypes.data % _CACHE_LINE // memory.itemsize :]
-        return self._memory[:size].reshape(shape)
+def _overlaid(*uses: list[tuple]) -> list[list[np.ndarray]]:
+    """Arrays of each use's types and shapes. Uses take turns in the same memory, which keeps it in the cache.
 
-    def product(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return np.matmul(left, right, out=self.empty(*left.shape[:-1], right.shape[-1]))
+    Each array starts on a cache line, where vector instructions are fastest.
+    """
+    lines = [bounds_of([-(-np.dtype(array).itemsize // _CACHE_LINE) for array in use]) for use in uses]
+    memory = np.empty((max(bounds[-1] for bounds in lines) + 1) * _CACHE_LINE, np.uint8)
+    memory = memory[-memory.ctypes.data % _CACHE_LINE :]
+    return [
+        [np.ndarray(shape, dtype, memory, line * _CACHE_LINE) for (dtype, shape), line in zip(use, bounds)]
+        for use, bounds in zip(uses, lines)
+    ]
 
 
 @lru_cache(maxsize=16)
-def _filled(length: int, value: int, dtype: np.dtype) -> np.ndarray:
+def _filled(length: int, value: float, dtype: np.dtype) -> np.ndarray:
     return np.full(length, value, dtype)
 
 
+def _gather(table: np.ndarray, chosen: np.ndarray, result: np.ndarray) -> np.ndarray:
+    """``table[chosen]``. Unless told to clip, numpy would gather it elsewhere first."""
+    return table.take(chosen, 0, result, "clip")
+
+
+def _attend(room: _Room, closeness: np.ndarray, opens: np.ndarray) -> None:
+    """Turn the scores of attention into shares. The first half of a window that `opens` a text gets none."""
+    attention = _odds(room.attention)
+    attention *= closeness
+    attention[opens.nonzero()[0], :, : len(closeness)] = 0
+    attention *= room.spread(1 / _row_sums(attention))
+
+
 def _odds(logits: np.ndarray) -> np.ndarray:
-    limit = _LARGEST_LOGIT * _UNIT
-    if max(logits.max(), -logits.min()) > limit:
-        logits.clip(-limit, limit, out=logits)
+    limit, rows = _LARGEST_LOGIT * _UNIT, logits.reshape(len(logits), -1)
+    if logits.min() < -limit:
+        np.maximum(rows, _filled(rows.shape[1], -limit, rows.dtype), out=rows)
+    if logits.max() > limit:
+        np.minimum(rows, _filled(rows.shape[1], limit, rows.dtype), out=rows)
     return _POWER(logits, out=logits)
 
 

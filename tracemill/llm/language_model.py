@@ -9,20 +9,23 @@ Training reads every training token once per epoch. In each phase every task tra
 documents, and Spark averages the copies (local SGD).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tracemill.llm.adam import Adam
-from tracemill.llm.arrays import owners_of
-from tracemill.llm.attention import START, Architecture, Network, Windows
+from tracemill.llm.arrays import flat_lists, flat_strings, owners_of, slices_of, string_array
+from tracemill.llm.attention import START, Architecture, Network, Windows, row_by_row
 from tracemill.llm.subwords import SENTENCEPIECE_FILE, read_tokenizer, sentencepiece_encoder
-from tracemill.llm.tasks import Columns, map_partitions, text_slices, with_computed
+from tracemill.llm.tasks import SLICE_BYTES, Columns, map_partitions, with_computed
 from tracemill.llm.word_counts import WordCounts, count_words
 from tracemill.llm.words import split_words
 from tracemill.sources.scratch import materialize
@@ -38,7 +41,8 @@ SMOOTHING = 0.01
 PRIOR_PAIRS = 5.0
 
 _TRAINING_WINDOWS = 128
-_SCORING_WINDOWS = 128
+
+_SPELLING = "_spelling"
 
 
 @dataclass(frozen=True)
@@ -59,11 +63,10 @@ class LanguageModel:
     architecture: Architecture
     parameters: np.ndarray
 
-    def windows(self, texts: pa.Array) -> tuple[Windows, np.ndarray, np.ndarray]:
-        """The windows over some texts, their subword ids and the texts' bounds in those."""
-        words = split_words(texts)
-        ids, bounds = sentencepiece_encoder(self.tokenizer).ids(words.vocabulary, words.codes, words.bounds)
-        ids, bounds = np.insert(ids, bounds[1:], self.end_id).astype(np.intp), bounds + np.arange(len(bounds))
+    def windows(self, spellings: pa.Array) -> tuple[Windows, np.ndarray, np.ndarray]:
+        """The windows over the `spellings` of some texts, their subword ids and the texts' bounds in those."""
+        (data, edges), id_type = flat_strings(spellings), np.min_scalar_type(len(self.input_of))
+        ids, bounds = np.frombuffer(data, id_type).astype(np.intp), edges // id_type.itemsize
         inputs, targets = self.input_of.take(ids), self.class_of.take(ids)
         return Windows.over(inputs, targets, bounds, self.architecture.stride), ids, bounds
 
@@ -74,6 +77,21 @@ class LanguageModel:
         return self.log_share.take(ids) + lifts
 
 
+@contextmanager
+def spelled_once(docs: DataFrame, epochs: int = 1, seed: int = 0, model_path: str | None = None) -> Iterator[DataFrame]:
+    """`docs` with the subwords of each ``text`` in its place, kept on the executors' disks until the block is left.
+
+    Scoring takes these rows like the texts and does not tokenise them again. So does training, given the same arguments
+    and the texts' word counts.
+    """
+    spelled = _with_spelling(docs, read_tokenizer(model_path, SENTENCEPIECE_FILE), range(seed, seed + epochs))
+    kept = spelled.drop("text").persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def train_language_model(
     docs: DataFrame,
     counts: WordCounts | None = None,
@@ -98,10 +116,11 @@ def train_language_model(
     shares = _shares(pairs.where(F.col("previous") != end_id), uses, input_of, class_of, architecture)
     parameters = architecture.initial_parameters(seed)
     model = LanguageModel(tokenizer, end_id, input_of, class_of, *shares, architecture, parameters)
+    spelled = _with_spelling(docs, tokenizer, range(seed, seed + epochs))
     for epoch in range(epochs):
-        sixteenth = F.pmod(F.xxhash64(F.lit(seed + epoch), "text"), F.lit(16))
+        sixteenth = F.col(_SPELLING)[f"sixteenth_{seed + epoch}"]
         for (first, last), rate in PHASES:
-            model = _trained_further(model, docs.select("text").where(sixteenth.between(first, last - 1)), rate, seed)
+            model = _trained_further(model, spelled.where(sixteenth.between(first, last - 1)), rate, seed)
     return model
 
 
@@ -112,16 +131,41 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     repeated ones too, and no rows give none.
     """
 
-    def score(texts: pa.Array) -> tuple:
-        network = Network(model.architecture, model.parameters)
-        windows, ids, bounds = model.windows(texts)
-        batches = (slice(first, first + _SCORING_WINDOWS) for first in range(0, len(windows.opens), _SCORING_WINDOWS))
-        of_classes = np.concatenate([network.log_probabilities(windows.take(batch)) for batch in batches])
+    def score(spellings: pa.Array) -> tuple:
+        windows, ids, bounds = model.windows(spellings)
+        with row_by_row():
+            of_classes = Network(model.architecture, model.parameters).log_probabilities(windows)
         within = model.log_within_classes(windows.inputs[:, model.architecture.stride :][windows.real], ids)
         totals, lengths = np.add.reduceat(of_classes + within, bounds[:-1]), np.diff(bounds)
         return totals / np.log(10), lengths, np.exp(-totals / lengths)
 
-    return with_computed(docs, ["text"], score, "score double, n_subwords long, perplexity double")
+    spelled, schema = _with_spelling(docs, model.tokenizer), "score double, n_subwords long, perplexity double"
+    return with_computed(spelled, [f"{_SPELLING}.ids"], score, schema).drop(_SPELLING)
+
+
+def _with_spelling(docs: DataFrame, tokenizer: bytes, seeds: Iterable[int] = ()) -> DataFrame:
+    """Add all that the model needs of each ``text``, unless it is there already.
+
+    That is its subword ``ids`` with the end, as bytes, its ``size``, and its sixteenth in an epoch of each seed.
+    """
+    origin = {"tokenizer": xxhash.xxh3_64_hexdigest(tokenizer)}
+    if _SPELLING in docs.columns:
+        if docs.schema[_SPELLING].metadata != origin:
+            raise ValueError("These texts were spelled with another tokenizer.")
+        return docs
+    processor = SentencePieceProcessor(model_proto=tokenizer)
+    id_type, end_id = np.min_scalar_type(len(processor)), processor.eos_id()
+
+    def spell(texts: pa.Array) -> list[pa.Array]:
+        words = split_words(texts)
+        ids, bounds = sentencepiece_encoder(tokenizer).ids(words.vocabulary, words.codes, words.bounds)
+        ids, bounds = np.insert(ids.astype(id_type), bounds[1:], end_id), bounds + np.arange(len(bounds))
+        return [string_array(ids, bounds * id_type.itemsize).view(pa.binary())]
+
+    sixteenths = (F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(16)).alias(f"sixteenth_{seed}") for seed in seeds)
+    spelling = F.struct(F.col(_SPELLING).alias("ids"), F.zeroifnull(F.octet_length("text")).alias("size"), *sixteenths)
+    spelled = with_computed(docs, ["text"], spell, f"{_SPELLING} binary")
+    return spelled.withColumn(_SPELLING, spelling).withMetadata(_SPELLING, origin)
 
 
 def _subword_pairs(counts: WordCounts, tokenizer: bytes, size: int, end_id: int) -> DataFrame:
@@ -132,7 +176,7 @@ def _subword_pairs(counts: WordCounts, tokenizer: bytes, size: int, end_id: int)
 
     def tally(batches: Iterator[Columns]) -> Iterator[tuple]:
         for words, n in batches:
-            ids, bounds = sentencepiece_encoder(tokenizer).ids(words, np.arange(len(words)), np.arange(len(words) + 1))
+            ids, bounds = flat_lists(sentencepiece_encoder(tokenizer).spell(words))
             times, spelled, previous = n.to_numpy(), np.diff(bounds) > 0, np.roll(ids, 1).astype(np.int64)
             previous[bounds[:-1][spelled]] = end_id
             pairs, which = np.unique(previous * size + ids, return_inverse=True)
@@ -179,22 +223,24 @@ def _classes(uses: np.ndarray, opens_word: np.ndarray, end_id: int, size: int) -
     return classes
 
 
-def _trained_further(model: LanguageModel, texts: DataFrame, rate: float, seed: int) -> LanguageModel:
+def _trained_further(model: LanguageModel, spelled: DataFrame, rate: float, seed: int) -> LanguageModel:
     """Train a copy in each task, and average the copies by the number of windows that each has seen."""
 
     def train(batches: Iterator[Columns]) -> Iterator[tuple]:
         parameters, random, seen = model.parameters.copy(), np.random.default_rng(seed), 0
         network, optimiser = Network(model.architecture, parameters), Adam(parameters)
-        for (some,) in text_slices(batches):
+        for some in (ids[rows] for ids, sizes in batches for rows in slices_of(sizes.to_numpy(), SLICE_BYTES)):
             windows, *_ = model.windows(some)
             shuffled = random.permutation(len(windows.opens))
-            for batch in windows.take(shuffled).batches(_TRAINING_WINDOWS):
-                optimiser.step(network.gradient(batch), rate)
+            with row_by_row():
+                for batch in windows.take(shuffled).batches(_TRAINING_WINDOWS):
+                    optimiser.step(network.gradient(batch), rate)
             seen += len(shuffled)
         if seen:
             yield np.arange(len(parameters) + 1), np.append(parameters, 1.0) * seen
 
-    sums = _added_up(map_partitions(texts, train, "slot int, value double"), len(model.parameters) + 1)
+    spellings = spelled.select(f"{_SPELLING}.ids", f"{_SPELLING}.size")
+    sums = _added_up(map_partitions(spellings, train, "slot int, value double"), len(model.parameters) + 1)
     return replace(model, parameters=(sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else model
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracemill.llm.chat import format_conversations, text_parts
-from tracemill.llm.language_model import score_texts, train_language_model
+from tracemill.llm.language_model import score_texts, spelled_once, train_language_model
 from tracemill.llm.merge_dropout import encode_pieces
 from tracemill.llm.mixing import Mix, mix_sources
 from tracemill.llm.near_duplicates import near_duplicate_classes
@@ -84,7 +84,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's score under word unigrams and under the attention model. A fifth is ``held_out`` of both."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(1, 5)
     counts = count_words(docs.where(~held_out))
-    scores = score_texts(docs, train_language_model(docs.where(~held_out), counts))
+    with spelled_once(docs) as spelled:
+        scores = materialize(score_texts(spelled, train_language_model(spelled.where(~held_out), counts)), "scores")
     return scores.join(unigram_scores(docs, counts), "doc_id").select(
         "doc_id",
         held_out.alias("held_out"),

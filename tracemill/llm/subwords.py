@@ -72,10 +72,14 @@ class WordEncoder:
             self._needed, self._buckets = self._needed[kept], self._buckets[kept]
         return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[bounds].astype(np.int64)
 
-    def _learn(self, words: pa.Array, buckets: np.ndarray) -> None:
+    def spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of the `words`, without remembering them: for words that will not come again."""
         listed = words.to_numpy(zero_copy_only=False).tolist()
         calls = (listed[first : first + _WORDS_PER_CALL] for first in range(0, len(listed), _WORDS_PER_CALL))
-        spellings = pa.concat_arrays([self._spellings, *(pa.array(self._encode(some), _IDS) for some in calls)])
+        return pa.chunked_array([pa.array(self._encode(some), _IDS) for some in calls], _IDS).combine_chunks()
+
+    def _learn(self, words: pa.Array, buckets: np.ndarray) -> None:
+        spellings = pa.concat_arrays([self._spellings, self.spell(words)])
         self._words, self._spellings = pa.concat_arrays([self._words, words]), spellings
         self._needed, self._buckets = np.pad(self._needed, (0, len(words))), np.append(self._buckets, buckets)
 

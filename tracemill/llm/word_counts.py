@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tracemill.llm.arrays import distinct_counts, owners_of
 from tracemill.llm.tasks import Columns, map_partitions, text_slices
-from tracemill.llm.words import split_words
+from tracemill.llm.words import running_words, split_words
 from tracemill.sources.scratch import Generations
 
 # The token after a text's last word. No word is empty.
@@ -49,7 +49,8 @@ def count_words(docs: DataFrame) -> WordCounts:
             yield _added_up(pending)
 
     tallies = map_partitions(docs.select("text"), tally, "word string, n long")
-    counts = tallies.groupBy("word").agg(F.sum("n").alias("n"))
+    # Each task has added up its words already, so Spark need not try that again before the shuffle.
+    counts = tallies.repartition("word").groupBy("word").agg(F.sum("n").alias("n"))
     table, totals = Generations("words").advance(counts, F.sum("n").alias("tokens"))
     return WordCounts(table, totals["tokens"] or 0, totals["rows"])
 
@@ -68,15 +69,16 @@ def unigram_scores(docs: DataFrame, counts: WordCounts, smoothing: float = 0.5)
 
     def look_up(batches: Iterator[Columns]) -> Iterator[tuple]:
         for texts, doc_ids in text_slices(batches):
-            words = split_words(texts)
-            ranks = pc.index_in(words.vocabulary, common_words).fill_null(-1).to_numpy()[words.codes]
-            owners, is_common = owners_of(words.bounds), ranks >= 0
-            n_common = np.bincount(owners[is_common], minlength=len(texts))
+            words, bounds, _ = running_words(texts)
+            ranks = pc.index_in(words, common_words).fill_null(-1).to_numpy()
+            owners, is_common, rare = owners_of(bounds), ranks >= 0, np.flatnonzero(ranks < 0)
+            n_common = np.diff(bounds - np.searchsorted(rare, bounds))
             logs = np.bincount(owners, common_logs[ranks] * is_common, len(texts)) + common_logs[0]
             yield doc_ids, pa.nulls(len(texts), pa.string()), n_common + 1, n_common + (end_count > 0), logs
-            keys, uses = distinct_counts(owners[~is_common] << 32 | words.codes[~is_common])
+            encoded = words.take(rare).dictionary_encode()
+            keys, uses = distinct_counts(owners[rare] << 32 | encoded.indices.to_numpy())
             unknown = pa.nulls(len(keys), pa.int64()), pa.nulls(len(keys), pa.float64())
-            yield doc_ids.take(keys >> 32), words.vocabulary.take(keys & 2**32 - 1), uses, *unknown
+            yield doc_ids.take(keys >> 32), encoded.dictionary.take(keys & 2**32 - 1), uses, *unknown
 
     schema = "doc_id long, word string, uses long, known long, logs double"
     uses = map_partitions(docs.select("text", F.col("doc_id").cast("long")), look_up, schema)

@@ -40,6 +40,13 @@ class Words:
 
 def split_words(texts: pa.Array, separators: bytes = SPACE) -> Words:
     """The runs between ASCII `separators`, with A-Z in lower case. A null text has none."""
+    words, bounds, starts = running_words(texts, separators)
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds, starts)
+
+
+def running_words(texts: pa.Array, separators: bytes = SPACE) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+    """All words of `split_words` in order, without the cost of a vocabulary, and their bounds and starts."""
     data, edges = flat_strings(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
@@ -48,8 +55,7 @@ def split_words(texts: pa.Array, separators: bytes = SPACE) -> Words:
     opens[edges], closes[edges] = after[edges], before[edges]
     starts = np.flatnonzero(opens)
     words = string_array(data.translate(_LOWER_CASE, separators), bounds_of(np.flatnonzero(closes) - starts))
-    encoded = words.dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, edges), starts)
+    return words, np.searchsorted(starts, edges), starts
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
