@@ -37,8 +37,9 @@ from tracemill.functions.aggregates import totals
 from tracemill.operators import skew
 from tracemill.plans.detection.minutes import SIGNALS, minute_counts, minute_signals
 from tracemill.plans.ingest.loading import load_audit
+from tracemill.sources import tables
 from tracemill.sources.tables import Table
-from tracemill.streaming import anomaly_scores, traffic
+from tracemill.streaming import anomaly_scores, live_tables, traffic
 from tracemill.streaming.deduplication import store_distinct_packets
 from tracemill.streaming.feeds import stream_packets
 from tracemill.streaming.live_tables import TraceSummary
@@ -175,6 +176,35 @@ def test_each_of_twenty_batches_folds_only_its_own_keys_into_a_state_of_few_file
     assert tuples(summary.result.read(), "key", "n") == [(key, 1 + (key in range(10, 200, 10))) for key in range(201)]
 
 
+@pytest.fixture
+def in_small_tasks(feed, tmp_path, monkeypatch):
+    """Deliver packets twice to a job, check that no task folds or writes much of its state, and return its table."""
+    limit, store, sizes = 40, live_tables.materialize_counted, []
+
+    def store_and_measure(rows, label):
+        stored, size = store(rows, label)
+        if label == "folded":
+            sizes.extend(file["count"] for file in stored.groupBy("_metadata.file_name").count().collect())
+        return stored, size
+
+    def run(job, packets):
+        for _ in range(2):
+            result = feed(job, packets)
+            sizes.extend(pq.read_metadata(file).num_rows for file in tmp_path.rglob("state/*/part-*.parquet"))
+        assert max(sizes) <= 2 * limit
+        return result
+
+    for module in (tables, live_tables):
+        monkeypatch.setattr(module, "MOST_ROWS_PER_WRITER", limit)
+    monkeypatch.setattr(live_tables, "materialize_counted", store_and_measure)
+    return run
+
+
+def test_a_flooded_minute_is_spread_over_small_tasks(in_small_tasks):
+    scores = in_small_tasks(anomaly_scores.track_anomaly_scores, [tcp(0, source, 1) for source in range(500)])
+    assert tuples(scores, "minute_sec", "packets") == [(START, 1000)]
+
+
 def test_scores_are_mahalanobis_distances_from_the_fading_past(spark):
     random, half_life = np.random.default_rng(8), 10
     signals = random.normal(size=(1400, 6)) @ random.normal(size=(6, 6))

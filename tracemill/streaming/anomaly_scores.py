@@ -113,7 +113,8 @@ class _ScoredMinutes(TraceSummary):
     """The signals of every minute so far, and their ``scores``."""
 
     def __init__(self, feed: DataFrame, folder: str, half_life: int):
-        super().__init__(feed, f"{folder}/signals", MINUTE_KEY, minute_counts, self._fold, minute_signals)
+        detail = ["property", "value"]
+        super().__init__(feed, f"{folder}/signals", MINUTE_KEY, minute_counts, self._fold, minute_signals, detail)
         self.half_life = half_life
         schema = StructType.fromDDL(f"{_SCORE_COLUMNS}, seen long, sums array<double>, batch_id long")
         self.scores = Table(feed.sparkSession, f"{folder}/result", schema, ["trace_id"])
@@ -122,8 +123,8 @@ class _ScoredMinutes(TraceSummary):
     def _fold(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*MINUTE_KEY, "property", "value").agg(*totals("packets", "bytes"))
 
-    def update(self, trace_ids: list[str], part: DataFrame, batch_id: int) -> None:
-        super().update(trace_ids, part, batch_id)
+    def update(self, trace_ids: list[str], part: DataFrame, part_size: int, batch_id: int) -> None:
+        super().update(trace_ids, part, part_size, batch_id)
         known = self.result.sections()
         for first in range(bisect_left(known, trace_ids[0]), len(known), _TRACES_PER_STEP):
             step = known[first : first + _TRACES_PER_STEP]

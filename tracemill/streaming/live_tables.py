@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracemill.operators.batches import in_batches
 from tracemill.operators.skew import broadcast_if_small
-from tracemill.sources.scratch import materialize, materialize_counted, scratch_scope
+from tracemill.sources.scratch import materialize_counted, scratch_scope
 from tracemill.sources.tables import MOST_ROWS_PER_WRITER, Table, empty_frame
 from tracemill.streaming.feeds import start
 
@@ -36,6 +36,10 @@ class TraceSummary:
 
     `summarise` turns packets into rows of state, and `fold` merges such rows. All three work within the groups of
     `keys`. Folded rows carry their batch's id, by which a repeated batch knows the traces that it has changed already.
+
+    State compresses to a few bytes a row, so tasks that are sized by bytes would hold millions of rows. It is folded
+    and written in tasks sized by rows instead. `detail` names the columns besides `keys` that `fold` groups by, along
+    which one busy key is spread over several tasks.
     """
 
     def __init__(
@@ -46,10 +50,11 @@ class TraceSummary:
         summarise: Transform,
         fold: Transform,
         finish: Transform,
+        detail: Sequence[str] = (),
     ):
         spark = stream.sparkSession
         part = summarise(empty_frame(spark, stream.schema))
-        self.stream, self.folder, self.keys = stream, folder, list(keys)
+        self.stream, self.folder, self.keys, self.grain = stream, folder, list(keys), [*keys, *detail]
         self.summarise, self.fold, self.finish = summarise, fold, finish
         self.state = Table(spark, f"{folder}/state", with_batch_id(part, 0).schema, ["trace_id"])
         self.result = Table(spark, f"{folder}/result", finish(part).schema, ["trace_id"])
@@ -60,21 +65,37 @@ class TraceSummary:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            part = materialize(self.summarise(batch), "part")
+            part, part_size = materialize_counted(self.summarise(batch), "part")
             for trace_ids in in_batches(part.select("trace_id").distinct()):
-                self.update(trace_ids, part.where(F.col("trace_id").isin(trace_ids)), batch_id)
+                self.update(trace_ids, part.where(F.col("trace_id").isin(trace_ids)), part_size, batch_id)
 
-    def update(self, trace_ids: list[str], part: DataFrame, batch_id: int) -> None:
+    def update(self, trace_ids: list[str], part: DataFrame, part_size: int, batch_id: int) -> None:
         state, touched = self.state.read(trace_ids), broadcast_if_small(part.select(self.keys).distinct())
         stored = state.groupBy("trace_id").agg(F.max("batch_id").alias("latest"), F.count("*").alias("rows")).collect()
         done = [trace.trace_id for trace in stored if trace.latest == batch_id]
-        copiers = len(trace_ids) + sum(trace.rows for trace in stored) // MOST_ROWS_PER_WRITER
+        state_size = sum(trace.rows for trace in stored)
+        copiers = len(trace_ids) + state_size // MOST_ROWS_PER_WRITER
         earlier = state.join(touched, self.keys, "left_semi").drop("batch_id")
         fresh = part.where(~F.col("trace_id").isin(done))
-        folded, size = materialize_counted(self.fold(earlier.unionByName(fresh)), "folded")
+        pieces = self._for_folding(earlier.unionByName(fresh), state_size + part_size)
+        folded, size = materialize_counted(self.fold(pieces), "folded")
         for table, rows in ((self.state, with_batch_id(folded, batch_id)), (self.result, self.finish(folded))):
             untouched = table.read(trace_ids).join(touched, self.keys, "left_anti").coalesce(copiers)
-            table.replace(untouched.unionByName(table.clustered(rows, size)), clustered=True)
+            table.replace(untouched.unionByName(self._for_writing(table, rows, size)), clustered=True)
+
+    def _for_folding(self, rows: DataFrame, size: int) -> DataFrame:
+        """Shuffle at most `size` rows ahead of `fold`. They are summaries, which folding first would hardly shrink."""
+        return rows if size <= MOST_ROWS_PER_WRITER else rows.repartition(self._tasks(size), *self.grain)
+
+    def _for_writing(self, table: Table, rows: DataFrame, size: int) -> DataFrame:
+        """Regroup at most `size` rows by trace, cutting large traces so that no writer has to sort a whole one."""
+        if size <= MOST_ROWS_PER_WRITER:
+            return table.clustered(rows, size)
+        within_trace = (name for name in self.grain if name != "trace_id" and name in rows.columns)
+        return rows.repartitionByRange(self._tasks(size), "trace_id", *within_trace)
+
+    def _tasks(self, size: int) -> int:
+        return max(self.stream.sparkSession.sparkContext.defaultParallelism, size // MOST_ROWS_PER_WRITER + 1)
 
 
 def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
