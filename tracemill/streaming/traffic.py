@@ -83,14 +83,14 @@ def track_fanout(feed: DataFrame, folder: str, interval: str | None = None, leas
     """
     typed = packet_properties(feed, required=["time_us", *ENDPOINTS, "dst_port", "flags"])
     attempts = typed.where(is_opening()).withColumn("minute_sec", minute_start())
-    keys = ["trace_id", "minute_sec", "source"]
+    keys, target = ["trace_id", "minute_sec", "source"], ["destination", "dst_port"]
 
     def first_contacts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "destination", "dst_port").agg(F.min("time_us").alias("time_us"))
+        return rows.groupBy(*keys, *target).agg(F.min("time_us").alias("time_us"))
 
     def finish(contacts: DataFrame) -> DataFrame:
         sizes = contacts.groupBy(*keys).agg(F.count("time_us").alias("targets"))
         tipping = top_rows(contacts, keys, least_targets, "time_us").where(F.col("position") == least_targets)
         return sizes.join(tipping.select(*keys, F.col("time_us").alias("alert_us")), keys)
 
-    return TraceSummary(attempts, folder, keys, first_contacts, first_contacts, finish).maintain(interval)
+    return TraceSummary(attempts, folder, keys, first_contacts, first_contacts, finish, target).maintain(interval)
