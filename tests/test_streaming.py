@@ -210,6 +210,11 @@ def test_the_targets_of_one_scanner_are_spread_over_small_tasks(in_small_tasks):
     assert tuples(alerts, "source", "targets", "alert_us") == [(1, 500, START * 10**6 + 1_400_000)]
 
 
+def test_the_sessions_of_one_trace_are_spread_over_small_tasks(in_small_tasks):
+    sessions = in_small_tasks(traffic.track_sessions, [ip(0, 1, 2 + i) for i in range(500)])
+    assert tuples(sessions, "host_b", "packets", "bytes") == [(2 + i, 2, 120) for i in range(500)]
+
+
 def test_scores_are_mahalanobis_distances_from_the_fading_past(spark):
     random, half_life = np.random.default_rng(8), 10
     signals = random.normal(size=(1400, 6)) @ random.normal(size=(6, 6))
