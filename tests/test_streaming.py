@@ -215,6 +215,11 @@ def test_the_sessions_of_one_trace_are_spread_over_small_tasks(in_small_tasks):
     assert tuples(sessions, "host_b", "packets", "bytes") == [(2 + i, 2, 120) for i in range(500)]
 
 
+def test_the_values_of_one_field_are_spread_over_small_tasks(in_small_tasks):
+    profiles = in_small_tasks(traffic.track_field_profiles, [packet(tcp_winsize=size) for size in range(500)])
+    assert tuples(profiles, "n", "num_distinct", "avg_value", "most_used") == [(1000, 500, 249.5, 499)]
+
+
 def test_scores_are_mahalanobis_distances_from_the_fading_past(spark):
     random, half_life = np.random.default_rng(8), 10
     signals = random.normal(size=(1400, 6)) @ random.normal(size=(6, 6))

@@ -57,7 +57,7 @@ def track_field_profiles(feed: DataFrame, folder: str, interval: str | None = No
         return distribution_profile(in_magnitude_blocks(counts), keys).select(*keys, *statistics)
 
     measured = feed.select("trace_id", *MEASURED_FIELDS)
-    return TraceSummary(measured, folder, keys, summarise, fold, finish).maintain(interval)
+    return TraceSummary(measured, folder, keys, summarise, fold, finish, ["value"]).maintain(interval)
 
 
 def track_sessions(feed: DataFrame, folder: str, interval: str | None = None, idle_sec: int = 30) -> LiveTable:
