@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import (
     BROKEN_GZIP,
@@ -130,6 +131,47 @@ def test_a_late_packet_merges_the_sessions_that_it_bridges(feed):
     assert spans(feed(traffic.track_sessions, [ip(30, 1, 2)])) == [(0, 1, 0), (60, 3, 2)]
 
 
+def test_too_many_host_pairs_are_neither_broadcast_nor_joined(feed, small_limits, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, *args):
+        plans.append(plan_of(writer._df))
+        write(writer, *args)
+
+    early = [ip(second, 1, peer) for second in (0, 60) for peer in range(2, 22)]
+    feed(traffic.track_sessions, [*early, ip(0, 1, 99, trace_id="other")])
+    other = data_files(f"{tmp_path}/job/result/trace_id=other")
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    sessions = feed(traffic.track_sessions, [ip(30, peer, 1) for peer in range(12, 32)])
+
+    assert tuples(sessions, "host_b", "packets", "packets_from_a") == [
+        *[(peer, 1, 1) for peer in range(2, 12) for _ in range(2)],
+        *[(peer, 3, 2) for peer in range(12, 22)],
+        *[(peer, 1, 0) for peer in range(22, 32)],
+        (99, 1, 1),
+    ]
+    assert data_files(f"{tmp_path}/job/result/trace_id=other") == other
+    assert plans and not re.findall(r"\) (BroadcastExchange|\w+Join)", "".join(plans))
+
+
+@pytest.mark.parametrize("last_written", ["state", "result"])
+def test_a_batch_of_many_host_pairs_counts_once_wherever_it_died(feed, small_limits, monkeypatch, last_written):
+    write = Table.replace
+
+    def write_and_die(table, *args, **options):
+        write(table, *args, **options)
+        if table.path.endswith(last_written):
+            raise Stopped
+
+    feed(traffic.track_sessions, [ip(0, 1, peer) for peer in range(2, 22)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(Table, "replace", write_and_die)
+        feed(traffic.track_sessions, [ip(1, 1, peer) for peer in range(12, 32)])
+
+    sessions = feed(traffic.track_sessions)
+    assert tuples(sessions, "host_b", "packets") == [(peer, 1 + (12 <= peer < 22)) for peer in range(2, 32)]
+
+
 def test_an_alert_is_raised_at_the_limit_and_then_updated(feed):
     def alerts(packets):
         return tuples(feed(traffic.track_fanout, packets), "targets", "alert_us")

@@ -3,7 +3,8 @@
 A watermark would drop late packets, and without one Spark's state store would keep every host and value
 forever. So the state lives in a table with a section per trace. Each batch is summarised and folded into the state
 of just the keys that it touches, and only their results are computed again. The other rows of its traces are copied
-without a shuffle, and other traces cost nothing.
+without a shuffle, and other traces cost nothing. A batch with too many keys to broadcast folds the whole state of its
+traces instead, since telling touched rows from untouched ones would shuffle and sort all of it three times.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tracemill.operators import skew
 from tracemill.operators.batches import in_batches
-from tracemill.operators.skew import broadcast_if_small
-from tracemill.sources.scratch import materialize_counted, scratch_scope
+from tracemill.sources.scratch import materialize, materialize_counted, scratch_scope
 from tracemill.sources.tables import MOST_ROWS_PER_WRITER, Table, empty_frame
 from tracemill.streaming.feeds import start
 
@@ -34,8 +35,9 @@ class LiveTable:
 class TraceSummary:
     """The ``state`` of a feed, and the ``result`` that `finish` makes of it.
 
-    `summarise` turns packets into rows of state, and `fold` merges such rows. All three work within the groups of
-    `keys`. Folded rows carry their batch's id, by which a repeated batch knows the traces that it has changed already.
+    `summarise` turns packets into rows of state, and `fold` merges such rows, leaving merged ones as they are. All
+    three work within the groups of `keys`. Folded rows carry their batch's id, by which a repeated batch knows the
+    traces that it has changed already.
 
     State compresses to a few bytes a row, so tasks that are sized by bytes would hold millions of rows. It is folded
     and written in tasks sized by rows instead. `detail` names the columns besides `keys` that `fold` groups by, along
@@ -70,18 +72,32 @@ class TraceSummary:
                 self.update(trace_ids, part.where(F.col("trace_id").isin(trace_ids)), part_size, batch_id)
 
     def update(self, trace_ids: list[str], part: DataFrame, part_size: int, batch_id: int) -> None:
-        state, touched = self.state.read(trace_ids), broadcast_if_small(part.select(self.keys).distinct())
+        state, touched = self.state.read(trace_ids), self._keys_if_few(part, part_size)
         stored = state.groupBy("trace_id").agg(F.max("batch_id").alias("latest"), F.count("*").alias("rows")).collect()
         done = [trace.trace_id for trace in stored if trace.latest == batch_id]
         state_size = sum(trace.rows for trace in stored)
         copiers = len(trace_ids) + state_size // MOST_ROWS_PER_WRITER
-        earlier = state.join(touched, self.keys, "left_semi").drop("batch_id")
+        earlier = (state if touched is None else state.join(touched, self.keys, "left_semi")).drop("batch_id")
         fresh = part.where(~F.col("trace_id").isin(done))
         pieces = self._for_folding(earlier.unionByName(fresh), state_size + part_size)
         folded, size = materialize_counted(self.fold(pieces), "folded")
         for table, rows in ((self.state, with_batch_id(folded, batch_id)), (self.result, self.finish(folded))):
-            untouched = table.read(trace_ids).join(touched, self.keys, "left_anti").coalesce(copiers)
-            table.replace(untouched.unionByName(self._for_writing(table, rows, size)), clustered=True)
+            rows = self._for_writing(table, rows, size)
+            if touched is not None:
+                untouched = table.read(trace_ids).join(touched, self.keys, "left_anti").coalesce(copiers)
+                rows = untouched.unionByName(rows)
+            table.replace(rows, clustered=True)
+
+    def _keys_if_few(self, part: DataFrame, size: int) -> DataFrame | None:
+        """The distinct keys of at most `size` rows, marked for broadcast, unless there are too many for that.
+
+        Left to itself Spark would broadcast millions of keys, going by the size of their compressed files. An estimate
+        of their number takes no memory to speak of, and results are the same whichever way it falls.
+        """
+        keys, limit = part.select(self.keys), skew.MOST_BROADCAST_ROWS
+        if size > limit and keys.agg(F.approx_count_distinct(F.xxhash64(*self.keys))).first()[0] > limit:
+            return None
+        return F.broadcast(materialize(keys.distinct(), "touched"))
 
     def _for_folding(self, rows: DataFrame, size: int) -> DataFrame:
         """Shuffle at most `size` rows ahead of `fold`. They are summaries, which folding first would hardly shrink."""
